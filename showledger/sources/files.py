@@ -1,0 +1,102 @@
+"""Paths and small state files on whatever file system Spark is configured for."""
+
+from __future__ import annotations
+
+import json
+import os
+import uuid
+from functools import cached_property
+
+from pyspark.sql import SparkSession
+
+
+class Location:
+    """A file or folder on local disk, HDFS or an object store."""
+
+    def __init__(self, spark: SparkSession, path: str | os.PathLike):
+        self.spark = spark
+        self.path = os.fspath(path).rstrip("/")
+
+    def __truediv__(self, name: str) -> Location:
+        return Location(self.spark, f"{self.path}/{name}")
+
+    @cached_property
+    def _hadoop_path(self):
+        return getattr(self.spark._jvm, "org.apache.hadoop.fs.Path")(self.path)
+
+    @cached_property
+    def _fs(self):
+        return self._hadoop_path.getFileSystem(self.spark._jsc.hadoopConfiguration())
+
+    def exists(self) -> bool:
+        return self._fs.exists(self._hadoop_path)
+
+    def size(self) -> int:
+        """Bytes in this file, or in all files below this folder."""
+        return self._fs.getContentSummary(self._hadoop_path).getLength()
+
+    def children(self) -> list[str]:
+        """Sorted names in this folder, without the hidden ones that Spark also skips; none if it is missing."""
+        if not self.exists():
+            return []
+        names = (status.getPath().getName() for status in self._fs.listStatus(self._hadoop_path))
+        return sorted(name for name in names if not name.startswith(("_", ".")))
+
+    def make_folder(self) -> None:
+        self._fs.mkdirs(self._hadoop_path)
+
+    def new_temporary_folder(self, label: str) -> Location:
+        """Make a uniquely named folder in this one that lasts until the Spark application ends."""
+        folder = self / f"{label}-{uuid.uuid4().hex}"
+        folder.make_folder()
+        folder._fs.deleteOnExit(folder._hadoop_path)
+        return folder
+
+    def publish_as(self, target: Location) -> None:
+        """Give a finished file or folder its final name, which must still be free."""
+        if target.exists() or not self._fs.rename(self._hadoop_path, target._hadoop_path):
+            raise FileExistsError(f"cannot publish {target.path}; is another run writing there?")
+
+    def read_text(self) -> str:
+        stream = self._fs.open(self._hadoop_path)
+        try:
+            return bytes(stream.readAllBytes()).decode()
+        finally:
+            stream.close()
+
+    def write_text(self, text: str) -> None:
+        """Write a new file."""
+        stream = self._fs.create(self._hadoop_path, False)
+        try:
+            stream.write(bytearray(text.encode()))
+        finally:
+            stream.close()
+
+
+class Journal:
+    """A folder of numbered JSON entries. An entry appears whole or not at all and is never changed."""
+
+    def __init__(self, folder: Location):
+        self._folder = folder
+        self._names = folder.children()
+
+    def __len__(self) -> int:
+        return len(self._names)
+
+    def latest(self) -> dict | None:
+        return self._read(self._names[-1]) if self._names else None
+
+    def entries(self) -> list[dict]:
+        """All entries, oldest first."""
+        return [self._read(name) for name in self._names]
+
+    def append(self, entry: dict) -> None:
+        """Add the next entry. Fails if another writer has added one since this journal was opened."""
+        name = f"{len(self._names) + 1:08d}.json"
+        draft = self._folder / f"_draft-{uuid.uuid4().hex}"
+        draft.write_text(json.dumps(entry))
+        draft.publish_as(self._folder / name)
+        self._names.append(name)
+
+    def _read(self, name: str) -> dict:
+        return json.loads((self._folder / name).read_text())

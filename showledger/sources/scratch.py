@@ -1,0 +1,34 @@
+"""Working space that every executor can reach and that outlives any of them."""
+
+import tempfile
+
+from pyspark.sql import DataFrame, SparkSession
+
+from showledger.sources.files import Location
+
+
+def shared_folder(spark: SparkSession) -> Location:
+    """The folder named by `spark.checkpoint.dir`. Only a local session may do without, and gets a temporary one."""
+    context = spark.sparkContext
+    folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
+    if not folder:
+        if not context.master.startswith("local"):
+            raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
+        context.setCheckpointDir(Location(spark, tempfile.gettempdir()).new_temporary_folder("showledger").path)
+        folder = context.getCheckpointDir()
+    return Location(spark, folder)
+
+
+def scratch_folder(spark: SparkSession) -> Location:
+    """A new, empty folder in the shared working space that lasts until the application ends."""
+    return shared_folder(spark).new_temporary_folder("scratch")
+
+
+def materialize(rows: DataFrame) -> DataFrame:
+    """Compute rows once for several readers by writing them to the shared working space.
+
+    Unlike a cache this survives lost executors and cuts the lineage, and later joins see the rows' true size.
+    """
+    path = (scratch_folder(rows.sparkSession) / "rows").path
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
