@@ -29,10 +29,10 @@ NUMBERS = {
     "rate_level": "coalesce(double(least(abs(commission_rate), 1) - 0.2) * 10, 0)",
     "quantity_level": "coalesce(ln(item_num), 0)",
 }
-FEATURE_COUNT = 2**18
+FEATURE_COUNT = 2**14
 # The penalty in units of orders: an id needs some dozens of orders before it moves a score much.
 PRIOR_WEIGHT = 10
-ITERATIONS = 20
+ITERATIONS = 12
 # Scores that agree to this many decimals count as tied when quality is measured.
 SCORE_DECIMALS = 5
 

@@ -17,19 +17,18 @@ SPREADSHEET_EPOCH = datetime(1899, 12, 30)
 CLOCK_TEXT = r"^(?!0000)\d{4}-\d\d-\d\d \d\d:\d\d:\d\d\z"
 
 
-def _after(origin: datetime, unit: str, count: str) -> Column:
-    """The time `count` units after `origin`, or null if that leaves the calendar."""
-    step = timedelta(**{f"{unit}s": 1})
+def _after(origin: datetime, step: timedelta, count: str, valid: str = "true") -> Column:
+    """The time `count` steps after `origin`; null if the count is not `valid` or leads out of the calendar."""
     lowest, highest = (datetime.min - origin) // step, (datetime.max - origin) // step
     return F.expr(
-        f"case when {count} >= {lowest} and {count} <= {highest} "
-        f"then timestampadd({unit}, cast({count} as bigint), {literal(origin)}) end"
+        f"case when {valid} and {count} >= {lowest} and {count} <= {highest} "
+        f"then {literal(origin)} + interval '{step.total_seconds()}' second * bigint({count}) end"
     )
 
 
 def from_epoch_millis(millis: str) -> Column:
     """Local time of epoch milliseconds. The feeds write 0 for "has not happened"."""
-    return F.when(F.expr(f"{millis} != 0"), _after(LOCAL_EPOCH, "millisecond", millis))
+    return _after(LOCAL_EPOCH, timedelta(milliseconds=1), millis, valid=f"{millis} != 0")
 
 
 def from_epoch_text(text: str) -> Column:
@@ -44,13 +43,13 @@ def from_clock_text(text: str) -> Column:
 
 def from_serial(serial: str) -> Column:
     """The time of a spreadsheet serial number, to the nearest second."""
-    return _after(SPREADSHEET_EPOCH, "second", f"round({serial} * 86400)")
+    return _after(SPREADSHEET_EPOCH, timedelta(seconds=1), f"round({serial} * 86400)")
 
 
 def serial_day(serial: str) -> Column:
     """The day on which a spreadsheet serial number falls."""
     day = f"case when abs({serial}) < 1e9 then floor({serial}) end"
-    return _after(SPREADSHEET_EPOCH, "day", day).cast("date")
+    return _after(SPREADSHEET_EPOCH, timedelta(days=1), day).cast("date")
 
 
 def business_day(time: str) -> Column:

@@ -111,3 +111,8 @@ def ods_slice_periods(spark: SparkSession, data_dir: str, output_dir: str | None
 def ods_code_lists(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Replace the dictionaries of categories, supplier classes, rejection codes and slice campaigns."""
     return Warehouse(spark, data_dir).rebuild("ods_code_lists", output_dir)
+
+
+def ods_excluded_orders(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Replace the list of orders that staff marked as not being real sales, which the forecast must not learn from."""
+    return Warehouse(spark, data_dir).rebuild("ods_excluded_orders", output_dir)

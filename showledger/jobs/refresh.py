@@ -1,6 +1,6 @@
 """The full refresh: every stored table, from the raw inputs, in dependency order."""
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Collection, Iterator
 from datetime import datetime
 from graphlib import TopologicalSorter
 
@@ -28,6 +28,7 @@ COPIED_SOURCES = (
     "sheet_rows",
 )
 STORED_TABLES = (*(name for name, table in TABLES.items() if not table.view), *COPIED_SOURCES)
+DAILY_TABLES = tuple(name for name, table in TABLES.items() if table.by_day)
 
 # The tables whose row counts and GMV are compared from one refresh to the next.
 CONTROLLED_TABLES = (
@@ -46,13 +47,13 @@ CONTROLLED_TABLES = (
 )
 
 
-def stored_inputs(name: str, stored: Iterable[str]) -> set[str]:
+def stored_inputs(name: str, stored: Collection[str]) -> set[str]:
     """The `stored` tables that a table reads, directly or through tables that are not stored."""
     inputs = TABLES[name].inputs if name in TABLES else []
     return {found for source in inputs for found in ([source] if source in stored else stored_inputs(source, stored))}
 
 
-def build_waves(names: Iterable[str]) -> Iterator[tuple[str, ...]]:
+def build_waves(names: Collection[str]) -> Iterator[tuple[str, ...]]:
     """The tables in groups, each of which needs only tables of earlier groups."""
     graph = TopologicalSorter({name: sorted(stored_inputs(name, names)) for name in names})
     graph.prepare()
@@ -63,17 +64,29 @@ def build_waves(names: Iterable[str]) -> Iterator[tuple[str, ...]]:
 
 
 def store_tables(
-    source: Warehouse, store: Store, run_log: RunLog, names: Iterable[str], max_tables: int | None = None
+    source: Warehouse,
+    store: Store,
+    run_log: RunLog,
+    names: Collection[str],
+    by_day: Collection[str] = (),
+    max_tables: int | None = None,
 ) -> bool:
-    """Store the named tables that the run has not finished, each built from the stored ones before it."""
+    """Store the named tables that the run has not finished, each built from the stored ones before it.
+
+    Those in `by_day` get daily folders. A table that `source` has stored already is frozen instead of copied.
+    """
+    tables = {name: store.table(name) for name in names}
 
     def store_table(name: str) -> dict:
-        inputs = {needed: store.table(needed).read() for needed in stored_inputs(name, names)}
-        rows, table = source.given(**inputs)[name], store.table(name)
-        if name in TABLES and TABLES[name].by_day:
-            table.replace_days(rows, "order_date")
+        table = tables[name]
+        if source.is_stored(name):
+            source.store.table(name).freeze_as(table)
         else:
-            table.replace(rows)
+            rows = source.given(**{needed: tables[needed].read() for needed in stored_inputs(name, names)}).build(name)
+            if name in by_day:
+                table.replace_days(rows, "order_date")
+            else:
+                table.replace(rows)
         return {"rows": table.read().count()}
 
     return run_log.work_through(build_waves(names), store_table, max_tables)
@@ -94,7 +107,7 @@ def refresh(
     check_sources(spark, data_dir)
     store = Store(spark, output_dir)
     source = Warehouse(spark, data_dir, run_time)
-    return store_tables(source, store, refresh_log(store, run_time), STORED_TABLES, max_tables)
+    return store_tables(source, store, refresh_log(store, run_time), STORED_TABLES, DAILY_TABLES, max_tables)
 
 
 def control_totals(store: Store) -> DataFrame:
@@ -114,7 +127,7 @@ def warehouse_refresh(
     data_dir: str,
     output_dir: str | None = None,
     run_time: datetime = DEFAULT_RUN_TIME,
-    tables_per_run: int = 24,
+    tables_per_run: int = (len(STORED_TABLES) + 1) // 2,
 ) -> DataFrame:
     """Load all sources, build every layer of the warehouse, and return control totals read from the stored tables.
 

@@ -47,6 +47,13 @@ def dws_sales_owned(
     return rebuild_days(Warehouse(spark, data_dir, run_time), Store(spark, output_dir), "dws_sales_owned", first_day)
 
 
+def dws_slices(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, run_time: datetime = DEFAULT_RUN_TIME
+) -> DataFrame:
+    """Rebuild the daily sales of all three slice channels, from which each channel's table and the reports are cut."""
+    return Warehouse(spark, data_dir, run_time).rebuild("dws_slices", output_dir)
+
+
 def dws_slice_mcn(
     spark: SparkSession,
     data_dir: str,
@@ -81,9 +88,11 @@ def dws_slice_slicer(
     return rebuild_days(Warehouse(spark, data_dir, run_time), Store(spark, output_dir), "dws_slice_slicer", first_day)
 
 
-def ads_invalidation_curve(spark: SparkSession, data_dir: str, run_time: datetime = DEFAULT_RUN_TIME) -> DataFrame:
-    """Trace how the commission that an anchor expected from a day's orders shrank as they were invalidated."""
-    return Warehouse(spark, data_dir, run_time).build("ads_invalidation_curve")
+def ads_invalidation_curve(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, run_time: datetime = DEFAULT_RUN_TIME
+) -> DataFrame:
+    """Rebuild the trace of how the commission expected from a day's orders shrank as they were invalidated."""
+    return Warehouse(spark, data_dir, run_time).rebuild("ads_invalidation_curve", output_dir)
 
 
 def ads_income_forecast(

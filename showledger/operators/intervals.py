@@ -23,6 +23,16 @@ class Span:
     end: str
 
 
+def join_day_periods(days: DataFrame, day: str, periods: DataFrame, span: Span, how: str = "inner") -> DataFrame:
+    """Join daily sums to the periods of their key that contain the day.
+
+    The calendar bounds both the days and the periods of a key, however many orders are behind them, so a join on the
+    key does. For single events use `join_intervals`.
+    """
+    contains = f"{span.key} = _owner and {day} >= {span.start} and {day} <= {span.end}"
+    return days.join(periods.withColumnRenamed(span.key, "_owner"), F.expr(contains), how).drop("_owner")
+
+
 def join_intervals(points: DataFrame, at: str, intervals: DataFrame, span: Span, how: str = "inner") -> DataFrame:
     """Join each point to the intervals of its key that contain its time `at`.
 

@@ -20,16 +20,22 @@ def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "l
     return joined.drop("_key_hash")
 
 
+def with_optional(rows: DataFrame, table: DataFrame, key: str) -> DataFrame:
+    """Left-join a table that has one row per key, in a way that costs nothing if its columns are never read.
+
+    Spark drops such a join, with all the work behind the table, once it can prove that the key is unique.
+    """
+    return rows.join(table.dropDuplicates([key]), key, "left")
+
+
 def with_names(rows: DataFrame, names: DataFrame, roles: Mapping[str, str]) -> DataFrame:
     """Look one dictionary up in several roles.
 
     `names` has two columns, an id and its name. `roles` maps each new column to the id column it names.
     """
-    dictionary = names.toDF("_id", "_name")
     for name, id_column in roles.items():
-        named = rows.join(dictionary, F.expr(f"{id_column} = _id"), "left")
-        rows = named.drop("_id", name).withColumnRenamed("_name", name)
-    return rows
+        rows = rows.join(names.toDF(f"_{name}_id", name), F.expr(f"{id_column} = _{name}_id"), "left")
+    return rows.drop(*(f"_{name}_id" for name in roles))
 
 
 def with_name_lists(rows: DataFrame, key: str, names: DataFrame, roles: Mapping[str, str]) -> DataFrame:

@@ -23,21 +23,22 @@ LISTING_SCHEMA = """
     itemCategoryName string, itemApplyTime string, contact array<string>"""
 
 
-def _parsed(schema: str) -> str:
-    """The payload as a struct: a field of the wrong type is null, and all are null if the JSON is broken."""
+def _parsed(json: str, schema: str) -> str:
+    """Strictly read JSON: a field of the wrong type is null, and all are null if the text is broken."""
     strict = "map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false')"
-    return f"from_json(payload, {literal(schema)}, {strict})"
+    return f"from_json({json}, {literal(schema)}, {strict})"
 
 
 def _has_ids(*ids: str) -> str:
-    """Whether the payload is a single JSON object with these integers; `from_json` alone ignores trailing junk."""
-    keys = _parsed(", ".join(f"{name} bigint" for name in ids))
-    present = " and ".join(f"{keys}.{name} is not null" for name in ids)
-    return f"json_array_length(concat('[', payload, ']')) <=> 1 and {present}"
+    """Whether the payload is one JSON object with these integers. In brackets, junk after the object is noticed."""
+    fields = ", ".join(f"{name} bigint" for name in ids)
+    objects = _parsed("concat('[', payload, ']')", f"array<struct<{fields}>>")
+    present = " and ".join(f"found.{name} is not null" for name in ids)
+    return f"transform({objects}, found -> {present}) <=> array(true)"
 
 
 def _fields(payloads: DataFrame, schema: str) -> DataFrame:
-    return payloads.selectExpr(f"inline(array({_parsed(schema)}))", "arrival_no")
+    return payloads.selectExpr(f"inline(array({_parsed('payload', schema)}))", "arrival_no")
 
 
 def _activities(payloads: DataFrame) -> DataFrame:

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from showledger.functions.money import FEE, YUAN, from_cents, from_fee_units, from_per_mille, rescale
 from showledger.functions.values import decode
+from showledger.operators.lookups import with_optional
 from showledger.plans import labels
 from showledger.plans.feeds import dated_lines
 
@@ -32,32 +33,28 @@ def affiliate_orders(current: DataFrame, leader_current: DataFrame) -> DataFrame
         from_fee_units("regimental_promotion_amount").alias("service_income"),
         from_per_mille("regimental_promotion_rate").alias("service_rate"),
     )
-    return (
-        current.where("update_time is not null")
-        .join(fees, "oid", "left")
-        .select(
-            "oid",
-            "account_id",
-            "buyer_open_id",
-            "item_id",
-            "item_title",
-            "seller_id",
-            "activity_id",
-            *_states(),
-            decode("settlement_biz_type", labels.BIZ_TYPE, labels.UNKNOWN).alias("biz_type"),
-            F.expr("num as item_num"),
-            from_cents("order_trade_amount").alias("amount"),
-            from_cents("estimated_income").alias("estimated_income"),
-            from_cents("settlement_amount").alias("settlement_amount"),
-            "leader_settlement",
-            "service_income",
-            from_per_mille("commission_rate").alias("commission_rate"),
-            "service_rate",
-            "order_create_time",
-            "send_time",
-            "settlement_success_time",
-            "update_time",
-        )
+    return with_optional(current.where("update_time is not null"), fees, "oid").select(
+        "oid",
+        "account_id",
+        "buyer_open_id",
+        "item_id",
+        "item_title",
+        "seller_id",
+        "activity_id",
+        *_states(),
+        decode("settlement_biz_type", labels.BIZ_TYPE, labels.UNKNOWN).alias("biz_type"),
+        F.expr("num as item_num"),
+        from_cents("order_trade_amount").alias("amount"),
+        from_cents("estimated_income").alias("estimated_income"),
+        from_cents("settlement_amount").alias("settlement_amount"),
+        "leader_settlement",
+        "service_income",
+        from_per_mille("commission_rate").alias("commission_rate"),
+        "service_rate",
+        "order_create_time",
+        "send_time",
+        "settlement_success_time",
+        "update_time",
     )
 
 

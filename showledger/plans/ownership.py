@@ -6,9 +6,9 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from showledger.functions.values import literal
-from showledger.operators.lookups import lookup, with_names
+from showledger.operators.lookups import lookup, with_names, with_optional
 from showledger.operators.totals import stacked
-from showledger.operators.versions import first_per_key, latest_per_key
+from showledger.operators.versions import first_per_key
 from showledger.plans.people import user_names
 from showledger.plans.sheets import code_list
 
@@ -70,8 +70,9 @@ def item_periods(
         "item_id", "order_date as start_date", "order_date as end_date", "bd_name"
     )
     periods = stacked(_linked_periods(links, products, supplier_owners, noted), unlinked)
-    listed = latest_per_key(listings, ["item_id"], ["apply_time", "activity_id"]).select("item_id", "item_category")
-    classified = with_names(periods, code_list(code_lists, "category"), {"product_category": "last_class"})
+    listed = listings.groupBy("item_id").agg(F.expr("max_by(item_category, (apply_time, activity_id)) item_category"))
+    classes = code_list(code_lists, "category").toDF("last_class", "product_category")
+    classified = with_optional(periods, classes, "last_class")
     return classified.join(listed, "item_id", "left").selectExpr(
         "item_id",
         "start_date",

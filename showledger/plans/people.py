@@ -32,9 +32,9 @@ def accounts(shop_accounts: DataFrame, staff: DataFrame) -> DataFrame:
     """Each shop account with its anchor, business line, commission shares and the people around the anchor."""
     roles = {
         "anchor_name": "anchor_id",
-        "group_leader": "group_leader",
-        "specific_bd": "specific_bd",
-        "specific_op": "specific_op",
+        "leader_name": "group_leader",
+        "bd_name": "specific_bd",
+        "op_name": "specific_op",
         "mentor": "other_commission_belong",
     }
     return with_names(shop_accounts, user_names(staff), roles).select(
@@ -44,9 +44,9 @@ def accounts(shop_accounts: DataFrame, staff: DataFrame) -> DataFrame:
         decode("anchor_status", labels.ANCHOR_STATUS).alias("anchor_status"),
         decode("line_code", labels.LINE).alias("line"),
         "anchor_type",
-        "group_leader",
-        "specific_bd",
-        "specific_op",
+        F.expr("leader_name as group_leader"),
+        F.expr("bd_name as specific_bd"),
+        F.expr("op_name as specific_op"),
         "mentor",
         F.expr("anchor_commission_rate as anchor_rate"),
         F.expr("organization_commission_rate as organization_rate"),

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from showledger.functions.money import FEE, YUAN, count_where, total
 from showledger.functions.times import business_day
 from showledger.functions.values import within
-from showledger.operators.intervals import Span, join_intervals
+from showledger.operators.intervals import Span, join_day_periods
 from showledger.plans.labels import UNASSIGNED
 from showledger.plans.orders import DATED, SENT, SETTLED, VALID
 from showledger.plans.people import LIVE_OR_UNSET_LINE
@@ -86,7 +86,7 @@ def daily_sales(direct_orders: DataFrame, accounts: DataFrame, special_rates: Da
 
 def owned_sales(sales: DataFrame, item_periods: DataFrame) -> DataFrame:
     """Daily sales with the product and BD of the day. Where owners overlap, each is credited with the full sale."""
-    return join_intervals(sales, "order_date", item_periods, OWNERSHIP, "left").select(
+    return join_day_periods(sales, "order_date", item_periods, OWNERSHIP, "left").select(
         *SALE_KEYS,
         "anchor_name",
         "start_date",

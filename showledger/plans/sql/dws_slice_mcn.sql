@@ -1 +1 @@
-SELECT * EXCLUDE (channel, author_id) FROM dws_slices WHERE channel = 'mcn'
+SELECT * EXCLUDE (channel) RENAME (partner_id AS mcn_id) FROM dws_slices WHERE channel = 'mcn'

@@ -1 +1 @@
-SELECT * EXCLUDE (channel, mcn_id, author_id) FROM dws_slices WHERE channel = 'slicer'
+SELECT * EXCLUDE (channel, partner_id) FROM dws_slices WHERE channel = 'slicer'

@@ -18,8 +18,8 @@ WITH network AS (
     UNION ALL BY NAME
     SELECT 'slicer' AS channel, * FROM outside_promoter_orders
 )
-SELECT (order_create_time - INTERVAL 4 HOUR)::DATE AS order_date, channel, port, account_id, mcn_id, author_id,
-       item_id, item_title,
+SELECT (order_create_time - INTERVAL 4 HOUR)::DATE AS order_date, channel, port, account_id,
+       coalesce(mcn_id, author_id) AS partner_id, item_id, item_title,
        coalesce(sum(amount), 0)::DECIMAL(18, 2) AS origin_gmv,
        coalesce(sum(amount) FILTER (order_status <> 'invalid'), 0)::DECIMAL(18, 2) AS final_gmv,
        count(*) AS origin_orders,

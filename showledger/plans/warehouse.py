@@ -162,8 +162,8 @@ class Warehouse:
         self.spark = spark
         self.data_dir = data_dir
         self.run_time = run_time
-        self._store = Store(spark, data_dir)
-        self._stored = set(self._store.table_names())
+        self.store = Store(spark, data_dir)
+        self._stored = set(self.store.table_names())
         self._given = dict(given or {})
         self._opened: dict[str, DataFrame] = {}
 
@@ -171,11 +171,11 @@ class Warehouse:
         if name in self._given:
             return self._given[name]
         if name not in self._opened:
-            self._opened[name] = self._store.table(name).read() if self.is_stored(name) else self.build(name)
+            self._opened[name] = self.store.table(name).read() if self.is_stored(name) else self.build(name)
         return self._opened[name]
 
     def is_stored(self, name: str) -> bool:
-        return name in self._stored and self._store.table(name).exists
+        return name in self._stored and self.store.table(name).exists
 
     def build(self, name: str) -> DataFrame:
         """Plan a table from its inputs, even if an earlier state of it is stored."""
@@ -191,8 +191,9 @@ class Warehouse:
 
     def pinned(self, *names: str) -> Warehouse:
         """A warehouse in which tables that a job reads repeatedly are computed once, unless they are stored anyway."""
-        planned = {name: self[name] for name in names if not self.is_stored(name)}
-        return self.given(**dict(zip(planned, in_parallel(self.spark, materialize, planned.values()))))
+        missing = [name for name in names if not self.is_stored(name)]
+        computed = in_parallel(self.spark, lambda name: materialize(self[name]), missing)
+        return self.given(**dict(zip(missing, computed)))
 
     def rebuild(self, name: str, output_dir: str | None = None) -> DataFrame:
         """Replace a whole stored table by a new build from its inputs, and return it as stored."""

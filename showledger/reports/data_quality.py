@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from showledger.functions.money import YUAN, total
 from showledger.functions.times import business_day
 from showledger.functions.values import literal, within
-from showledger.operators.intervals import join_intervals, shared_days
+from showledger.operators.intervals import join_day_periods, shared_days
 from showledger.operators.totals import stacked, sum_by
 from showledger.plans.sales import OWNERSHIP
 from showledger.plans.warehouse import Warehouse
@@ -58,7 +58,7 @@ def order_feed_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
 def double_counting(item_periods: DataFrame, sales: DataFrame) -> DataFrame:
     """Per item with overlapping owners: the overlapping pairs and days, and the sales rows and GMV they repeat."""
     contested = materialize(shared_days(item_periods, OWNERSHIP))
-    repeats = join_intervals(sales, "order_date", contested, OWNERSHIP).selectExpr(
+    repeats = join_day_periods(sales, "order_date", contested, OWNERSHIP).selectExpr(
         "item_id", "depth - 1 as extra_rows", "(depth - 1) * origin_gmv as extra_gmv"
     )
     return (

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from showledger.functions.money import FEE, count_where, ratio, total
 from showledger.functions.values import literal, within
-from showledger.operators.totals import with_share_of_total
+from showledger.operators.totals import sum_by, with_share_of_total
 from showledger.plans.warehouse import Warehouse
 from showledger.run_dates import DEFAULT_RUN_TIME, at_hour, month_before, month_to_date
 from showledger.sources.store import Store
@@ -40,6 +40,13 @@ def forecast_summary(
     return summary
 
 
+def slice_income_daily(spark: SparkSession, data_dir: str, run_time: datetime = DEFAULT_RUN_TIME) -> DataFrame:
+    """Report the running month's slice sales and income per day, which the forecast of the live business leaves out."""
+    this_month = Warehouse(spark, data_dir, run_time)["dws_slices"].where(within("order_date", *month_to_date(run_time)))
+    per_day = sum_by(this_month, ["order_date"], ["origin_gmv", "final_gmv", "estimated_income", "service_income"])
+    return per_day.withColumn("total_income", F.expr(f"cast(estimated_income + service_income as {FEE})"))
+
+
 def forecast_errors(forecast: DataFrame, sales: DataFrame) -> DataFrame:
     """An earlier forecast beside the commission that its days hold now."""
     realized = sales.groupBy("order_date", "anchor_name").agg(F.sum("commission").alias("realized"))

@@ -81,6 +81,23 @@ def watched_sales(sales: DataFrame, report_starts: DataFrame, run_time: datetime
     )
 
 
+def watched_item_sales(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, run_time: datetime = DEFAULT_RUN_TIME
+) -> DataFrame:
+    """Publish the large item sales of the watched accounts, one tab each, with the share kept and the rate earned."""
+    warehouse, store = Warehouse(spark, data_dir, run_time), Store(spark, output_dir)
+    large = watched_sales(warehouse["dws_sales_daily"], warehouse["report_starts"], run_time).select(
+        *SALE_KEYS,
+        "anchor_name",
+        *SALE_VALUES,
+        ratio("final_gmv", "origin_gmv").alias("final_rate"),
+        ratio("commission", "final_gmv").alias("commission_rate"),
+    )
+    report = store.save("watched_item_sales", large)
+    store.sheet("watched_item_sales").replace(report, ["order_date", F.desc("origin_gmv")], tabs="account_id")
+    return report
+
+
 def sales_by_category(owned_sales: DataFrame) -> DataFrame:
     """Sales per anchor, day and item under the first three levels of the item's category."""
     levels = {"category_one": 1, "category_two": 2, "category_three": 3}
@@ -176,3 +193,32 @@ def unprocessed_items(spark: SparkSession, data_dir: str, run_time: datetime = D
     last_day = yesterday(run_time)
     owned_sales = Warehouse(spark, data_dir, run_time)["dws_sales_owned"]
     return sold_without_product(owned_sales, last_day.replace(month=1, day=1), last_day)
+
+
+def sale_timing(owned_sales: DataFrame, sales: DataFrame) -> DataFrame:
+    """Each sale with its first order's time beside the product's submission; `sold_early` if the order came first."""
+    sale = F.struct(*SALE_KEYS).alias("sale")
+    timed = owned_sales.select("*", sale).join(sales.select(sale, "first_sell_at"), "sale")
+    return timed.selectExpr(
+        *SALE_KEYS,
+        "anchor_name",
+        "first_sell_at",
+        "product_name",
+        "bd_name",
+        "product_submit_at",
+        "(first_sell_at < product_submit_at) is true as sold_early",
+        "origin_gmv",
+        "final_gmv",
+    )
+
+
+def items_sold_yesterday(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, run_time: datetime = DEFAULT_RUN_TIME
+) -> DataFrame:
+    """Publish what each anchor sold yesterday, showing the items that went on sale before they were submitted."""
+    warehouse, store = Warehouse(spark, data_dir, run_time), Store(spark, output_dir)
+    that_day = f"order_date = {literal(yesterday(run_time))}"
+    timed = sale_timing(warehouse["dws_sales_owned"].where(that_day), warehouse["dws_sales_daily"].where(that_day))
+    report = store.save("items_sold_yesterday", timed)
+    store.sheet("items_sold_yesterday").replace(report, ["anchor_name", F.desc("origin_gmv"), "item_id"])
+    return report

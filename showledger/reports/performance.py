@@ -91,6 +91,43 @@ def team_performance(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def month_progress(sales: DataFrame, targets: DataFrame, groups: Sequence[str], run_time: datetime) -> DataFrame:
+    """Yesterday's and the running month's sales against the month's target, per `groups` and anchor.
+
+    Each group, or the whole input if there are none, also gets a row of totals without `anchor_name`.
+    """
+    first_day, last_day = month_to_date(run_time)
+    figures = [*SALE_VALUES, "origin_orders", "final_orders"]
+    on_last_day = F.expr(f"order_date = {literal(last_day)}")
+    last_day_figures = {f"yesterday_{name}": F.when(on_last_day, F.col(name)) for name in figures}
+    entries = stacked(
+        sales.where(within("order_date", first_day, last_day)).withColumns(last_day_figures),
+        targets.where(F.col("month_text") == f"{last_day:%Y-%m}"),
+    )
+    measures = [*last_day_figures, *figures, "final_target"]
+    rates = {
+        "yesterday_final_rate": ratio("yesterday_final_gmv", "yesterday_origin_gmv"),
+        "final_rate": ratio("final_gmv", "origin_gmv"),
+        "attainment": ratio("final_gmv", "final_target"),
+    }
+    return sum_with_totals(entries, [*groups, "anchor_name"], measures, [groups]).drop("is_total").withColumns(rates)
+
+
+def anchor_month_to_date(spark: SparkSession, data_dir: str, run_time: datetime = DEFAULT_RUN_TIME) -> DataFrame:
+    """Give each anchor's morning figures, and those of all together: yesterday, the month so far and its target."""
+    warehouse = Warehouse(spark, data_dir, run_time)
+    live_targets = warehouse["ods_targets"].where(F.col("anchor_name") != SLICES)
+    return month_progress(warehouse["dws_sales_daily"], live_targets, [], run_time)
+
+
+def apprentice_month_to_date(spark: SparkSession, data_dir: str, run_time: datetime = DEFAULT_RUN_TIME) -> DataFrame:
+    """Give each mentor the morning figures of their apprentices, one by one and together."""
+    warehouse = Warehouse(spark, data_dir, run_time)
+    apprentices = warehouse["dim_accounts"].where("mentor is not null").select("anchor_name", "mentor").distinct()
+    sales, targets = (warehouse[name].join(apprentices, "anchor_name") for name in ("dws_sales_daily", "ods_targets"))
+    return month_progress(sales, targets, ["mentor"], run_time)
+
+
 def _project_sums(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     summed = sum_by(rows, keys, ["origin_gmv", "final_gmv", "income"])
     return summed.select(*keys, "origin_gmv", "final_gmv", ratio("final_gmv", "origin_gmv").alias("final_rate"), "income")
@@ -114,6 +151,7 @@ def project_days(sales: DataFrame, slices: DataFrame, forecast: DataFrame, run_t
 
 
 def _company_days(warehouse: Warehouse) -> DataFrame:
+    warehouse = warehouse.pinned("dwd_orders", "dim_accounts", "ods_recreation", "ods_commission_income")
     return project_days(
         warehouse["dws_sales_daily"], warehouse["dws_slices"], warehouse["ads_income_forecast"], warehouse.run_time
     )

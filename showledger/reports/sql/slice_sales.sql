@@ -1,6 +1,6 @@
 WITH labelled AS (
     SELECT *, date_trunc(grain, order_date)::DATE AS period_start,
-           channel || '(' || coalesce(CASE WHEN port = 'A' AND channel = 'recreation' THEN author_id
+           channel || '(' || coalesce(CASE WHEN port = 'A' AND channel = 'recreation' THEN partner_id
                                            WHEN port = 'A' THEN account_id::VARCHAR
                                            ELSE port END, '-') || ')' AS seller_label
     FROM (SELECT unnest(['day', 'month']) AS grain, * FROM dws_slices)

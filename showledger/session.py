@@ -20,14 +20,21 @@ SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Recording the Python call site of every column expression takes longer than planning most reports.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # Reports share most of their stages; keep the compiled code of all of them, under names that match.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.codegen.useIdInClassName": "false",
 }
 
+# A local disk lists a year of daily folders faster than a Spark job to list them can start.
+LOCAL_SETTINGS = {"spark.sql.sources.parallelPartitionDiscovery.threshold": "4096"}
+
 PARALLEL_ACTIONS = 8
 
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start a session with the warehouse's settings. Without `master`, spark-submit decides where it runs."""
-    builder = SparkSession.builder.appName("showledger").config(map={**SETTINGS, **(settings or {})})
+    local = LOCAL_SETTINGS if master and master.startswith("local") else {}
+    builder = SparkSession.builder.appName("showledger").config(map={**SETTINGS, **local, **(settings or {})})
     return (builder.master(master) if master else builder).getOrCreate()
 
 

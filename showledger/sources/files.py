@@ -45,13 +45,6 @@ class Location:
     def make_folder(self) -> None:
         self._fs.mkdirs(self._hadoop_path)
 
-    def new_temporary_folder(self, label: str) -> Location:
-        """Make a uniquely named folder in this one that lasts until the Spark application ends."""
-        folder = self / f"{label}-{uuid.uuid4().hex}"
-        folder.make_folder()
-        folder._fs.deleteOnExit(folder._hadoop_path)
-        return folder
-
     def publish_as(self, target: Location) -> None:
         """Give a finished file or folder its final name, which must still be free."""
         if target.exists() or not self._fs.rename(self._hadoop_path, target._hadoop_path):
@@ -73,6 +66,22 @@ class Location:
             stream.close()
 
 
+class TemporaryFolder(Location):
+    """A new, uniquely named folder that lasts until it is discarded or the Spark application ends.
+
+    These are the only paths that the library ever removes.
+    """
+
+    def __init__(self, parent: Location, label: str):
+        super().__init__(parent.spark, f"{parent.path}/{label}-{uuid.uuid4().hex}")
+        self.make_folder()
+        self._fs.deleteOnExit(self._hadoop_path)
+
+    def discard(self) -> None:
+        self._fs.delete(self._hadoop_path, True)
+        self._fs.cancelDeleteOnExit(self._hadoop_path)
+
+
 class Journal:
     """A folder of numbered JSON entries. An entry appears whole or not at all and is never changed."""
 

@@ -36,6 +36,8 @@ _STANDARD_CSV = {
     "multiLine": "true",
     "lineSep": "\n",
     "escape": '"',
+    # Left unset, a NUL character beside a quote would be taken for this and dropped.
+    "charToEscapeQuoteEscaping": '"',
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
 }

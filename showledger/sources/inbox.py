@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from showledger.sources.files import Location
+from showledger.sources.files import Location, TemporaryFolder
 from showledger.sources.formats import FileFormat, grouped_for_folders
 
 _UP_TO = "up_to"
@@ -25,8 +25,10 @@ class Inbox:
         self.ready.make_folder()
 
     def deliveries(self) -> list[str]:
-        """The names of all deliveries, numbered ones in landing order."""
-        return sorted(self.ready.children(), key=lambda name: (len(name), name))
+        """The names of all deliveries: those landed here in landing order, then any others by name."""
+        names = self.ready.children()
+        landed = [f"{_UP_TO}={border}" for border in _borders(names)]
+        return landed + sorted(set(names) - set(landed))
 
     def read(self, delivery: str, schema: StructType) -> DataFrame:
         """The rows of one delivery. A schema column that names a level of sub-folders takes the folder's name."""
@@ -49,14 +51,13 @@ class Inbox:
         `sequence` is an integer column that grows as rows arrive. A delivery is named after its last number, so the
         inbox itself records how far it has got.
         """
-        landed = [int(name.split("=")[1]) for name in self.deliveries() if name.startswith(f"{_UP_TO}=")]
-        if landed:
-            rows = rows.where(f"{sequence} > {max(landed)}")
+        if landed := _borders(self.ready.children()):
+            rows = rows.where(f"{sequence} > {landed[-1]}")
         borders = _even_borders(rows, sequence, deliveries)
         if not borders:
             return
         delivery = " ".join(f"when {sequence} <= {border} then {border}" for border in borders)
-        staging = self.folder.new_temporary_folder("staging")
+        staging = TemporaryFolder(self.folder, "staging")
         labelled = grouped_for_folders(rows, folders).withColumn(_UP_TO, F.expr(f"case {delivery} end"))
         self.file_format.write(labelled, (staging / "rows").path, [_UP_TO, *folders])
         for name in (f"{_UP_TO}={border}" for border in borders):
@@ -65,6 +66,11 @@ class Inbox:
                 yield name
 
 
+def _borders(deliveries: Sequence[str]) -> list[int]:
+    """The last sequence number of each delivery that is named after one, ascending."""
+    return sorted(int(name.split("=")[1]) for name in deliveries if name.startswith(f"{_UP_TO}="))
+
+
 def _even_borders(rows: DataFrame, sequence: str, parts: int) -> list[int]:
     """The last sequence number of each of up to `parts` runs of about equal length."""
     shares = [part / parts for part in range(1, parts)]

@@ -1,10 +1,12 @@
 """Working space that every executor can reach and that outlives any of them."""
 
 import tempfile
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
-from showledger.sources.files import Location
+from showledger.sources.files import Location, TemporaryFolder
 
 
 def shared_folder(spark: SparkSession) -> Location:
@@ -14,14 +16,14 @@ def shared_folder(spark: SparkSession) -> Location:
     if not folder:
         if not context.master.startswith("local"):
             raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
-        context.setCheckpointDir(Location(spark, tempfile.gettempdir()).new_temporary_folder("showledger").path)
+        context.setCheckpointDir(TemporaryFolder(Location(spark, tempfile.gettempdir()), "showledger").path)
         folder = context.getCheckpointDir()
     return Location(spark, folder)
 
 
-def scratch_folder(spark: SparkSession) -> Location:
+def scratch_folder(spark: SparkSession) -> TemporaryFolder:
     """A new, empty folder in the shared working space that lasts until the application ends."""
-    return shared_folder(spark).new_temporary_folder("scratch")
+    return TemporaryFolder(shared_folder(spark), "scratch")
 
 
 def materialize(rows: DataFrame) -> DataFrame:
@@ -29,6 +31,20 @@ def materialize(rows: DataFrame) -> DataFrame:
 
     Unlike a cache this survives lost executors and cuts the lineage, and later joins see the rows' true size.
     """
-    path = (scratch_folder(rows.sparkSession) / "rows").path
+    return _written(rows, scratch_folder(rows.sparkSession))
+
+
+@contextmanager
+def materialized(rows: DataFrame) -> Iterator[DataFrame]:
+    """Like `materialize`, but the space is freed after the block, as a stream that runs for weeks needs."""
+    folder = scratch_folder(rows.sparkSession)
+    try:
+        yield _written(rows, folder)
+    finally:
+        folder.discard()
+
+
+def _written(rows: DataFrame, folder: Location) -> DataFrame:
+    path = (folder / "rows").path
     rows.write.parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)

@@ -1,5 +1,7 @@
 """Parquet tables that can be replaced, extended and merged into without ever being half written."""
 
+from __future__ import annotations
+
 import uuid
 from collections.abc import Callable, Mapping, Sequence
 from datetime import date
@@ -31,6 +33,7 @@ class StoredTable:
         self._rewrite_whole_bytes = rewrite_whole_bytes
         self._journal = Journal(folder / "_journal")
         self._state = self._journal.latest() or {"paths": [], "notes": {}}
+        self._rows: DataFrame | None = None
 
     @property
     def exists(self) -> bool:
@@ -57,12 +60,22 @@ class StoredTable:
     def read(self) -> DataFrame:
         if not self.exists:
             raise FileNotFoundError(f"no table has been stored in {self.folder.path}")
-        return self._read(self.paths)
+        if self._rows is None:
+            self._rows = self._read(self.paths)
+        return self._rows
+
+    def read_near(self, changes: DataFrame, keys: Sequence[str]) -> DataFrame:
+        """At least the rows whose key occurs in `changes`; of a large table, only the files that hold one."""
+        return self.read() if self._is_small() else self._read(self._split_files(changes, keys)[0])
+
+    def freeze_as(self, snapshot: StoredTable) -> None:
+        """Let another table show this one's current version for reading. No file is copied, as none ever changes."""
+        snapshot._save({**self._state, "folder": self._files.path})
 
     def create(self, schema: StructType) -> None:
         """Make the table, without rows, unless it exists."""
         if not self.exists:
-            self._commit(schema, [], None)
+            self._commit(schema, [])
 
     def note(self, notes: Notes) -> None:
         """Record run state without touching the rows."""
@@ -76,7 +89,7 @@ class StoredTable:
         """Add rows; earlier files stay as they are."""
         self._commit(rows.schema, [*self.paths, self._write(rows)], notes)
 
-    def replace_days(self, rows: DataFrame, day: str, first_day: date | None = None, notes: Notes | None = None) -> None:
+    def replace_days(self, rows: DataFrame, day: str, first_day: date | None = None) -> None:
         """Store rows in one folder per `day`, replacing all days from `first_day` on, or the whole table without it.
 
         A replaced day that has no rows any more disappears. The folders of earlier days are neither read nor written.
@@ -85,7 +98,7 @@ class StoredTable:
         if first_day is not None:
             rows = rows.where(f"{day} >= date'{first_day}'")
             kept = [path for path in self._day_folders() if path.rsplit("=", 1)[1] < first_day.isoformat()]
-        self._commit(rows.schema, [*kept, self._write(grouped_for_folders(rows, [day]), [day])], notes)
+        self._commit(rows.schema, [*kept, self._write(grouped_for_folders(rows, [day]), [day])])
 
     def upsert(
         self, changes: DataFrame, keys: Sequence[str], version: Sequence[str] = (), notes: Notes | None = None
@@ -114,18 +127,26 @@ class StoredTable:
             rows = combine(self._read(touched)).repartitionByRange(*keys)
         self._commit(rows.schema, [*kept, self._write(rows)], notes)
 
+    @property
+    def _files(self) -> Location:
+        return Location(self.folder.spark, self._state.get("folder", self.folder.path))
+
     def _is_small(self) -> bool:
         size = 0
         for path in self.paths:
-            size += (self.folder / path).size()
+            size += (self._files / path).size()
             if size > self._rewrite_whole_bytes:
                 return False
         return True
 
     def _split_files(self, changes: DataFrame, keys: Sequence[str]) -> tuple[list[str], list[str]]:
-        """The table's files that hold one of the changed keys, and the others. Only key columns are read."""
+        """The table's files that hold one of the changed keys, and the others.
+
+        Only key columns are read, and Parquet statistics skip the files that lie wholly below the lowest changed key.
+        """
         stored, key = self.read(), F.struct(*keys).alias("key")
-        hits = stored.select(key, "_metadata.file_name").join(changes.select(key).distinct(), "key", "left_semi")
+        candidates = stored.where(F.isnull(keys[0]) | (F.col(keys[0]) >= changes.agg(F.min(keys[0])).scalar()))
+        hits = candidates.select(key, "_metadata.file_name").join(changes.select(key).distinct(), "key", "left_semi")
         touched = {row.file_name for row in hits.select("file_name").distinct().collect()}
         files = [file.split("/")[-2:] for file in stored.inputFiles()]
         return (
@@ -142,15 +163,18 @@ class StoredTable:
         return StructType.fromJson(self._state["schema"])
 
     def _read(self, paths: Sequence[str]) -> DataFrame:
-        schema, locations = self._schema(), [(self.folder / path).path for path in paths]
-        return PARQUET.read(self.folder.spark, schema, locations, basePath=self.folder.path).selectExpr(*schema.names)
+        schema, root = self._schema(), self._files
+        rows = PARQUET.read(root.spark, schema, [(root / path).path for path in paths], basePath=root.path)
+        return rows.selectExpr(*schema.names)
 
     def _write(self, rows: DataFrame, folders: Sequence[str] = ()) -> str:
         name = f"write=v{len(self._journal) + 1:08d}-{uuid.uuid4().hex[:8]}"
         PARQUET.write(rows, (self.folder / name).path, folders)
         return name
 
-    def _commit(self, schema: StructType, paths: list[str], notes: Notes | None) -> None:
-        state = {"schema": schema.jsonValue(), "paths": paths, "notes": {**self.notes, **(notes or {})}}
+    def _commit(self, schema: StructType, paths: list[str], notes: Notes | None = None) -> None:
+        self._save({"schema": schema.jsonValue(), "paths": paths, "notes": {**self.notes, **(notes or {})}})
+
+    def _save(self, state: dict) -> None:
         self._journal.append(state)
-        self._state = state
+        self._state, self._rows = state, None

@@ -9,7 +9,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from showledger.operators.totals import sum_by
 from showledger.operators.versions import latest_per_key
-from showledger.sources.scratch import materialize
+from showledger.sources.scratch import materialized
 from showledger.sources.store import Store
 from showledger.sources.tables import StoredTable
 
@@ -69,22 +69,25 @@ class RunningTotals:
         """
         if has_batch(self.records, batch_id):
             return
-        changes = materialize(self._changes(versions))
-        if not has_batch(self.totals, batch_id):
-            signed = self.contribution(changes).selectExpr(*self.groups, *(f"_sign * {m} as {m}" for m in self.measures))
+        with materialized(self._changes(versions)) as changes:
+            if not has_batch(self.totals, batch_id):
+                self._add_to_totals(changes, batch_id)
+            self.records.upsert(changes.where("_sign = 1").drop("_sign"), self.keys, notes={"batch_id": batch_id})
 
-            def add_up(stored: DataFrame) -> DataFrame:
-                return sum_by(stored.unionByName(signed), self.groups, self.measures).where(f"{self.measures[0]} != 0")
+    def _add_to_totals(self, changes: DataFrame, batch_id: int) -> None:
+        signed = [f"_sign * {measure} as {measure}" for measure in self.measures]
+        deltas = self.contribution(changes).selectExpr(*self.groups, *signed)
 
-            self.totals.merge(signed, self.groups, add_up, {"batch_id": batch_id})
-        winners = changes.where("_sign = 1").drop("_sign")
-        self.records.upsert(winners, self.keys, notes={"batch_id": batch_id})
+        def add_up(stored: DataFrame) -> DataFrame:
+            return sum_by(stored.unionByName(deltas), self.groups, self.measures).where(f"{self.measures[0]} != 0")
+
+        self.totals.merge(deltas, self.groups, add_up, {"batch_id": batch_id})
 
     def _changes(self, versions: DataFrame) -> DataFrame:
         """The batch's versions that become current, with `_sign` 1, and the stored ones they replace, with -1."""
         record = F.struct(*versions.columns)
         incoming = latest_per_key(versions, self.keys, self.version).select(*self.keys, record.alias("new"))
-        stored = self.records.read().select(*self.keys, record.alias("old"))
+        stored = self.records.read_near(versions, self.keys).select(*self.keys, record.alias("old"))
         new_version, old_version = (F.struct(*(f"{side}.{name}" for name in self.version)) for side in ("new", "old"))
         return (
             stored.join(incoming, list(self.keys), "right")

@@ -80,7 +80,7 @@ def append_new_versions(change_log: StoredTable, versions: DataFrame, batch_id:
     if not has_batch(change_log, batch_id):
         identity = F.struct(*VERSION_KEYS).alias("identity")
         candidates = first_per_key(versions.select("*", identity), ["identity"], ["arrival_no"])
-        fresh = candidates.join(change_log.read().select(identity), "identity", "left_anti")
+        fresh = candidates.join(change_log.read_near(versions, ["oid"]).select(identity), "identity", "left_anti")
         change_log.append(fresh.drop("identity"), {"batch_id": batch_id})
 
 

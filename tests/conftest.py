@@ -6,6 +6,7 @@ from pathlib import Path
 import pytest
 
 from showledger.session import build_session
+from showledger.sources.store import Store
 from tests.odd_inputs import odd_tables
 from tests.support import write_inputs
 
@@ -36,3 +37,9 @@ def samples() -> Path:
 @pytest.fixture(scope="session")
 def odd_dir(tmp_path_factory) -> str:
     return write_inputs(tmp_path_factory.mktemp("odd"), **odd_tables(seed=1))
+
+
+@pytest.fixture
+def store(spark, tmp_path_factory) -> Store:
+    """An empty output folder."""
+    return Store(spark, str(tmp_path_factory.mktemp("output")))

@@ -194,7 +194,7 @@ def _action(dice: _Dice, number: int) -> dict:
 
 def _sheet_row(dice: _Dice, sheet: str) -> dict:
     by_item = sheet in ("item_owner", "offline_item")
-    row = {
+    return {
         "sheet": sheet,
         "month_text": dice.maybe(MONTHS),
         "sheet_date": dice.maybe([*DAYS, date(2023, 10, 31)]),
@@ -207,7 +207,6 @@ def _sheet_row(dice: _Dice, sheet: str) -> dict:
         "amount1": dice.money("0", "1", "2", "3", "4", "2.5", "0.125", "-0.045", "12500", "9999.995"),
         "amount2": dice.money("0", "6", "22", "300", "900"),
     }
-    return row
 
 
 def odd_tables(seed: int) -> dict[str, list[dict]]:

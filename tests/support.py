@@ -1,5 +1,6 @@
 """Helpers for writing small raw inputs and comparing results."""
 
+import csv
 import math
 from collections.abc import Iterable, Mapping, Sequence
 from datetime import datetime, timedelta
@@ -12,6 +13,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from showledger.plain_sql import standalone_sql
 from showledger.sources.raw import SCHEMAS, source_path
+from showledger.sources.store import Store
+
+LIVE_ACCOUNT = {"account_id": 1, "line_code": 1}
 
 
 def arrow_schema(spark_schema: str) -> pa.Schema:
@@ -47,6 +51,40 @@ def millis(local_time: str | datetime) -> int:
     return (time - datetime(1970, 1, 1, 8)) // timedelta(milliseconds=1)
 
 
+def poll(arrival_no: int, oid: int | None, created: str, updated: str, status: int = 30, income: int = 1000) -> dict:
+    """A polled version of a made-up order of 100 yuan on the live account, fetched as soon as it was updated."""
+    return {
+        "arrival_no": arrival_no,
+        "oid": oid,
+        "fetched_at": at(updated),
+        "distributor_id": LIVE_ACCOUNT["account_id"],
+        "cps_order_status": status,
+        "order_trade_amount": 10000,
+        "order_create_time": millis(created),
+        "update_time": millis(updated),
+        "product_view": [{"item_id": "tea", "item_title": "Tea", "commission_rate": 100, "estimated_income": income}],
+    }
+
+
+def file_stamps(folder: str) -> dict[Path, int]:
+    """Every file below a folder with the time it was last written."""
+    return {path: path.stat().st_mtime_ns for path in Path(folder).rglob("*") if path.is_file()}
+
+
+def sheet_lines(store: Store, name: str, tab: str | None = None) -> list[list[str]]:
+    """The cells of a published sheet, header included, read without Spark."""
+    lines = []
+    for path in sorted(Path(store.sheet(name).path, f"tab={tab}" if tab else "").glob("*.csv")):
+        with path.open(newline="", encoding="utf-8") as file:
+            lines += csv.reader(file)
+    return lines
+
+
+def sheet_records(store: Store, name: str, tab: str | None = None) -> list[dict[str, str]]:
+    header, *lines = sheet_lines(store, name, tab)
+    return [dict(zip(header, line, strict=True)) for line in lines]
+
+
 def _sort_key(row: Sequence) -> tuple:
     exact = [(value is not None, 0 if value is None or isinstance(value, float) else value) for value in row]
     return exact, [value for value in row if isinstance(value, float)]
