@@ -61,7 +61,8 @@ def train(examples: DataFrame, store: Store) -> None:
     With only one label there is nothing to fit, and the overall share stands in for the model.
     """
     baseline = store.table("invalidation_baseline")
-    baseline.replace(examples.groupBy("account_id").agg(F.expr("count(*) as seen"), F.expr("count_if(is_invalid) lost")))
+    counts = F.count("*").alias("seen"), F.count_if("is_invalid").alias("lost")
+    baseline.replace(examples.groupBy("account_id").agg(*counts))
     seen, lost = baseline.read().agg(F.sum("seen"), F.sum("lost")).first()
     model_name = None
     if seen and 0 < lost < seen:

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from showledger.functions.money import count_where
 from showledger.functions.times import business_day, minutes_between, month_text
+from showledger.operators.sizing import broadcast_if_small
 from showledger.plans.labels import UNASSIGNED
 from showledger.plans.orders import DATED, VALID
 from showledger.plans.warehouse import Warehouse
@@ -28,9 +29,13 @@ def reach_summaries(orders: DataFrame, accounts: DataFrame) -> DataFrame:
     month = month_text(business_day("order_create_time")).alias("month_text")
     return (
         orders.where(f"{DATED} and {VALID}")
-        .join(accounts.select("account_id", "anchor_name"), "account_id", "left")
+        .join(broadcast_if_small(accounts.select("account_id", "anchor_name")), "account_id", "left")
         .groupBy(month, F.expr(f"coalesce(anchor_name, '{UNASSIGNED}') as anchor_name"))
-        .agg(F.count("*").alias("order_count"), _sketch("buyer_open_id").alias("buyers"), _sketch("item_id").alias("items"))
+        .agg(
+            F.count("*").alias("order_count"),
+            _sketch("buyer_open_id").alias("buyers"),
+            _sketch("item_id").alias("items"),
+        )
     )
 
 

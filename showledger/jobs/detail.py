@@ -11,7 +11,8 @@ from pyspark.sql import functions as F
 from showledger.functions.values import literal
 from showledger.jobs.loading import load_windows
 from showledger.operators.totals import stacked
-from showledger.plans import catalogue, labels, orders, people, reviews
+from showledger.operators.versions import without_keys_of
+from showledger.plans import catalogue, labels, orders, reviews
 from showledger.plans.warehouse import Warehouse
 from showledger.session import in_parallel
 from showledger.sources.store import Store
@@ -41,7 +42,9 @@ def dwd_leader_orders(
     return load_windows(table, current, "update_time", orders.leader_orders, ["oid"], since)
 
 
-def _upsert_export_orders(warehouse: Warehouse, store: Store, name: str, export: str, since: datetime | None) -> DataFrame:
+def _upsert_export_orders(
+    warehouse: Warehouse, store: Store, name: str, export: str, since: datetime | None
+) -> DataFrame:
     """Upsert the orders that an export names, for its lines created from `since` on."""
     if since:
         warehouse = warehouse.given(**{export: warehouse[export].where(f"order_create_time >= {literal(since)}")})
@@ -98,15 +101,6 @@ def dwd_reviews(
     )
 
 
-def dwd_users(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, since: datetime | None = None
-) -> DataFrame:
-    """Maintain the list of users with a readable status."""
-    staff = Warehouse(spark, data_dir)["staff_users"]
-    table = Store(spark, output_dir).table("dwd_users")
-    return load_windows(table, staff, "updated_at", people.users, ["user_id"], since, windows=1)
-
-
 def dwd_suppliers(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, since: datetime | None = None
 ) -> DataFrame:
@@ -125,14 +119,12 @@ def dwd_suppliers(
 
 def dwd_products(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Upsert current products into a table per sourcing, BD or anchor; one that changes sides leaves the other."""
-    store = Store(spark, output_dir)
+    store, keys = Store(spark, output_dir), ["product_id"]
     products = store.save("dwd_products", Warehouse(spark, data_dir).build("dwd_products"))
 
     def upsert_side(sourcing: str) -> DataFrame:
         table, own = store.table(f"dwd_products_{sourcing}"), products.where(F.col("sourcing") == sourcing)
-        table.merge(
-            products, ["product_id"], lambda stored: stored.join(products, "product_id", "left_anti").unionByName(own)
-        )
+        table.merge(products, keys, lambda stored: without_keys_of(stored, products, keys).unionByName(own))
         return table.read()
 
     return stacked(*in_parallel(spark, upsert_side, labels.SOURCING.values()))

@@ -14,6 +14,8 @@ from showledger.sources.formats import CSV, JSON, FileFormat
 from showledger.sources.raw import read_source
 from showledger.sources.store import Store
 
+FETCH_FOLDERS = ("fetch_month", "fetch_day")
+
 
 def ingest(
     store: Store,
@@ -37,7 +39,7 @@ def ods_orders(spark: SparkSession, data_dir: str, output_dir: str | None = None
     The version with the latest update time wins, so re-read files and stale versions that land late do no harm.
     """
     store = Store(spark, output_dir)
-    return ingest(store, data_dir, "ods_orders", feeds.ORDERS, JSON, deliveries, ["fetch_day"]).drop("arrival_no")
+    return ingest(store, data_dir, "ods_orders", feeds.ORDERS, JSON, deliveries, FETCH_FOLDERS).drop("arrival_no")
 
 
 def ods_leader_orders(
@@ -45,7 +47,7 @@ def ods_leader_orders(
 ) -> DataFrame:
     """Load polled service-fee orders, landed as JSON by fetch day, into one current row per order."""
     store = Store(spark, output_dir)
-    current = ingest(store, data_dir, "ods_leader_orders", feeds.LEADER_ORDERS, JSON, deliveries, ["fetch_day"])
+    current = ingest(store, data_dir, "ods_leader_orders", feeds.LEADER_ORDERS, JSON, deliveries, FETCH_FOLDERS)
     return current.drop("arrival_no")
 
 

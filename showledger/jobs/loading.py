@@ -114,5 +114,5 @@ def copy_changes(
     for window, bounds in change_windows(rows, changed_at, windows, since):
         extract = (store.folder / "extracts" / name / f"{bounds['window_end'][:10]}-{uuid.uuid4().hex[:8]}").path
         CSV.write(window, extract)
-        table.upsert(CSV.read(store.spark, rows.schema, [extract]), keys, [changed_at, *tie_breakers], bounds)
+        table.upsert_newer(CSV.read(store.spark, rows.schema, [extract]), keys, [changed_at, *tie_breakers], bounds)
     return table.read()

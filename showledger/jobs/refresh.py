@@ -71,23 +71,16 @@ def store_tables(
     by_day: Collection[str] = (),
     max_tables: int | None = None,
 ) -> bool:
-    """Store the named tables that the run has not finished, each built from the stored ones before it.
-
-    Those in `by_day` get daily folders. A table that `source` has stored already is frozen instead of copied.
-    """
+    """Store the named tables that the run has not finished, each built from the stored ones before it."""
     tables = {name: store.table(name) for name in names}
 
     def store_table(name: str) -> dict:
-        table = tables[name]
-        if source.is_stored(name):
-            source.store.table(name).freeze_as(table)
+        rows = source.given(**{needed: tables[needed].read() for needed in stored_inputs(name, names)}).build(name)
+        if name in by_day:
+            tables[name].replace_days(rows, "order_date")
         else:
-            rows = source.given(**{needed: tables[needed].read() for needed in stored_inputs(name, names)}).build(name)
-            if name in by_day:
-                table.replace_days(rows, "order_date")
-            else:
-                table.replace(rows)
-        return {"rows": table.read().count()}
+            tables[name].replace(rows)
+        return {"rows": tables[name].read().count()}
 
     return run_log.work_through(build_waves(names), store_table, max_tables)
 

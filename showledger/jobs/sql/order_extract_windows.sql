@@ -5,7 +5,8 @@ WITH polls AS (
     SELECT window_end, window_end - to_hours(CASE WHEN hour(window_end) IN (8, 22) THEN 22 ELSE 4 END) AS window_begin
     FROM polls
 )
-SELECT window_end, window_begin, count(DISTINCT (oid, update_time)) AS version_count, count(DISTINCT oid) AS order_count,
+SELECT window_end, window_begin, count(DISTINCT (oid, update_time)) AS version_count,
+       count(DISTINCT oid) AS order_count,
        min(order_create_time) AS earliest_create, (earliest_create - INTERVAL 4 HOUR)::DATE AS rebuild_from
 FROM windows
 JOIN order_versions ON update_time BETWEEN window_begin AND window_end

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from showledger.sources.scratch import materialize
 
 # A group below this size is sorted by one task in a moment and is never worth splitting.
-HOT_GROUP_ROWS = 50_000
+HOT_GROUP_ROWS = 10_000
 
 
 def ordered_groups(

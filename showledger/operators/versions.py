@@ -25,10 +25,15 @@ def latest_per_key(rows: DataFrame, keys: Sequence[str], version: Sequence[str])
     return first_per_key(rows, keys, [F.desc(name) for name in version])
 
 
-def upserted(stored: DataFrame, changes: DataFrame, keys: Sequence[str], version: Sequence[str] = ()) -> DataFrame:
-    """Stored rows with changes applied by key. A change wins whole unless the stored row has a greater `version`."""
-    candidates = stored.withColumn("_incoming", F.lit(False)).unionByName(changes.withColumn("_incoming", F.lit(True)))
-    return latest_per_key(candidates, keys, [*version, "_incoming"]).drop("_incoming")
+def without_keys_of(rows: DataFrame, others: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The rows whose key does not occur in `others`. Nulls in a key equal each other."""
+    taken = others.selectExpr(*(f"{key} as _other_{key}" for key in keys))
+    return rows.join(taken, F.expr(" and ".join(f"{key} <=> _other_{key}" for key in keys)), "left_anti")
+
+
+def upserted(stored: DataFrame, changes: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Stored rows with changes, one per key, put in their place or added."""
+    return without_keys_of(stored, changes, keys).unionByName(changes)
 
 
 def latest_keeping_first(

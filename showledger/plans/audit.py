@@ -13,7 +13,7 @@ from showledger.operators.totals import stacked
 
 # The result codes that pass a verdict on a product.
 VERDICTS = {"fail": (3, 9, 13, 14, 20, 25), "barred": (4,), "pass": (5, 10, 18, 22, 23)}
-# Storing (4) and data migration (8) are logged like reviews but judge nothing.
+# Storing (4) and data migration (8) are logged like reviews but decide nothing.
 CLERICAL_ACTS = (4, 8)
 # The product status "waiting for quality review".
 IN_QUALITY_STATUS = 2
@@ -58,7 +58,7 @@ def _classified(label: str) -> Column:
 def steps(action_log: DataFrame) -> DataFrame:
     """Each product review that is in force, classified and placed in the product's history."""
     verdicts = {code: verdict for verdict, codes in VERDICTS.items() for code in codes}
-    judged = (
+    decisions = (
         action_log.where("target_kind = 'product' and status_code = 1 and target_id is not null")
         .where(~F.col("act_code").isin(*CLERICAL_ACTS) & F.col("result_code").isin(*verdicts))
         .select(
@@ -73,7 +73,7 @@ def steps(action_log: DataFrame) -> DataFrame:
         )
     )
     placed = (
-        ordered_groups(judged, ["product_id"], ["created_at", "log_id"])
+        ordered_groups(decisions, ["product_id"], ["created_at", "log_id"])
         .numbered("audit_num", from_end="desc_num")
         .with_previous({"last_role": "audit_role", "last_verdict": "raw_verdict"})
         .with_label_count("roles_count", "audit_role")
@@ -106,7 +106,8 @@ def journey(step_rows: DataFrame, bd_products: DataFrame) -> DataFrame:
     """
     products = bd_products.select("product_id", monday_of("created_at").alias("week_start"), "bd_name", "status_code")
     # An outer join could not be split for a product with very many steps, so the empty rows are added beforehand.
-    unreviewed = products.select("product_id").join(step_rows.select("product_id").distinct(), "product_id", "left_anti")
+    reviewed = step_rows.select("product_id").distinct()
+    unreviewed = products.select("product_id").join(reviewed, "product_id", "left_anti")
     verdict = f"""
         case when log_id is null then if(status_code = {IN_QUALITY_STATUS}, 'in_quality', null)
              when step = 'quality_return' then if(roles_count > 1, 'pass', 'unknown')

@@ -35,7 +35,7 @@ PRODUCT_COLUMNS = (
 
 
 def current_products(versions: DataFrame) -> DataFrame:
-    """The last dated save of each product. The platform's exports cannot tell empty text from null, so both are null."""
+    """The last dated save of each product. Platform extracts cannot tell empty text from null, so both are null."""
     saves = versions.where("updated_at is not null").select(*PRODUCT_COLUMNS)
     texts = {name: F.expr(f"nullif({name}, '')") for name, kind in saves.dtypes if kind == "string"}
     return latest_per_key(saves, ["product_id"], PRODUCT_VERSION).withColumns(texts)
@@ -85,8 +85,10 @@ def newest_links(link_rows: DataFrame) -> DataFrame:
 
 def suppliers(firms: DataFrame, staff: DataFrame) -> DataFrame:
     """Each supplier with its contact person and its present BD."""
-    contacts = staff.selectExpr("user_id", "user_name contact_name", "mobile contact_mobile", "status_code contact_code")
-    owners = staff.selectExpr("user_id commerce", "user_name bd_name", "status_code bd_code")
+    contacts = staff.selectExpr(
+        "user_id", "user_name as contact_name", "mobile as contact_mobile", "status_code as contact_code"
+    )
+    owners = staff.selectExpr("user_id as commerce", "user_name as bd_name", "status_code as bd_code")
     return (
         firms.join(contacts, "user_id", "left")
         .join(owners, "commerce", "left")

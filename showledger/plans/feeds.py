@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from showledger.functions.money import from_amount_text
 from showledger.functions.text import blank_to_null
-from showledger.functions.times import from_clock_text, from_epoch_millis
+from showledger.functions.times import from_clock_text, from_epoch_millis, month_text
 from showledger.operators.intervals import Span
 from showledger.operators.versions import latest_keeping_first, latest_per_key
 
@@ -88,11 +88,15 @@ def _leader_orders(polled: DataFrame) -> DataFrame:
     )
 
 
+def _with_fetch_day(polled: DataFrame) -> DataFrame:
+    return polled.withColumns({"fetch_month": month_text("fetched_at"), "fetch_day": F.to_date("fetched_at")})
+
+
 def _polled(source: str, parse: Callable[[DataFrame], DataFrame]) -> Feed:
     """Polls overlap and stale versions can land weeks late, so the order's own update time outranks arrival."""
     return Feed(
         source,
-        extract=lambda raw: raw.withColumn("fetch_day", F.to_date("fetched_at")),
+        extract=_with_fetch_day,
         usable="oid is not null",
         parse=parse,
         keys=("oid",),

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from showledger.functions.money import FEE, ratio, total
 from showledger.functions.values import literal, within
+from showledger.operators.sizing import broadcast_if_small
 from showledger.plans.labels import UNASSIGNED
 from showledger.plans.people import LIVE_OR_UNSET_LINE, anchor_terms
 from showledger.run_dates import days_before, month_to_date
@@ -26,7 +27,7 @@ _INCOME = "decimal(24,6)"
 def invalidation_curve(
     direct_orders: DataFrame, excluded: DataFrame, accounts: DataFrame, run_time: datetime
 ) -> DataFrame:
-    """Per anchor, order day and day of last change: the commission lost that day, still expected, and finally earned."""
+    """Per anchor, order day and day of last change: commission lost that day, still expected, and finally earned."""
     anchors = accounts.where(f"{LIVE_OR_UNSET_LINE} and anchor_name is not null").select("account_id", "anchor_name")
     matured = within("date(order_create_time)", days_before(run_time, OLDEST_AGE), days_before(run_time, MATURE_AGE))
     expected = f"amount * (commission_rate + coalesce(service_rate, 0)) * {NET_OF_PLATFORM}"
@@ -34,7 +35,7 @@ def invalidation_curve(
         direct_orders.where(matured)
         .where("biz_type != 'plan'")
         .join(excluded, "oid", "left_anti")
-        .join(anchors, "account_id")
+        .join(broadcast_if_small(anchors), "account_id")
         .groupBy("anchor_name", F.expr("date(order_create_time) order_day"), F.expr("date(update_time) update_day"))
         .agg(
             total(expected, _INCOME).alias("expected"),

@@ -35,7 +35,7 @@ def reviews(action_log: DataFrame, staff: DataFrame) -> DataFrame:
 def _history(review_rows: DataFrame, staff: DataFrame, kind: str) -> DataFrame:
     """The reviews of one kind of target, keyed by `<kind>_id` and numbered per target and reviewing role."""
     of_kind = review_rows.where(f"target_kind = '{kind}' and target_id is not null")
-    judged = without_admins(of_kind, staff).select(
+    kept = without_admins(of_kind, staff).select(
         "log_id",
         F.expr(f"target_id as {kind}_id"),
         "audit_type",
@@ -46,7 +46,7 @@ def _history(review_rows: DataFrame, staff: DataFrame, kind: str) -> DataFrame:
         F.expr("created_at as audit_time"),
         "reviewer",
     )
-    return ordered_groups(judged, [f"{kind}_id", "audit_role"], ["audit_time", "log_id"]).numbered("audit_num").rows()
+    return ordered_groups(kept, [f"{kind}_id", "audit_role"], ["audit_time", "log_id"]).numbered("audit_num").rows()
 
 
 def _categorized(products: DataFrame, code_lists: DataFrame, sourcing: str) -> DataFrame:

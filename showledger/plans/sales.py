@@ -9,6 +9,7 @@ from showledger.functions.money import FEE, YUAN, count_where, total
 from showledger.functions.times import business_day
 from showledger.functions.values import within
 from showledger.operators.intervals import Span, join_day_periods
+from showledger.operators.sizing import broadcast_if_small
 from showledger.plans.labels import UNASSIGNED
 from showledger.plans.orders import DATED, SENT, SETTLED, VALID
 from showledger.plans.people import LIVE_OR_UNSET_LINE
@@ -37,11 +38,15 @@ def shipping_measures(run_time: datetime, shift_hour: int) -> list[Column]:
     ]
 
 
-def daily_sales(direct_orders: DataFrame, accounts: DataFrame, special_rates: DataFrame, run_time: datetime) -> DataFrame:
-    """GMV, shipping, settlement and the agency's income. Orders are summed before anything is joined to them."""
+def daily_sales(
+    direct_orders: DataFrame, accounts: DataFrame, special_rates: DataFrame, run_time: datetime
+) -> DataFrame:
+    """GMV, shipping, settlement and the agency's income from the direct orders of live accounts."""
+    terms = ["account_id", "anchor_name", "organization_rate"]
     summed = (
         direct_orders.where(DATED)
-        .groupBy(business_day("order_create_time").alias("order_date"), "account_id", "item_id", "item_title")
+        .join(broadcast_if_small(accounts.where(LIVE_OR_UNSET_LINE).selectExpr(*terms)), "account_id")
+        .groupBy(business_day("order_create_time").alias("order_date"), *terms, "item_id", "item_title")
         .agg(
             F.min("order_create_time").alias("first_sell_at"),
             *gmv_measures(),
@@ -56,31 +61,26 @@ def daily_sales(direct_orders: DataFrame, accounts: DataFrame, special_rates: Da
             total("leader_settlement", YUAN, SETTLED).alias("settled_service"),
         )
     )
-    live_accounts = accounts.where(LIVE_OR_UNSET_LINE).select("account_id", "anchor_name", "organization_rate")
-    return (
-        summed.join(live_accounts, "account_id")
-        .join(special_rates, ["order_date", "account_id"], "left")
-        .selectExpr(
-            *SALE_KEYS,
-            f"coalesce(anchor_name, '{UNASSIGNED}') as anchor_name",
-            "first_sell_at",
-            "origin_gmv",
-            "origin_orders",
-            "origin_units",
-            "final_gmv",
-            "final_orders",
-            "final_units",
-            "sent_orders",
-            "sent_yesterday",
-            "estimated_income",
-            "service_income",
-            f"cast(estimated_income + service_income as {FEE}) as commission",
-            "settled_gmv",
-            "settled_orders",
-            "settled_income",
-            "settled_service",
-            "double(estimated_income + service_income) * coalesce(special_rate, organization_rate) as income",
-        )
+    return summed.join(special_rates, ["order_date", "account_id"], "left").selectExpr(
+        *SALE_KEYS,
+        f"coalesce(anchor_name, '{UNASSIGNED}') as anchor_name",
+        "first_sell_at",
+        "origin_gmv",
+        "origin_orders",
+        "origin_units",
+        "final_gmv",
+        "final_orders",
+        "final_units",
+        "sent_orders",
+        "sent_yesterday",
+        "estimated_income",
+        "service_income",
+        f"cast(estimated_income + service_income as {FEE}) as commission",
+        "settled_gmv",
+        "settled_orders",
+        "settled_income",
+        "settled_service",
+        "double(estimated_income + service_income) * coalesce(special_rate, organization_rate) as income",
     )
 
 

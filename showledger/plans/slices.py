@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from showledger.functions.money import FEE, YUAN, total
 from showledger.functions.times import business_day
+from showledger.operators.sizing import broadcast_if_small
 from showledger.plans.feeds import dated_lines
 from showledger.plans.orders import DATED
 from showledger.plans.sales import gmv_measures, shipping_measures
@@ -87,8 +88,9 @@ def _with_staff_flag(orders: DataFrame, periods: DataFrame, person: str, flag: s
     listed = periods.groupBy(F.expr(f"account_id as {person}")).agg(
         F.expr("collect_set((start_time, end_time)) as staff_periods")
     )
-    inside = "exists(staff_periods, p -> (p.start_time <= order_create_time and order_create_time <= p.end_time) is true)"
-    return orders.join(listed, person, "left").withColumn(flag, F.expr(inside)).drop("staff_periods")
+    inside = "exists(staff_periods, p -> (order_create_time between p.start_time and p.end_time) is true)"
+    joined = orders.join(broadcast_if_small(listed), person, "left")
+    return joined.withColumn(flag, F.expr(inside)).drop("staff_periods")
 
 
 def traced_orders(
@@ -105,7 +107,7 @@ def traced_orders(
         orders.join(shared, "oid", "left")
         .join(dated_lines(recreation, "true as recreated_clip"), "oid", "left")
         .join(dated_lines(network, "mcn_id", "settlement_amount as network_income"), "oid", "left")
-        .join(accounts.select("account_id", "anchor_type", "line"), "account_id", "left")
+        .join(broadcast_if_small(accounts.select("account_id", "anchor_type", "line")), "account_id", "left")
     )
     traced = _with_staff_flag(traced, periods, "account_id", "own_account")
     return _with_staff_flag(traced, periods, "author_id", "own_author")

@@ -3,7 +3,8 @@ WITH days AS (
            sum(commission)::DECIMAL(18, 5) AS current_income
     FROM dws_sales_daily
     WHERE anchor_name <> 'unassigned'
-      AND order_date >= (SELECT date_trunc('month', today - 1) FROM run_day) AND order_date < (SELECT today FROM run_day)
+      AND order_date >= (SELECT date_trunc('month', today - 1) FROM run_day)
+      AND order_date < (SELECT today FROM run_day)
     GROUP BY order_date, anchor_name
 ), rated AS (
     SELECT *,

@@ -1,4 +1,4 @@
-WITH judged AS (
+WITH decisions AS (
     SELECT log_id, target_id AS product_id, created_at,
            CASE WHEN act_code = 1 AND result_code IN (3, 4, 5, 13) THEN ['quality', 'review']
                 WHEN act_code IN (0, 1, 13) AND result_code = 14 AND user_id <> 'admin'
@@ -27,5 +27,5 @@ SELECT log_id, product_id, class[1] AS audit_role, class[2] AS step, raw_verdict
        lag(class[1]) OVER history AS last_role,
        lag(raw_verdict) OVER history AS last_verdict,
        created_at
-FROM judged
+FROM decisions
 WINDOW history AS (PARTITION BY product_id ORDER BY created_at NULLS FIRST, log_id)

@@ -1,4 +1,5 @@
-SELECT o.oid, o.account_id, c.author_id, c.author_name, o.item_id, o.item_title, o.order_status, o.send_status, o.amount,
+SELECT o.oid, o.account_id, c.author_id, c.author_name, o.item_id, o.item_title,
+       o.order_status, o.send_status, o.amount,
        coalesce(o.estimated_income, 0) AS anchor_keep_income,
        0::DECIMAL(18, 2) AS leader_share_income,
        coalesce(c.estimated_income, 0) AS leader_keep_income,

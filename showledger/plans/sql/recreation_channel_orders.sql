@@ -7,7 +7,8 @@ FROM (
            CASE WHEN EXISTS (SELECT 1 FROM ods_slice_periods p
                              WHERE p.account_id = c.author_id AND order_create_time BETWEEN start_time AND end_time)
                 THEN 'A'
-                WHEN NOT EXISTS (SELECT 1 FROM ods_slice_periods p WHERE p.account_id = c.author_id) THEN 'C' END AS port
+                WHEN NOT EXISTS (SELECT 1 FROM ods_slice_periods p WHERE p.account_id = c.author_id) THEN 'C'
+           END AS port
     FROM dwd_commission_orders c
 )
 WHERE port IS NOT NULL

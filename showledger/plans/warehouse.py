@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping
+from collections.abc import Callable
+from copy import copy
 from dataclasses import dataclass
 from datetime import datetime
 
@@ -121,7 +122,14 @@ TABLES = {
     # Slice sales
     "traced_orders": Table(
         slices.traced_orders,
-        ["dwd_orders", "ods_commission_income", "ods_recreation", "ods_mcn_orders", "dim_accounts", "ods_slice_periods"],
+        [
+            "dwd_orders",
+            "ods_commission_income",
+            "ods_recreation",
+            "ods_mcn_orders",
+            "dim_accounts",
+            "ods_slice_periods",
+        ],
         view=True,
     ),
     "outside_orders": Table(
@@ -145,6 +153,12 @@ TABLES = {
 }
 
 
+def lineage(name: str) -> set[str]:
+    """Every table and raw input that a table is made from, directly or not."""
+    inputs = TABLES[name].inputs if name in TABLES else []
+    return set(inputs).union(*map(lineage, inputs))
+
+
 class Warehouse:
     """Every raw input and table by name: `Warehouse(spark, data_dir)["dws_sales_daily"]`.
 
@@ -152,19 +166,13 @@ class Warehouse:
     read; any other is planned from its inputs, so a report gives the same answer with or without a stored warehouse.
     """
 
-    def __init__(
-        self,
-        spark: SparkSession,
-        data_dir: str,
-        run_time: datetime = DEFAULT_RUN_TIME,
-        given: Mapping[str, DataFrame] | None = None,
-    ):
+    def __init__(self, spark: SparkSession, data_dir: str, run_time: datetime = DEFAULT_RUN_TIME):
         self.spark = spark
         self.data_dir = data_dir
         self.run_time = run_time
         self.store = Store(spark, data_dir)
         self._stored = set(self.store.table_names())
-        self._given = dict(given or {})
+        self._given: dict[str, DataFrame] = {}
         self._opened: dict[str, DataFrame] = {}
 
     def __getitem__(self, name: str) -> DataFrame:
@@ -187,7 +195,10 @@ class Warehouse:
 
     def given(self, **tables: DataFrame) -> Warehouse:
         """A warehouse in which these frames stand in for the tables of the same name."""
-        return Warehouse(self.spark, self.data_dir, self.run_time, {**self._given, **tables})
+        changed = copy(self)
+        changed._given = {**self._given, **tables}
+        changed._opened = {name: rows for name, rows in self._opened.items() if lineage(name).isdisjoint(tables)}
+        return changed
 
     def pinned(self, *names: str) -> Warehouse:
         """A warehouse in which tables that a job reads repeatedly are computed once, unless they are stored anyway."""

@@ -64,8 +64,8 @@ def delivery_progress(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, run_time: datetime = DEFAULT_RUN_TIME
 ) -> DataFrame:
     """Publish the last three weeks' large sales whose shipping lags, and the urgent ones as a list of their own."""
-    store = Store(spark, output_dir)
-    report = store.save("delivery_progress", chase_list(Warehouse(spark, data_dir, run_time)["dws_sales_owned"], run_time))
+    warehouse, store = Warehouse(spark, data_dir, run_time), Store(spark, output_dir)
+    report = store.save("delivery_progress", chase_list(warehouse["dws_sales_owned"], run_time))
     order = [F.desc("anchor_name"), F.desc("order_date"), "account_id", "item_id"]
     store.sheet("delivery_progress").replace(report, order)
     store.sheet("delivery_urgent").replace(report.where(f"send_rate < {URGENT_RATE}"), order)

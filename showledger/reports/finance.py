@@ -9,6 +9,7 @@ from showledger.functions.money import FEE, RATE, YUAN, ratio, total
 from showledger.functions.times import business_day, month_text
 from showledger.functions.values import decode
 from showledger.operators.lookups import lookup
+from showledger.operators.sizing import broadcast_if_small
 from showledger.operators.totals import by_day_and_month, stacked, sum_by, sum_with_totals
 from showledger.operators.versions import latest_per_key
 from showledger.plans import labels, slices
@@ -31,7 +32,7 @@ _LINE_SUMS = ("origin_gmv", "final_gmv", "origin_orders", "final_orders", "commi
 
 
 def _live_anchors(accounts: DataFrame) -> DataFrame:
-    return accounts.where(LIVE_LINES).select("account_id", "anchor_name")
+    return broadcast_if_small(accounts.where(LIVE_LINES).select("account_id", "anchor_name"))
 
 
 def payouts(orders: DataFrame, accounts: DataFrame) -> DataFrame:
@@ -77,9 +78,11 @@ def finance_lines(direct_orders: DataFrame, accounts: DataFrame) -> DataFrame:
     """Sales and income per business day, account, item and pair of rates. Invalid orders earn nothing here."""
     return (
         direct_orders.where(DATED)
+        .join(_live_anchors(accounts), "account_id")
         .groupBy(
             business_day("order_create_time").alias("order_date"),
             "account_id",
+            "anchor_name",
             "item_id",
             "item_title",
             "commission_rate",
@@ -92,7 +95,6 @@ def finance_lines(direct_orders: DataFrame, accounts: DataFrame) -> DataFrame:
             total("amount", YUAN, SETTLED).alias("settled_gmv"),
             total("nvl(settlement_amount, 0) + nvl(leader_settlement, 0)", YUAN, SETTLED).alias("settled_income"),
         )
-        .join(_live_anchors(accounts), "account_id")
         .select(
             month_text("order_date").alias("month_text"),
             F.expr("false as is_total"),
@@ -129,7 +131,7 @@ def finance_by_anchor(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def settlement_terms(owned_sales: DataFrame, item_links: DataFrame, products: DataFrame) -> DataFrame:
-    """Per month, sold item and BD: the agreed rate, and the way of settling named by the item's newest approved link."""
+    """Per month, sold item and BD: the agreed rate, and the way of settling on the item's newest approved link."""
     sold = (
         owned_sales.where("product_id is not null")
         .select(month_text("order_date").alias("month_text"), "item_id", "product_id", "bd_name")

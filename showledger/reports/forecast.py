@@ -42,7 +42,8 @@ def forecast_summary(
 
 def slice_income_daily(spark: SparkSession, data_dir: str, run_time: datetime = DEFAULT_RUN_TIME) -> DataFrame:
     """Report the running month's slice sales and income per day, which the forecast of the live business leaves out."""
-    this_month = Warehouse(spark, data_dir, run_time)["dws_slices"].where(within("order_date", *month_to_date(run_time)))
+    slices = Warehouse(spark, data_dir, run_time)["dws_slices"]
+    this_month = slices.where(within("order_date", *month_to_date(run_time)))
     per_day = sum_by(this_month, ["order_date"], ["origin_gmv", "final_gmv", "estimated_income", "service_income"])
     return per_day.withColumn("total_income", F.expr(f"cast(estimated_income + service_income as {FEE})"))
 
@@ -67,5 +68,5 @@ def forecast_backtest(spark: SparkSession, data_dir: str, run_time: datetime = D
     present = Warehouse(spark, data_dir, run_time)
     known_then = f"fetched_at <= {literal(replay_time)}"
     polls = {feed: present[feed].where(known_then) for feed in ("cps_orders", "leader_orders")}
-    replay = Warehouse(spark, data_dir, replay_time, given=polls).build("ads_income_forecast")
+    replay = Warehouse(spark, data_dir, replay_time).given(**polls).build("ads_income_forecast")
     return forecast_errors(replay, present["dws_sales_daily"].where(within("order_date", *month_to_date(replay_time))))

@@ -63,7 +63,7 @@ def _with_attainment(sums: DataFrame) -> DataFrame:
 def target_attainment(owned_sales: DataFrame, targets: DataFrame, teams: DataFrame) -> DataFrame:
     """Sales against target per month and BD. Either one alone gives a row."""
     gmv = ["origin_gmv", "final_gmv"]
-    sold = owned_sales.where("bd_name is not null").select(month_text("order_date").alias("month_text"), "bd_name", *gmv)
+    sold = owned_sales.where("bd_name is not null").withColumn("month_text", month_text("order_date"))
     per_bd = sum_by(stacked(sold, targets), ["month_text", "bd_name"], [*gmv, "gmv_target"])
     teamed = per_bd.join(teams, "bd_name", "left")
     return _with_attainment(teamed.select("month_text", "bd_name", "team", *gmv, "gmv_target"))
@@ -74,7 +74,8 @@ def bd_target_attainment(spark: SparkSession, data_dir: str, output_dir: str | N
     warehouse, store = Warehouse(spark, data_dir), Store(spark, output_dir)
     per_bd = target_attainment(warehouse["dws_sales_owned"], warehouse["bd_targets"], warehouse["bd_teams"])
     report = store.save("bd_target_attainment", per_bd)
-    per_team = sum_by(report.where("team is not null"), ["month_text", "team"], ["origin_gmv", "final_gmv", "gmv_target"])
+    measures = ["origin_gmv", "final_gmv", "gmv_target"]
+    per_team = sum_by(report.where("team is not null"), ["month_text", "team"], measures)
     store.sheet("bd_team_attainment").replace(_with_attainment(per_team), ["month_text", "team"])
     return report
 

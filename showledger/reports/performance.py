@@ -130,7 +130,8 @@ def apprentice_month_to_date(spark: SparkSession, data_dir: str, run_time: datet
 
 def _project_sums(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     summed = sum_by(rows, keys, ["origin_gmv", "final_gmv", "income"])
-    return summed.select(*keys, "origin_gmv", "final_gmv", ratio("final_gmv", "origin_gmv").alias("final_rate"), "income")
+    final_rate = ratio("final_gmv", "origin_gmv").alias("final_rate")
+    return summed.select(*keys, "origin_gmv", "final_gmv", final_rate, "income")
 
 
 def project_days(sales: DataFrame, slices: DataFrame, forecast: DataFrame, run_time: datetime) -> DataFrame:

@@ -19,7 +19,7 @@ def sales_by_seller(slices: DataFrame) -> DataFrame:
 
     Own staff are named one by one; outsiders are lumped together by port.
     """
-    seller = "case when port != 'A' or port is null then port when channel = 'recreation' then partner_id else string(account_id) end"
+    seller = "if(port = 'A', if(channel = 'recreation', partner_id, string(account_id)), port)"
     labelled = slices.withColumns(
         {
             "seller_label": F.expr(f"concat(channel, '(', coalesce({seller}, '-'), ')')"),

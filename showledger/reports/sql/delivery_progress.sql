@@ -1,6 +1,8 @@
 WITH rated AS (
     -- Rates in ten-thousandths, rounded half up in integers.
-    SELECT *, (((sent_orders * 20000 + final_orders) // nullif(final_orders * 2, 0)) * 0.0001)::DECIMAL(10, 4) AS send_rate,
+    SELECT *,
+           (((sent_orders * 20000 + final_orders) // nullif(final_orders * 2, 0)) * 0.0001)::DECIMAL(10, 4)
+               AS send_rate,
            (((final_orders * 20000 + origin_orders) // (origin_orders * 2)) * 0.0001)::DECIMAL(10, 4) AS final_rate
     FROM dws_sales_owned
     WHERE order_date > '2025-03-31' AND origin_orders > 50 AND final_orders > sent_orders

@@ -8,7 +8,8 @@ WITH entries AS (
 )
 SELECT month_text, project,
        row_number() OVER (
-           PARTITION BY month_text ORDER BY project <> 'slices', final_gmv DESC, final_target DESC, project)::INT AS rank_no,
+           PARTITION BY month_text
+           ORDER BY project <> 'slices', final_gmv DESC, final_target DESC, project)::INT AS rank_no,
        final_gmv, final_target, coalesce(final_gmv / nullif(final_target, 0), 0) AS attainment, mentor
 FROM projects
 LEFT JOIN lowest_accounts ON anchor_name = project

@@ -11,7 +11,8 @@ WITH entries AS (
     FROM entries e
     JOIN lowest_accounts a ON a.anchor_name = e.anchor_name AND group_leader IS NOT NULL
 )
-SELECT *, final_gmv / nullif(origin_gmv, 0) AS final_rate, coalesce(final_gmv / nullif(final_target, 0), 0) AS attainment
+SELECT *, final_gmv / nullif(origin_gmv, 0) AS final_rate,
+       coalesce(final_gmv / nullif(final_target, 0), 0) AS attainment
 FROM (
     SELECT month_text, group_leader, anchor_name, coalesce(sum(COLUMNS('_gmv$')), 0)::DECIMAL(18, 2),
            coalesce(sum(commission), 0)::DECIMAL(18, 5) AS commission,

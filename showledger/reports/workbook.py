@@ -53,6 +53,15 @@ def _current_run(store: Store) -> Location:
     return runs / f"workbook-{len(started) + 1:06d}"
 
 
+def _take_snapshot(warehouse: Warehouse, snapshot: Store, run_log: RunLog) -> None:
+    """Freeze the tables that the warehouse has stored, which copies nothing, and compute the others."""
+    for name in filter(warehouse.is_stored, SNAPSHOT_TABLES):
+        if not run_log.is_done(name):
+            warehouse.store.table(name).freeze_as(snapshot.table(name))
+            run_log.record(name, "done")
+    store_tables(warehouse, snapshot, run_log, SNAPSHOT_TABLES)
+
+
 def write_workbook(spark: SparkSession, data_dir: str, output_dir: str, max_sheets: int | None = None) -> bool:
     """Write the sheets that the current run lacks, and say whether the workbook is complete.
 
@@ -61,7 +70,7 @@ def write_workbook(spark: SparkSession, data_dir: str, output_dir: str, max_shee
     store = Store(spark, output_dir)
     run = _current_run(store)
     run_log, snapshot = RunLog(run / "log"), Store(spark, (run / "snapshot").path)
-    store_tables(Warehouse(spark, data_dir), snapshot, run_log, SNAPSHOT_TABLES)
+    _take_snapshot(Warehouse(spark, data_dir), snapshot, run_log)
 
     def write_sheet(name: str) -> dict:
         sheet = store.sheet(name)

@@ -2,17 +2,10 @@
 
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
-from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from showledger.sources.files import Location
-
-# Input up to this size cannot overload a task, however it is distributed.
-SMALL_INPUT_BYTES = 128 * 1024**2
-SMALL_INPUT_FILES = 512
-
 
 @dataclass(frozen=True)
 class FileFormat:
@@ -46,18 +39,3 @@ PARQUET = FileFormat("parquet")
 JSON = FileFormat("json", {"timestampNTZFormat": _FULL_TIME})
 CSV = FileFormat("csv", {**_STANDARD_CSV, "quoteAll": "true", "timestampNTZFormat": _FULL_TIME})
 SHEET_CSV = FileFormat("csv", {**_STANDARD_CSV, "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss"})
-
-
-def grouped_for_folders(rows: DataFrame, folders: Sequence[str]) -> DataFrame:
-    """Shuffle rows so that a write into sub-folders makes few, well-sized files.
-
-    Rebalancing splits a folder that holds much of the data over many tasks. It would also leave a small result to a
-    single task that opens hundreds of files in turn, so provably small input is dealt out to all cores instead.
-    """
-    if not folders:
-        return rows
-    spark, files = rows.sparkSession, rows.inputFiles()
-    if 0 < len(files) <= SMALL_INPUT_FILES:
-        if sum(Location(spark, unquote(file)).size() for file in files) <= SMALL_INPUT_BYTES:
-            return rows.repartition(spark.sparkContext.defaultParallelism, *folders)
-    return rows.hint("rebalance", *folders)

@@ -6,8 +6,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from showledger.operators.sizing import grouped_for_folders
 from showledger.sources.files import Location, TemporaryFolder
-from showledger.sources.formats import FileFormat, grouped_for_folders
+from showledger.sources.formats import FileFormat
 
 _UP_TO = "up_to"
 
@@ -64,6 +65,7 @@ class Inbox:
             if (staging / "rows" / name).exists():
                 (staging / "rows" / name).publish_as(self.ready / name)
                 yield name
+        staging.discard()
 
 
 def _borders(deliveries: Sequence[str]) -> list[int]:

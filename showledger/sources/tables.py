@@ -3,16 +3,18 @@
 from __future__ import annotations
 
 import uuid
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from showledger.operators.versions import upserted
+from showledger.functions.times import month_text
+from showledger.operators.sizing import grouped_for_folders
+from showledger.operators.versions import latest_per_key, upserted
 from showledger.sources.files import Journal, Location
-from showledger.sources.formats import PARQUET, grouped_for_folders
+from showledger.sources.formats import PARQUET
 
 # Rewriting a table of this size is quicker than finding out which of its files a merge touches.
 REWRITE_WHOLE_BYTES = 256 * 1024**2
@@ -90,21 +92,26 @@ class StoredTable:
         self._commit(rows.schema, [*self.paths, self._write(rows)], notes)
 
     def replace_days(self, rows: DataFrame, day: str, first_day: date | None = None) -> None:
-        """Store rows in one folder per `day`, replacing all days from `first_day` on, or the whole table without it.
+        """Store rows in folders by month and `day`, replacing all days from `first_day` on, or else the whole table.
 
         A replaced day that has no rows any more disappears. The folders of earlier days are neither read nor written.
         """
         kept = []
         if first_day is not None:
             rows = rows.where(f"{day} >= date'{first_day}'")
-            kept = [path for path in self._day_folders() if path.rsplit("=", 1)[1] < first_day.isoformat()]
-        self._commit(rows.schema, [*kept, self._write(grouped_for_folders(rows, [day]), [day])])
+            kept = list(self._folders_before(self.paths, first_day.isoformat()))
+        filed = grouped_for_folders(rows, [day]).withColumn("month", month_text(day))
+        self._commit(rows.schema, [*kept, self._write(filed, ["month", day])])
 
-    def upsert(
-        self, changes: DataFrame, keys: Sequence[str], version: Sequence[str] = (), notes: Notes | None = None
+    def upsert(self, changes: DataFrame, keys: Sequence[str], notes: Notes | None = None) -> None:
+        """Insert or replace rows by key; `changes` has one row per key."""
+        self.merge(changes, keys, lambda stored: upserted(stored, changes, keys), notes)
+
+    def upsert_newer(
+        self, versions: DataFrame, keys: Sequence[str], version: Sequence[str], notes: Notes | None = None
     ) -> None:
-        """Insert or replace rows by key. With `version` columns, a stored row that is newer stays."""
-        self.merge(changes, keys, lambda stored: upserted(stored, changes, keys, version), notes)
+        """Keep the row with the greatest `version` columns of each key, whether it is stored or among `versions`."""
+        self.merge(versions, keys, lambda stored: latest_per_key(stored.unionByName(versions), keys, version), notes)
 
     def merge(
         self,
@@ -119,7 +126,7 @@ class StoredTable:
         tables are written in key ranges; as new orders have new ids, most files are soon never touched again.
         """
         if not self.paths:
-            rows, kept = combine(changes.limit(0)), []
+            rows, kept = combine(changes.where("false")), []
         elif self._is_small():
             rows, kept = combine(self.read()), []
         else:
@@ -154,10 +161,14 @@ class StoredTable:
             [f"{write}/{name}" for write, name in files if name not in touched],
         )
 
-    def _day_folders(self) -> list[str]:
-        days = [path for path in self.paths if "/" in path]
-        writes = [path for path in self.paths if "/" not in path]
-        return days + [f"{write}/{name}" for write in writes for name in (self.folder / write).children()]
+    def _folders_before(self, paths: Iterable[str], day: str) -> Iterator[str]:
+        """The month and day folders within `paths` that lie wholly before a day."""
+        for path in paths:
+            is_write, period = "/" not in path, path.rsplit("=", 1)[1]
+            if is_write or period == day[:7]:
+                yield from self._folders_before((f"{path}/{name}" for name in (self.folder / path).children()), day)
+            elif period < day:
+                yield path
 
     def _schema(self) -> StructType:
         return StructType.fromJson(self._state["schema"])

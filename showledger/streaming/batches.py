@@ -8,8 +8,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from showledger.operators.totals import sum_by
-from showledger.operators.versions import latest_per_key
-from showledger.sources.scratch import materialized
 from showledger.sources.store import Store
 from showledger.sources.tables import StoredTable
 
@@ -59,40 +57,49 @@ class RunningTotals:
 
     def create(self, versions: DataFrame) -> None:
         """Make the empty tables for records shaped like `versions`, unless they exist."""
-        self.records.create(versions.schema)
-        self.totals.create(sum_by(self.contribution(self.records.read()), self.groups, self.measures).schema)
+        self.records.create(self._merged(self._candidates(versions, is_stored=False), batch_id=0).schema)
+        self.totals.create(sum_by(self.contribution(versions), self.groups, self.measures).schema)
 
     def apply(self, versions: DataFrame, batch_id: int) -> None:
-        """Take in a batch. Only its own records are summed, never the whole table.
+        """Take in a batch. Only the records it changed are summed, never the whole table.
 
-        The totals are committed first: they need the versions being replaced, which the second commit overwrites.
+        A changed record is stored with its batch and the version it replaced, so that the totals can still be
+        corrected after a crash between the two commits.
         """
-        if has_batch(self.records, batch_id):
-            return
-        with materialized(self._changes(versions)) as changes:
-            if not has_batch(self.totals, batch_id):
-                self._add_to_totals(changes, batch_id)
-            self.records.upsert(changes.where("_sign = 1").drop("_sign"), self.keys, notes={"batch_id": batch_id})
 
-    def _add_to_totals(self, changes: DataFrame, batch_id: int) -> None:
-        signed = [f"_sign * {measure} as {measure}" for measure in self.measures]
-        deltas = self.contribution(changes).selectExpr(*self.groups, *signed)
+        def with_batch(stored: DataFrame) -> DataFrame:
+            known = self._candidates(stored.selectExpr(*versions.columns), is_stored=True)
+            return self._merged(known.unionByName(self._candidates(versions, is_stored=False)), batch_id)
+
+        if not has_batch(self.records, batch_id):
+            self.records.merge(versions, self.keys, with_batch, {"batch_id": batch_id})
+        if not has_batch(self.totals, batch_id):
+            self._add_to_totals(batch_id)
+
+    def _candidates(self, versions: DataFrame, is_stored: bool) -> DataFrame:
+        """Each row as its key and one `record` that sorts by version."""
+        fields = [*self.version, *(name for name in versions.columns if name not in (*self.keys, *self.version))]
+        return versions.selectExpr(*self.keys, f"struct({', '.join(fields)}) as record", f"{is_stored} as is_stored")
+
+    def _merged(self, candidates: DataFrame, batch_id: int) -> DataFrame:
+        ends = candidates.groupBy(*self.keys).agg(
+            F.expr("max(record) as newest"), F.expr("max(if(is_stored, record, null)) as stored")
+        )
+        return ends.selectExpr(
+            *self.keys,
+            "newest.*",
+            f"if(newest <=> stored, null, {batch_id}L) as changed_in",
+            "if(newest <=> stored, null, stored) as replaced",
+        )
+
+    def _add_to_totals(self, batch_id: int) -> None:
+        changed = self.records.read().where(f"changed_in = {batch_id}")
+        newest = f"struct({', '.join(changed.schema['replaced'].dataType.names)})"
+        signed = changed.selectExpr(*self.keys, f"stack(2, 1, {newest}, -1, replaced) as (_sign, record)")
+        versions = signed.where("record is not null").selectExpr(*self.keys, "_sign", "record.*")
+        deltas = self.contribution(versions).selectExpr(*self.groups, *(f"_sign * {m} as {m}" for m in self.measures))
 
         def add_up(stored: DataFrame) -> DataFrame:
             return sum_by(stored.unionByName(deltas), self.groups, self.measures).where(f"{self.measures[0]} != 0")
 
         self.totals.merge(deltas, self.groups, add_up, {"batch_id": batch_id})
-
-    def _changes(self, versions: DataFrame) -> DataFrame:
-        """The batch's versions that become current, with `_sign` 1, and the stored ones they replace, with -1."""
-        record = F.struct(*versions.columns)
-        incoming = latest_per_key(versions, self.keys, self.version).select(*self.keys, record.alias("new"))
-        stored = self.records.read_near(versions, self.keys).select(*self.keys, record.alias("old"))
-        new_version, old_version = (F.struct(*(f"{side}.{name}" for name in self.version)) for side in ("new", "old"))
-        return (
-            stored.join(incoming, list(self.keys), "right")
-            .where(F.isnull("old") | (new_version > old_version))
-            .selectExpr("stack(2, 1, new, -1, old) as (_sign, record)")
-            .where("record is not null")
-            .select("_sign", "record.*")
-        )

@@ -14,10 +14,10 @@ from showledger.functions.times import business_day
 from showledger.jobs.loading import merge_versions
 from showledger.operators.intervals import Span, exclusive_stretches, join_intervals
 from showledger.operators.totals import stacked
-from showledger.operators.versions import first_per_key
+from showledger.operators.versions import first_per_key, without_keys_of
 from showledger.plans.feeds import LEADER_ORDERS, ORDERS, SHOW
 from showledger.plans.labels import INVALID_ORDER_CODE
-from showledger.plans.orders import COMMISSION
+from showledger.plans.orders import COMMISSION, DATED
 from showledger.plans.warehouse import Warehouse
 from showledger.sources.formats import PARQUET
 from showledger.sources.raw import read_source
@@ -43,13 +43,16 @@ _AMOUNTS = (f"{_CENTS} as origin_cents", f"if({_VALID}, {_CENTS}, 0) as final_ce
 
 
 class PolledStream:
-    """A polled feed as a stream over one job's inbox, and the deliveries that are still to land there."""
+    """A polled feed as a stream over one job's inbox, and the deliveries that are still to land there.
 
-    def __init__(self, store: Store, data_dir: str, source: str, job: str, batches: int):
+    The products of an order are most of its bytes, so they land only for a job that asks for them.
+    """
+
+    def __init__(self, store: Store, data_dir: str, source: str, job: str, batches: int, products: bool = False):
         polled = read_source(store.spark, data_dir, source)
         inbox = store.inbox(f"{job}.{source}", PARQUET)
         self.rows = inbox.stream(polled.schema)
-        self.arrivals = inbox.land_gradually(polled, "arrival_no", batches)
+        self.arrivals = inbox.land_gradually(polled if products else polled.drop("product_view"), "arrival_no", batches)
 
 
 def order_states(polled: DataFrame) -> DataFrame:
@@ -65,7 +68,9 @@ def upsert_states(table: StoredTable, states: DataFrame, batch_id: int) -> None:
         merge_versions(table, ORDERS, states, notes)
 
 
-def stream_order_upsert(spark: SparkSession, data_dir: str, output_dir: str | None = None, batches: int = 3) -> DataFrame:
+def stream_order_upsert(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, batches: int = 3
+) -> DataFrame:
     """Keep a table of current order states from the stream of polled versions, whatever order they come in."""
     store = Store(spark, output_dir)
     polls = PolledStream(store, data_dir, "cps_orders", "order_states", batches)
@@ -78,13 +83,14 @@ def stream_order_upsert(spark: SparkSession, data_dir: str, output_dir: str | No
 def append_new_versions(change_log: StoredTable, versions: DataFrame, batch_id: int) -> None:
     """Append the first arrival of every version that the log does not hold yet; nulls in a version equal each other."""
     if not has_batch(change_log, batch_id):
-        identity = F.struct(*VERSION_KEYS).alias("identity")
-        candidates = first_per_key(versions.select("*", identity), ["identity"], ["arrival_no"])
-        fresh = candidates.join(change_log.read_near(versions, ["oid"]).select(identity), "identity", "left_anti")
-        change_log.append(fresh.drop("identity"), {"batch_id": batch_id})
+        candidates = first_per_key(versions, VERSION_KEYS, ["arrival_no"])
+        fresh = without_keys_of(candidates, change_log.read_near(versions, ["oid"]), VERSION_KEYS)
+        change_log.append(fresh, {"batch_id": batch_id})
 
 
-def stream_order_dedup(spark: SparkSession, data_dir: str, output_dir: str | None = None, batches: int = 3) -> DataFrame:
+def stream_order_dedup(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, batches: int = 3
+) -> DataFrame:
     """Turn overlapping polls into an append-only change log that holds each order version exactly once."""
     store = Store(spark, output_dir)
     polls = PolledStream(store, data_dir, "cps_orders", "order_changes", batches)
@@ -111,7 +117,7 @@ def business_day_totals(store: Store) -> RunningTotals:
     """Orders and cents per business day and account."""
 
     def contribution(states: DataFrame) -> DataFrame:
-        dated = states.where("order_create_time is not null").withColumn("order_date", business_day("order_create_time"))
+        dated = states.where(DATED).withColumn("order_date", business_day("order_create_time"))
         return dated.selectExpr("*", "1L as origin_orders", f"if({_VALID}, 1L, 0L) as final_orders", *_AMOUNTS)
 
     measures = ["origin_orders", "origin_cents", "final_orders", "final_cents"]
@@ -150,7 +156,7 @@ def stream_business_day_gmv(
 def stream_session_orders(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, batches: int = 3
 ) -> DataFrame:
-    """Keep live order counts and GMV per recorded show; among overlapping shows, the one that began last gets an order."""
+    """Keep live order counts and GMV per recorded show; where shows overlap, the later one gets an order."""
     store = Store(spark, output_dir)
     running = show_totals(store, Warehouse(spark, data_dir)["ods_live_records"])
     return _follow_totals(store, data_dir, "show_gmv", running, batches)
@@ -186,7 +192,7 @@ def merge_sides(pairs: StoredTable, sides: DataFrame, batch_id: int) -> None:
 
 def paired_orders(pairs: DataFrame) -> DataFrame:
     """The orders of which both sides have arrived, with their whole commission."""
-    return pairs.where("affiliate is not null and leader is not null").selectExpr(
+    paired = pairs.where("affiliate is not null and leader is not null").selectExpr(
         "oid",
         "affiliate.account_id",
         "affiliate.cps_order_status",
@@ -194,7 +200,8 @@ def paired_orders(pairs: DataFrame) -> DataFrame:
         "leader.activity_id",
         "affiliate.estimated_income",
         "leader.service_income",
-    ).withColumn("commission", F.expr(f"cast({COMMISSION} as {FEE})"))
+    )
+    return paired.withColumn("commission", F.expr(f"cast({COMMISSION} as {FEE})"))
 
 
 def stream_order_fee_join(
@@ -202,7 +209,7 @@ def stream_order_fee_join(
 ) -> DataFrame:
     """Pair the affiliate and service-fee streams, so that an order gets its fee whichever side comes first."""
     store = Store(spark, output_dir)
-    affiliate = PolledStream(store, data_dir, "cps_orders", "order_fees", batches)
+    affiliate = PolledStream(store, data_dir, "cps_orders", "order_fees", batches, products=True)
     leader = PolledStream(store, data_dir, "leader_orders", "order_fees", batches)
     sides, pairs = order_sides(affiliate.rows, leader.rows), store.table("order_fees")
     pairs.create(sides.schema)

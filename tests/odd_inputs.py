@@ -112,9 +112,10 @@ def _crawled_line(dice: _Dice, orders: int) -> dict:
     amounts = ["1", "-2.5", "3.25", "4.125", "", "-", " 5", "5\n", "1e2", "１２", "1234567890123", ".5", "¥1,000.00"]
     times = ["2025-03-09 02:30:00"] * 9 + ["2024-09-30 23:59:59", "2025-04-22 00:00:00", "2025-01-01 00:00:00"] * 3
     bad_times = ["", "-", "2025-02-30 00:00:00", "0000-01-01 00:00:00", "2025-01-01T00:00:00", "2025-1-1 00:00:00"]
+    paths = [f"{feed}/{folder}/a.csv" for folder in ("7", "007", "x7", "", "9" * 20)] + ["a", "a/8"]
     return {
         "feed": feed,
-        "file_path": dice.choice([f"{feed}/{folder}/a.csv" for folder in ("7", "007", "x7", "", "9" * 20)] + ["a", "a/8"]),
+        "file_path": dice.choice(paths),
         "oid": dice.maybe(range(orders + 20), 0.04),
         "author_id": dice.maybe([*ACCOUNTS, 80]),
         "author_name": dice.maybe(TEXTS),
@@ -144,7 +145,8 @@ def _payload(dice: _Dice) -> dict:
         **{name: dice.maybe([0, 15, 250, "n/a"]) for name in ("sellerId", "preActivityId", "itemPrice", "itemStock")},
         **{name: dice.maybe([0, 15]) for name in ("itemCommissionRate", "investmentPromotionRate")},
     }
-    text = json.dumps({key: value for key, value in fields.items() if dice.random() > 0.05}, indent=dice.maybe([1], 0.8))
+    present = {key: value for key, value in fields.items() if dice.random() > 0.05}
+    text = json.dumps(present, indent=dice.maybe([1], 0.8))
     payload = dice.maybe([text] * 20 + [text[:-9], f"{text} junk", f"[{text}]", "", "<html>"], 0.02)
     return {"feed": dice.choice(["activity", "listing", "listing"]), "fetched_at": dice.moment(0), "payload": payload}
 

@@ -73,11 +73,12 @@ def test_odd_orders_all_get_a_probability(spark, odd_dir):
 
 
 def test_labels_of_scored_orders_do_not_affect_their_scores(spark, tmp_path):
-    training = [poll(number, number, "2025-02-01", "2025-02-09", status=(30, 30, 80)[number % 3]) for number in range(9)]
+    training = [poll(number, number, "2025-02-01", "2025-02-09", status) for number, status in enumerate([30, 80] * 4)]
 
     def scores(status):
         polls = [*training, poll(20, 20, "2025-03-01", "2025-03-09", status)]
-        return order_invalidation_model(spark, write_inputs(tmp_path / str(status), cps_orders=polls)).drop("is_invalid")
+        data_dir = write_inputs(tmp_path / str(status), cps_orders=polls)
+        return order_invalidation_model(spark, data_dir).drop("is_invalid")
 
     assert_same_rows(scores(30), scores(80))
 

@@ -44,8 +44,9 @@ def test_epoch_text_must_be_plain_digits(check):
 
 
 def test_clock_text_must_be_a_real_time_in_the_exact_format(check):
-    broken = ["2025-02-30 00:00:00", "2025-01-01 24:00:00", "0000-01-01 00:00:00", "2025-01-01", "2025-01-01 00:00:00\n"]
-    cases = {"2024-02-29 23:59:59": at("2024-02-29 23:59:59"), **dict.fromkeys(broken)}
+    broken = ["2025-02-30 00:00:00", "2025-01-01 24:00:00", "0000-01-01 00:00:00"]
+    misspelled = ["2025-01-01", "2025-01-01 00:00:00\n"]
+    cases = {"2024-02-29 23:59:59": at("2024-02-29 23:59:59"), **dict.fromkeys(broken + misspelled)}
     check(times.from_clock_text("x"), "x string", cases)
 
 

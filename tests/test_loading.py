@@ -28,7 +28,7 @@ def test_orders_land_by_fetch_day_and_a_later_run_loads_only_what_is_new(spark,
     assert loaded_deliveries(store.table("ods_orders")) == {"up_to=2": 1, "up_to=3": 1, "up_to=4": 1}
     assert [row.arrival_no for row in store.table("ods_orders_rejects").read().collect()] == [2]
     ready = Path(store.folder.path, "inbox/ods_orders/ready")
-    assert list(ready.glob("up_to=2/fetch_day=2025-03-05/*.json"))
+    assert list(ready.glob("up_to=2/fetch_month=2025-03/fetch_day=2025-03-05/*.json"))
 
     versions = store.table("ods_orders").history()
     (ready / "an-empty-delivery").mkdir()
@@ -65,7 +65,7 @@ def test_listings_keep_their_first_title_across_deliveries_and_junk_is_set_aside
 
 def test_any_platform_table_is_copied_from_where_the_last_window_ended(spark, store):
     schema = "id int, note string, changed timestamp_ntz"
-    rows = [(1, "a", at("2025-01-01")), (1, "on a border", at("2025-01-02")), (2, "b", at("2025-01-04")), (3, "c", None)]
+    rows = [(1, "a", at("2025-01-01")), (1, "border", at("2025-01-02")), (2, "b", at("2025-01-04")), (3, "c", None)]
     assert_same_rows(copy_changes(store, "t", frame(spark, schema, rows), ["id"], "changed"), rows[1:3])
     assert store.table("t").notes == {"window_begin": "2025-01-03T00:00:00", "window_end": "2025-01-04T00:00:00"}
 
@@ -77,7 +77,7 @@ def test_any_platform_table_is_copied_from_where_the_last_window_ended(spark, st
 
 
 def test_rows_gone_from_a_sheet_leave_its_table(spark, store, tmp_path):
-    rows = [{"row_id": n, "sheet": "gmv_target", "month_text": "2025-04", "person": name} for n, name in enumerate("ab")]
+    rows = [{"row_id": n, "sheet": "gmv_target", "month_text": "2025-04", "person": who} for n, who in enumerate("ab")]
     ingest.ods_targets(spark, write_inputs(tmp_path / "1", sheet_rows=rows), store.folder.path)
     ingest.ods_targets(spark, write_inputs(tmp_path / "2", sheet_rows=rows[1:]), store.folder.path)
     assert_same_rows(store.table("ods_targets").read(), [("2025-04", "b", 0, 0)])
@@ -91,10 +91,16 @@ def test_loading_recent_changes_and_then_everything_equals_one_load(spark, store
     assert_matches_sql(whole, job.__name__, odd_dir)
 
 
+def test_the_users_are_stored_beside_the_suppliers(spark, store, odd_dir):
+    detail.dwd_suppliers(spark, odd_dir, store.folder.path)
+    assert_matches_sql(store.table("dwd_users").read(), "dwd_users", odd_dir)
+
+
 def test_a_product_that_changes_sourcing_leaves_its_old_table(spark, store, tmp_path):
     saves = [{"version_id": n, "product_id": 1, "by_anchor": n, "updated_at": at("2025-01-01")} for n in (0, 1)]
     for count in (1, 2):
-        detail.dwd_products(spark, write_inputs(tmp_path / str(count), product_versions=saves[:count]), store.folder.path)
+        data_dir = write_inputs(tmp_path / str(count), product_versions=saves[:count])
+        detail.dwd_products(spark, data_dir, store.folder.path)
     assert [store.table(f"dwd_products_{side}").read().count() for side in ("bd", "anchor")] == [0, 1]
 
 

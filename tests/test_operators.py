@@ -79,10 +79,8 @@ def test_shared_days_count_overlaps_without_listing_pairs(spark):
 @pytest.mark.parametrize("hot_rows", [10, 10_000], ids=["split", "whole"])
 def test_positions_are_the_same_whether_or_not_a_hot_group_is_split(spark, hot_rows):
     dice = random.Random(5)
-    rows = [
-        (dice.choice([1] * 6 + [2, 3, None, None]), dice.choice([None, 1, 1, 1, 2]), number, dice.choice(["a", "b", None]))
-        for number in range(300)
-    ]
+    keys, times = [1] * 6 + [2, 3, None, None], [None, 1, 1, 1, 2]
+    rows = [(dice.choice(keys), dice.choice(times), number, dice.choice(["a", "b", None])) for number in range(300)]
     rows.append((1, 9, 300, "only in the last piece"))
     groups = defaultdict(list)
     for row in sorted(rows, key=lambda row: (row[1] or 0, row[2])):
@@ -103,13 +101,15 @@ def test_positions_are_the_same_whether_or_not_a_hot_group_is_split(spark, hot_r
 
 @settings(max_examples=6, deadline=None, derandomize=True, database=None)
 @given(st.lists(st.tuples(st.integers(0, 2), st.none() | st.integers(0, 2), st.booleans()), max_size=12))
-def test_guarded_upsert_does_not_depend_on_order_or_repeats(spark, drawn):
+def test_the_latest_version_does_not_depend_on_order_or_repeats(spark, drawn):
     schema, version = "k int, t int, arrival int", ["t", "arrival"]
     rows = [(key, time, arrival) for arrival, (key, time, _) in enumerate(drawn)]
     first, second = (frame(spark, schema, [row for row in rows if drawn[row[2]][2] is half]) for half in (True, False))
     newest = {row[0]: row for row in sorted(rows, key=lambda row: (row[1] is not None, row[1] or 0, row[2]))}
-    stored = upserted(latest_per_key(first, ["k"], version), second, ["k"], version)
-    assert_same_rows(upserted(stored, first, ["k"], version), newest.values())
+    stored = frame(spark, schema, [])
+    for delivery in (first, second, first):
+        stored = latest_per_key(stored.unionByName(delivery), ["k"], version)
+    assert_same_rows(stored, newest.values())
 
 
 def test_plain_upsert_replaces_whole_rows_including_nulls(spark):

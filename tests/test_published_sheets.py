@@ -81,7 +81,8 @@ def test_the_forecast_is_published_by_day_and_by_anchor(spark, store, odd_dir):
 
 def test_the_board_can_be_extended_by_later_days_or_replaced(spark, store, tmp_path):
     polls = [poll(1, 1, "2025-04-01 12:00", "2025-04-01"), poll(2, 2, "2025-04-02 12:00", "2025-04-02", status=80)]
-    first, second = (write_inputs(tmp_path / str(n), cps_orders=[polls[n]], shop_accounts=[LIVE_ACCOUNT]) for n in (0, 1))
+    first = write_inputs(tmp_path / "1", cps_orders=polls[:1], shop_accounts=[LIVE_ACCOUNT])
+    second = write_inputs(tmp_path / "2", cps_orders=polls[1:], shop_accounts=[LIVE_ACCOUNT])
     performance.guild_gmv_publish(spark, first, store.folder.path)
     performance.guild_gmv_publish(spark, second, store.folder.path, append=True)
     assert sheet_lines(store, "guild_gmv") == [
@@ -102,7 +103,7 @@ def test_risk_lines_that_fail_a_check_are_withheld(spark, store, samples):
         if not row.passed:
             failed[str(row.week_start), row.bd_name].append(str(row.check_no))
     funnel, quality, withheld = (
-        {(record["week_start"], record["bd_name"]): record.get("failed_checks") for record in sheet_records(store, name)}
+        {(row["week_start"], row["bd_name"]): row.get("failed_checks") for row in sheet_records(store, name)}
         for name in ("risk_funnel", "risk_quality", "risk_withheld")
     )
     assert quality and quality.keys() <= funnel.keys() == {line for line, numbers in failed.items() if not numbers}

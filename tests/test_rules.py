@@ -54,9 +54,10 @@ def test_handovers_become_periods(spark, ownership_dir):
 
 def test_overlapping_owners_are_both_credited_and_the_excess_is_reported(spark, ownership_dir):
     owned = Warehouse(spark, ownership_dir)["dws_sales_owned"].select("order_date", "bd_name", "origin_gmv")
-    assert_same_rows(owned, [(date(2025, 3, 9), "Ann", 100), (date(2025, 3, 9), "Cy", 100), (date(2025, 3, 10), "Cy", 100)])
+    shared_day, next_day = date(2025, 3, 9), date(2025, 3, 10)
+    assert_same_rows(owned, [(shared_day, "Ann", 100), (shared_day, "Cy", 100), (next_day, "Cy", 100)])
     overlaps = data_quality.owner_period_overlaps(spark, ownership_dir)
-    assert_same_rows(overlaps, [("tea", 1, OPEN_START, date(2025, 3, 9), 1, 100)])
+    assert_same_rows(overlaps, [("tea", 1, OPEN_START, shared_day, 1, 100)])
 
 
 # Each order is expected to earn 100 yuan x 10 percent x 0.9. Of Ann's three, one is lost after a day and one after

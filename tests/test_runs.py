@@ -80,7 +80,7 @@ def test_a_resumed_workbook_keeps_its_state_and_a_new_run_replaces_it(spark, sto
 
 
 def test_the_command_line_offers_every_job_with_its_options():
-    options = build_parser().parse_args(["dws_sales_daily", "in", "--first-day", "2025-04-01", "--run-time", "2025-05-01"])
+    options = build_parser().parse_args("dws_sales_daily in --first-day 2025-04-01 --run-time 2025-05-01".split())
     assert (options.first_day.day, options.run_time, options.output_dir) == (1, at("2025-05-01"), None)
     assert all(job.__doc__ for job in find_jobs().values())
 

@@ -2,7 +2,6 @@
 
 from datetime import date
 from decimal import Decimal
-from pathlib import Path
 
 import pytest
 from hypothesis import example, given, settings
@@ -12,7 +11,7 @@ from pyspark.sql import functions as F
 from showledger.sources.files import Location
 from showledger.sources.formats import CSV, JSON, PARQUET
 from showledger.sources.raw import SourceError, check_sources, source_path
-from showledger.sources.scratch import materialize, materialized, scratch_folder
+from showledger.sources.scratch import materialize, scratch_folder
 from showledger.sources.store import Store
 from showledger.sources.tables import StoredTable
 from tests.odd_inputs import TEXTS
@@ -113,14 +112,10 @@ def test_appending_adds_only_later_days_and_no_second_header(spark, store):
     assert sheet_lines(store, "s") == [["day", "Text"], ["2025-03-03", "first"], ["2025-03-04", "second"]]
 
 
-def test_working_space_lies_in_the_shared_folder_and_is_freed(spark):
+def test_working_space_lies_in_the_shared_folder(spark):
     shared = spark.conf.get("spark.checkpoint.dir")
     assert Store(spark).folder.path.startswith(shared)
     assert shared in materialize(spark.range(3)).inputFiles()[0]
-    with materialized(spark.range(3)) as rows:
-        file = Path(rows.inputFiles()[0].removeprefix("file://"))
-        assert file.exists()
-    assert not file.exists()
 
 
 def test_missing_inputs_and_columns_are_named(spark, tmp_path):

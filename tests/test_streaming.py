@@ -51,8 +51,8 @@ def test_each_batch_records_the_earliest_order_it_touches(spark, store, tmp_path
 
 
 def test_the_change_log_only_grows_and_drops_a_late_repeat(spark, store, tmp_path):
-    first = orders.stream_order_dedup(spark, write_inputs(tmp_path / "1", cps_orders=MOVED_ORDER[:1]), store.folder.path)
-    log = orders.stream_order_dedup(spark, write_inputs(tmp_path / "2", cps_orders=MOVED_ORDER), store.folder.path)
+    inputs = [write_inputs(tmp_path / str(count), cps_orders=MOVED_ORDER[:count]) for count in (1, 3)]
+    first, log = (orders.stream_order_dedup(spark, data_dir, store.folder.path) for data_dir in inputs)
     assert set(first.inputFiles()) < set(log.inputFiles())
     assert_same_rows(log.select("arrival_no"), [(1,), (2,)])
 
@@ -63,7 +63,7 @@ def test_a_fee_waits_for_its_order_across_runs(spark, store, tmp_path):
     assert orders.stream_order_fee_join(spark, fee_only, store.folder.path).isEmpty()
     both = write_inputs(tmp_path / "2", leader_orders=[fee], cps_orders=MOVED_ORDER)
     pairs = orders.stream_order_fee_join(spark, both, store.folder.path)
-    assert_same_rows(pairs.selectExpr("oid", "cps_order_status", "leader_status", "double(commission)"), [(7, 80, 30, 11.5)])
+    assert_same_rows(pairs.select("oid", "cps_order_status", "leader_status", "commission"), [(7, 80, 30, 11.5)])
 
 
 def test_a_run_without_new_files_changes_no_table(spark, store, odd_dir):
