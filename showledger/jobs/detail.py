@@ -22,12 +22,12 @@ def dwd_orders(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, since: datetime | None = None
 ) -> DataFrame:
     """Maintain the main order fact: current affiliate orders with their service fee, in yuan and decoded."""
-    warehouse = Warehouse(spark, data_dir).pinned("ods_orders", "ods_leader_orders")
+    warehouse = Warehouse(spark, data_dir).pinned("ods_orders", "service_fees")
     return load_windows(
         Store(spark, output_dir).table("dwd_orders"),
         warehouse["ods_orders"],
         "update_time",
-        lambda window: orders.affiliate_orders(window, warehouse["ods_leader_orders"]),
+        lambda window: orders.affiliate_orders(window, warehouse["service_fees"]),
         ["oid"],
         since,
     )

@@ -6,9 +6,10 @@ touched one on are recomputed. Changes to accounts or rates are not tracked; the
 
 from datetime import date, datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from showledger.functions.money import total
 from showledger.functions.times import business_day
 from showledger.functions.values import literal
 from showledger.jobs.loading import merge_versions
@@ -26,25 +27,46 @@ DEEP_POLL_HOURS = (8, 22)
 DEEP_LOOK_BACK_HOURS = 22
 
 
-def extract_windows(versions: DataFrame) -> DataFrame:
-    """Per poll: how many versions and orders its window holds, and the earliest order and business day it touches."""
-    look_back = f"if(poll_hour % 24 in {DEEP_POLL_HOURS}, {DEEP_LOOK_BACK_HOURS}, {LOOK_BACK_HOURS})"
-    midnight = "cast(date(update_time) as timestamp_ntz)"
-    last_poll = f"hour(update_time) - hour(update_time) % {POLL_EVERY_HOURS}"
-    later_polls = f"sequence({last_poll}, {last_poll} + {DEEP_LOOK_BACK_HOURS}, {POLL_EVERY_HOURS})"
+def _slot_counts(versions: DataFrame) -> DataFrame:
+    """Versions, orders and earliest creation per slot, and per the slot in which those orders changed before.
+
+    All times strictly between two polls fall in the same windows, so they share a slot: the hour after the earlier
+    poll. An order has at most one row per slot, which bounds its window by the calendar.
+    """
+    minutes, cycle = "hour(update_time) * 60 + minute(update_time)", POLL_EVERY_HOURS * 60
+    since_poll = f"make_dt_interval(0, 0, pmod({minutes}, {cycle}), extract(second from update_time))"
+    may_share_a_window = f"slot - previous <= interval {DEEP_LOOK_BACK_HOURS} hours"
     earliest = F.min("order_create_time").alias("order_create_time")
     return (
         versions.where("update_time is not null")
         .groupBy("oid", "update_time")
         .agg(earliest)
-        .withColumn("poll_hour", F.explode(F.expr(later_polls)))
-        .withColumn("window_end", F.expr(f"{midnight} + make_dt_interval(0, poll_hour)"))
+        .withColumn("poll", F.expr(f"update_time - {since_poll}"))
+        .groupBy("oid", F.expr("if(poll = update_time, poll, poll + interval 1 hour) as slot"))
+        .agg(F.count("*").alias("versions"), earliest)
+        .withColumn("previous", F.lag("slot").over(Window.partitionBy("oid").orderBy("slot")))
+        .groupBy("slot", F.expr(f"if({may_share_a_window}, previous, null) as previous"))
+        .agg(F.sum("versions").alias("versions"), F.count("*").alias("orders"), earliest)
+    )
+
+
+def extract_windows(versions: DataFrame) -> DataFrame:
+    """Per poll: how many versions and orders its window holds, and the earliest order and business day it touches.
+
+    Windows overlap, so only counts per slot are spread over them. An order counts at its first slot in a window.
+    """
+    last_poll = f"slot - make_dt_interval(0, pmod(hour(slot), {POLL_EVERY_HOURS}))"
+    polls = f"sequence({last_poll}, slot + interval {DEEP_LOOK_BACK_HOURS} hours, interval {POLL_EVERY_HOURS} hours)"
+    look_back = f"if(hour(window_end) in {DEEP_POLL_HOURS}, {DEEP_LOOK_BACK_HOURS}, {LOOK_BACK_HOURS})"
+    return (
+        _slot_counts(versions)
+        .withColumn("window_end", F.explode(F.expr(polls)))
         .withColumn("window_begin", F.expr(f"window_end - make_dt_interval(0, {look_back})"))
-        .where("window_begin <= update_time and update_time <= window_end")
+        .where("window_begin <= slot and slot <= window_end")
         .groupBy("window_end", "window_begin")
         .agg(
-            F.count("*").alias("version_count"),
-            F.count_distinct("oid").alias("order_count"),
+            F.sum("versions").alias("version_count"),
+            total("orders", "bigint", "previous is null or previous < window_begin").alias("order_count"),
             F.min("order_create_time").alias("earliest_create"),
         )
         .withColumn("rebuild_from", business_day("earliest_create"))

@@ -20,12 +20,12 @@ def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "l
     return joined.drop("_key_hash")
 
 
-def with_optional(rows: DataFrame, table: DataFrame, key: str) -> DataFrame:
-    """Left-join a table that has one row per key, in a way that costs nothing if its columns are never read.
+def unique_by(table: DataFrame, key: str) -> DataFrame:
+    """Let Spark see that a table has one row per key.
 
-    Spark drops such a join, with all the work behind the table, once it can prove that the key is unique.
+    A left join to such a table is dropped, with all the work behind it, wherever none of its columns is read.
     """
-    return rows.join(table.dropDuplicates([key]), key, "left")
+    return table.dropDuplicates([key])
 
 
 def with_names(rows: DataFrame, names: DataFrame, roles: Mapping[str, str]) -> DataFrame:

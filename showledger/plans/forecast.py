@@ -9,11 +9,13 @@ from datetime import datetime
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from showledger.functions.money import FEE, ratio, total
+from showledger.functions.money import ratio, total
 from showledger.functions.values import literal, within
 from showledger.operators.sizing import broadcast_if_small
+from showledger.operators.totals import stacked, sums
 from showledger.plans.labels import UNASSIGNED
 from showledger.plans.people import LIVE_OR_UNSET_LINE, anchor_terms
+from showledger.plans.sales import SALE_VALUES
 from showledger.run_dates import days_before, month_to_date
 
 # The ages in days between which an order is old enough to have settled and young enough to be typical.
@@ -57,42 +59,50 @@ def invalidation_curve(
     )
 
 
-def income_forecast(
+def anchor_days(
     sales: DataFrame, curve: DataFrame, accounts: DataFrame, special_rates: DataFrame, run_time: datetime
 ) -> DataFrame:
-    """Per day of the running month and anchor: the commission now, what should remain, and the agency's part of it.
+    """Per day of the running month and anchor: the sales, the commission that should remain, and the agency's part.
 
-    An anchor without history at some age gets the rate of all anchors at that age.
+    A day is identified by its age, so sales and curve are summed in one step. An anchor without history at some age
+    gets the rate of all anchors at that age; sales without an anchor get no forecast.
     """
-    current = (
-        sales.where(within("order_date", *month_to_date(run_time)))
-        .groupBy("order_date", "anchor_name")
-        .agg(total("commission", FEE).alias("current_income"))
-        .where(f"anchor_name != '{UNASSIGNED}'")
-        .withColumn("age_days", F.expr(f"datediff({literal(run_time.date())}, order_date)"))
+    age = F.expr(f"datediff({literal(run_time.date())}, order_date)")
+    this_month = sales.where(within("order_date", *month_to_date(run_time))).withColumn("age_days", age)
+    entries = stacked(this_month, curve)
+    by_age = entries.groupBy("anchor_name", "age_days").agg(
+        F.max("order_date").alias("order_date"), *sums(entries, [*SALE_VALUES, "actual_income", "valid_income"])
+    )
+    all_anchors = "over (partition by age_days)"
+    rate = F.coalesce(
+        ratio("actual_income", "valid_income"),
+        ratio(f"sum(actual_income) {all_anchors}", f"sum(valid_income) {all_anchors}"),
     )
-    survival = ratio("sum(actual_income)", "sum(valid_income)")
-    own_rates = curve.groupBy("anchor_name", "age_days").agg(survival.alias("own_rate"))
-    common_rates = curve.groupBy("age_days").agg(survival.alias("common_rate"))
     usual_shares = anchor_terms(accounts.where(LIVE_OR_UNSET_LINE), "organization_rate")
     special_shares = (
-        special_rates.join(accounts.select("account_id", "anchor_name"), "account_id")
+        special_rates.join(broadcast_if_small(accounts.select("account_id", "anchor_name")), "account_id")
         .groupBy("order_date", "anchor_name")
         .agg(F.min_by("special_rate", "row_id").alias("special_rate"))
     )
     return (
-        current.join(own_rates, ["anchor_name", "age_days"], "left")
-        .join(common_rates, "age_days", "left")
+        by_age.withColumn("profit_rate", F.when(F.col("anchor_name") != UNASSIGNED, rate))
+        .where("order_date is not null")
         .join(usual_shares, "anchor_name", "left")
         .join(special_shares, ["order_date", "anchor_name"], "left")
-        .withColumn("profit_rate", F.coalesce("own_rate", "common_rate"))
         .selectExpr(
             "order_date",
             "anchor_name",
+            "origin_gmv",
+            "final_gmv",
             "age_days",
-            "current_income",
+            "commission as current_income",
             "profit_rate",
-            "current_income * profit_rate as predict_income",
-            "current_income * profit_rate * coalesce(special_rate, organization_rate) as agency_income",
+            "commission * profit_rate as predict_income",
+            "commission * profit_rate * coalesce(special_rate, organization_rate) as agency_income",
         )
     )
+
+
+def income_forecast(days: DataFrame) -> DataFrame:
+    """The forecast part of `anchor_days`."""
+    return days.where(f"anchor_name != '{UNASSIGNED}'").drop("origin_gmv", "final_gmv")

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from showledger.functions.money import FEE, YUAN, from_cents, from_fee_units, from_per_mille, rescale
 from showledger.functions.values import decode
-from showledger.operators.lookups import with_optional
+from showledger.operators.lookups import unique_by
 from showledger.plans import labels
 from showledger.plans.feeds import dated_lines
 
@@ -24,8 +24,8 @@ def _states() -> list[Column]:
     ]
 
 
-def affiliate_orders(current: DataFrame, leader_current: DataFrame) -> DataFrame:
-    """The main order fact: current affiliate orders with the service fee they earn, if any."""
+def service_fees(leader_current: DataFrame) -> DataFrame:
+    """The campaign and service fee of each order that earns one."""
     fees = leader_current.select(
         "oid",
         "activity_id",
@@ -33,7 +33,13 @@ def affiliate_orders(current: DataFrame, leader_current: DataFrame) -> DataFrame
         from_fee_units("regimental_promotion_amount").alias("service_income"),
         from_per_mille("regimental_promotion_rate").alias("service_rate"),
     )
-    return with_optional(current.where("update_time is not null"), fees, "oid").select(
+    return unique_by(fees, "oid")
+
+
+def affiliate_orders(current: DataFrame, fees: DataFrame) -> DataFrame:
+    """The main order fact: current affiliate orders with the service fee they earn, if any."""
+    with_fees = current.where("update_time is not null").join(fees, "oid", "left")
+    return with_fees.select(
         "oid",
         "account_id",
         "buyer_open_id",

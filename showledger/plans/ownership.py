@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from showledger.functions.values import literal
-from showledger.operators.lookups import lookup, with_names, with_optional
+from showledger.operators.lookups import lookup, unique_by, with_names
 from showledger.operators.totals import stacked
 from showledger.operators.versions import first_per_key
 from showledger.plans.people import user_names
@@ -72,7 +72,7 @@ def item_periods(
     periods = stacked(_linked_periods(links, products, supplier_owners, noted), unlinked)
     listed = listings.groupBy("item_id").agg(F.expr("max_by(item_category, (apply_time, activity_id)) item_category"))
     classes = code_list(code_lists, "category").toDF("last_class", "product_category")
-    classified = with_optional(periods, classes, "last_class")
+    classified = periods.join(unique_by(classes, "last_class"), "last_class", "left")
     return classified.join(listed, "item_id", "left").selectExpr(
         "item_id",
         "start_date",

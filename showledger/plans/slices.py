@@ -45,16 +45,6 @@ class Channel:
     estimated_income: str = "estimated_income"
     service_income: str = "service_income"
 
-    def claim(self) -> Column:
-        return F.expr(
-            f"""named_struct(
-                'channel', '{self.name}',
-                'port', {self.port},
-                'partner_id', string({self.partner_id}),
-                'estimated_income', cast({self.estimated_income} as {YUAN}),
-                'service_income', cast({self.service_income} as {FEE}))"""
-        )
-
 
 # Accounts of the agency network. From an outsider's sales the agency gets only the network's settlement.
 MCN = Channel(
@@ -80,17 +70,9 @@ SLICER = Channel(
 )
 
 
-def _with_staff_flag(orders: DataFrame, periods: DataFrame, person: str, flag: str) -> DataFrame:
-    """Flag whether `person` was own staff when the order was made; null if the sheet does not list them at all.
-
-    The periods come from a hand-kept sheet, so each person's few are packed into one row and no order is repeated.
-    """
-    listed = periods.groupBy(F.expr(f"account_id as {person}")).agg(
-        F.expr("collect_set((start_time, end_time)) as staff_periods")
-    )
-    inside = "exists(staff_periods, p -> (order_create_time between p.start_time and p.end_time) is true)"
-    joined = orders.join(broadcast_if_small(listed), person, "left")
-    return joined.withColumn(flag, F.expr(inside)).drop("staff_periods")
+def _is_staff(periods: str) -> Column:
+    """Whether the order was made in one of a person's periods as own staff; null if the sheet does not list them."""
+    return F.expr(f"exists({periods}, p -> (order_create_time between p.start_time and p.end_time) is true)")
 
 
 def traced_orders(
@@ -101,16 +83,21 @@ def traced_orders(
     accounts: DataFrame,
     periods: DataFrame,
 ) -> DataFrame:
-    """Every order with all that is known about how it was sold."""
+    """The orders that any channel might claim, with all that is known about how they were sold."""
     shared = dated_lines(commission_income, "true as shared_clip", "author_id", "estimated_income as clip_income")
-    traced = (
+    # The periods come from a hand-kept sheet, so each person's few are packed into one row and no order is repeated.
+    staff = broadcast_if_small(periods.groupBy("account_id").agg(F.expr("collect_set((start_time, end_time))")))
+    return (
         orders.join(shared, "oid", "left")
         .join(dated_lines(recreation, "true as recreated_clip"), "oid", "left")
-        .join(dated_lines(network, "mcn_id", "settlement_amount as network_income"), "oid", "left")
         .join(broadcast_if_small(accounts.select("account_id", "anchor_type", "line")), "account_id", "left")
+        .join(staff.toDF("account_id", "account_periods"), "account_id", "left")
+        .where("shared_clip or recreated_clip or anchor_type = 'mcn' or account_periods is not null")
+        .join(dated_lines(network, "mcn_id", "settlement_amount as network_income"), "oid", "left")
+        .join(staff.toDF("author_id", "author_periods"), "author_id", "left")
+        .withColumns({"own_account": _is_staff("account_periods"), "own_author": _is_staff("author_periods")})
+        .drop("account_periods", "author_periods")
     )
-    traced = _with_staff_flag(traced, periods, "account_id", "own_account")
-    return _with_staff_flag(traced, periods, "author_id", "own_author")
 
 
 def outside_orders(leader_orders: DataFrame, code_lists: DataFrame, periods: DataFrame) -> DataFrame:
@@ -136,8 +123,15 @@ def slice_orders(
     traced: DataFrame, outside: DataFrame, channels: Sequence[Channel] = (MCN, RECREATION, SLICER)
 ) -> DataFrame:
     """One row per order and channel that it counts in, with the port and the incomes it has there."""
-    claims = F.inline(F.array(*(channel.claim() for channel in channels)))
-    return traced.select(*_ORDER_FACTS, claims).where("port is not null").unionByName(outside)
+
+    def by_channel(rule: str, result_type: str) -> str:
+        cases = " ".join(f"when '{channel.name}' then {getattr(channel, rule)}" for channel in channels)
+        return f"cast(case channel {cases} end as {result_type}) as {rule}"
+
+    ports = ", ".join(f"'{channel.name}', {channel.port}" for channel in channels)
+    claimed = traced.selectExpr("*", f"stack({len(channels)}, {ports}) as (channel, port)").where("port is not null")
+    terms = by_channel("partner_id", "string"), by_channel("estimated_income", YUAN), by_channel("service_income", FEE)
+    return claimed.selectExpr(*_ORDER_FACTS, "channel", "port", *terms).unionByName(outside)
 
 
 def daily_slices(orders: DataFrame, run_time: datetime) -> DataFrame:

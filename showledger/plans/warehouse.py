@@ -83,7 +83,8 @@ TABLES = {
     "dim_accounts": Table(people.accounts, ["shop_accounts", "staff_users"]),
     "dim_activities": Table(campaigns.activity_dimension, ["ods_activities"], timed=True),
     # Orders
-    "dwd_orders": Table(orders.affiliate_orders, ["ods_orders", "ods_leader_orders"]),
+    "service_fees": Table(orders.service_fees, ["ods_leader_orders"], view=True),
+    "dwd_orders": Table(orders.affiliate_orders, ["ods_orders", "service_fees"]),
     "dwd_leader_orders": Table(orders.leader_orders, ["ods_leader_orders"]),
     "dwd_commission_orders": Table(orders.commission_orders, ["dwd_orders", "ods_commission_income"]),
     "dwd_recreation_orders": Table(orders.recreation_orders, ["dwd_orders", "ods_recreation"]),
@@ -144,11 +145,13 @@ TABLES = {
     "ads_invalidation_curve": Table(
         forecast.invalidation_curve, ["direct_orders", "ods_excluded_orders", "dim_accounts"], timed=True
     ),
-    "ads_income_forecast": Table(
-        forecast.income_forecast,
+    "anchor_days": Table(
+        forecast.anchor_days,
         ["dws_sales_daily", "ads_invalidation_curve", "dim_accounts", "special_rates"],
         timed=True,
+        view=True,
     ),
+    "ads_income_forecast": Table(forecast.income_forecast, ["anchor_days"]),
     "ads_sale_targets": Table(targets.sale_targets, ["ods_targets", "dws_sales_daily", "dws_slices", "dim_accounts"]),
 }
 

@@ -134,28 +134,21 @@ def _project_sums(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     return summed.select(*keys, "origin_gmv", "final_gmv", final_rate, "income")
 
 
-def project_days(sales: DataFrame, slices: DataFrame, forecast: DataFrame, run_time: datetime) -> DataFrame:
+def project_days(anchor_days: DataFrame, slices: DataFrame, run_time: datetime) -> DataFrame:
     """GMV and agency income per day of the running month and project, which is an anchor or the slice business.
 
     An anchor's income is the forecast one; slice income is the agency's in full and is taken as it stands.
     """
-    gmv = ["origin_gmv", "final_gmv"]
-    anchor = ["order_date", "false as is_slice", "anchor_name as project"]
-    all_slices = ["order_date", "true as is_slice", f"'{SLICES}' as project"]
-    entries = stacked(
-        sales.selectExpr(*anchor, *gmv),
-        forecast.selectExpr(*anchor, "agency_income as income"),
-        slices.selectExpr(*all_slices, *gmv, "double(estimated_income + service_income) as income"),
+    figures = ["order_date", "origin_gmv", "final_gmv"]
+    anchors = anchor_days.selectExpr(*figures, "false as is_slice", "anchor_name as project", "agency_income as income")
+    clips = slices.where(within("order_date", *month_to_date(run_time))).selectExpr(
+        *figures, "true as is_slice", f"'{SLICES}' as project", "double(estimated_income + service_income) as income"
     )
-    this_month = entries.where(within("order_date", *month_to_date(run_time)))
-    return _project_sums(this_month, ["order_date", "is_slice", "project"])
+    return _project_sums(anchors.unionByName(clips), ["order_date", "is_slice", "project"])
 
 
 def _company_days(warehouse: Warehouse) -> DataFrame:
-    warehouse = warehouse.pinned("dwd_orders", "dim_accounts", "ods_recreation", "ods_commission_income")
-    return project_days(
-        warehouse["dws_sales_daily"], warehouse["dws_slices"], warehouse["ads_income_forecast"], warehouse.run_time
-    )
+    return project_days(warehouse["anchor_days"], warehouse["dws_slices"], warehouse.run_time)
 
 
 def company_daily(

@@ -37,22 +37,32 @@ STATE_COLUMNS = (
 )
 VERSION_KEYS = ("oid", "update_time", "cps_order_status")
 
+# Only the fields that a stream reads are landed; an order's titles and ids are most of its bytes.
+_POLL_FIELDS = ("oid", "arrival_no", "fetched_at", "update_time", "cps_order_status")
+_STREAMED_FIELDS = {
+    "cps_orders": (
+        *_POLL_FIELDS,
+        "distributor_id",
+        "order_trade_amount",
+        "order_create_time",
+        "arrays_zip(product_view.estimated_income) as product_view",
+    ),
+    "leader_orders": (*_POLL_FIELDS, "activity_id", "regimental_promotion_amount"),
+}
+
 _VALID = f"cps_order_status is distinct from {INVALID_ORDER_CODE}"
 _CENTS = "coalesce(order_trade_amount, 0)"
 _AMOUNTS = (f"{_CENTS} as origin_cents", f"if({_VALID}, {_CENTS}, 0) as final_cents")
 
 
 class PolledStream:
-    """A polled feed as a stream over one job's inbox, and the deliveries that are still to land there.
-
-    The products of an order are most of its bytes, so they land only for a job that asks for them.
-    """
+    """A polled feed as a stream over one job's inbox, and the deliveries that are still to land there."""
 
-    def __init__(self, store: Store, data_dir: str, source: str, job: str, batches: int, products: bool = False):
+    def __init__(self, store: Store, data_dir: str, source: str, job: str, batches: int):
         polled = read_source(store.spark, data_dir, source)
         inbox = store.inbox(f"{job}.{source}", PARQUET)
         self.rows = inbox.stream(polled.schema)
-        self.arrivals = inbox.land_gradually(polled if products else polled.drop("product_view"), "arrival_no", batches)
+        self.arrivals = inbox.land_gradually(polled.selectExpr(*_STREAMED_FIELDS[source]), "arrival_no", batches)
 
 
 def order_states(polled: DataFrame) -> DataFrame:
@@ -209,7 +219,7 @@ def stream_order_fee_join(
 ) -> DataFrame:
     """Pair the affiliate and service-fee streams, so that an order gets its fee whichever side comes first."""
     store = Store(spark, output_dir)
-    affiliate = PolledStream(store, data_dir, "cps_orders", "order_fees", batches, products=True)
+    affiliate = PolledStream(store, data_dir, "cps_orders", "order_fees", batches)
     leader = PolledStream(store, data_dir, "leader_orders", "order_fees", batches)
     sides, pairs = order_sides(affiliate.rows, leader.rows), store.table("order_fees")
     pairs.create(sides.schema)
