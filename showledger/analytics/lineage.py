@@ -38,5 +38,4 @@ def downline_sales(shop_accounts: DataFrame, sales: DataFrame) -> DataFrame:
 
 def apprentice_lineage_gmv(spark: SparkSession, data_dir: str) -> DataFrame:
     """Roll sales up the mentor chains: each anchor's own GMV and that of their apprentices at any depth."""
-    warehouse = Warehouse(spark, data_dir)
-    return downline_sales(warehouse["shop_accounts"], warehouse["dws_sales_daily"])
+    return downline_sales(*Warehouse(spark, data_dir).tables("shop_accounts", "dws_sales_daily"))

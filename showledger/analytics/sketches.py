@@ -51,7 +51,7 @@ def reach_roll_ups(summaries: DataFrame) -> DataFrame:
 def approx_sales_reach(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Estimate distinct buyers and items per anchor and month, and their roll-ups, from stored summaries."""
     warehouse = Warehouse(spark, data_dir)
-    summaries = reach_summaries(warehouse["dwd_orders"], warehouse["dim_accounts"])
+    summaries = reach_summaries(*warehouse.tables("dwd_orders", "dim_accounts"))
     return reach_roll_ups(Store(spark, output_dir).save("sales_reach_summaries", summaries))
 
 

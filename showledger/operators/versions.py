@@ -43,7 +43,7 @@ def latest_keeping_first(
     early = [first_seen, *frozen]
     late = [name for name in rows.columns if name not in (*keys, *early)]
     ends = rows.groupBy(*keys).agg(
-        F.min_by(F.struct(*early), first_seen).alias("_early"),
-        F.max_by(F.struct(*late), last_seen).alias("_late"),
+        F.expr(f"min_by(struct({', '.join(early)}), {first_seen}) as _early"),
+        F.expr(f"max_by(struct({', '.join(late)}), {last_seen}) as _late"),
     )
-    return ends.select(*keys, "_early.*", "_late.*").select(*rows.columns)
+    return ends.selectExpr(*keys, "_early.*", "_late.*").selectExpr(*rows.columns)

@@ -36,9 +36,10 @@ PRODUCT_COLUMNS = (
 
 def current_products(versions: DataFrame) -> DataFrame:
     """The last dated save of each product. Platform extracts cannot tell empty text from null, so both are null."""
-    saves = versions.where("updated_at is not null").select(*PRODUCT_COLUMNS)
-    texts = {name: F.expr(f"nullif({name}, '')") for name, kind in saves.dtypes if kind == "string"}
-    return latest_per_key(saves, ["product_id"], PRODUCT_VERSION).withColumns(texts)
+    types = dict(versions.dtypes)
+    columns = [f"nullif({name}, '') as {name}" if types[name] == "string" else name for name in PRODUCT_COLUMNS]
+    dated = versions.where("updated_at is not null")
+    return latest_per_key(dated, ["product_id"], PRODUCT_VERSION).selectExpr(*columns)
 
 
 def products(current: DataFrame) -> DataFrame:

@@ -86,7 +86,7 @@ def daily_sales(
 
 def owned_sales(sales: DataFrame, item_periods: DataFrame) -> DataFrame:
     """Daily sales with the product and BD of the day. Where owners overlap, each is credited with the full sale."""
-    return join_day_periods(sales, "order_date", item_periods, OWNERSHIP, "left").select(
+    return join_day_periods(sales, "order_date", item_periods, OWNERSHIP, "left").selectExpr(
         *SALE_KEYS,
         "anchor_name",
         "start_date",

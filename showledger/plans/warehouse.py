@@ -6,6 +6,7 @@ from collections.abc import Callable
 from copy import copy
 from dataclasses import dataclass
 from datetime import datetime
+from threading import Lock
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -177,14 +178,21 @@ class Warehouse:
         self._stored = set(self.store.table_names())
         self._given: dict[str, DataFrame] = {}
         self._opened: dict[str, DataFrame] = {}
+        self._opening = {name: Lock() for name in (*SCHEMAS, *TABLES, *self._stored)}
 
     def __getitem__(self, name: str) -> DataFrame:
         if name in self._given:
             return self._given[name]
-        if name not in self._opened:
-            self._opened[name] = self.store.table(name).read() if self.is_stored(name) else self.build(name)
+        with self._opening[name]:
+            if name not in self._opened:
+                self._opened[name] = self.store.table(name).read() if self.is_stored(name) else self.build(name)
         return self._opened[name]
 
+    def tables(self, *names: str) -> list[DataFrame]:
+        """Several tables, opened side by side because listing files and planning are mostly waiting."""
+        in_parallel(self.spark, self.__getitem__, [name for name in names if name not in self._opened])
+        return [self[name] for name in names]
+
     def is_stored(self, name: str) -> bool:
         return name in self._stored and self.store.table(name).exists
 
@@ -193,14 +201,14 @@ class Warehouse:
         if name in SCHEMAS:
             return read_source(self.spark, self.data_dir, name)
         table = TABLES[name]
-        inputs = [self[source] for source in table.inputs]
+        inputs = self.tables(*table.inputs)
         return table.plan(*inputs, self.run_time) if table.timed else table.plan(*inputs)
 
     def given(self, **tables: DataFrame) -> Warehouse:
         """A warehouse in which these frames stand in for the tables of the same name."""
         changed = copy(self)
         changed._given = {**self._given, **tables}
-        changed._opened = {name: rows for name, rows in self._opened.items() if lineage(name).isdisjoint(tables)}
+        changed._opened = {name: rows for name, rows in self._opened.copy().items() if lineage(name).isdisjoint(tables)}
         return changed
 
     def pinned(self, *names: str) -> Warehouse:

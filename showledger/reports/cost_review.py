@@ -73,10 +73,7 @@ def pass_rates(action_log: DataFrame, products: DataFrame, suppliers: DataFrame,
 
 def cost_audit_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Report weekly first-time failure and final pass rates of cost review, per BD or anchor and reviewing user."""
-    warehouse = Warehouse(spark, data_dir)
-    return pass_rates(
-        warehouse["action_log"], warehouse["dwd_products"], warehouse["dwd_suppliers"], warehouse["staff_users"]
-    )
+    return pass_rates(*Warehouse(spark, data_dir).tables("action_log", "dwd_products", "dwd_suppliers", "staff_users"))
 
 
 def review_waits(action_log: DataFrame, versions: DataFrame, products: DataFrame, staff: DataFrame) -> DataFrame:
@@ -122,7 +119,7 @@ def monthly_turnaround(waits: DataFrame) -> DataFrame:
 def reviewer_turnaround(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Measure how long products waited for each member of cost staff, and publish the single waits in time order."""
     warehouse, store = Warehouse(spark, data_dir), Store(spark, output_dir)
-    inputs = [warehouse[name] for name in ("action_log", "product_versions", "ods_products", "staff_users")]
+    inputs = warehouse.tables("action_log", "product_versions", "ods_products", "staff_users")
     waits = store.save("cost_review_waits", review_waits(*inputs))
     store.sheet("cost_review_waits").replace(waits, ["event_time", "event_kind", "event_id"])
     return monthly_turnaround(waits)
@@ -168,7 +165,7 @@ def price_changes(
 
 def _price_changes_of(warehouse: Warehouse) -> DataFrame:
     inputs = ("action_log", "product_versions", "ods_products", "ods_code_lists", "staff_users")
-    return price_changes(*(warehouse[name] for name in inputs))
+    return price_changes(*warehouse.tables(*inputs))
 
 
 def cost_review_price_changes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -206,7 +203,7 @@ def changes_by_owner(
 def cost_review_owner_sheets(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Publish the price changes from cost review by owner: one sheet for BDs' products, one for anchors' own."""
     warehouse, store = Warehouse(spark, data_dir), Store(spark, output_dir)
-    inputs = [warehouse[name] for name in ("ods_products", "dwd_suppliers", "staff_users", "submitter_aliases")]
+    inputs = warehouse.tables("ods_products", "dwd_suppliers", "staff_users", "submitter_aliases")
     report = store.save("cost_review_changes", changes_by_owner(_price_changes_of(warehouse), *inputs))
 
     def publish(by_anchor: int) -> None:

@@ -51,8 +51,7 @@ def feed_differences(affiliate: DataFrame, leader: DataFrame) -> DataFrame:
 
 def order_feed_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Reconcile the affiliate and service-fee feeds: orders missing on one side or differing in amount or state."""
-    warehouse = Warehouse(spark, data_dir)
-    return feed_differences(warehouse["ods_orders"], warehouse["ods_leader_orders"])
+    return feed_differences(*Warehouse(spark, data_dir).tables("ods_orders", "ods_leader_orders"))
 
 
 def double_counting(item_periods: DataFrame, sales: DataFrame) -> DataFrame:
@@ -76,8 +75,7 @@ def double_counting(item_periods: DataFrame, sales: DataFrame) -> DataFrame:
 
 def owner_period_overlaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find items with overlapping ownership periods and the GMV that BD reports count twice because of them."""
-    warehouse = Warehouse(spark, data_dir)
-    return double_counting(warehouse["dwd_item_periods"], warehouse["dws_sales_daily"])
+    return double_counting(*Warehouse(spark, data_dir).tables("dwd_item_periods", "dws_sales_daily"))
 
 
 def arrival_calendar(times: Mapping[str, DataFrame], first_day: date, last_day: date) -> DataFrame:

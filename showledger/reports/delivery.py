@@ -159,7 +159,5 @@ def shipping_scores(
 
 def supplier_shipping(spark: SparkSession, data_dir: str, run_time: datetime = DEFAULT_RUN_TIME) -> DataFrame:
     """Rate each supplier's and manufacturer's weekly shipping speed, 72-hour breaches and returns after shipping."""
-    warehouse = Warehouse(spark, data_dir, run_time)
-    return shipping_scores(
-        warehouse["dwd_orders"], warehouse["dwd_links"], warehouse["dwd_products"], warehouse["dwd_suppliers"], run_time
-    )
+    inputs = Warehouse(spark, data_dir, run_time).tables("dwd_orders", "dwd_links", "dwd_products", "dwd_suppliers")
+    return shipping_scores(*inputs, run_time)

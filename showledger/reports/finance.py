@@ -46,8 +46,7 @@ def payouts(orders: DataFrame, accounts: DataFrame) -> DataFrame:
 
 def settlement_daily(spark: SparkSession, data_dir: str) -> DataFrame:
     """Report what was paid out per settlement day and account."""
-    warehouse = Warehouse(spark, data_dir)
-    return payouts(warehouse["dwd_orders"], warehouse["dim_accounts"])
+    return payouts(*Warehouse(spark, data_dir).tables("dwd_orders", "dim_accounts"))
 
 
 def slice_payouts(traced_orders: DataFrame, outside_orders: DataFrame) -> DataFrame:
@@ -70,8 +69,7 @@ def slice_payouts(traced_orders: DataFrame, outside_orders: DataFrame) -> DataFr
 
 def slice_settlement(spark: SparkSession, data_dir: str) -> DataFrame:
     """Report settled slice income per day and per month, by channel and port."""
-    warehouse = Warehouse(spark, data_dir)
-    return slice_payouts(warehouse["traced_orders"], warehouse["outside_orders"])
+    return slice_payouts(*Warehouse(spark, data_dir).tables("traced_orders", "outside_orders"))
 
 
 def finance_lines(direct_orders: DataFrame, accounts: DataFrame) -> DataFrame:
@@ -108,7 +106,7 @@ def finance_lines(direct_orders: DataFrame, accounts: DataFrame) -> DataFrame:
 def finance_detail(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Publish the finance sheet, one tab per month with the month's total last."""
     warehouse, store = Warehouse(spark, data_dir), Store(spark, output_dir)
-    lines = store.save("finance_lines", finance_lines(warehouse["direct_orders"], warehouse["dim_accounts"]))
+    lines = store.save("finance_lines", finance_lines(*warehouse.tables("direct_orders", "dim_accounts")))
     report = stacked(lines, sum_by(lines, ["month_text"], _LINE_SUMS).withColumn("is_total", F.lit(True)))
     store.sheet("finance_detail").replace(report, ["is_total", *_LINE_KEYS], tabs="month_text")
     return report
@@ -127,7 +125,7 @@ def finance_roll_up(lines: DataFrame) -> DataFrame:
 def finance_by_anchor(spark: SparkSession, data_dir: str) -> DataFrame:
     """Roll the finance sheet up per month and anchor, with the commission expected had nothing been returned."""
     warehouse = Warehouse(spark, data_dir)
-    return finance_roll_up(finance_lines(warehouse["direct_orders"], warehouse["dim_accounts"]))
+    return finance_roll_up(finance_lines(*warehouse.tables("direct_orders", "dim_accounts")))
 
 
 def settlement_terms(owned_sales: DataFrame, item_links: DataFrame, products: DataFrame) -> DataFrame:
@@ -152,5 +150,4 @@ def settlement_terms(owned_sales: DataFrame, item_links: DataFrame, products: Da
 
 def item_settlement_terms(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give finance each sold item's way of settling and agreed commission rate."""
-    warehouse = Warehouse(spark, data_dir)
-    return settlement_terms(warehouse["dws_sales_owned"], warehouse["item_links"], warehouse["ods_products"])
+    return settlement_terms(*Warehouse(spark, data_dir).tables("dws_sales_owned", "item_links", "ods_products"))

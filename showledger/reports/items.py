@@ -68,8 +68,7 @@ def team_returns(sales: DataFrame, accounts: DataFrame) -> DataFrame:
 
 def item_return_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Report the daily return rates of each mentor's team, per item and per anchor."""
-    warehouse = Warehouse(spark, data_dir)
-    return team_returns(warehouse["dws_sales_daily"], warehouse["dim_accounts"])
+    return team_returns(*Warehouse(spark, data_dir).tables("dws_sales_daily", "dim_accounts"))
 
 
 def watched_sales(sales: DataFrame, report_starts: DataFrame, run_time: datetime) -> DataFrame:
@@ -86,7 +85,7 @@ def watched_item_sales(
 ) -> DataFrame:
     """Publish the large item sales of the watched accounts, one tab each, with the share kept and the rate earned."""
     warehouse, store = Warehouse(spark, data_dir, run_time), Store(spark, output_dir)
-    large = watched_sales(warehouse["dws_sales_daily"], warehouse["report_starts"], run_time).select(
+    large = watched_sales(*warehouse.tables("dws_sales_daily", "report_starts"), run_time).select(
         *SALE_KEYS,
         "anchor_name",
         *SALE_VALUES,
@@ -111,7 +110,7 @@ def sales_by_category(owned_sales: DataFrame) -> DataFrame:
 def category_sales(spark: SparkSession, data_dir: str, run_time: datetime = DEFAULT_RUN_TIME) -> DataFrame:
     """Report the large item sales of the watched accounts by category."""
     warehouse = Warehouse(spark, data_dir, run_time)
-    return sales_by_category(watched_sales(warehouse["dws_sales_owned"], warehouse["report_starts"], run_time))
+    return sales_by_category(watched_sales(*warehouse.tables("dws_sales_owned", "report_starts"), run_time))
 
 
 def rate_checks(sales: DataFrame, orders: DataFrame, links: DataFrame, accounts: DataFrame) -> DataFrame:
@@ -143,10 +142,7 @@ def rate_checks(sales: DataFrame, orders: DataFrame, links: DataFrame, accounts:
 
 def item_commission_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Check each day's notable sales against the item's dominant commission rates and the state of its newest link."""
-    warehouse = Warehouse(spark, data_dir)
-    return rate_checks(
-        warehouse["dws_sales_daily"], warehouse["dwd_orders"], warehouse["dwd_links"], warehouse["dim_accounts"]
-    )
+    return rate_checks(*Warehouse(spark, data_dir).tables("dws_sales_daily", "dwd_orders", "dwd_links", "dim_accounts"))
 
 
 def protection_entries(sales: DataFrame) -> DataFrame:

@@ -52,8 +52,7 @@ def product_intake(bd_products: DataFrame, teams: DataFrame) -> DataFrame:
 
 def bd_product_intake(spark: SparkSession, data_dir: str) -> DataFrame:
     """Report monthly product intake and cost-review rejections per BD and BD team."""
-    warehouse = Warehouse(spark, data_dir)
-    return product_intake(warehouse["bd_products"], warehouse["bd_teams"])
+    return product_intake(*Warehouse(spark, data_dir).tables("bd_products", "bd_teams"))
 
 
 def _with_attainment(sums: DataFrame) -> DataFrame:
@@ -72,7 +71,7 @@ def target_attainment(owned_sales: DataFrame, targets: DataFrame, teams: DataFra
 def bd_target_attainment(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Set each BD's monthly sales against target, and publish the same for the teams."""
     warehouse, store = Warehouse(spark, data_dir), Store(spark, output_dir)
-    per_bd = target_attainment(warehouse["dws_sales_owned"], warehouse["bd_targets"], warehouse["bd_teams"])
+    per_bd = target_attainment(*warehouse.tables("dws_sales_owned", "bd_targets", "bd_teams"))
     report = store.save("bd_target_attainment", per_bd)
     measures = ["origin_gmv", "final_gmv", "gmv_target"]
     per_team = sum_by(report.where("team is not null"), ["month_text", "team"], measures)
@@ -119,8 +118,7 @@ def anchor_coverage(owned_sales: DataFrame, accounts: DataFrame) -> DataFrame:
 
 def bd_anchor_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the products each BD placed with each anchor per week, and the share of apprentices the BD reached."""
-    warehouse = Warehouse(spark, data_dir)
-    return anchor_coverage(warehouse["dws_sales_owned"], warehouse["dim_accounts"])
+    return anchor_coverage(*Warehouse(spark, data_dir).tables("dws_sales_owned", "dim_accounts"))
 
 
 def new_suppliers(firms: DataFrame, staff: DataFrame) -> DataFrame:
@@ -138,8 +136,7 @@ def new_suppliers(firms: DataFrame, staff: DataFrame) -> DataFrame:
 
 def bd_supplier_contracts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count approved new suppliers and signed contracts per week and BD."""
-    warehouse = Warehouse(spark, data_dir)
-    return new_suppliers(warehouse["supplier_firms"], warehouse["staff_users"])
+    return new_suppliers(*Warehouse(spark, data_dir).tables("supplier_firms", "staff_users"))
 
 
 def stored_by_category(bd_products: DataFrame, code_lists: DataFrame) -> DataFrame:
@@ -155,8 +152,7 @@ def stored_by_category(bd_products: DataFrame, code_lists: DataFrame) -> DataFra
 
 def bd_category_stored(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count stored and waiting products per week, BD and top category."""
-    warehouse = Warehouse(spark, data_dir)
-    return stored_by_category(warehouse["bd_products"], warehouse["ods_code_lists"])
+    return stored_by_category(*Warehouse(spark, data_dir).tables("bd_products", "ods_code_lists"))
 
 
 def payable_sales(owned_sales: DataFrame, offline_items: DataFrame) -> DataFrame:
@@ -167,8 +163,7 @@ def payable_sales(owned_sales: DataFrame, offline_items: DataFrame) -> DataFrame
 
 def bd_commission_base(spark: SparkSession, data_dir: str) -> DataFrame:
     """Report the daily sales that count toward each BD's pay."""
-    warehouse = Warehouse(spark, data_dir)
-    return payable_sales(warehouse["dws_sales_owned"], warehouse["offline_items"])
+    return payable_sales(*Warehouse(spark, data_dir).tables("dws_sales_owned", "offline_items"))
 
 
 def external_share(owned_sales: DataFrame) -> DataFrame:

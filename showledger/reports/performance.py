@@ -85,10 +85,8 @@ def team_figures(sales: DataFrame, targets: DataFrame, accounts: DataFrame, merg
 
 def team_performance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Report monthly sales against target for each group leader's anchors."""
-    warehouse = Warehouse(spark, data_dir)
-    return team_figures(
-        warehouse["dws_sales_daily"], warehouse["ods_targets"], warehouse["dim_accounts"], warehouse["anchor_merges"]
-    )
+    inputs = Warehouse(spark, data_dir).tables("dws_sales_daily", "ods_targets", "dim_accounts", "anchor_merges")
+    return team_figures(*inputs)
 
 
 def month_progress(sales: DataFrame, targets: DataFrame, groups: Sequence[str], run_time: datetime) -> DataFrame:
@@ -148,7 +146,7 @@ def project_days(anchor_days: DataFrame, slices: DataFrame, run_time: datetime)
 
 
 def _company_days(warehouse: Warehouse) -> DataFrame:
-    return project_days(warehouse["anchor_days"], warehouse["dws_slices"], warehouse.run_time)
+    return project_days(*warehouse.tables("anchor_days", "dws_slices"), warehouse.run_time)
 
 
 def company_daily(
@@ -208,10 +206,8 @@ def project_ranking(sales: DataFrame, slices: DataFrame, targets: DataFrame, acc
 
 def target_monitor(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rank the anchors and the slice business each month by final GMV, with target attainment."""
-    warehouse = Warehouse(spark, data_dir)
-    return project_ranking(
-        warehouse["dws_sales_daily"], warehouse["dws_slices"], warehouse["ods_targets"], warehouse["dim_accounts"]
-    )
+    inputs = Warehouse(spark, data_dir).tables("dws_sales_daily", "dws_slices", "ods_targets", "dim_accounts")
+    return project_ranking(*inputs)
 
 
 def gmv_board(sales: DataFrame, contest_sales: DataFrame) -> DataFrame:
@@ -237,7 +233,7 @@ def guild_gmv_publish(
     The sheet is replaced; with `append`, days already published stay as they were and only later ones are added.
     """
     warehouse, store = Warehouse(spark, data_dir), Store(spark, output_dir)
-    board = store.save("guild_gmv", gmv_board(warehouse["dws_sales_daily"], warehouse["contest_sales"]))
+    board = store.save("guild_gmv", gmv_board(*warehouse.tables("dws_sales_daily", "contest_sales")))
     sheet, order = store.sheet("guild_gmv"), ["order_date", "line_no"]
     if append:
         sheet.append_days(board, "order_date", order, BOARD_HEADERS)

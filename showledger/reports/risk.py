@@ -104,8 +104,7 @@ def quality_verdicts(journey: DataFrame, code_lists: DataFrame) -> DataFrame:
 
 def audit_quality_severity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Report weekly first and last quality verdicts per BD, with the worst rejection code of each review."""
-    warehouse = Warehouse(spark, data_dir)
-    return quality_verdicts(warehouse["audit_journey"], warehouse["ods_code_lists"])
+    return quality_verdicts(*Warehouse(spark, data_dir).tables("audit_journey", "ods_code_lists"))
 
 
 def consistency_checks(lines: DataFrame) -> DataFrame:
@@ -157,5 +156,4 @@ def products_to_pull(bd_products: DataFrame, action_log: DataFrame) -> DataFrame
 
 def returned_products(spark: SparkSession, data_dir: str) -> DataFrame:
     """List products on sale that quality or cost review sent back, so that their samples can be pulled."""
-    warehouse = Warehouse(spark, data_dir)
-    return products_to_pull(warehouse["bd_products"], warehouse["action_log"])
+    return products_to_pull(*Warehouse(spark, data_dir).tables("bd_products", "action_log"))

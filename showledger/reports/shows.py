@@ -46,10 +46,8 @@ def show_sales(orders: DataFrame, sessions: DataFrame, owned_sales: DataFrame, s
 
 def live_session_gmv(spark: SparkSession, data_dir: str) -> DataFrame:
     """Credit each held live show and its crew with the sales made during it."""
-    warehouse = Warehouse(spark, data_dir)
-    return show_sales(
-        warehouse["dwd_orders"], warehouse["live_sessions"], warehouse["dws_sales_owned"], warehouse["staff_users"]
-    )
+    inputs = Warehouse(spark, data_dir).tables("dwd_orders", "live_sessions", "dws_sales_owned", "staff_users")
+    return show_sales(*inputs)
 
 
 def off_air_sales(orders: DataFrame, records: DataFrame, recreation: DataFrame) -> DataFrame:
@@ -76,8 +74,7 @@ def off_air_sales(orders: DataFrame, records: DataFrame, recreation: DataFrame)
 
 def private_domain_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     """Report the monthly sales that live-selling accounts made outside any show and not through clips."""
-    warehouse = Warehouse(spark, data_dir)
-    return off_air_sales(warehouse["dwd_orders"], warehouse["ods_live_records"], warehouse["ods_recreation"])
+    return off_air_sales(*Warehouse(spark, data_dir).tables("dwd_orders", "ods_live_records", "ods_recreation"))
 
 
 def traffic_scores(sales: DataFrame, spend: DataFrame, awards: DataFrame, targets: DataFrame) -> DataFrame:
@@ -106,10 +103,7 @@ def traffic_scores(sales: DataFrame, spend: DataFrame, awards: DataFrame, target
 
 def paid_traffic_kpi(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score each account's monthly ad buying."""
-    warehouse = Warehouse(spark, data_dir)
-    return traffic_scores(
-        warehouse["dws_sales_daily"], warehouse["ad_spend"], warehouse["ad_awards"], warehouse["ods_targets"]
-    )
+    return traffic_scores(*Warehouse(spark, data_dir).tables("dws_sales_daily", "ad_spend", "ad_awards", "ods_targets"))
 
 
 def event_sales(events: DataFrame, sales: DataFrame) -> DataFrame:

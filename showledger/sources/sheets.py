@@ -16,7 +16,7 @@ Order = Sequence[str | Column]
 class Sheet:
     """A named report. Every write makes a new edition, which replaces the last one once it is complete.
 
-    A sheet of ordinary size is one file. A very large one is several, in row order by name and each with the header.
+    A small sheet is one file. A larger one is several, in row order by name and each with the header.
     """
 
     def __init__(self, folder: Location):
