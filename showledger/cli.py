@@ -49,6 +49,7 @@ def build_parser() -> argparse.ArgumentParser:
         command.add_argument("data_dir", help="folder of the raw inputs, or of a stored warehouse")
         for parameter in list(inspect.signature(job).parameters.values())[2:]:
             _add_option(command, parameter)
+        command.add_argument("--where", default="true", help="keep only the returned rows that meet this SQL condition")
         command.add_argument("--save-to", help="also write the returned rows as Parquet to this new folder")
         command.set_defaults(job=job)
     return parser
@@ -57,11 +58,11 @@ def build_parser() -> argparse.ArgumentParser:
 def main(argv: Sequence[str] | None = None) -> None:
     """Run one job and show the first of the rows it returns."""
     options = vars(build_parser().parse_args(argv))
-    job, save_to = options.pop("job"), options.pop("save_to")
+    job, condition, save_to = options.pop("job"), options.pop("where"), options.pop("save_to")
     logging.basicConfig(format="%(asctime)s %(message)s")
     logging.getLogger("showledger").setLevel(logging.INFO)
     spark = build_session()
-    rows = job(spark, **options)
+    rows = job(spark, **options).where(condition)
     if save_to:
         rows.write.parquet(save_to)
         rows = spark.read.parquet(save_to)

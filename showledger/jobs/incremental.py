@@ -14,6 +14,7 @@ from showledger.functions.times import business_day
 from showledger.functions.values import literal
 from showledger.jobs.loading import merge_versions
 from showledger.jobs.summaries import rebuild_days
+from showledger.operators.lookups import lookup
 from showledger.operators.totals import sums
 from showledger.plans.feeds import ORDERS
 from showledger.plans.warehouse import Warehouse
@@ -26,6 +27,8 @@ LOOK_BACK_HOURS = 4
 DEEP_POLL_HOURS = (8, 22)
 DEEP_LOOK_BACK_HOURS = 22
 
+OTHER_FEEDS = ("ods_leader_orders", "ods_recreation", "ods_commission_income")
+
 
 def _slot_counts(versions: DataFrame) -> DataFrame:
     """Versions, orders and earliest creation per slot, and per the slot in which those orders changed before.
@@ -84,7 +87,9 @@ def first_affected_day(delivery: DataFrame, history: DataFrame) -> date | None:
 
     Older versions count too: when a creation time is corrected, the day that the order leaves must be rebuilt.
     """
-    touched = ORDERS.versions(history).join(delivery.select("oid").distinct(), "oid", "left_semi")
+    # The bound lets Parquet statistics skip the years of history that hold only older ids.
+    recent = ORDERS.versions(history).where(F.col("oid") >= delivery.agg(F.min("oid")).scalar())
+    touched = lookup(recent, delivery.select("oid").distinct(), ["oid"], "left_semi")
     return touched.agg(business_day("min(order_create_time)")).first()[0]
 
 
@@ -110,19 +115,28 @@ def apply_delivery(warehouse: Warehouse, store: Store, delivery: DataFrame) -> d
 def dws_sales_incremental(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, run_time: datetime = DEFAULT_RUN_TIME
 ) -> DataFrame:
-    """Apply the run day's polls to the stored sales table, and return control totals per day, marking those rebuilt.
+    """Apply the latest polls to the stored sales table, and return control totals per day, marking those rebuilt.
 
-    If the output folder has no sales table yet, one is first built from the polls of the days before.
+    The delivery is all that was fetched since the day of the previous run began. If the output folder has no sales
+    table yet, one is first built from the polls before the run day. Other feeds already loaded there are read there.
     """
-    warehouse, store = Warehouse(spark, data_dir, run_time), Store(spark, output_dir)
-    polled = warehouse["cps_orders"]
-    fetched_today = F.expr(f"fetched_at >= {literal(at_hour(run_time.date(), 0))}")
-    if not store.table("dws_sales_daily").exists:
-        store_first_build(warehouse, store, polled.where(~fetched_today))
-    first_day = apply_delivery(warehouse, store, polled.where(fetched_today))
-    sales = store.table("dws_sales_daily").read()
+    store = Store(spark, output_dir)
+    loaded = {name: store.table(name).read() for name in OTHER_FEEDS if store.table(name).exists}
+    warehouse = Warehouse(spark, data_dir, run_time).given(**loaded)
+    polled, previous = warehouse["cps_orders"], store.table("dws_sales_daily")
+    since = date.fromisoformat(previous.notes.get("run_day", run_time.date().isoformat()))
+    is_new = F.expr(f"fetched_at >= {literal(at_hour(since, 0))}")
+    if not previous.exists:
+        store_first_build(warehouse, store, polled.where(~is_new))
+    first_day = apply_delivery(warehouse, store, polled.where(is_new))
+    sales = store.table("dws_sales_daily")
+    sales.note({"run_day": run_time.date().isoformat()})
+    return _day_totals(sales.read(), first_day)
+
+
+def _day_totals(sales: DataFrame, first_rebuilt: date | None) -> DataFrame:
     return (
         sales.groupBy("order_date")
         .agg(F.count("*").alias("row_count"), *sums(sales, ["origin_gmv", "final_gmv", "origin_orders", "commission"]))
-        .withColumn("rebuilt", F.expr(f"(order_date >= {literal(first_day)}) is true"))
+        .withColumn("rebuilt", F.expr(f"(order_date >= {literal(first_rebuilt)}) is true"))
     )

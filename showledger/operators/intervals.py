@@ -8,6 +8,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from showledger.operators.lookups import lookup
+
 # Up to this many intervals of a key are simply tried one by one.
 FEW_INTERVALS = 16
 # The finest grid of a key. It limits how often a long interval is copied, never what is matched.
@@ -27,9 +29,10 @@ def join_day_periods(days: DataFrame, day: str, periods: DataFrame, span: Span,
     """Join daily sums to the periods of their key that contain the day.
 
     The calendar bounds both the days and the periods of a key, however many orders are behind them, so a join on the
-    key does. For single events use `join_intervals`.
+    key does; its hash is compared too for the reason given at `lookup`. For single events use `join_intervals`.
     """
-    contains = f"{span.key} = _owner and {day} >= {span.start} and {day} <= {span.end}"
+    same_key = f"{span.key} = _owner and xxhash64({span.key}) = xxhash64(_owner)"
+    contains = f"{same_key} and {day} >= {span.start} and {day} <= {span.end}"
     return days.join(periods.withColumnRenamed(span.key, "_owner"), F.expr(contains), how).drop("_owner")
 
 
@@ -52,7 +55,7 @@ def join_intervals(points: DataFrame, at: str, intervals: DataFrame, span: Span,
         .where(f"_cells > {FEW_INTERVALS} and _low < _high")
     )
     grid_columns = ("_low", "_high", "_cells")
-    placed = points.join(grids, span.key, "left").withColumn("_cell", _cell(at)).drop(*grid_columns)
+    placed = lookup(points, grids, [span.key]).withColumn("_cell", _cell(at)).drop(*grid_columns)
     covering = (
         intervals.join(grids, span.key, "left")
         .withColumn("_covered", F.explode(F.sequence(_cell(span.start), _cell(span.end))))

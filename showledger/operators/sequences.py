@@ -14,9 +14,7 @@ from showledger.sources.scratch import materialize
 HOT_GROUP_ROWS = 10_000
 
 
-def ordered_groups(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[str], hot_rows: int = HOT_GROUP_ROWS
-) -> OrderedGroups:
+def ordered_groups(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> OrderedGroups:
     """Group rows by `keys` and order each group by `order`, ascending with nulls first and without ties.
 
     A window function reads a whole group in one task. So the group sizes are measured first; if one group is far
@@ -24,7 +22,7 @@ def ordered_groups(
     """
     tasks = max(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), 8)
     largest, count = rows.groupBy(*keys).count().agg(F.max("count"), F.sum("count")).first()
-    if largest is None or largest <= max(hot_rows, 2 * count / tasks):
+    if largest is None or largest <= max(HOT_GROUP_ROWS, 2 * count / tasks):
         return OrderedGroups(rows, tuple(keys), tuple(order))
     ranges = materialize(rows.repartitionByRange(tasks, *keys, *order).withColumn("_range", F.spark_partition_id()))
     return _SplitGroups(ranges, tuple(keys), tuple(order), ranges)

@@ -5,6 +5,7 @@ from __future__ import annotations
 import uuid
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from datetime import date
+from itertools import accumulate
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -30,9 +31,8 @@ class StoredTable:
     into the same entry as the rows they describe and carry over to later ones. A table has one writer at a time.
     """
 
-    def __init__(self, folder: Location, rewrite_whole_bytes: int = REWRITE_WHOLE_BYTES):
+    def __init__(self, folder: Location):
         self.folder = folder
-        self._rewrite_whole_bytes = rewrite_whole_bytes
         self._journal = Journal(folder / "_journal")
         self._state = self._journal.latest() or {"paths": [], "notes": {}}
         self._rows: DataFrame | None = None
@@ -139,12 +139,8 @@ class StoredTable:
         return Location(self.folder.spark, self._state.get("folder", self.folder.path))
 
     def _is_small(self) -> bool:
-        size = 0
-        for path in self.paths:
-            size += (self._files / path).size()
-            if size > self._rewrite_whole_bytes:
-                return False
-        return True
+        sizes = ((self._files / path).size() for path in self.paths)
+        return all(so_far <= REWRITE_WHOLE_BYTES for so_far in accumulate(sizes))
 
     def _split_files(self, changes: DataFrame, keys: Sequence[str]) -> tuple[list[str], list[str]]:
         """The table's files that hold one of the changed keys, and the others.

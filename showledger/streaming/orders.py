@@ -166,7 +166,10 @@ def stream_business_day_gmv(
 def stream_session_orders(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, batches: int = 3
 ) -> DataFrame:
-    """Keep live order counts and GMV per recorded show; where shows overlap, the later one gets an order."""
+    """Keep live order counts and GMV per recorded show; where shows overlap, the later one gets an order.
+
+    The shows must be known before their orders arrive: totals are not recomputed when a show's times change.
+    """
     store = Store(spark, output_dir)
     running = show_totals(store, Warehouse(spark, data_dir)["ods_live_records"])
     return _follow_totals(store, data_dir, "show_gmv", running, batches)

@@ -43,3 +43,14 @@ def odd_dir(tmp_path_factory) -> str:
 def store(spark, tmp_path_factory) -> Store:
     """An empty output folder."""
     return Store(spark, str(tmp_path_factory.mktemp("output")))
+
+
+@pytest.fixture
+def as_if_large(spark, monkeypatch):
+    """Make every size check find the data large, and return a session that broadcasts nothing by itself."""
+    for limit in ("sizing.BROADCAST_BYTES", "sizing.ONE_TASK_BYTES", "sequences.HOT_GROUP_ROWS"):
+        monkeypatch.setattr(f"showledger.operators.{limit}", 0)
+    monkeypatch.setattr("showledger.sources.tables.REWRITE_WHOLE_BYTES", 0)
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    return session

@@ -307,3 +307,17 @@ def odd_tables(seed: int) -> dict[str, list[dict]]:
             for account in ACCOUNTS
         ],
     }
+
+
+def with_hot_keys(tables: dict[str, list[dict]]) -> dict[str, list[dict]]:
+    """The same rows, but with one order and one product holding a third or more of their tables."""
+
+    def heated(name: str, numbered_by: str, key: str) -> list[dict]:
+        return [{**row, key: 1} if row[numbered_by] % 3 == 0 else row for row in tables[name]]
+
+    return {
+        **tables,
+        "cps_orders": heated("cps_orders", "arrival_no", "oid"),
+        "product_versions": heated("product_versions", "version_id", "product_id"),
+        "action_log": heated("action_log", "log_id", "target_id"),
+    }

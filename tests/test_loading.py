@@ -133,3 +133,11 @@ def test_a_delivery_that_moves_an_order_empties_its_old_day_and_can_be_applied_t
     sales = store.table("dws_sales_daily")
     assert_matches_sql(sales.read(), "dws_sales_daily", data_dir)
     assert any(path.startswith("write=v00000001") and path.endswith("2025-04-01") for path in sales.paths)
+
+
+def test_polls_of_a_day_without_a_run_are_not_skipped(spark, store, tmp_path):
+    polls = [poll(day, day, f"2025-04-{day} 12:00", f"2025-04-{day} 12:00") for day in (10, 11, 12)]
+    for day, count in ((10, 1), (12, 3)):
+        data_dir = write_inputs(tmp_path / str(day), cps_orders=polls[:count], shop_accounts=[LIVE_ACCOUNT])
+        incremental.dws_sales_incremental(spark, data_dir, store.folder.path, at(f"2025-04-{day} 14:00"))
+    assert_matches_sql(store.table("dws_sales_daily").read(), "dws_sales_daily", data_dir)

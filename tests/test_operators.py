@@ -77,7 +77,8 @@ def test_shared_days_count_overlaps_without_listing_pairs(spark):
 
 
 @pytest.mark.parametrize("hot_rows", [10, 10_000], ids=["split", "whole"])
-def test_positions_are_the_same_whether_or_not_a_hot_group_is_split(spark, hot_rows):
+def test_positions_are_the_same_whether_or_not_a_hot_group_is_split(spark, monkeypatch, hot_rows):
+    monkeypatch.setattr("showledger.operators.sequences.HOT_GROUP_ROWS", hot_rows)
     dice = random.Random(5)
     keys, times = [1] * 6 + [2, 3, None, None], [None, 1, 1, 1, 2]
     rows = [(dice.choice(keys), dice.choice(times), number, dice.choice(["a", "b", None])) for number in range(300)]
@@ -93,7 +94,7 @@ def test_positions_are_the_same_whether_or_not_a_hot_group_is_split(spark, hot_r
             labels = {other[3] for other in members} - {None}
             expected.append((*row, *positions, members[place - 1][3] if place else None, len(labels)))
 
-    ordered = ordered_groups(frame(spark, "k int, t int, id int, label string", rows), ["k"], ["t", "id"], hot_rows)
+    ordered = ordered_groups(frame(spark, "k int, t int, id int, label string", rows), ["k"], ["t", "id"])
     assert ("_range" in ordered.frame.columns) == (hot_rows == 10)
     numbered = ordered.numbered("n", "n_back").numbered("m", "m_back", within=["label"])
     assert_same_rows(numbered.with_previous({"before": "label"}).with_label_count("labels", "label").rows(), expected)

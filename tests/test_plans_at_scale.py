@@ -5,10 +5,14 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
+from showledger.cli import find_jobs
 from showledger.operators.lookups import lookup
 from showledger.operators.versions import latest_per_key
 from showledger.plans.warehouse import TABLES, Warehouse
 from showledger.reports import delivery, merchandising
+from showledger.session import in_parallel
+from tests.odd_inputs import odd_tables, with_hot_keys
+from tests.support import assert_matches_sql, write_inputs
 
 
 @pytest.fixture
@@ -31,10 +35,8 @@ def test_versions_are_reduced_before_they_are_shuffled(spark, odd_dir, plan_of):
     assert re.search(r"Exchange hashpartitioning\(oid.*\n.*WindowGroupLimit .*Partial", plan)
 
 
-def test_order_feeds_are_shuffled_once_however_many_are_joined(spark, odd_dir, plan_of):
-    session = spark.newSession()
-    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
-    plan = plan_of(Warehouse(session, odd_dir)["direct_orders"])
+def test_order_feeds_are_shuffled_once_however_many_are_joined(as_if_large, odd_dir, plan_of):
+    plan = plan_of(Warehouse(as_if_large, odd_dir)["direct_orders"])
     assert plan.count("Exchange hashpartitioning") == plan.count("FileScan") == 4
 
 
@@ -46,9 +48,8 @@ def test_a_report_reads_only_the_inputs_and_fields_it_needs(spark, odd_dir, plan
     assert "activity_payloads" not in plan_of(merchandising.bd_weekly_gmv(spark, odd_dir), "formatted")
 
 
-def test_a_hot_key_is_split_when_the_table_is_too_large_to_broadcast(spark, plan_of):
-    session = spark.newSession()
-    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+def test_a_hot_key_is_split_when_the_table_is_too_large_to_broadcast(as_if_large, plan_of):
+    session = as_if_large
     session.conf.set("spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes", "1k")
     session.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", "1k")
     rows = session.range(20_000, numPartitions=4).select("id", F.expr("if(id % 10 < 8, 0, id) as k"))
@@ -56,3 +57,14 @@ def test_a_hot_key_is_split_when_the_table_is_too_large_to_broadcast(spark, plan
     joined = lookup(rows, table, ["k"])
     assert len(joined.collect()) == 20_000
     assert "skew=true" in plan_of(joined)
+
+
+def test_the_ways_taken_only_by_large_and_skewed_data_give_the_same_results(as_if_large, tmp_path):
+    data_dir, jobs = write_inputs(tmp_path, **with_hot_keys(odd_tables(seed=2))), find_jobs()
+    merges = ["dwd_listings", "dwd_orders", "dws_sales_incremental", "stream_order_dedup", "stream_business_day_gmv"]
+    orderings = ["audit_journey", "reviewer_turnaround", "slice_item_ranks"]
+
+    def compare(name):
+        assert_matches_sql(jobs[name](as_if_large, data_dir), name, data_dir)
+
+    in_parallel(as_if_large, compare, merges + orderings)

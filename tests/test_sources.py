@@ -60,8 +60,8 @@ def test_replacing_days_drops_emptied_days_and_leaves_earlier_files_alone(spark,
     assert before.items() <= file_stamps(table.folder.path).items()
 
 
-def test_a_merge_into_a_large_table_rewrites_only_the_files_with_changed_keys(spark, tmp_path):
-    table = StoredTable(Location(spark, tmp_path / "a table"), rewrite_whole_bytes=0)
+def test_a_merge_into_a_large_table_rewrites_only_the_files_with_changed_keys(spark, tmp_path, as_if_large):
+    table = StoredTable(Location(spark, tmp_path / "a table"))
     for rows in ([(1, "a"), (2, "a")], [(10, "a"), (None, "a")], [(20, "a")]):
         table.append(frame(spark, PAIRS, rows).coalesce(1))
     before = set(table.read().inputFiles())
