@@ -9,7 +9,7 @@ from showledger.operators.sizing import broadcast_if_small
 from showledger.plans.labels import UNASSIGNED
 from showledger.plans.orders import DATED, VALID
 from showledger.plans.warehouse import Warehouse
-from showledger.reports.delivery import PROMISED_MINUTES
+from showledger.reports.delivery import LATE_MINUTES
 from showledger.sources.store import Store
 
 # 2**14 registers: at most 16 kB per sketch and a standard error of 0.8 percent.
@@ -63,7 +63,7 @@ def wait_quantiles(orders: DataFrame) -> DataFrame:
         .rollup("seller_id")
         .agg(
             F.count("*").alias("order_count"),
-            count_where(f"wait > {PROMISED_MINUTES}").alias("overtime_orders"),
+            count_where(f"wait > {LATE_MINUTES}").alias("overtime_orders"),
             F.percentile_approx("wait", list(QUANTILES.values()), QUANTILE_ACCURACY).alias("quantiles"),
         )
     )

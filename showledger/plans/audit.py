@@ -101,8 +101,8 @@ def steps(action_log: DataFrame) -> DataFrame:
 def journey(step_rows: DataFrame, bd_products: DataFrame) -> DataFrame:
     """Every BD product with its steps and what each amounts to; a product without steps has one empty row.
 
-    Once another role has seen a product, quality review often returns it just so that its papers can be amended. Such
-    a return names no rejection code and counts as a pass.
+    If another role has also reviewed a product, a return by quality review that names no rejection code is waived: it
+    counts as a pass.
     """
     products = bd_products.select("product_id", monday_of("created_at").alias("week_start"), "bd_name", "status_code")
     # An outer join could not be split for a product with very many steps, so the empty rows are added beforehand.

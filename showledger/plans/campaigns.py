@@ -91,7 +91,7 @@ ACTIVITIES = Feed(
     version=("arrival_no",),
 )
 
-# Sellers rename items during a campaign; the listing keeps the title and seller it was accepted with.
+# A listing keeps the title, seller and previous campaign it was first fetched with, even if the item is renamed.
 LISTINGS = Feed(
     "activity_payloads",
     extract=lambda raw: raw.where("feed = 'listing'"),

@@ -20,8 +20,8 @@ from showledger.run_dates import days_before, month_to_date
 
 # The ages in days between which an order is old enough to have settled and young enough to be typical.
 MATURE_AGE, OLDEST_AGE = 15, 180
-# The share of commission left after the platform's cut.
-NET_OF_PLATFORM = "0.9"
+# The share of the nominal commission that is expected to be paid out.
+PAYOUT_SHARE = "0.9"
 
 _INCOME = "decimal(24,6)"
 
@@ -32,7 +32,7 @@ def invalidation_curve(
     """Per anchor, order day and day of last change: commission lost that day, still expected, and finally earned."""
     anchors = accounts.where(f"{LIVE_OR_UNSET_LINE} and anchor_name is not null").select("account_id", "anchor_name")
     matured = within("date(order_create_time)", days_before(run_time, OLDEST_AGE), days_before(run_time, MATURE_AGE))
-    expected = f"amount * (commission_rate + coalesce(service_rate, 0)) * {NET_OF_PLATFORM}"
+    expected = f"amount * (commission_rate + coalesce(service_rate, 0)) * {PAYOUT_SHARE}"
     changes = (
         direct_orders.where(matured)
         .where("biz_type != 'plan'")

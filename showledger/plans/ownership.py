@@ -15,8 +15,8 @@ from showledger.plans.sheets import code_list
 # The days that stand for "since ever" and "until further notice".
 OPEN_START = literal(date(2000, 1, 1))
 OPEN_END = literal(date(2099, 12, 31))
-# Older entries of the owner sheet are too unreliable to stand in for a missing product.
-OWNER_SHEET_TRUSTED_FROM = literal(date(2023, 11, 1))
+# For a link without a product, the owner sheet's entries from this day on name the BD.
+OWNER_SHEET_FROM = literal(date(2023, 11, 1))
 
 
 def _handover_days(action_log: DataFrame) -> DataFrame:
@@ -93,7 +93,7 @@ def _linked_periods(links: DataFrame, products: DataFrame, supplier_owners: Data
         "product_id", "supplier_id", "product_name", "last_class", "created_at as product_submit_at"
     )
     fallback_owners = (
-        noted.where(f"order_date >= {OWNER_SHEET_TRUSTED_FROM}")
+        noted.where(f"order_date >= {OWNER_SHEET_FROM}")
         .groupBy("item_id")
         .agg(F.max("bd_name").alias("noted_bd"))
     )

@@ -24,7 +24,7 @@ def user_names(staff: DataFrame) -> DataFrame:
 
 
 def without_admins(actions: DataFrame, staff: DataFrame) -> DataFrame:
-    """Leave out what administrators did: they repair records rather than assess them."""
+    """Leave out what administrators did, which does not count as review work."""
     return actions.join(staff.where("user_role = 'admin'").select("user_id"), "user_id", "left_anti")
 
 

@@ -127,7 +127,7 @@ def offline_items(sheet_rows: DataFrame) -> DataFrame:
 
 
 def contest_sales(sheet_rows: DataFrame) -> DataFrame:
-    """Sales made in live contests. They pass no order feed and cannot be returned."""
+    """Sales made in live contests. They are in no order feed and count as both paid and final."""
     amount = f"cast(amount1 as {YUAN})"
     return _rows(sheet_rows, "contest_sales", "sheet_date", "person").selectExpr(
         "sheet_date as order_date", "person as anchor_name", f"{amount} as origin_gmv", f"{amount} as final_gmv"

@@ -136,7 +136,7 @@ def slice_orders(
 
 def daily_slices(orders: DataFrame, run_time: datetime) -> DataFrame:
     """Sales of all channels per business day, port, account, partner and item."""
-    # The network pays nothing for an invalid order, while the other feeds zero such income themselves.
+    # Incomes include invalid orders, except for the network's settlement.
     earned = f"channel != '{MCN.name}' or order_status != 'invalid'"
     day = business_day("order_create_time").alias("order_date")
     return (

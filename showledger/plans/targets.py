@@ -1,6 +1,7 @@
 """Monthly targets set against what was sold."""
 
 from collections.abc import Sequence
+from datetime import datetime
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -10,10 +11,21 @@ from showledger.functions.times import month_text
 from showledger.operators.totals import sum_by
 from showledger.plans.labels import SLICES
 from showledger.plans.people import anchor_terms
+from showledger.run_dates import yesterday
 
 MONTH_AND_ANCHOR = ["month_text", "anchor_name"]
 
 
+def live_targets(targets: DataFrame) -> DataFrame:
+    """The targets of the anchors, without that of the slice business."""
+    return targets.where(f"anchor_name != '{SLICES}'")
+
+
+def running_month_targets(targets: DataFrame, run_time: datetime) -> DataFrame:
+    """The targets of the month that a run reports on."""
+    return targets.where(f"month_text = '{yesterday(run_time):%Y-%m}'")
+
+
 def monthly_by_anchor(sales: DataFrame, measures: Sequence[str]) -> DataFrame:
     """Daily sales summed per month and anchor."""
     return sum_by(sales, [month_text("order_date").alias("month_text"), "anchor_name"], measures)

@@ -19,8 +19,8 @@ from showledger.sources.store import Store
 # Results of cost review, which also become the product's status: failed, returned, failed on special approval.
 REJECTED_CODES = (9, 20, 25)
 PASSED_CODES = (10, 22)
-# A return (20) entered as the final cost review (3) reopens the review instead of failing the product.
-_REOPENED = "result_code = 20 and coalesce(act_code, 3) = 3"
+# A return (20) is no verdict when it is entered under the final cost review (3) or under no act at all.
+_NO_VERDICT = "result_code = 20 and coalesce(act_code, 3) = 3"
 # Product states in which the current terms are agreed, and states in which they are no outcome of cost review.
 AGREED_STATES = (10, 11)
 OPEN_STATES = (1, 8, *REJECTED_CODES)
@@ -42,7 +42,7 @@ def pass_rates(action_log: DataFrame, products: DataFrame, suppliers: DataFrame,
     """
     verdicts = (
         _staff_reviews(action_log, staff)
-        .where(f"created_at is not null and result_code in {REJECTED_CODES + PASSED_CODES} and not ({_REOPENED})")
+        .where(f"created_at is not null and result_code in {REJECTED_CODES + PASSED_CODES} and not ({_NO_VERDICT})")
         .withColumn("review", F.expr(f"struct(created_at, log_id, result_code in {PASSED_CODES} as passed)"))
     )
     all_users = "over (partition by week_start, product_id)"

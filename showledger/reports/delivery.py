@@ -13,6 +13,7 @@ from showledger.operators.lookups import lookup
 from showledger.operators.totals import sum_by
 from showledger.plans.catalogue import newest_links
 from showledger.plans.orders import DATED, SENT, VALID
+from showledger.plans.sales import SALE_KEYS
 from showledger.plans.warehouse import Warehouse
 from showledger.run_dates import DEFAULT_RUN_TIME, days_before, yesterday
 from showledger.sources.store import Store
@@ -25,8 +26,10 @@ LARGE_SLICE_SALE_ORDERS = 10
 # Shares shipped below which a sale is lagging, and below which it is urgent.
 LAGGING_RATE = "0.95"
 URGENT_RATE = "0.6"
-# Suppliers promise to ship within 72 hours.
-PROMISED_MINUTES = 72 * 60
+# An order is late when it has waited more than 72 hours.
+LATE_MINUTES = 72 * 60
+
+_SHIPPING_FIGURES = ("origin_gmv", "final_gmv", "origin_orders", "final_orders", "sent_orders", "sent_yesterday")
 
 
 def lagging_sales(sales: DataFrame, run_time: datetime) -> DataFrame:
@@ -90,15 +93,14 @@ def delivery_rate_buckets(spark: SparkSession, data_dir: str, run_time: datetime
     return lag_buckets(Warehouse(spark, data_dir, run_time)["dws_sales_daily"], run_time)
 
 
-def unshipped_slices(slices: DataFrame, run_time: datetime) -> DataFrame:
-    """Per day and item, the sums of the sizeable slice sales from before yesterday that are not fully shipped."""
-    waiting = (
-        slices.where(f"order_date < {literal(yesterday(run_time))}")
-        .where(f"origin_orders > {LARGE_SLICE_SALE_ORDERS}")
-        .where(rounded_rate("sent_orders", "final_orders") != 1)
-    )
-    measures = ["origin_gmv", "final_gmv", "origin_orders", "final_orders", "sent_orders", "sent_yesterday"]
-    return sum_by(waiting, ["order_date", "item_id", "item_title"], measures).withColumns(
+def _overdue(sales: DataFrame, run_time: datetime) -> DataFrame:
+    """The rows of a sales table from before yesterday that have valid orders and are not fully shipped."""
+    earlier = sales.where(f"order_date < {literal(yesterday(run_time))}")
+    return earlier.where(rounded_rate("sent_orders", "final_orders") != 1)
+
+
+def _with_backlog(sales: DataFrame) -> DataFrame:
+    return sales.withColumns(
         {
             "waiting_orders": F.expr("final_orders - sent_orders"),
             "send_rate": rounded_rate("sent_orders", "final_orders"),
@@ -107,6 +109,28 @@ def unshipped_slices(slices: DataFrame, run_time: datetime) -> DataFrame:
     )
 
 
+def unshipped_sales(owned_sales: DataFrame, run_time: datetime) -> DataFrame:
+    """Large sales of any age that still have orders waiting, with the BD to chase."""
+    large = _overdue(owned_sales, run_time).where(f"origin_orders >= {LARGE_SALE_ORDERS}")
+    return _with_backlog(large.select(*SALE_KEYS, "anchor_name", "bd_name", *_SHIPPING_FIGURES))
+
+
+def delivery_backlog(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, run_time: datetime = DEFAULT_RUN_TIME
+) -> DataFrame:
+    """Publish each account's whole shipping backlog, one tab per account with the most waiting orders first."""
+    warehouse, store = Warehouse(spark, data_dir, run_time), Store(spark, output_dir)
+    report = store.save("delivery_backlog", unshipped_sales(warehouse["dws_sales_owned"], run_time))
+    store.sheet("delivery_backlog").replace(report, [F.desc("waiting_orders"), "order_date"], tabs="account_id")
+    return report
+
+
+def unshipped_slices(slices: DataFrame, run_time: datetime) -> DataFrame:
+    """Per day and item, the sums of the sizeable slice sales that still have orders waiting."""
+    sizeable = _overdue(slices, run_time).where(f"origin_orders > {LARGE_SLICE_SALE_ORDERS}")
+    return _with_backlog(sum_by(sizeable, ["order_date", "item_id", "item_title"], _SHIPPING_FIGURES))
+
+
 def slice_delivery(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, run_time: datetime = DEFAULT_RUN_TIME
 ) -> DataFrame:
@@ -130,7 +154,7 @@ def shipping_scores(
     counts = {
         "minutes": total("wait", "bigint", VALID),
         "valid_orders": count_where(VALID),
-        "overtime_orders": count_where(f"{VALID} and wait > {PROMISED_MINUTES}"),
+        "overtime_orders": count_where(f"{VALID} and wait > {LATE_MINUTES}"),
         "sent_orders": count_where(SENT),
         "returned_orders": count_where(f"{SENT} and not {VALID}"),
     }

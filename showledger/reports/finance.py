@@ -19,8 +19,8 @@ from showledger.plans.sales import gmv_measures
 from showledger.plans.warehouse import Warehouse
 from showledger.sources.store import Store
 
-# Settlement follows the money, not the seller: all sales of network accounts are paid through the network, and an
-# own account in the network is paid as a clip seller as well.
+# Settlement differs from the sales tables in two ways: all sales of network accounts count for the network, under
+# one port, and an own account in the network counts as a clip seller as well.
 SETTLEMENT_CHANNELS = (
     replace(slices.MCN, port="case when anchor_type = 'mcn' then 'MCN' end", estimated_income="0"),
     slices.RECREATION,

@@ -21,7 +21,7 @@ STORED = "status_code = 11"
 COST_REVIEWED = "status_code in (9, 10, 11, 12)"
 # Supplier state
 APPROVED = "status_code = 5"
-# Yuan in a day from which a product counts as placed with an anchor rather than sampled.
+# Yuan in a day from which a product counts as placed with an anchor.
 PLACEMENT_GMV = 200
 
 
@@ -155,6 +155,11 @@ def bd_category_stored(spark: SparkSession, data_dir: str) -> DataFrame:
     return stored_by_category(*Warehouse(spark, data_dir).tables("bd_products", "ods_code_lists"))
 
 
+def bd_weekly_stored(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count stored and waiting products per week and BD."""
+    return sum_by(bd_category_stored(spark, data_dir), ["week_start", "bd_name"], ["stored_count", "waiting_count"])
+
+
 def payable_sales(owned_sales: DataFrame, offline_items: DataFrame) -> DataFrame:
     """Sales per day, anchor and BD, without the items that are settled offline."""
     payable = owned_sales.where("bd_name is not null").join(offline_items, "item_id", "left_anti")

@@ -1,43 +1,33 @@
-"""Sales and targets of the anchors, their teams and the company."""
+"""Sales and targets of the anchors and their teams."""
 
 from collections.abc import Sequence
 from datetime import datetime
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from showledger.functions.display import amount_text, percent_text
-from showledger.functions.money import YUAN, ratio, total
+from showledger.functions.money import ratio
 from showledger.functions.values import literal, within
 from showledger.operators.totals import by_day_and_month, stacked, sum_by, sum_with_totals
-from showledger.plans.labels import SLICES
 from showledger.plans.people import anchor_terms
 from showledger.plans.sales import SALE_VALUES
-from showledger.plans.targets import MONTH_AND_ANCHOR, monthly_by_anchor, monthly_slices
+from showledger.plans.targets import MONTH_AND_ANCHOR, live_targets, monthly_by_anchor, running_month_targets
 from showledger.plans.warehouse import Warehouse
-from showledger.run_dates import DEFAULT_RUN_TIME, month_to_date, yesterday
+from showledger.run_dates import DEFAULT_RUN_TIME, month_to_date
 from showledger.session import in_parallel
 from showledger.sources.store import Store
 
 GRAINS = ("day", "month", "day_item", "month_item")
-BOARD_HEADERS = {
-    "order_date": "Date",
-    "line_no": "No.",
-    "anchor_name": "Anchor",
-    "origin_gmv": "Paid GMV (yuan)",
-    "final_gmv": "Final GMV (yuan)",
-    "origin_text": "Paid GMV",
-    "final_text": "Final GMV",
-    "rate_text": "Kept after returns",
-}
+
+_SALE_FIGURES = (*SALE_VALUES, "origin_orders", "final_orders")
+_MORNING_FIGURES = (*(f"yesterday_{name}" for name in _SALE_FIGURES), *_SALE_FIGURES, "final_target")
 
 
 def anchor_figures(sales: DataFrame) -> DataFrame:
     """Each anchor's sums and rates per day and per month, in total and per account and item."""
-    item_keys, measures = ["account_id", "item_id", "item_title"], [*SALE_VALUES, "origin_orders", "final_orders"]
-    anchor_keys = ["grain", "period_start", "anchor_name"]
+    anchor_keys, item_keys = ["grain", "period_start", "anchor_name"], ["account_id", "item_id", "item_title"]
     periods = by_day_and_month(sales, "order_date")
-    return sum_with_totals(periods, [*anchor_keys, *item_keys], measures, totals=[anchor_keys]).select(
+    return sum_with_totals(periods, [*anchor_keys, *item_keys], _SALE_FIGURES, totals=[anchor_keys]).select(
         F.expr("if(is_total, grain, grain || '_item') as grain"),
         "period_start",
         "anchor_name",
@@ -64,18 +54,28 @@ def anchor_performance(spark: SparkSession, data_dir: str, output_dir: str | Non
     return report
 
 
-def team_figures(sales: DataFrame, targets: DataFrame, accounts: DataFrame, merges: DataFrame) -> DataFrame:
-    """Monthly sales against target per group leader and anchor, and a row without `anchor_name` per team.
+def target_success(sales: DataFrame, targets: DataFrame) -> DataFrame:
+    """Final GMV and commission against target per month and anchor. Either sales or a target alone gives a row."""
+    entries = stacked(monthly_by_anchor(sales, SALE_VALUES), live_targets(targets))
+    months = sum_by(entries, MONTH_AND_ANCHOR, ["final_gmv", "commission", "final_target"])
+    return months.withColumn("attainment", ratio("final_gmv", "final_target", on_zero=0))
+
 
-    An anchor who reports under another's name keeps their own team.
-    """
+def anchor_target_success(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Report each anchor's monthly target attainment and commission, on which the pay of their staff depends."""
+    return target_success(*Warehouse(spark, data_dir).tables("dws_sales_daily", "ods_targets"))
+
+
+def _in_teams(rows: DataFrame, accounts: DataFrame, merges: DataFrame) -> DataFrame:
+    """The rows of anchors who have a `group_leader`. One who reports under another's name keeps their own team."""
     teams = anchor_terms(accounts, "group_leader").where("group_leader is not null")
-    members = (
-        stacked(monthly_by_anchor(sales, SALE_VALUES), targets)
-        .join(teams, "anchor_name")
-        .join(merges, "anchor_name", "left")
-        .withColumn("anchor_name", F.coalesce("reported_as", "anchor_name"))
-    )
+    members = rows.join(teams, "anchor_name").join(merges, "anchor_name", "left")
+    return members.withColumn("anchor_name", F.coalesce("reported_as", "anchor_name"))
+
+
+def team_figures(sales: DataFrame, targets: DataFrame, accounts: DataFrame, merges: DataFrame) -> DataFrame:
+    """Monthly sales against target per group leader and anchor, and a row without `anchor_name` per team."""
+    members = _in_teams(stacked(monthly_by_anchor(sales, SALE_VALUES), targets), accounts, merges)
     team = ["month_text", "group_leader"]
     report = sum_with_totals(members, [*team, "anchor_name"], [*SALE_VALUES, "final_target"], totals=[team])
     return report.drop("is_total").withColumns(
@@ -89,154 +89,46 @@ def team_performance(spark: SparkSession, data_dir: str) -> DataFrame:
     return team_figures(*inputs)
 
 
-def month_progress(sales: DataFrame, targets: DataFrame, groups: Sequence[str], run_time: datetime) -> DataFrame:
-    """Yesterday's and the running month's sales against the month's target, per `groups` and anchor.
-
-    Each group, or the whole input if there are none, also gets a row of totals without `anchor_name`.
-    """
+def month_so_far(sales: DataFrame, targets: DataFrame, run_time: datetime) -> DataFrame:
+    """Per anchor: yesterday's sales, those of the running month, and the month's target."""
     first_day, last_day = month_to_date(run_time)
-    figures = [*SALE_VALUES, "origin_orders", "final_orders"]
     on_last_day = F.expr(f"order_date = {literal(last_day)}")
-    last_day_figures = {f"yesterday_{name}": F.when(on_last_day, F.col(name)) for name in figures}
-    entries = stacked(
-        sales.where(within("order_date", first_day, last_day)).withColumns(last_day_figures),
-        targets.where(F.col("month_text") == f"{last_day:%Y-%m}"),
+    this_month = sales.where(within("order_date", first_day, last_day)).withColumns(
+        {f"yesterday_{name}": F.when(on_last_day, F.col(name)) for name in _SALE_FIGURES}
     )
-    measures = [*last_day_figures, *figures, "final_target"]
+    entries = stacked(this_month, running_month_targets(live_targets(targets), run_time))
+    return sum_by(entries, ["anchor_name"], _MORNING_FIGURES)
+
+
+def morning_card(anchors: DataFrame, groups: Sequence[str]) -> DataFrame:
+    """The rows of `month_so_far` with their rates, and a row without `anchor_name` for each group or else for all."""
     rates = {
         "yesterday_final_rate": ratio("yesterday_final_gmv", "yesterday_origin_gmv"),
         "final_rate": ratio("final_gmv", "origin_gmv"),
         "attainment": ratio("final_gmv", "final_target"),
     }
-    return sum_with_totals(entries, [*groups, "anchor_name"], measures, [groups]).drop("is_total").withColumns(rates)
+    summed = sum_with_totals(anchors, [*groups, "anchor_name"], _MORNING_FIGURES, totals=[groups])
+    return summed.drop("is_total").withColumns(rates)
+
+
+def _month_of(warehouse: Warehouse) -> DataFrame:
+    return month_so_far(*warehouse.tables("dws_sales_daily", "ods_targets"), warehouse.run_time)
 
 
 def anchor_month_to_date(spark: SparkSession, data_dir: str, run_time: datetime = DEFAULT_RUN_TIME) -> DataFrame:
     """Give each anchor's morning figures, and those of all together: yesterday, the month so far and its target."""
+    return morning_card(_month_of(Warehouse(spark, data_dir, run_time)), [])
+
+
+def team_month_to_date(spark: SparkSession, data_dir: str, run_time: datetime = DEFAULT_RUN_TIME) -> DataFrame:
+    """Give each group leader the morning figures of their anchors, one by one and together."""
     warehouse = Warehouse(spark, data_dir, run_time)
-    live_targets = warehouse["ods_targets"].where(F.col("anchor_name") != SLICES)
-    return month_progress(warehouse["dws_sales_daily"], live_targets, [], run_time)
+    members = _in_teams(_month_of(warehouse), *warehouse.tables("dim_accounts", "anchor_merges"))
+    return morning_card(members, ["group_leader"])
 
 
 def apprentice_month_to_date(spark: SparkSession, data_dir: str, run_time: datetime = DEFAULT_RUN_TIME) -> DataFrame:
     """Give each mentor the morning figures of their apprentices, one by one and together."""
     warehouse = Warehouse(spark, data_dir, run_time)
     apprentices = warehouse["dim_accounts"].where("mentor is not null").select("anchor_name", "mentor").distinct()
-    sales, targets = (warehouse[name].join(apprentices, "anchor_name") for name in ("dws_sales_daily", "ods_targets"))
-    return month_progress(sales, targets, ["mentor"], run_time)
-
-
-def _project_sums(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-    summed = sum_by(rows, keys, ["origin_gmv", "final_gmv", "income"])
-    final_rate = ratio("final_gmv", "origin_gmv").alias("final_rate")
-    return summed.select(*keys, "origin_gmv", "final_gmv", final_rate, "income")
-
-
-def project_days(anchor_days: DataFrame, slices: DataFrame, run_time: datetime) -> DataFrame:
-    """GMV and agency income per day of the running month and project, which is an anchor or the slice business.
-
-    An anchor's income is the forecast one; slice income is the agency's in full and is taken as it stands.
-    """
-    figures = ["order_date", "origin_gmv", "final_gmv"]
-    anchors = anchor_days.selectExpr(*figures, "false as is_slice", "anchor_name as project", "agency_income as income")
-    clips = slices.where(within("order_date", *month_to_date(run_time))).selectExpr(
-        *figures, "true as is_slice", f"'{SLICES}' as project", "double(estimated_income + service_income) as income"
-    )
-    return _project_sums(anchors.unionByName(clips), ["order_date", "is_slice", "project"])
-
-
-def _company_days(warehouse: Warehouse) -> DataFrame:
-    return project_days(*warehouse.tables("anchor_days", "dws_slices"), warehouse.run_time)
-
-
-def company_daily(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, run_time: datetime = DEFAULT_RUN_TIME
-) -> DataFrame:
-    """Report the running month's sales and agency income per day and project, and publish the sums so far."""
-    store = Store(spark, output_dir)
-    report = store.save("company_daily", _company_days(Warehouse(spark, data_dir, run_time)))
-    so_far = _project_sums(report, ["is_slice", "project"])
-    store.sheet("company_projects").replace(so_far, [F.desc("is_slice"), F.desc("origin_gmv"), "project"])
-    return report
-
-
-def headline_figures(days: DataFrame, targets: DataFrame, run_time: datetime) -> DataFrame:
-    """One row: the sums of `project_days` for the month and for yesterday, against all of the month's targets."""
-    last_day = yesterday(run_time)
-    types = {"origin_gmv": YUAN, "final_gmv": YUAN, "income": "double"}
-    on_last_day = f"order_date = {literal(last_day)}"
-    summed = stacked(days, targets.where(F.col("month_text") == f"{last_day:%Y-%m}")).agg(
-        *(total(name, kind).alias(name) for name, kind in types.items()),
-        *(total(name, kind, on_last_day).alias(f"yesterday_{name}") for name, kind in types.items()),
-        total("final_target", YUAN).alias("final_target"),
-    )
-    return summed.withColumns(
-        {"final_rate": ratio("final_gmv", "origin_gmv"), "attainment": ratio("final_gmv", "final_target")}
-    )
-
-
-def company_month_to_date(spark: SparkSession, data_dir: str, run_time: datetime = DEFAULT_RUN_TIME) -> DataFrame:
-    """Give the company's headline figures: yesterday's and the month's sales and income against the month's target."""
-    warehouse = Warehouse(spark, data_dir, run_time)
-    return headline_figures(_company_days(warehouse), warehouse["ods_targets"], run_time)
-
-
-def project_ranking(sales: DataFrame, slices: DataFrame, targets: DataFrame, accounts: DataFrame) -> DataFrame:
-    """Each month's projects with sales or a target, ranked by final GMV after the slice business, which is pinned."""
-    entries = stacked(monthly_by_anchor(sales, ["final_gmv"]), monthly_slices(slices, ["final_gmv"]), targets)
-    # A month has one row per anchor, so ranking it in one task is safe at any order volume.
-    ranking = Window.partitionBy("month_text").orderBy(
-        F.col("anchor_name") != SLICES, F.desc("final_gmv"), F.desc("final_target"), "anchor_name"
-    )
-    return (
-        sum_by(entries, MONTH_AND_ANCHOR, ["final_gmv", "final_target"])
-        .where("final_gmv != 0 or final_target != 0")
-        .join(anchor_terms(accounts, "mentor"), "anchor_name", "left")
-        .select(
-            "month_text",
-            F.expr("anchor_name as project"),
-            F.row_number().over(ranking).alias("rank_no"),
-            "final_gmv",
-            "final_target",
-            ratio("final_gmv", "final_target", on_zero=0).alias("attainment"),
-            "mentor",
-        )
-    )
-
-
-def target_monitor(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rank the anchors and the slice business each month by final GMV, with target attainment."""
-    inputs = Warehouse(spark, data_dir).tables("dws_sales_daily", "dws_slices", "ods_targets", "dim_accounts")
-    return project_ranking(*inputs)
-
-
-def gmv_board(sales: DataFrame, contest_sales: DataFrame) -> DataFrame:
-    """Each day's anchors from the highest paid GMV down and the day's total last, with the figures as display text."""
-    keys, gmv = ["order_date", "anchor_name"], ["origin_gmv", "final_gmv"]
-    lines = Window.partitionBy("order_date").orderBy("is_total", F.desc("origin_gmv"), "anchor_name")
-    return sum_with_totals(stacked(sales, contest_sales), keys, gmv, totals=[["order_date"]]).select(
-        "order_date",
-        F.row_number().over(lines).alias("line_no"),
-        "anchor_name",
-        *gmv,
-        amount_text("origin_gmv").alias("origin_text"),
-        amount_text("final_gmv").alias("final_text"),
-        percent_text("final_gmv", "origin_gmv").alias("rate_text"),
-    )
-
-
-def guild_gmv_publish(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, append: bool = False
-) -> DataFrame:
-    """Publish the daily GMV board, contest sales included.
-
-    The sheet is replaced; with `append`, days already published stay as they were and only later ones are added.
-    """
-    warehouse, store = Warehouse(spark, data_dir), Store(spark, output_dir)
-    board = store.save("guild_gmv", gmv_board(*warehouse.tables("dws_sales_daily", "contest_sales")))
-    sheet, order = store.sheet("guild_gmv"), ["order_date", "line_no"]
-    if append:
-        sheet.append_days(board, "order_date", order, BOARD_HEADERS)
-    else:
-        sheet.replace(board, order, BOARD_HEADERS)
-    return board
+    return morning_card(_month_of(warehouse).join(apprentices, "anchor_name"), ["mentor"])

@@ -18,7 +18,7 @@ REPORTED = "week_start is not null and bd_name is not null"
 
 _REJECTED = "verdict in ('fail', 'barred')"
 _LAST_QUALITY = "audit_role = 'quality' and role_desc_num = 1"
-# A return that was only for amending papers leaves the product where the review before had put it.
+# A waived return leaves the product where the review before had put it.
 _WAIVED = "step in ('return', 'quality_return') and verdict = 'pass'"
 
 # A product is in a stage of the funnel if any row of its journey meets the condition.
@@ -51,8 +51,8 @@ CHECKS = (
 
 # The product states "returned by quality review" and "returned by cost review".
 RETURN_KIND = {14: "quality", 20: "cost"}
-# Storing was not logged for products submitted up to this day.
-UNLOGGED_STORING_UNTIL = date(2024, 4, 6)
+# Products submitted up to this day are taken to be in store without a log entry that says so.
+ASSUMED_STORED_UNTIL = date(2024, 4, 6)
 
 
 def audit_steps(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -138,18 +138,18 @@ def audit_consistency_checks(spark: SparkSession, data_dir: str, output_dir: str
 
 
 def products_to_pull(bd_products: DataFrame, action_log: DataFrame) -> DataFrame:
-    """Products on sale that review returned and of which samples were stored, or may have been before it was logged."""
+    """Products on sale that review returned and of which samples were stored, or are assumed to have been."""
     stored = (
         action_log.where("target_kind = 'product' and act_code = 4 and result_code = 11")
         .selectExpr("target_id as product_id", "true as was_stored")
         .distinct()
     )
-    unlogged = f"date(created_at) <= {literal(UNLOGGED_STORING_UNTIL)}"
+    assumed_stored = f"date(created_at) <= {literal(ASSUMED_STORED_UNTIL)}"
     return (
         bd_products.withColumn("return_kind", decode("status_code", RETURN_KIND))
         .where("is_sale = 1 and return_kind is not null and created_at is not null")
         .join(stored, "product_id", "left")
-        .where(f"{unlogged} or (was_stored and bd_name is not null)")
+        .where(f"{assumed_stored} or (was_stored and bd_name is not null)")
         .select("product_id", "product_name", "wh_count", "supplier_name", "bd_name", "return_kind", "updated_at")
     )
 

@@ -10,9 +10,9 @@ from showledger.operators.intervals import join_intervals
 from showledger.operators.lookups import with_name_lists
 from showledger.operators.totals import sum_by
 from showledger.plans.feeds import SHOW
-from showledger.plans.labels import SLICES
 from showledger.plans.orders import COMMISSION, DATED, VALID
 from showledger.plans.people import user_names
+from showledger.plans.targets import live_targets
 from showledger.plans.warehouse import Warehouse
 
 CREW = {"anchor_names": "live_anchor", "staff_names": "live_staff", "operator_names": "live_operate"}
@@ -81,7 +81,7 @@ def traffic_scores(sales: DataFrame, spend: DataFrame, awards: DataFrame, target
     """Per month and advertising account: scores for return on net spend, the company's target and reliance on ads."""
     keys, gmv = ["month_text", "account_id"], ["origin_gmv", "final_gmv"]
     per_account = sum_by(sales, [month_text("order_date").alias("month_text"), "account_id"], gmv)
-    company_targets = sum_by(targets.where(F.col("anchor_name") != SLICES), ["month_text"], ["final_target"])
+    company_targets = sum_by(live_targets(targets), ["month_text"], ["final_target"])
     return (
         per_account.withColumn("company_gmv", F.expr("sum(final_gmv) over (partition by month_text)"))
         .join(spend, keys)

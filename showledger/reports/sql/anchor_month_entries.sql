@@ -5,4 +5,4 @@ SELECT anchor_name,
 FROM dws_sales_daily
 WHERE order_date BETWEEN '2025-04-01' AND '2025-04-20'
 UNION ALL BY NAME
-SELECT anchor_name, final_target FROM ods_targets WHERE month_text = '2025-04'
+SELECT anchor_name, final_target FROM ods_targets WHERE month_text = '2025-04' AND anchor_name <> 'slices'

@@ -12,7 +12,6 @@ FROM (
            coalesce(sum(COLUMNS(['origin_orders', 'final_orders'])), 0)::BIGINT,
            coalesce(sum(final_target), 0)::DECIMAL(18, 2) AS final_target
     FROM anchor_month_entries
-    WHERE final_target IS NULL OR anchor_name <> 'slices'
     GROUP BY ROLLUP (anchor_name)
     HAVING count(*) > 0
 )

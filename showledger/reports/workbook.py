@@ -9,7 +9,7 @@ from showledger.jobs.refresh import store_tables
 from showledger.jobs.run_log import RunLog
 from showledger.operators.totals import stacked
 from showledger.plans.warehouse import Warehouse
-from showledger.reports import finance, merchandising, performance, shows
+from showledger.reports import company, finance, merchandising, shows
 from showledger.session import in_parallel
 from showledger.sources.files import Location
 from showledger.sources.store import Store
@@ -18,7 +18,7 @@ SHEETS: dict[str, Callable[[SparkSession, str], DataFrame]] = {
     "live_session_gmv": shows.live_session_gmv,
     "paid_traffic_kpi": shows.paid_traffic_kpi,
     "external_gmv_share": merchandising.external_gmv_share,
-    "target_monitor": performance.target_monitor,
+    "target_monitor": company.target_monitor,
     "bd_commission_base": merchandising.bd_commission_base,
     "private_domain_sales": shows.private_domain_sales,
     "event_session_actuals": shows.event_session_actuals,

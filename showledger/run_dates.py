@@ -2,7 +2,7 @@
 
 from datetime import date, datetime, time, timedelta
 
-# The close of the current books, in local time. Scheduled runs pass their own run time.
+# The local time that a job runs for unless it is given one. Scheduled runs always pass their own.
 DEFAULT_RUN_TIME = datetime(2025, 4, 21, 12, 0)
 
 # The first day on which the feeds were collected.

@@ -6,7 +6,17 @@ from pathlib import Path
 
 import pytest
 
-from showledger.reports import cost_review, delivery, finance, forecast, items, merchandising, performance, risk
+from showledger.reports import (
+    company,
+    cost_review,
+    delivery,
+    finance,
+    forecast,
+    items,
+    merchandising,
+    performance,
+    risk,
+)
 from tests.support import LIVE_ACCOUNT, assert_matches_sql, poll, sheet_lines, sheet_records, write_inputs
 
 
@@ -27,6 +37,14 @@ def test_lagging_deliveries_are_sorted_and_urgent_ones_listed_apart(spark, store
     assert urgent and urgent == sorted(row.send_rate for row in report if row.send_rate < Decimal("0.6"))
 
 
+def test_each_account_has_a_backlog_tab_with_the_most_waiting_first(spark, store, odd_dir):
+    report = delivery.delivery_backlog(spark, odd_dir, store.folder.path).collect()
+    assert report
+    for account in {row.account_id for row in report}:
+        listed = [int(record["waiting_orders"]) for record in sheet_records(store, "delivery_backlog", str(account))]
+        assert listed == sorted((row.waiting_orders for row in report if row.account_id == account), reverse=True)
+
+
 def test_urgent_slice_titles_come_most_waiting_first(spark, store, odd_dir):
     waiting = Counter()
     for row in delivery.slice_delivery(spark, odd_dir, store.folder.path).where("send_rate < 0.6").collect():
@@ -65,7 +83,7 @@ def test_anchor_performance_has_a_sheet_per_grain_and_all_add_up_alike(spark, st
 
 
 def test_the_company_sheet_sums_each_project_for_the_month(spark, store, odd_dir):
-    days = performance.company_daily(spark, odd_dir, store.folder.path).where("is_slice").collect()
+    days = company.company_daily(spark, odd_dir, store.folder.path).where("is_slice").collect()
     first = sheet_records(store, "company_projects")[0]
     paid, kept = sum(row.origin_gmv for row in days), sum(row.final_gmv for row in days)
     assert (first["project"], Decimal(first["origin_gmv"])) == ("slices", paid)
@@ -83,16 +101,16 @@ def test_the_board_can_be_extended_by_later_days_or_replaced(spark, store, tmp_p
     polls = [poll(1, 1, "2025-04-01 12:00", "2025-04-01"), poll(2, 2, "2025-04-02 12:00", "2025-04-02", status=80)]
     first = write_inputs(tmp_path / "1", cps_orders=polls[:1], shop_accounts=[LIVE_ACCOUNT])
     second = write_inputs(tmp_path / "2", cps_orders=polls[1:], shop_accounts=[LIVE_ACCOUNT])
-    performance.guild_gmv_publish(spark, first, store.folder.path)
-    performance.guild_gmv_publish(spark, second, store.folder.path, append=True)
+    company.guild_gmv_publish(spark, first, store.folder.path)
+    company.guild_gmv_publish(spark, second, store.folder.path, append=True)
     assert sheet_lines(store, "guild_gmv") == [
-        list(performance.BOARD_HEADERS.values()),
+        list(company.BOARD_HEADERS.values()),
         ["2025-04-01", "1", "unassigned", "100.00", "100.00", "100.0元", "100.0元", "100.00%"],
         ["2025-04-01", "2", "", "100.00", "100.00", "100.0元", "100.0元", "100.00%"],
         ["2025-04-02", "1", "unassigned", "100.00", "0.00", "100.0元", "0.0元", "0.00%"],
         ["2025-04-02", "2", "", "100.00", "0.00", "100.0元", "0.0元", "0.00%"],
     ]
-    performance.guild_gmv_publish(spark, second, store.folder.path)
+    company.guild_gmv_publish(spark, second, store.folder.path)
     assert len(sheet_lines(store, "guild_gmv")) == 3
 
 
