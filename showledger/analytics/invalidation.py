@@ -33,8 +33,8 @@ FEATURE_COUNT = 2**14
 # The penalty in units of orders: an id needs some dozens of orders before it moves a score much.
 PRIOR_WEIGHT = 10
 ITERATIONS = 12
-# Scores that agree to this many decimals count as tied when quality is measured.
-SCORE_DECIMALS = 5
+# Further decimals would depend on the order in which tasks happen to finish.
+SCORE_DECIMALS = 6
 
 
 def labelled_examples(orders: DataFrame) -> DataFrame:
@@ -87,7 +87,7 @@ def score(examples: DataFrame, store: Store) -> DataFrame:
         "oid",
         "order_day",
         "is_invalid",
-        probability.alias("invalid_probability"),
+        F.round(probability, SCORE_DECIMALS).alias("invalid_probability"),
         F.coalesce(ratio("lost", "seen"), overall_share).alias("baseline_probability"),
     )
 

@@ -19,6 +19,9 @@ from showledger.sources.tables import StoredTable
 
 log = logging.getLogger(__name__)
 
+# A load of all history is committed in this many steps.
+BACKFILL_WINDOWS = 2
+
 
 def load_deliveries(store: Store, name: str, feed: Feed, inbox: Inbox, schema: StructType) -> StoredTable:
     """Merge every delivery of an inbox that is not marked as loaded into table `name`, and return that table.
@@ -84,10 +87,9 @@ def load_windows(
     plan: Callable[[DataFrame], DataFrame],
     keys: Sequence[str],
     since: datetime | None = None,
-    windows: int = 2,
 ) -> DataFrame:
-    """Upsert `plan` of the rows changed from `since` on, window by window, and return the table."""
-    for window, bounds in change_windows(rows, changed_at, windows, since, undated=True):
+    """Upsert `plan` of the rows changed from `since` on, or of all rows window by window, and return the table."""
+    for window, bounds in change_windows(rows, changed_at, 1 if since else BACKFILL_WINDOWS, since, undated=True):
         table.upsert(plan(window), keys, notes=bounds)
     return table.read()
 

@@ -27,7 +27,9 @@ COPIED_SOURCES = (
     "live_sessions",
     "sheet_rows",
 )
-STORED_TABLES = (*(name for name, table in TABLES.items() if not table.view), *COPIED_SOURCES)
+# Six tables read this view. A refresh stores it for its own use, so orders are shuffled to the exports only once.
+SHARED_VIEW = "marked_orders"
+STORED_TABLES = (*(name for name, table in TABLES.items() if not table.view), SHARED_VIEW, *COPIED_SOURCES)
 DAILY_TABLES = tuple(name for name, table in TABLES.items() if table.by_day)
 
 # The tables whose row counts and GMV are compared from one refresh to the next.

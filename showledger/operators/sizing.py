@@ -10,7 +10,7 @@ from showledger.sources.files import Location
 
 # Compressed input up to these sizes fits every executor's memory, and one task's, however it is distributed.
 BROADCAST_BYTES = 8 * 1024**2
-ONE_TASK_BYTES = 32 * 1024**2
+ONE_TASK_BYTES = 16 * 1024**2
 # More files than this count as large without being measured.
 MEASURED_FILES = 512
 

@@ -158,8 +158,3 @@ LIVE_RECORDS = Feed(
 def excluded_orders(crawled: DataFrame) -> DataFrame:
     """The orders that staff have marked as not being real sales."""
     return crawled.where("feed = 'fake_order' and oid is not null").select("oid").distinct()
-
-
-def dated_lines(export: DataFrame, *columns: str) -> DataFrame:
-    """The `oid` and given columns of the export lines that count: a line without a creation time is incomplete."""
-    return export.where("order_create_time is not null").selectExpr("oid", *columns)

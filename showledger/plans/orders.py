@@ -7,7 +7,6 @@ from showledger.functions.money import FEE, YUAN, from_cents, from_fee_units, fr
 from showledger.functions.values import decode
 from showledger.operators.lookups import unique_by
 from showledger.plans import labels
-from showledger.plans.feeds import dated_lines
 
 # Conditions and amounts on an order fact that many tables share.
 VALID = "order_status != 'invalid'"
@@ -86,10 +85,24 @@ def leader_orders(leader_current: DataFrame) -> DataFrame:
     )
 
 
-def commission_orders(orders: DataFrame, commission_income: DataFrame) -> DataFrame:
+def marked_orders(
+    orders: DataFrame, commission_income: DataFrame, recreation: DataFrame, network: DataFrame
+) -> DataFrame:
+    """Every order with what the three exports say about it. A line without a creation time does not count."""
+    marks = (
+        (commission_income, ["true as shared_clip", "author_id", "author_name", "estimated_income as clip_income"]),
+        (recreation, ["true as recreated_clip"]),
+        (network, ["true as network_order", "mcn_id", "settlement_amount as network_income"]),
+    )
+    for export, columns in marks:
+        lines = export.where(DATED).selectExpr("oid", *columns)
+        orders = orders.join(unique_by(lines, "oid"), "oid", "left")
+    return orders
+
+
+def commission_orders(marked: DataFrame) -> DataFrame:
     """Clip orders shared through the leader, with their income split by who keeps it."""
-    clips = dated_lines(commission_income, "author_id", "author_name", "estimated_income as clip_income")
-    return orders.join(clips, "oid").selectExpr(
+    return marked.where("shared_clip").selectExpr(
         "oid",
         "account_id",
         "author_id",
@@ -109,9 +122,9 @@ def commission_orders(orders: DataFrame, commission_income: DataFrame) -> DataFr
     )
 
 
-def recreation_orders(orders: DataFrame, recreation: DataFrame) -> DataFrame:
+def recreation_orders(marked: DataFrame) -> DataFrame:
     """Orders that came from re-created clips. The export only names them; all facts are the order's own."""
-    return orders.join(dated_lines(recreation), "oid", "left_semi").select(
+    return marked.where("recreated_clip").selectExpr(
         "oid",
         "account_id",
         "item_id",
@@ -130,10 +143,9 @@ def recreation_orders(orders: DataFrame, recreation: DataFrame) -> DataFrame:
     )
 
 
-def mcn_orders(orders: DataFrame, network: DataFrame) -> DataFrame:
+def mcn_orders(marked: DataFrame) -> DataFrame:
     """Orders of the agency network, whose settlement takes the place of the service fee."""
-    settled_by_network = dated_lines(network, "mcn_id", "settlement_amount as network_income")
-    return orders.join(settled_by_network, "oid").selectExpr(
+    return marked.where("network_order").selectExpr(
         "oid",
         "account_id",
         "mcn_id",
@@ -150,7 +162,6 @@ def mcn_orders(orders: DataFrame, network: DataFrame) -> DataFrame:
     )
 
 
-def direct_orders(orders: DataFrame, recreation: DataFrame, commission_income: DataFrame) -> DataFrame:
+def direct_orders(marked: DataFrame) -> DataFrame:
     """The orders that did not come from a clip; clip orders are accounted for by the slice tables instead."""
-    not_recreated = orders.join(dated_lines(recreation), "oid", "left_anti")
-    return not_recreated.join(dated_lines(commission_income), "oid", "left_anti")
+    return marked.where("shared_clip is null and recreated_clip is null")

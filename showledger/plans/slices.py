@@ -14,7 +14,6 @@ from pyspark.sql import functions as F
 from showledger.functions.money import FEE, YUAN, total
 from showledger.functions.times import business_day
 from showledger.operators.sizing import broadcast_if_small
-from showledger.plans.feeds import dated_lines
 from showledger.plans.orders import DATED
 from showledger.plans.sales import gmv_measures, shipping_measures
 from showledger.plans.sheets import code_list
@@ -75,25 +74,15 @@ def _is_staff(periods: str) -> Column:
     return F.expr(f"exists({periods}, p -> (order_create_time between p.start_time and p.end_time) is true)")
 
 
-def traced_orders(
-    orders: DataFrame,
-    commission_income: DataFrame,
-    recreation: DataFrame,
-    network: DataFrame,
-    accounts: DataFrame,
-    periods: DataFrame,
-) -> DataFrame:
-    """The orders that any channel might claim, with all that is known about how they were sold."""
-    shared = dated_lines(commission_income, "true as shared_clip", "author_id", "estimated_income as clip_income")
+def traced_orders(marked_orders: DataFrame, accounts: DataFrame, periods: DataFrame) -> DataFrame:
+    """The orders that any channel might claim, with all that is known about who sold them."""
+    kinds = broadcast_if_small(accounts.select("account_id", "anchor_type", "line"))
     # The periods come from a hand-kept sheet, so each person's few are packed into one row and no order is repeated.
     staff = broadcast_if_small(periods.groupBy("account_id").agg(F.expr("collect_set((start_time, end_time))")))
     return (
-        orders.join(shared, "oid", "left")
-        .join(dated_lines(recreation, "true as recreated_clip"), "oid", "left")
-        .join(broadcast_if_small(accounts.select("account_id", "anchor_type", "line")), "account_id", "left")
+        marked_orders.join(kinds, "account_id", "left")
         .join(staff.toDF("account_id", "account_periods"), "account_id", "left")
         .where("shared_clip or recreated_clip or anchor_type = 'mcn' or account_periods is not null")
-        .join(dated_lines(network, "mcn_id", "settlement_amount as network_income"), "oid", "left")
         .join(staff.toDF("author_id", "author_periods"), "author_id", "left")
         .withColumns({"own_account": _is_staff("account_periods"), "own_author": _is_staff("author_periods")})
         .drop("account_periods", "author_periods")

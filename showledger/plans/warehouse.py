@@ -36,7 +36,7 @@ from showledger.sources.store import Store
 class Table:
     """A table's plan and the names of the tables it takes, in argument order.
 
-    A `timed` plan also takes the run time. A `view` is never stored; a table `by_day` is stored in daily folders.
+    A `timed` plan also takes the run time. A `view` is always planned anew; a table `by_day` has daily folders.
     """
 
     plan: Callable[..., DataFrame]
@@ -87,10 +87,13 @@ TABLES = {
     "service_fees": Table(orders.service_fees, ["ods_leader_orders"], view=True),
     "dwd_orders": Table(orders.affiliate_orders, ["ods_orders", "service_fees"]),
     "dwd_leader_orders": Table(orders.leader_orders, ["ods_leader_orders"]),
-    "dwd_commission_orders": Table(orders.commission_orders, ["dwd_orders", "ods_commission_income"]),
-    "dwd_recreation_orders": Table(orders.recreation_orders, ["dwd_orders", "ods_recreation"]),
-    "dwd_mcn_orders": Table(orders.mcn_orders, ["dwd_orders", "ods_mcn_orders"]),
-    "direct_orders": Table(orders.direct_orders, ["dwd_orders", "ods_recreation", "ods_commission_income"], view=True),
+    "marked_orders": Table(
+        orders.marked_orders, ["dwd_orders", "ods_commission_income", "ods_recreation", "ods_mcn_orders"], view=True
+    ),
+    "dwd_commission_orders": Table(orders.commission_orders, ["marked_orders"]),
+    "dwd_recreation_orders": Table(orders.recreation_orders, ["marked_orders"]),
+    "dwd_mcn_orders": Table(orders.mcn_orders, ["marked_orders"]),
+    "direct_orders": Table(orders.direct_orders, ["marked_orders"], view=True),
     # Catalogue and ownership
     "dwd_listings": _current(campaigns.LISTINGS),
     "dwd_links": Table(catalogue.links, ["item_links"]),
@@ -122,18 +125,7 @@ TABLES = {
     ),
     "dws_sales_owned": Table(sales.owned_sales, ["dws_sales_daily", "dwd_item_periods"], by_day=True),
     # Slice sales
-    "traced_orders": Table(
-        slices.traced_orders,
-        [
-            "dwd_orders",
-            "ods_commission_income",
-            "ods_recreation",
-            "ods_mcn_orders",
-            "dim_accounts",
-            "ods_slice_periods",
-        ],
-        view=True,
-    ),
+    "traced_orders": Table(slices.traced_orders, ["marked_orders", "dim_accounts", "ods_slice_periods"], view=True),
     "outside_orders": Table(
         slices.outside_orders, ["dwd_leader_orders", "ods_code_lists", "ods_slice_periods"], view=True
     ),
@@ -175,7 +167,7 @@ class Warehouse:
         self.data_dir = data_dir
         self.run_time = run_time
         self.store = Store(spark, data_dir)
-        self._stored = set(self.store.table_names())
+        self._stored = set(self.store.table_names()) - {name for name, table in TABLES.items() if table.view}
         self._given: dict[str, DataFrame] = {}
         self._opened: dict[str, DataFrame] = {}
         self._opening = {name: Lock() for name in (*SCHEMAS, *TABLES, *self._stored)}

@@ -36,15 +36,15 @@ def test_versions_are_reduced_before_they_are_shuffled(spark, odd_dir, plan_of):
 
 
 def test_order_feeds_are_shuffled_once_however_many_are_joined(as_if_large, odd_dir, plan_of):
-    plan = plan_of(Warehouse(as_if_large, odd_dir)["direct_orders"])
-    assert plan.count("Exchange hashpartitioning") == plan.count("FileScan") == 4
+    plan = plan_of(Warehouse(as_if_large, odd_dir)["marked_orders"])
+    assert plan.count("Exchange hashpartitioning") == plan.count("FileScan") == 5
 
 
 def test_a_report_reads_only_the_inputs_and_fields_it_needs(spark, odd_dir, plan_of):
     plan = plan_of(delivery.delivery_rate_buckets(spark, odd_dir), "formatted")
     assert "product_view:array<struct<item_id:string,item_title:string>>" in plan
     assert "buyer_open_id" not in plan and "leader_orders" not in plan
-    assert "EqualTo(feed,recreation)" in plan
+    assert "EqualTo(feed,recreation)" in plan and "mcn_order" not in plan
     assert "activity_payloads" not in plan_of(merchandising.bd_weekly_gmv(spark, odd_dir), "formatted")
 
 
