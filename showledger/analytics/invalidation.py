@@ -19,7 +19,7 @@ from showledger.plans.forecast import MATURE_AGE
 from showledger.plans.orders import DATED
 from showledger.plans.warehouse import Warehouse
 from showledger.run_dates import DEFAULT_RUN_TIME, days_before, month_before
-from showledger.sources.scratch import materialize
+from showledger.scratch import materialize
 from showledger.sources.store import Store
 
 CATEGORIES = ["account_id", "item_id", "seller_id", "biz_type"]

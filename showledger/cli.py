@@ -15,6 +15,18 @@ from showledger.session import build_session
 
 JOB_PACKAGES = ("showledger.jobs", "showledger.reports", "showledger.streaming", "showledger.analytics")
 _PARSERS = {datetime: datetime.fromisoformat, date: date.fromisoformat, int: int, str: str}
+OPTION_HELP = {
+    "output_dir": "folder for the job's tables, sheets and run state; without it they are discarded at exit",
+    "run_time": "the local time to run for, which decides what yesterday and this month are",
+    "since": "load only the rows changed from this local time on",
+    "first_day": "recompute only the business days from this one on",
+    "deliveries": "number of deliveries in which new rows land",
+    "batches": "number of batches in which new rows are streamed",
+    "windows": "number of time windows in which changes are copied",
+    "append": "keep the days already published and add only later ones",
+    "tables_per_run": "stop and restart after this many tables",
+    "sheets_per_run": "stop and restart after this many sheets",
+}
 
 
 def find_jobs() -> dict[str, Callable[..., DataFrame]]:
@@ -33,10 +45,12 @@ def find_jobs() -> dict[str, Callable[..., DataFrame]]:
 def _add_option(parser: argparse.ArgumentParser, parameter: inspect.Parameter) -> None:
     flag = "--" + parameter.name.replace("_", "-")
     kind = (typing.get_args(parameter.annotation) or (parameter.annotation,))[0]
+    text = OPTION_HELP.get(parameter.name, "")
     if kind is bool:
-        parser.add_argument(flag, action="store_true")
+        parser.add_argument(flag, action="store_true", help=text)
     else:
-        parser.add_argument(flag, type=_PARSERS[kind], default=parameter.default, help="default: %(default)s")
+        shown_default = "" if parameter.default is None else " (default: %(default)s)"
+        parser.add_argument(flag, type=_PARSERS[kind], default=parameter.default, help=text + shown_default)
 
 
 def build_parser() -> argparse.ArgumentParser:

@@ -1,6 +1,6 @@
 """Constants, code lists and ranges inside column expressions."""
 
-from collections.abc import Mapping
+from collections.abc import Iterable, Mapping
 from datetime import date, datetime
 
 from pyspark.sql import Column
@@ -20,6 +20,11 @@ def literal(value: object) -> str:
     return str(value)
 
 
+def one_of(value: str, constants: Iterable[object]) -> str:
+    """SQL text for whether `value` is among some constants, to be used inside a longer condition."""
+    return f"({value} in ({', '.join(map(literal, constants))}))"
+
+
 def within(value: str, first: object, last: object) -> Column:
     """Whether `value` lies between two constants, both included."""
     return F.expr(f"({value}) >= {literal(first)} and ({value}) <= {literal(last)}")

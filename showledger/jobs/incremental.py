@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from showledger.functions.money import total
 from showledger.functions.times import business_day
-from showledger.functions.values import literal
+from showledger.functions.values import literal, one_of
 from showledger.jobs.loading import merge_versions
 from showledger.jobs.summaries import rebuild_days
 from showledger.operators.lookups import lookup
@@ -60,7 +60,7 @@ def extract_windows(versions: DataFrame) -> DataFrame:
     """
     last_poll = f"slot - make_dt_interval(0, pmod(hour(slot), {POLL_EVERY_HOURS}))"
     polls = f"sequence({last_poll}, slot + interval {DEEP_LOOK_BACK_HOURS} hours, interval {POLL_EVERY_HOURS} hours)"
-    look_back = f"if(hour(window_end) in {DEEP_POLL_HOURS}, {DEEP_LOOK_BACK_HOURS}, {LOOK_BACK_HOURS})"
+    look_back = f"if({one_of('hour(window_end)', DEEP_POLL_HOURS)}, {DEEP_LOOK_BACK_HOURS}, {LOOK_BACK_HOURS})"
     return (
         _slot_counts(versions)
         .withColumn("window_end", F.explode(F.expr(polls)))

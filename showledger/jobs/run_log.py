@@ -3,8 +3,8 @@
 import logging
 from collections.abc import Callable, Iterable, Sequence
 
+from showledger.files import Journal, Location
 from showledger.session import in_parallel
-from showledger.sources.files import Journal, Location
 
 log = logging.getLogger(__name__)
 

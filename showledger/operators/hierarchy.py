@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from showledger.sources.scratch import materialize
+from showledger.scratch import materialize
 
 
 def ancestors(links: DataFrame) -> DataFrame:

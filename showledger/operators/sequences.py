@@ -8,7 +8,7 @@ from dataclasses import dataclass, replace
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from showledger.sources.scratch import materialize
+from showledger.scratch import materialize
 
 # A group below this size is sorted by one task in a moment and is never worth splitting.
 HOT_GROUP_ROWS = 10_000

@@ -6,7 +6,7 @@ from urllib.parse import unquote
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from showledger.sources.files import Location
+from showledger.files import Location
 
 # Compressed input up to these sizes fits every executor's memory, and one task's, however it is distributed.
 BROADCAST_BYTES = 8 * 1024**2

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from showledger.functions.times import monday_of
-from showledger.functions.values import decode
+from showledger.functions.values import decode, one_of
 from showledger.operators.lookups import lookup
 from showledger.operators.sequences import ordered_groups
 from showledger.operators.totals import stacked
@@ -48,8 +48,7 @@ def _classified(label: str) -> Column:
     """The `role` or the `step` of the first rule that fits a log entry."""
 
     def fits(rule: StepRule) -> str:
-        acts, results = (", ".join(map(str, codes)) for codes in (rule.acts, rule.results))
-        return f"act_code in ({acts}) and result_code in ({results}) and {rule.user}"
+        return " and ".join([one_of("act_code", rule.acts), one_of("result_code", rule.results), rule.user])
 
     cases = " ".join(f"when {fits(rule)} then '{getattr(rule, label)}'" for rule in STEP_RULES)
     return F.expr(f"case {cases} else 'unknown' end")

@@ -26,9 +26,9 @@ from showledger.plans import (
     targets,
 )
 from showledger.run_dates import DEFAULT_RUN_TIME
+from showledger.scratch import materialize
 from showledger.session import in_parallel
 from showledger.sources.raw import SCHEMAS, read_source
-from showledger.sources.scratch import materialize
 from showledger.sources.store import Store
 
 
@@ -197,10 +197,12 @@ class Warehouse:
         return table.plan(*inputs, self.run_time) if table.timed else table.plan(*inputs)
 
     def given(self, **tables: DataFrame) -> Warehouse:
-        """A warehouse in which these frames stand in for the tables of the same name."""
+        """A warehouse in which these frames stand in for their tables; all that is made from them is planned anew."""
+        unaffected = {name for name in self._opening if lineage(name).isdisjoint(tables)}
         changed = copy(self)
         changed._given = {**self._given, **tables}
-        changed._opened = {name: rows for name, rows in self._opened.copy().items() if lineage(name).isdisjoint(tables)}
+        changed._stored = self._stored & unaffected
+        changed._opened = {name: self._opened[name] for name in unaffected if name in self._opened}
         return changed
 
     def pinned(self, *names: str) -> Warehouse:

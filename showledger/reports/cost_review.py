@@ -5,10 +5,12 @@ from pyspark.sql import functions as F
 
 from showledger.functions.money import count_where, ratio
 from showledger.functions.times import month_text, seconds_between, sunday_of
+from showledger.functions.values import one_of
 from showledger.operators.lookups import with_names
 from showledger.operators.sequences import ordered_groups
 from showledger.operators.totals import stacked
 from showledger.operators.versions import first_per_key
+from showledger.plans.catalogue import PRODUCT_VERSION
 from showledger.plans.labels import SOURCING
 from showledger.plans.people import user_names, without_admins
 from showledger.plans.sheets import code_list
@@ -16,9 +18,10 @@ from showledger.plans.warehouse import Warehouse
 from showledger.session import in_parallel
 from showledger.sources.store import Store
 
-# Results of cost review, which also become the product's status: failed, returned, failed on special approval.
+# Results of cost review, which also become the product's status.
 REJECTED_CODES = (9, 20, 25)
 PASSED_CODES = (10, 22)
+_REJECTED, _PASSED = one_of("result_code", REJECTED_CODES), one_of("result_code", PASSED_CODES)
 # A return (20) is no verdict when it is entered under the final cost review (3) or under no act at all.
 _NO_VERDICT = "result_code = 20 and coalesce(act_code, 3) = 3"
 # Product states in which the current terms are agreed, and states in which they are no outcome of cost review.
@@ -42,8 +45,8 @@ def pass_rates(action_log: DataFrame, products: DataFrame, suppliers: DataFrame,
     """
     verdicts = (
         _staff_reviews(action_log, staff)
-        .where(f"created_at is not null and result_code in {REJECTED_CODES + PASSED_CODES} and not ({_NO_VERDICT})")
-        .withColumn("review", F.expr(f"struct(created_at, log_id, result_code in {PASSED_CODES} as passed)"))
+        .where(f"created_at is not null and ({_REJECTED} or {_PASSED}) and not ({_NO_VERDICT})")
+        .withColumn("review", F.expr(f"struct(created_at, log_id, {_PASSED} as passed)"))
     )
     all_users = "over (partition by week_start, product_id)"
     per_product = (
@@ -131,7 +134,7 @@ def price_changes(
     """Per product that cost review ever rejected: who did and how gravely, the terms rejected and the terms now."""
     rejections = (
         _staff_reviews(action_log, staff)
-        .where(f"result_code in {REJECTED_CODES}")
+        .where(_REJECTED)
         .groupBy("product_id")
         .agg(
             F.expr("listagg(reviewer, ',') within group (order by created_at, log_id) as reviewers"),
@@ -141,10 +144,11 @@ def price_changes(
     )
     grades = code_list(code_lists, "review_cost", "grade")
     graded = with_names(rejections, grades, {"first_grade": "first_code", "last_grade": "last_code"})
-    first_rejected = first_per_key(
-        versions.where(f"status_code in {REJECTED_CODES}"), ["product_id"], ["updated_at", "version_id"]
-    ).selectExpr("product_id", "price_sale as rejected_price", "com_ratio as rejected_ratio")
-    unagreed, still_open = f"status_code not in {AGREED_STATES}", f"status_code in {OPEN_STATES}"
+    rejected_saves = versions.where(one_of("status_code", REJECTED_CODES))
+    first_rejected = first_per_key(rejected_saves, ["product_id"], PRODUCT_VERSION).selectExpr(
+        "product_id", "price_sale as rejected_price", "com_ratio as rejected_ratio"
+    )
+    agreed, still_open = one_of("status_code", AGREED_STATES), one_of("status_code", OPEN_STATES)
     return (
         products.where("by_anchor in (0, 1)")
         .join(graded, "product_id")
@@ -153,8 +157,8 @@ def price_changes(
             "product_id",
             "by_anchor",
             "reviewers",
-            f"coalesce(rejected_price, if({unagreed}, price_sale, null)) as price_before",
-            f"coalesce(rejected_ratio, if({unagreed}, com_ratio, null)) as ratio_before",
+            f"coalesce(rejected_price, if(not {agreed}, price_sale, null)) as price_before",
+            f"coalesce(rejected_ratio, if(not {agreed}, com_ratio, null)) as ratio_before",
             f"if({still_open}, null, price_sale) as price_after",
             f"if({still_open}, null, com_ratio) as ratio_after",
             "first_grade",

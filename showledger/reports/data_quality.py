@@ -14,7 +14,7 @@ from showledger.operators.totals import stacked, sum_by
 from showledger.plans.sales import OWNERSHIP
 from showledger.plans.warehouse import Warehouse
 from showledger.run_dates import DEFAULT_RUN_TIME, HISTORY_START
-from showledger.sources.scratch import materialize
+from showledger.scratch import materialize
 
 # Each crawled feed with its table and the column that dates its rows.
 CRAWLED_FEEDS = {

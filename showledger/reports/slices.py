@@ -11,7 +11,7 @@ from showledger.operators.sequences import ordered_groups
 from showledger.operators.totals import by_day_and_month, sum_by, sum_with_totals
 from showledger.plans.warehouse import Warehouse
 from showledger.run_dates import DEFAULT_RUN_TIME, month_to_date
-from showledger.sources.scratch import materialize
+from showledger.scratch import materialize
 
 
 def sales_by_seller(slices: DataFrame) -> DataFrame:

@@ -5,13 +5,13 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from showledger.files import Location
 from showledger.jobs.refresh import store_tables
 from showledger.jobs.run_log import RunLog
 from showledger.operators.totals import stacked
 from showledger.plans.warehouse import Warehouse
 from showledger.reports import company, finance, merchandising, shows
 from showledger.session import in_parallel
-from showledger.sources.files import Location
 from showledger.sources.store import Store
 
 SHEETS: dict[str, Callable[[SparkSession, str], DataFrame]] = {

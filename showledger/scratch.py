@@ -4,7 +4,7 @@ import tempfile
 
 from pyspark.sql import DataFrame, SparkSession
 
-from showledger.sources.files import Location, TemporaryFolder
+from showledger.files import Location, TemporaryFolder
 
 
 def shared_folder(spark: SparkSession) -> Location:

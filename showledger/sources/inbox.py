@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from showledger.files import Location, TemporaryFolder
 from showledger.operators.sizing import grouped_for_folders
-from showledger.sources.files import Location, TemporaryFolder
 from showledger.sources.formats import FileFormat
 
 _UP_TO = "up_to"

@@ -5,8 +5,8 @@ from collections.abc import Iterable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from showledger.files import Location
 from showledger.session import in_parallel
-from showledger.sources.files import Location
 
 SCHEMAS = {
     # Affiliate orders, one row per polled version. Amounts are cents, times epoch milliseconds, rates per mille.

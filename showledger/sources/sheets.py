@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from showledger.sources.files import Journal, Location
+from showledger.files import Journal, Location
 from showledger.sources.formats import SHEET_CSV
 
 Order = Sequence[str | Column]

@@ -2,10 +2,10 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from showledger.sources.files import Location
+from showledger.files import Location
+from showledger.scratch import scratch_folder
 from showledger.sources.formats import FileFormat
 from showledger.sources.inbox import Inbox
-from showledger.sources.scratch import scratch_folder
 from showledger.sources.sheets import Sheet
 from showledger.sources.tables import StoredTable
 

@@ -11,10 +11,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from showledger.files import Journal, Location
 from showledger.functions.times import month_text
 from showledger.operators.sizing import grouped_for_folders
 from showledger.operators.versions import latest_per_key, upserted
-from showledger.sources.files import Journal, Location
 from showledger.sources.formats import PARQUET
 
 # Rewriting a table of this size is quicker than finding out which of its files a merge touches.

@@ -19,9 +19,9 @@ from showledger.plans.feeds import LEADER_ORDERS, ORDERS, SHOW
 from showledger.plans.labels import INVALID_ORDER_CODE
 from showledger.plans.orders import COMMISSION, DATED
 from showledger.plans.warehouse import Warehouse
+from showledger.scratch import materialize
 from showledger.sources.formats import PARQUET
 from showledger.sources.raw import read_source
-from showledger.sources.scratch import materialize
 from showledger.sources.store import Store
 from showledger.sources.tables import StoredTable
 from showledger.streaming.batches import RunningTotals, follow, has_batch

@@ -51,6 +51,13 @@ def test_a_second_refresh_changes_nothing(spark, refreshed, odd_dir):
     assert file_stamps(refreshed.folder.path) == before
 
 
+def test_a_stand_in_overrides_the_stored_tables_made_from_it(spark, refreshed):
+    warehouse = Warehouse(spark, refreshed.folder.path)
+    assert not warehouse["dws_sales_daily"].isEmpty()
+    without_orders = warehouse.given(ods_orders=warehouse["ods_orders"].where("false"))
+    assert without_orders["dws_sales_daily"].isEmpty() and without_orders.is_stored("dim_accounts")
+
+
 @pytest.mark.parametrize("name", ["company_daily", "bd_weekly_gmv", "audit_funnel", "commission_workbook"])
 def test_reports_run_on_a_stored_warehouse_alone(spark, refreshed, odd_dir, name):
     assert_matches_sql(find_jobs()[name](spark, refreshed.folder.path), name, odd_dir)

@@ -8,10 +8,10 @@ from hypothesis import example, given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from showledger.sources.files import Location
+from showledger.files import Location
+from showledger.scratch import materialize, scratch_folder
 from showledger.sources.formats import CSV, JSON, PARQUET
 from showledger.sources.raw import SourceError, check_sources, source_path
-from showledger.sources.scratch import materialize, scratch_folder
 from showledger.sources.store import Store
 from showledger.sources.tables import StoredTable
 from tests.odd_inputs import TEXTS
