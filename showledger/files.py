@@ -42,6 +42,10 @@ class Location:
         names = (status.getPath().getName() for status in self._fs.listStatus(self._hadoop_path))
         return sorted(name for name in names if not name.startswith(("_", ".")))
 
+    def count(self, pattern: str) -> int:
+        """How many names in this folder match a glob pattern."""
+        return len(self._fs.globStatus((self / pattern)._hadoop_path) or ())
+
     def make_folder(self) -> None:
         self._fs.mkdirs(self._hadoop_path)
 
@@ -87,25 +91,24 @@ class Journal:
 
     def __init__(self, folder: Location):
         self._folder = folder
-        self._names = folder.children()
+        self._length = folder.count("[0-9]*.json")
 
     def __len__(self) -> int:
-        return len(self._names)
+        return self._length
 
     def latest(self) -> dict | None:
-        return self._read(self._names[-1]) if self._names else None
+        return json.loads(self._entry(self._length).read_text()) if self._length else None
 
     def entries(self) -> list[dict]:
         """All entries, oldest first."""
-        return [self._read(name) for name in self._names]
+        return [json.loads(self._entry(number).read_text()) for number in range(1, self._length + 1)]
 
     def append(self, entry: dict) -> None:
         """Add the next entry. Fails if another writer has added one since this journal was opened."""
-        name = f"{len(self._names) + 1:08d}.json"
         draft = self._folder / f"_draft-{uuid.uuid4().hex}"
         draft.write_text(json.dumps(entry))
-        draft.publish_as(self._folder / name)
-        self._names.append(name)
+        draft.publish_as(self._entry(self._length + 1))
+        self._length += 1
 
-    def _read(self, name: str) -> dict:
-        return json.loads((self._folder / name).read_text())
+    def _entry(self, number: int) -> Location:
+        return self._folder / f"{number:08d}.json"

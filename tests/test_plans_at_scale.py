@@ -48,6 +48,12 @@ def test_a_report_reads_only_the_inputs_and_fields_it_needs(spark, odd_dir, plan
     assert "activity_payloads" not in plan_of(merchandising.bd_weekly_gmv(spark, odd_dir), "formatted")
 
 
+def test_accounts_are_broadcast_only_while_their_files_are_small(as_if_large, odd_dir, plan_of, monkeypatch):
+    assert "Broadcast" not in plan_of(Warehouse(as_if_large, odd_dir)["dws_sales_daily"])
+    monkeypatch.undo()
+    assert plan_of(Warehouse(as_if_large, odd_dir)["dws_sales_daily"]).count("BroadcastExchange") == 1
+
+
 def test_a_hot_key_is_split_when_the_table_is_too_large_to_broadcast(as_if_large, plan_of):
     session = as_if_large
     session.conf.set("spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes", "1k")

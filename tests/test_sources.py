@@ -2,6 +2,7 @@
 
 from datetime import date
 from decimal import Decimal
+from types import SimpleNamespace
 
 import pytest
 from hypothesis import example, given, settings
@@ -118,6 +119,12 @@ def test_working_space_lies_in_the_shared_folder(spark):
     assert shared in materialize(spark.range(3)).inputFiles()[0]
 
 
+def test_a_cluster_must_name_its_shared_folder():
+    context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
+    with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
+        scratch_folder(SimpleNamespace(sparkContext=context, conf={}))
+
+
 def test_missing_inputs_and_columns_are_named(spark, tmp_path):
     check_sources(spark, write_inputs(tmp_path / "whole"))
     spark.range(1).select(F.lit("u1").alias("user_id")).write.parquet(source_path(str(tmp_path), "staff_users"))
