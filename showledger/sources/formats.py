@@ -23,7 +23,8 @@ class FileFormat:
         return spark.read.load(list(paths), self.name, schema, **{**self.options, **options})
 
 
-_FULL_TIME = "yyyy-MM-dd HH:mm:ss.SSSSSS"
+# Neither compressed JSON nor CSV with line breaks in its cells can be split for reading, so files are kept short.
+_LANDING = {"timestampNTZFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS", "maxRecordsPerFile": "250000"}
 _STANDARD_CSV = {
     "header": "true",
     "multiLine": "true",
@@ -36,6 +37,6 @@ _STANDARD_CSV = {
 }
 
 PARQUET = FileFormat("parquet")
-JSON = FileFormat("json", {"timestampNTZFormat": _FULL_TIME})
-CSV = FileFormat("csv", {**_STANDARD_CSV, "quoteAll": "true", "timestampNTZFormat": _FULL_TIME})
+JSON = FileFormat("json", {**_LANDING, "compression": "snappy"})
+CSV = FileFormat("csv", {**_STANDARD_CSV, **_LANDING, "quoteAll": "true"})
 SHEET_CSV = FileFormat("csv", {**_STANDARD_CSV, "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss"})

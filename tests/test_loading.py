@@ -28,7 +28,7 @@ def test_orders_land_by_fetch_day_and_a_later_run_loads_only_what_is_new(spark,
     assert loaded_deliveries(store.table("ods_orders")) == {"up_to=2": 1, "up_to=3": 1, "up_to=4": 1}
     assert [row.arrival_no for row in store.table("ods_orders_rejects").read().collect()] == [2]
     ready = Path(store.folder.path, "inbox/ods_orders/ready")
-    assert list(ready.glob("up_to=2/fetch_month=2025-03/fetch_day=2025-03-05/*.json"))
+    assert list(ready.glob("up_to=2/fetch_month=2025-03/fetch_day=2025-03-05/*.json.snappy"))
 
     versions = store.table("ods_orders").history()
     (ready / "an-empty-delivery").mkdir()
