@@ -23,6 +23,7 @@ OPTION_HELP = {
     "deliveries": "number of deliveries in which new rows land",
     "batches": "number of batches in which new rows are streamed",
     "windows": "number of time windows in which changes are copied",
+    "overlap_hours": "how far before the last window's end to resume, for changes that are logged late",
     "append": "keep the days already published and add only later ones",
     "tables_per_run": "stop and restart after this many tables",
     "sheets_per_run": "stop and restart after this many sheets",

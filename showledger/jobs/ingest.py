@@ -1,7 +1,7 @@
 """Loading the sources: landed feeds, platform extracts and hand-kept sheets."""
 
 from collections.abc import Sequence
-from datetime import datetime
+from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -88,11 +88,13 @@ def dwd_listings(spark: SparkSession, data_dir: str, output_dir: str | None = No
     return listings.drop("first_arrival_no", "arrival_no")
 
 
-def ods_products(spark: SparkSession, data_dir: str, output_dir: str | None = None, windows: int = 3) -> DataFrame:
+def ods_products(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, windows: int = 3, overlap_hours: int = 24
+) -> DataFrame:
     """Copy changed products from the merchandising platform through CSV extracts into the current products."""
     saves = read_source(spark, data_dir, "product_versions").select(*PRODUCT_COLUMNS)
-    store = Store(spark, output_dir)
-    return copy_changes(store, "ods_products", saves, ["product_id"], "updated_at", ["version_id"], windows)
+    store, overlap = Store(spark, output_dir), timedelta(hours=overlap_hours)
+    return copy_changes(store, "ods_products", saves, ["product_id"], "updated_at", ["version_id"], windows, overlap)
 
 
 def ods_targets(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

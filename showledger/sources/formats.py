@@ -38,5 +38,6 @@ _STANDARD_CSV = {
 
 PARQUET = FileFormat("parquet")
 JSON = FileFormat("json", {**_LANDING, "compression": "snappy"})
-CSV = FileFormat("csv", {**_STANDARD_CSV, **_LANDING, "quoteAll": "true"})
+# A file whose header differs from the declared columns fails instead of being read by position.
+CSV = FileFormat("csv", {**_STANDARD_CSV, **_LANDING, "quoteAll": "true", "enforceSchema": "false"})
 SHEET_CSV = FileFormat("csv", {**_STANDARD_CSV, "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss"})

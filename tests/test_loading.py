@@ -12,6 +12,7 @@ import pytest
 
 from showledger.jobs import detail, incremental, ingest, summaries
 from showledger.jobs.loading import copy_changes, loaded_deliveries
+from showledger.plans.feeds import COMMISSION_INCOME
 from showledger.plans.warehouse import Warehouse
 from showledger.sources.tables import StoredTable
 from tests.support import LIVE_ACCOUNT, assert_matches_sql, assert_same_rows, at, frame, poll, write_inputs
@@ -50,6 +51,21 @@ def test_a_delivery_is_marked_only_once_its_rows_are_stored(spark, store, tmp_pa
     assert_same_rows(loaded.select("oid", "account_id", "item_title"), [(5, 42, None)])
 
 
+def test_a_crawler_can_deliver_its_own_files_but_not_with_other_columns(spark, store, tmp_path):
+    data_dir, ready = write_inputs(tmp_path), Path(store.folder.path, "inbox/ods_commission_income/ready")
+    columns = COMMISSION_INCOME.extract(Warehouse(spark, data_dir)["crawled_orders"]).columns
+
+    def deliver(name, header):
+        (ready / name).mkdir(parents=True)
+        (ready / name / "export.csv").write_text(",".join(header) + "\n5,6,-,paid,Tea,yesterday,1.5,pending,1\n")
+        return ingest.ods_commission_income(spark, data_dir, store.folder.path)
+
+    assert_same_rows(deliver("monday", columns), [(5, 6, None, "paid", "Tea", None, Decimal("1.5"), None)])
+    with pytest.raises(Exception, match="FAILED_READ_FILE"):
+        deliver("tuesday", reversed(columns))
+    assert loaded_deliveries(store.table("ods_commission_income")) == {"monday": 1}
+
+
 def test_listings_keep_their_first_title_across_deliveries_and_junk_is_set_aside(spark, store, tmp_path):
     first, later = ({"activityId": 1, "itemId": 2, "itemTitle": t, "itemPrice": p} for t, p in (("old", 5), ("new", 9)))
     junk = ['{"activityId": 1, "itemId": 2', '{"activityId": 1}', '{"activityId": 1, "itemId": 2} x', None]

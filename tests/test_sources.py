@@ -1,4 +1,4 @@
-"""Stored tables, landed files and report sheets."""
+"""Stored tables, landed files and report sheets. The garbled texts are made up for the tests."""
 
 from datetime import date
 from decimal import Decimal
