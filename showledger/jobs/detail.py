@@ -4,12 +4,14 @@ Jobs that load by window take `since`: only rows changed from then on are upsert
 """
 
 from datetime import datetime
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from showledger.functions.values import literal
 from showledger.jobs.loading import load_windows
+from showledger.operators.lookups import with_keys_of
 from showledger.operators.totals import stacked
 from showledger.operators.versions import without_keys_of
 from showledger.plans import catalogue, labels, orders, reviews
@@ -22,22 +24,20 @@ def dwd_orders(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, since: datetime | None = None
 ) -> DataFrame:
     """Maintain the main order fact: current affiliate orders with their service fee, in yuan and decoded."""
-    warehouse = Warehouse(spark, data_dir).pinned("ods_orders", "service_fees")
-    return load_windows(
-        Store(spark, output_dir).table("dwd_orders"),
-        warehouse["ods_orders"],
-        "update_time",
-        lambda window: orders.affiliate_orders(window, warehouse["service_fees"]),
-        ["oid"],
-        since,
-    )
+    warehouse = Warehouse(spark, data_dir)
+    if since:
+        changed = warehouse["ods_orders"].where(f"update_time >= {literal(since)}")
+        warehouse = warehouse.given(ods_leader_orders=with_keys_of(warehouse["ods_leader_orders"], changed, "oid"))
+    current, fees = warehouse.pinned("ods_orders", "service_fees")
+    table, with_fees = Store(spark, output_dir).table("dwd_orders"), partial(orders.affiliate_orders, fees=fees)
+    return load_windows(table, current, "update_time", with_fees, ["oid"], since)
 
 
 def dwd_leader_orders(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, since: datetime | None = None
 ) -> DataFrame:
     """Maintain the service-fee order fact, which includes the orders of outside promoters."""
-    current = Warehouse(spark, data_dir).pinned("ods_leader_orders")["ods_leader_orders"]
+    [current] = Warehouse(spark, data_dir).pinned("ods_leader_orders")
     table = Store(spark, output_dir).table("dwd_leader_orders")
     return load_windows(table, current, "update_time", orders.leader_orders, ["oid"], since)
 
@@ -90,15 +90,9 @@ def dwd_reviews(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, since: datetime | None = None
 ) -> DataFrame:
     """Maintain the decoded review log of products and suppliers."""
-    warehouse = Warehouse(spark, data_dir)
-    return load_windows(
-        Store(spark, output_dir).table("dwd_reviews"),
-        warehouse["action_log"],
-        "updated_at",
-        lambda window: reviews.reviews(window, warehouse["staff_users"]),
-        ["log_id"],
-        since,
-    )
+    action_log, staff = Warehouse(spark, data_dir).tables("action_log", "staff_users")
+    table = Store(spark, output_dir).table("dwd_reviews")
+    return load_windows(table, action_log, "updated_at", partial(reviews.reviews, staff=staff), ["log_id"], since)
 
 
 def dwd_suppliers(
@@ -107,14 +101,8 @@ def dwd_suppliers(
     """Maintain the suppliers, each with its contact and present BD, and the list of users beside them."""
     warehouse, store = Warehouse(spark, data_dir), Store(spark, output_dir)
     store.table("dwd_users").replace(warehouse.build("dwd_users"))
-    return load_windows(
-        store.table("dwd_suppliers"),
-        warehouse["supplier_firms"],
-        "updated_at",
-        lambda window: catalogue.suppliers(window, warehouse["staff_users"]),
-        ["supplier_id"],
-        since,
-    )
+    table, with_people = store.table("dwd_suppliers"), partial(catalogue.suppliers, staff=warehouse["staff_users"])
+    return load_windows(table, warehouse["supplier_firms"], "updated_at", with_people, ["supplier_id"], since)
 
 
 def dwd_products(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

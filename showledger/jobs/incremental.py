@@ -14,7 +14,7 @@ from showledger.functions.times import business_day
 from showledger.functions.values import literal, one_of
 from showledger.jobs.loading import merge_versions
 from showledger.jobs.summaries import rebuild_days
-from showledger.operators.lookups import lookup
+from showledger.operators.lookups import with_keys_of
 from showledger.operators.totals import sums
 from showledger.plans.feeds import ORDERS
 from showledger.plans.warehouse import Warehouse
@@ -87,9 +87,7 @@ def first_affected_day(delivery: DataFrame, history: DataFrame) -> date | None:
 
     Older versions count too: when a creation time is corrected, the day that the order leaves must be rebuilt.
     """
-    # The bound lets Parquet statistics skip the years of history that hold only older ids.
-    recent = ORDERS.versions(history).where(F.col("oid") >= delivery.agg(F.min("oid")).scalar())
-    touched = lookup(recent, delivery.select("oid").distinct(), ["oid"], "left_semi")
+    touched = with_keys_of(ORDERS.versions(history), delivery, "oid")
     return touched.agg(business_day("min(order_create_time)")).first()[0]
 
 

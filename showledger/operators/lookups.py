@@ -20,6 +20,15 @@ def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "l
     return joined.drop("_key_hash")
 
 
+def with_keys_of(history: DataFrame, changes: DataFrame, key: str) -> DataFrame:
+    """The rows of a long history whose key occurs among some recent changes.
+
+    Where keys grow with time, the lowest changed key lets Parquet statistics skip most of the history unread.
+    """
+    recent = history.where(F.col(key) >= changes.agg(F.min(key)).scalar())
+    return lookup(recent, changes.select(key).distinct(), [key], "left_semi")
+
+
 def unique_by(table: DataFrame, key: str) -> DataFrame:
     """Let Spark see that a table has one row per key.
 

@@ -205,11 +205,13 @@ class Warehouse:
         changed._opened = {name: self._opened[name] for name in unaffected if name in self._opened}
         return changed
 
-    def pinned(self, *names: str) -> Warehouse:
-        """A warehouse in which tables that a job reads repeatedly are computed once, unless they are stored anyway."""
-        missing = [name for name in names if not self.is_stored(name)]
-        computed = in_parallel(self.spark, lambda name: materialize(self[name]), missing)
-        return self.given(**dict(zip(missing, computed)))
+    def pinned(self, *names: str) -> list[DataFrame]:
+        """Tables that a job reads repeatedly, each computed once unless it is stored anyway."""
+
+        def pin(name: str) -> DataFrame:
+            return self[name] if self.is_stored(name) else materialize(self[name])
+
+        return in_parallel(self.spark, pin, names)
 
     def rebuild(self, name: str, output_dir: str | None = None) -> DataFrame:
         """Replace a whole stored table by a new build from its inputs, and return it as stored."""

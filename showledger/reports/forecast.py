@@ -33,7 +33,7 @@ def forecast_summary(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, run_time: datetime = DEFAULT_RUN_TIME
 ) -> DataFrame:
     """Publish the month's income forecast by day and by anchor, with each anchor's share of the agency's income."""
-    forecast = Warehouse(spark, data_dir, run_time).pinned("ads_income_forecast")["ads_income_forecast"]
+    [forecast] = Warehouse(spark, data_dir, run_time).pinned("ads_income_forecast")
     summary, store = forecast_by_anchor(forecast), Store(spark, output_dir)
     store.sheet("forecast_daily").replace(forecast, ["order_date", "anchor_name"])
     store.sheet("forecast_summary").replace(summary, [F.desc("agency_income"), "anchor_name"])

@@ -122,8 +122,8 @@ def audit_consistency_checks(spark: SparkSession, data_dir: str, output_dir: str
 
     Withheld lines are listed with their failed checks in a third sheet. Returns all checks, passed or not.
     """
-    warehouse, store = Warehouse(spark, data_dir).pinned("audit_journey"), Store(spark, output_dir)
-    journey = warehouse["audit_journey"]
+    warehouse, store = Warehouse(spark, data_dir), Store(spark, output_dir)
+    [journey] = warehouse.pinned("audit_journey")
     stages, verdicts = funnel(journey), quality_verdicts(journey, warehouse["ods_code_lists"])
     failures = ", ".join(f"if({left} != {right}, '{no}', null)" for no, (left, right) in enumerate(CHECKS, start=1))
     checked = stages.join(verdicts, LINE, "left").withColumn("failed_checks", F.expr(f"concat_ws(',', {failures})"))

@@ -1,10 +1,12 @@
 """The two long runs, the warehouse refresh and the commission workbook: order, stopping, resuming and repeating."""
 
 from dataclasses import replace
+from datetime import date
 
 import pytest
 
 from showledger.cli import build_parser, find_jobs, main
+from showledger.jobs import detail, ingest, summaries
 from showledger.jobs.refresh import STORED_TABLES, build_waves, control_totals, refresh, refresh_log, stored_inputs
 from showledger.jobs.run_log import RunLog
 from showledger.plans.warehouse import TABLES, Warehouse
@@ -12,7 +14,7 @@ from showledger.reports import workbook
 from showledger.run_dates import DEFAULT_RUN_TIME
 from showledger.sources.store import Store
 from tests.odd_inputs import odd_tables
-from tests.support import assert_matches_sql, at, file_stamps, run_sql, sheet_lines, write_inputs
+from tests.support import LIVE_ACCOUNT, assert_matches_sql, at, file_stamps, poll, run_sql, sheet_lines, write_inputs
 
 
 def test_every_table_comes_after_its_inputs():
@@ -96,3 +98,18 @@ def test_the_command_line_runs_a_job(spark, odd_dir, tmp_path, capsys):
     main(["bd_supplier_contracts", odd_dir, "--save-to", str(tmp_path / "rows")])
     assert "contract_count" in capsys.readouterr().out
     assert_matches_sql(spark.read.parquet(str(tmp_path / "rows")), "bd_supplier_contracts", odd_dir)
+
+
+def test_the_daytime_jobs_bring_last_nights_warehouse_up_to_date(spark, store, tmp_path):
+    last_night = [poll(1, 1, "2025-04-01 12:00", "2025-04-01 12:00"), poll(2, 2, "2025-04-10 12:00", "2025-04-11")]
+    today = [poll(3, 2, "2025-04-10 12:00", "2025-04-21 09:00", 80), poll(4, 3, "2025-04-21 09:00", "2025-04-21 09:00")]
+    fees = [{**row, "regimental_promotion_amount": 150000, "product_view": None} for row in today]
+    raw, folder = write_inputs(tmp_path, cps_orders=last_night, shop_accounts=[LIVE_ACCOUNT]), store.folder.path
+    refresh(spark, raw, folder, at("2025-04-21 01:00"))
+
+    write_inputs(tmp_path, cps_orders=last_night + today, leader_orders=fees, shop_accounts=[LIVE_ACCOUNT])
+    ingest.ods_orders(spark, raw, folder, deliveries=1)
+    ingest.ods_leader_orders(spark, raw, folder, deliveries=1)
+    assert_matches_sql(detail.dwd_orders(spark, folder, folder, since=at("2025-04-21 08:00")), "dwd_orders", raw)
+    for job in (summaries.dws_sales_daily, summaries.dws_sales_owned):
+        assert_matches_sql(job(spark, folder, folder, first_day=date(2025, 4, 10)), job.__name__, raw)
