@@ -1,14 +1,16 @@
 """How likely a new order is to be invalidated, learned from orders old enough for their fate to be known.
 
-The model is a logistic regression on what is known when an order is made. Ids are hashed into a fixed number of
-features, so the model does not grow with the catalogue, scoring needs no join, and unseen values do no harm.
+The model is a logistic regression on what is known when an order is made. Each kind of id is hashed into features of
+its own, so scoring needs no join, unseen values do no harm, and the many items cannot crowd out the few accounts.
 """
 
+import logging
 import uuid
+from collections.abc import Mapping
 from datetime import datetime
 
 from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
-from pyspark.ml.feature import FeatureHasher
+from pyspark.ml.feature import FeatureHasher, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -22,17 +24,21 @@ from showledger.run_dates import DEFAULT_RUN_TIME, days_before, month_before
 from showledger.scratch import materialize
 from showledger.sources.store import Store
 
+log = logging.getLogger(__name__)
+
 CATEGORIES = ["account_id", "item_id", "seller_id", "biz_type"]
 # Numbers are centred on a typical order and scaled to about one, so that one penalty suits all features.
 NUMBERS = {
     "price_level": "coalesce(ln(1 + abs(amount)) - 4.5, 0)",
-    "rate_level": "coalesce(double(least(abs(commission_rate), 1) - 0.2) * 10, 0)",
+    "rate_level": "if(commission_rate is null, 0, double(least(abs(commission_rate), 1) - 0.2) * 10)",
     "quantity_level": "coalesce(ln(item_num), 0)",
 }
-FEATURE_COUNT = 2**14
+# Features per distinct id, which keeps collisions rare, up to a number that every task can hold the weights of.
+FEATURES_PER_ID, MIN_FEATURES, MAX_FEATURES = 8, 2**10, 2**22
 # The penalty in units of orders: an id needs some dozens of orders before it moves a score much.
 PRIOR_WEIGHT = 10
-ITERATIONS = 12
+# The fit ends when the loss improves by less than this; the iteration limit only guards against one that never does.
+TOLERANCE, MAX_ITERATIONS = 1e-6, 1000
 # Further decimals would depend on the order in which tasks happen to finish.
 SCORE_DECIMALS = 6
 
@@ -48,11 +54,17 @@ def labelled_examples(orders: DataFrame) -> DataFrame:
     )
 
 
-def _features(examples: DataFrame) -> DataFrame:
-    hasher = FeatureHasher(
-        numFeatures=FEATURE_COUNT, inputCols=[*CATEGORIES, *NUMBERS], categoricalCols=CATEGORIES, outputCol="features"
-    )
-    return hasher.transform(examples)
+def _feature_counts(examples: DataFrame) -> dict[str, int]:
+    ids = examples.agg(*(F.approx_count_distinct(name).alias(name) for name in CATEGORIES)).first().asDict()
+    return {name: min(max(count * FEATURES_PER_ID, MIN_FEATURES), MAX_FEATURES) for name, count in ids.items()}
+
+
+def _features(examples: DataFrame, counts: Mapping[str, int]) -> DataFrame:
+    hashed = [f"{name}_features" for name in CATEGORIES]
+    for name, output in zip(CATEGORIES, hashed):
+        hasher = FeatureHasher(numFeatures=counts[name], inputCols=[name], categoricalCols=[name], outputCol=output)
+        examples = hasher.transform(examples)
+    return VectorAssembler(inputCols=[*NUMBERS, *hashed], outputCol="features").transform(examples)
 
 
 def train(examples: DataFrame, store: Store) -> None:
@@ -64,15 +76,19 @@ def train(examples: DataFrame, store: Store) -> None:
     counts = F.count("*").alias("seen"), F.count_if("is_invalid").alias("lost")
     baseline.replace(examples.groupBy("account_id").agg(*counts))
     seen, lost = baseline.read().agg(F.sum("seen"), F.sum("lost")).first()
-    model_name = None
+    notes = {"model": None, "overall_share": lost / seen if seen else 0.0}
     if seen and 0 < lost < seen:
         regression = LogisticRegression(
-            regParam=PRIOR_WEIGHT / seen, maxIter=ITERATIONS, standardization=False, family="binomial"
+            regParam=PRIOR_WEIGHT / seen, tol=TOLERANCE, maxIter=MAX_ITERATIONS, standardization=False
         )
-        model = regression.fit(_features(examples).selectExpr("features", "double(is_invalid) as label"))
-        model_name = f"invalidation-{uuid.uuid4().hex[:8]}"
-        model.save((store.folder / "models" / model_name).path)
-    baseline.note({"model": model_name, "overall_share": lost / seen if seen else 0.0})
+        features = _feature_counts(examples)
+        model = regression.fit(_features(examples, features).selectExpr("features", "double(is_invalid) as label"))
+        iterations = model.summary.totalIterations
+        if iterations >= MAX_ITERATIONS:
+            log.warning("the invalidation model has not converged after %d iterations", iterations)
+        notes |= {"model": f"invalidation-{uuid.uuid4().hex[:8]}", "features": features, "iterations": iterations}
+        model.save((store.folder / "models" / notes["model"]).path)
+    baseline.note(notes)
 
 
 def score(examples: DataFrame, store: Store) -> DataFrame:
@@ -82,7 +98,8 @@ def score(examples: DataFrame, store: Store) -> DataFrame:
     probability = overall_share
     if model_name := baseline.notes["model"]:
         model = LogisticRegressionModel.read().session(store.spark).load((store.folder / "models" / model_name).path)
-        examples, probability = model.transform(_features(examples)), vector_to_array("probability")[1]
+        examples = model.transform(_features(examples, baseline.notes["features"]))
+        probability = vector_to_array("probability")[1]
     return examples.join(baseline.read(), "account_id", "left").select(
         "oid",
         "order_day",
