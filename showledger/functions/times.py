@@ -32,8 +32,8 @@ def from_epoch_millis(millis: str) -> Column:
 
 
 def from_epoch_text(text: str) -> Column:
-    """Local time of epoch milliseconds written as text."""
-    return F.when(F.expr(rf"{text} rlike r'^-?\d+\z'"), from_epoch_millis(f"try_cast({text} as bigint)"))
+    """Local time of epoch milliseconds written as digits."""
+    return F.when(F.expr(rf"{text} rlike r'^\d+\z'"), from_epoch_millis(f"try_cast({text} as bigint)"))
 
 
 def from_clock_text(text: str) -> Column:

@@ -2,12 +2,12 @@
 
 from datetime import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from showledger.functions.money import from_cents, from_per_mille
 from showledger.functions.text import first_piece, last_piece, list_text
-from showledger.functions.times import from_epoch_text
+from showledger.functions.times import from_epoch_millis, from_epoch_text
 from showledger.functions.values import decode, literal
 from showledger.plans import labels
 from showledger.plans.feeds import Feed
@@ -30,15 +30,26 @@ def _parsed(json: str, schema: str) -> str:
 
 
 def _has_ids(*ids: str) -> str:
-    """Whether the payload is one JSON object with these integers. In brackets, junk after the object is noticed."""
+    """Whether the payload is one JSON object with these integers.
+
+    The parser stops at the end of the outermost value, so the payload is read inside brackets and again inside braces.
+    Junk after the object can close only one of the two.
+    """
     fields = ", ".join(f"{name} bigint" for name in ids)
-    objects = _parsed("concat('[', payload, ']')", f"array<struct<{fields}>>")
+    listed = _parsed("concat('[', payload, ']')", f"array<struct<{fields}>>")
+    nested = _parsed("""concat('{"found":', payload, ',"is_closed":true}')""", "is_closed boolean")
     present = " and ".join(f"found.{name} is not null" for name in ids)
-    return f"transform({objects}, found -> {present}) <=> array(true)"
+    return f"transform({listed}, found -> {present}) <=> array(true) and {nested}.is_closed"
 
 
 def _fields(payloads: DataFrame, schema: str) -> DataFrame:
-    return payloads.selectExpr(f"inline(array({_parsed('payload', schema)}))", "arrival_no")
+    return payloads.selectExpr(f"inline(array({_parsed('payload', schema)}))", "payload", "arrival_no")
+
+
+def _time(field: str) -> Column:
+    """A time that is given as digits, or as a negative JSON number. In a string, a sign makes it unreadable."""
+    number = f"{_parsed('payload', f'{field} bigint')}.{field}"
+    return F.when(F.col(field).startswith("-"), from_epoch_millis(number)).otherwise(from_epoch_text(field))
 
 
 def _activities(payloads: DataFrame) -> DataFrame:
@@ -47,8 +58,8 @@ def _activities(payloads: DataFrame) -> DataFrame:
         F.expr("activityTitle as activity_title"),
         decode("activityType", labels.ACTIVITY_TYPE, "other").alias("activity_type"),
         decode("activityStatus", labels.ACTIVITY_STATUS, "other").alias("activity_status"),
-        from_epoch_text("activityBeginTime").alias("activity_begin_time"),
-        from_epoch_text("activityEndTime").alias("activity_end_time"),
+        _time("activityBeginTime").alias("activity_begin_time"),
+        _time("activityEndTime").alias("activity_end_time"),
         F.expr("activityItemDataView.applyItemCount as apply_item_count"),
         F.expr("activityItemDataView.waitAuditItemCount as wait_audit_item_count"),
         F.expr("activityItemDataView.auditPassItemCount as audit_pass_item_count"),
@@ -75,7 +86,7 @@ def _listings(payloads: DataFrame) -> DataFrame:
         F.expr("itemCategoryName as item_category"),
         first_piece("itemCategoryName", ">").alias("category_first"),
         last_piece("itemCategoryName", ">").alias("category_last"),
-        from_epoch_text("itemApplyTime").alias("apply_time"),
+        _time("itemApplyTime").alias("apply_time"),
         list_text("contact").alias("contact"),
         F.expr("arrival_no as first_arrival_no"),
         "arrival_no",

@@ -1,7 +1,7 @@
 WITH fields AS (
     SELECT body, TRY_CAST(body ->> 'activityStatus' AS BIGINT) AS status_code,
-           TRY_CAST(regexp_extract(body ->> 'activityBeginTime', '^-?\d+$') AS BIGINT) AS begin_time,
-           TRY_CAST(regexp_extract(body ->> 'activityEndTime', '^-?\d+$') AS BIGINT) AS end_time
+           TRY_CAST(trim(regexp_extract(body -> 'activityBeginTime', '^(-?\d+|"\d+")$'), '"') AS BIGINT) AS begin_time,
+           TRY_CAST(trim(regexp_extract(body -> 'activityEndTime', '^(-?\d+|"\d+")$'), '"') AS BIGINT) AS end_time
     FROM readable_payloads
     WHERE feed = 'activity'
     QUALIFY row_number() OVER (PARTITION BY body ->> 'activityId' ORDER BY arrival_no DESC) = 1

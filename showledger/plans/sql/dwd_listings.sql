@@ -5,7 +5,8 @@ WITH ends AS (
     WHERE feed = 'listing' AND json_type(body, '$.itemId') IN ('BIGINT', 'UBIGINT')
     GROUP BY ALL
 ), timed AS (
-    SELECT *, TRY_CAST(regexp_extract(newest ->> 'itemApplyTime', '^-?\d+$') AS BIGINT) AS applied FROM ends
+    SELECT *, TRY_CAST(trim(regexp_extract(newest -> 'itemApplyTime', '^(-?\d+|"\d+")$'), '"') AS BIGINT) AS applied
+    FROM ends
 )
 SELECT activity_id, item_id,
        oldest ->> 'itemTitle' AS item_title,
