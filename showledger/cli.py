@@ -23,17 +23,17 @@ OPTION_HELP = {
     "deliveries": "number of deliveries in which new rows land",
     "batches": "number of batches in which new rows are streamed",
     "windows": "number of time windows in which changes are copied",
-    "overlap_hours": "how far before the last window's end to resume, for changes that are logged late",
+    "late_from": "in a new output folder, first build without the links and handovers changed from this time on",
     "append": "keep the days already published and add only later ones",
     "tables_per_run": "stop and restart after this many tables",
     "sheets_per_run": "stop and restart after this many sheets",
 }
 
 
-def find_jobs() -> dict[str, Callable[..., DataFrame]]:
+def find_jobs(packages: Sequence[str] = JOB_PACKAGES) -> dict[str, Callable[..., DataFrame]]:
     """Every job by name. A job is a public function that takes `(spark, data_dir)` and returns a DataFrame."""
     jobs = {}
-    for package in map(importlib.import_module, JOB_PACKAGES):
+    for package in map(importlib.import_module, packages):
         for found in pkgutil.iter_modules(package.__path__, f"{package.__name__}."):
             for name, function in inspect.getmembers(importlib.import_module(found.name), inspect.isfunction):
                 signature = inspect.signature(function)
@@ -54,11 +54,11 @@ def _add_option(parser: argparse.ArgumentParser, parameter: inspect.Parameter) -
         parser.add_argument(flag, type=_PARSERS[kind], default=parameter.default, help=text + shown_default)
 
 
-def build_parser() -> argparse.ArgumentParser:
+def build_parser(packages: Sequence[str] = JOB_PACKAGES) -> argparse.ArgumentParser:
     """One sub-command per job, with the job's keyword arguments as options."""
     parser = argparse.ArgumentParser(prog="showledger", description="Run a warehouse job or report.")
     commands = parser.add_subparsers(required=True, metavar="JOB")
-    for name, job in sorted(find_jobs().items()):
+    for name, job in sorted(find_jobs(packages).items()):
         text = inspect.getdoc(job)
         command = commands.add_parser(name, help=text.splitlines()[0], description=text)
         command.add_argument("data_dir", help="folder of the raw inputs, or of a stored warehouse")
@@ -70,9 +70,9 @@ def build_parser() -> argparse.ArgumentParser:
     return parser
 
 
-def main(argv: Sequence[str] | None = None) -> None:
-    """Run one job and show the first of the rows it returns."""
-    options = vars(build_parser().parse_args(argv))
+def main(argv: Sequence[str] | None = None, packages: Sequence[str] = JOB_PACKAGES) -> None:
+    """Run one job of the given packages and show the first of the rows it returns."""
+    options = vars(build_parser(packages).parse_args(argv))
     job, condition, save_to = options.pop("job"), options.pop("where"), options.pop("save_to")
     logging.basicConfig(format="%(asctime)s %(message)s")
     logging.getLogger("showledger").setLevel(logging.INFO)

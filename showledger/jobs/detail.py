@@ -7,7 +7,6 @@ from datetime import datetime
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from showledger.functions.values import literal
 from showledger.jobs.loading import load_windows
@@ -16,30 +15,31 @@ from showledger.operators.totals import stacked
 from showledger.operators.versions import without_keys_of
 from showledger.plans import catalogue, labels, orders, reviews
 from showledger.plans.warehouse import Warehouse
+from showledger.scratch import materialize
 from showledger.session import in_parallel
 from showledger.sources.store import Store
 
 
 def dwd_orders(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, since: datetime | None = None
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, since: datetime | None = None, windows: int = 1
 ) -> DataFrame:
     """Maintain the main order fact: current affiliate orders with their service fee, in yuan and decoded."""
-    warehouse = Warehouse(spark, data_dir)
+    current, leader = Warehouse(spark, data_dir).tables("ods_orders", "ods_leader_orders")
     if since:
-        changed = warehouse["ods_orders"].where(f"update_time >= {literal(since)}")
-        warehouse = warehouse.given(ods_leader_orders=with_keys_of(warehouse["ods_leader_orders"], changed, "oid"))
-    current, fees = warehouse.pinned("ods_orders", "service_fees")
-    table, with_fees = Store(spark, output_dir).table("dwd_orders"), partial(orders.affiliate_orders, fees=fees)
-    return load_windows(table, current, "update_time", with_fees, ["oid"], since)
+        current = materialize(current.where(f"update_time >= {literal(since)}"))
+        leader = with_keys_of(leader, current, "oid")
+    table = Store(spark, output_dir).table("dwd_orders")
+    with_fees = partial(orders.affiliate_orders, fees=orders.service_fees(leader))
+    return load_windows(table, current, "update_time", with_fees, ["oid"], since, windows)
 
 
 def dwd_leader_orders(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, since: datetime | None = None
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, since: datetime | None = None, windows: int = 1
 ) -> DataFrame:
     """Maintain the service-fee order fact, which includes the orders of outside promoters."""
-    [current] = Warehouse(spark, data_dir).pinned("ods_leader_orders")
+    current = Warehouse(spark, data_dir)["ods_leader_orders"]
     table = Store(spark, output_dir).table("dwd_leader_orders")
-    return load_windows(table, current, "update_time", orders.leader_orders, ["oid"], since)
+    return load_windows(table, current, "update_time", orders.leader_orders, ["oid"], since, windows)
 
 
 def _upsert_export_orders(
@@ -111,7 +111,7 @@ def dwd_products(spark: SparkSession, data_dir: str, output_dir: str | None = No
     products = store.save("dwd_products", Warehouse(spark, data_dir).build("dwd_products"))
 
     def upsert_side(sourcing: str) -> DataFrame:
-        table, own = store.table(f"dwd_products_{sourcing}"), products.where(F.col("sourcing") == sourcing)
+        table, own = store.table(f"dwd_products_{sourcing}"), catalogue.sourced_by(sourcing, products)
         table.merge(products, keys, lambda stored: without_keys_of(stored, products, keys).unionByName(own))
         return table.read()
 

@@ -1,7 +1,7 @@
 """Keeping the sales table current between full refreshes.
 
 Orders change for weeks after they are made, so a poll can touch any past day. Only the days from the earliest
-touched one on are recomputed. Changes to accounts or rates are not tracked; the next full refresh picks them up.
+touched one on are recomputed. The tables are changed by `showledger.jobs.intraday`.
 """
 
 from datetime import date, datetime
@@ -12,13 +12,13 @@ from pyspark.sql import functions as F
 from showledger.functions.money import total
 from showledger.functions.times import business_day
 from showledger.functions.values import literal, one_of
-from showledger.jobs.loading import merge_versions
-from showledger.jobs.summaries import rebuild_days
+from showledger.jobs.intraday import SOURCES, apply_delivery, before_run_day, build_first_state, unloaded_rows
+from showledger.jobs.progress import Progress
 from showledger.operators.lookups import with_keys_of
 from showledger.operators.totals import sums
 from showledger.plans.feeds import ORDERS
 from showledger.plans.warehouse import Warehouse
-from showledger.run_dates import DEFAULT_RUN_TIME, at_hour
+from showledger.run_dates import DEFAULT_RUN_TIME
 from showledger.sources.store import Store
 
 # Orders are polled every two hours and each poll looks four hours back. Twice a day a deep poll catches stragglers.
@@ -27,8 +27,6 @@ LOOK_BACK_HOURS = 4
 DEEP_POLL_HOURS = (8, 22)
 DEEP_LOOK_BACK_HOURS = 22
 
-OTHER_FEEDS = ("ods_leader_orders", "ods_recreation", "ods_commission_income")
-
 
 def _slot_counts(versions: DataFrame) -> DataFrame:
     """Versions, orders and earliest creation per slot, and per the slot in which those orders changed before.
@@ -91,45 +89,24 @@ def first_affected_day(delivery: DataFrame, history: DataFrame) -> date | None:
     return touched.agg(business_day("min(order_create_time)")).first()[0]
 
 
-def store_first_build(warehouse: Warehouse, store: Store, polled: DataFrame) -> None:
-    """Store the current orders among the `polled` rows and the sales table that follows from them."""
-    current = store.save("ods_orders", ORDERS.current(polled))
-    rebuild_days(warehouse.given(ods_orders=current), store, "dws_sales_daily")
-
-
-def apply_delivery(warehouse: Warehouse, store: Store, delivery: DataFrame) -> date | None:
-    """Merge newly polled rows into the stored orders, rebuild the sales days they affect, and return the first one.
-
-    Applying a delivery again, for instance after a crash between the two writes, gives the same tables.
-    """
-    first_day = first_affected_day(delivery, warehouse["cps_orders"])
-    current = store.table("ods_orders")
-    merge_versions(current, ORDERS, ORDERS.versions(delivery), {"rebuild_from": first_day and first_day.isoformat()})
-    if first_day:
-        rebuild_days(warehouse.given(ods_orders=current.read()), store, "dws_sales_daily", first_day)
-    return first_day
-
-
 def dws_sales_incremental(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, run_time: datetime = DEFAULT_RUN_TIME
 ) -> DataFrame:
     """Apply the latest polls to the stored sales table, and return control totals per day, marking those rebuilt.
 
-    The delivery is all that was fetched since the day of the previous run began. If the output folder has no sales
-    table yet, one is first built from the polls before the run day. Other feeds already loaded there are read there.
+    The delivery is whatever the stored feeds lack, however old. All other order facts and summaries in the output
+    folder follow along. In a new folder, the sales table is first built from the polls before the run day.
     """
-    store = Store(spark, output_dir)
-    loaded = {name: store.table(name).read() for name in OTHER_FEEDS if store.table(name).exists}
-    warehouse = Warehouse(spark, data_dir, run_time).given(**loaded)
-    polled, previous = warehouse["cps_orders"], store.table("dws_sales_daily")
-    since = date.fromisoformat(previous.notes.get("run_day", run_time.date().isoformat()))
-    is_new = F.expr(f"fetched_at >= {literal(at_hour(since, 0))}")
-    if not previous.exists:
-        store_first_build(warehouse, store, polled.where(~is_new))
-    first_day = apply_delivery(warehouse, store, polled.where(is_new))
-    sales = store.table("dws_sales_daily")
-    sales.note({"run_day": run_time.date().isoformat()})
-    return _day_totals(sales.read(), first_day)
+    warehouse, store = Warehouse(spark, data_dir, run_time), Store(spark, output_dir)
+    polled = warehouse["cps_orders"]
+    if Progress(store).has_begun:
+        delivery = {source: unloaded_rows(store, source, warehouse[source]) for source in SOURCES}
+    else:
+        is_early = before_run_day("cps_orders", run_time)
+        build_first_state(warehouse.given(cps_orders=polled.where(is_early)), store, ["dws_sales_daily"])
+        delivery = {"cps_orders": polled.where(~is_early)}
+    first_day = apply_delivery(warehouse, store, delivery, first_affected_day(delivery["cps_orders"], polled))
+    return _day_totals(store.table("dws_sales_daily").read(), first_day)
 
 
 def _day_totals(sales: DataFrame, first_rebuilt: date | None) -> DataFrame:

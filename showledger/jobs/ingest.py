@@ -1,13 +1,12 @@
-"""Loading the sources: landed feeds, platform extracts and hand-kept sheets."""
+"""Loading the sources: landed feeds and hand-kept sheets."""
 
 from collections.abc import Sequence
-from datetime import datetime, timedelta
+from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from showledger.jobs.loading import copy_changes, load_deliveries
+from showledger.jobs.loading import load_deliveries
 from showledger.plans import campaigns, feeds
-from showledger.plans.catalogue import PRODUCT_COLUMNS
 from showledger.plans.warehouse import Warehouse
 from showledger.run_dates import DEFAULT_RUN_TIME
 from showledger.sources.formats import CSV, JSON, FileFormat
@@ -29,7 +28,7 @@ def ingest(
     """Land a feed's new rows as files, load whatever has not been loaded yet, and return the feed's table."""
     arrived = feed.extract(read_source(store.spark, data_dir, feed.source))
     inbox = store.inbox(name, file_format)
-    inbox.land(arrived, feed.version[-1], deliveries, folders)
+    inbox.land(arrived, feed.sequence, deliveries, folders)
     return load_deliveries(store, name, feed, inbox, arrived.schema).read()
 
 
@@ -88,15 +87,6 @@ def dwd_listings(spark: SparkSession, data_dir: str, output_dir: str | None = No
     return listings.drop("first_arrival_no", "arrival_no")
 
 
-def ods_products(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, windows: int = 3, overlap_hours: int = 24
-) -> DataFrame:
-    """Copy changed products from the merchandising platform through CSV extracts into the current products."""
-    saves = read_source(spark, data_dir, "product_versions").select(*PRODUCT_COLUMNS)
-    store, overlap = Store(spark, output_dir), timedelta(hours=overlap_hours)
-    return copy_changes(store, "ods_products", saves, ["product_id"], "updated_at", ["version_id"], windows, overlap)
-
-
 def ods_targets(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Replace the monthly GMV targets of the anchors from their sheet."""
     return Warehouse(spark, data_dir).rebuild("ods_targets", output_dir)

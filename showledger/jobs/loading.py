@@ -1,45 +1,42 @@
 """The two ways in which changes reach a stored table: by delivery of files, and by window of change time."""
 
-import logging
-import uuid
 from collections.abc import Callable, Iterator, Sequence
-from datetime import datetime, timedelta
+from datetime import datetime
+from itertools import pairwise
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from showledger.functions.money import count_where
 from showledger.functions.values import literal, within
+from showledger.jobs.run_log import RunLog
 from showledger.plans.feeds import Feed
-from showledger.sources.formats import CSV
+from showledger.scratch import materialize
 from showledger.sources.inbox import Inbox
 from showledger.sources.store import Store
 from showledger.sources.tables import StoredTable
 
-log = logging.getLogger(__name__)
-
-# A load of all history is committed in this many steps.
-BACKFILL_WINDOWS = 2
-
 
 def load_deliveries(store: Store, name: str, feed: Feed, inbox: Inbox, schema: StructType) -> StoredTable:
     """Merge every delivery of an inbox that is not marked as loaded into table `name`, and return that table.
 
-    The mark, with the number of rows loaded, is committed together with the rows: a crash can repeat work but never
-    lose a delivery. Rows without a key are set aside in `<name>_rejects`.
+    A delivery is parsed once, and marked only after its rows are stored: a crash can repeat a merge, which changes
+    nothing, but never lose one. Rows without a key are set aside in `<name>_rejects`.
     """
-    table, rejects = store.table(name), store.table(f"{name}_rejects")
-    for delivery in inbox.deliveries():
-        if delivery in loaded_deliveries(table):
-            continue
-        landed = inbox.read(delivery, schema)
-        received, usable = landed.agg(F.count("*"), count_where(feed.usable)).first()
-        if usable < received and delivery not in loaded_deliveries(rejects):
-            rejects.append(landed.where(f"({feed.usable}) is not true"), _mark(rejects, delivery, received - usable))
-        if usable:
-            merge_versions(table, feed, feed.versions(landed), _mark(table, delivery, usable))
-        log.info("%s: delivery %s loaded %d rows and set aside %d", name, delivery, usable, received - usable)
+    table, marks = store.table(name), delivery_log(store, name)
+    loaded = set(marks.done_steps())
+    for delivery in (delivery for delivery in inbox.deliveries() if delivery not in loaded):
+        counts = Observation()
+        checked = inbox.read(delivery, schema).withColumn("_usable", F.expr(f"({feed.usable}) is true"))
+        landed = materialize(
+            checked.observe(counts, count_where("_usable").alias("rows"), count_where("not _usable").alias("set_aside"))
+        )
+        if counts.get["set_aside"]:
+            store.table(f"{name}_rejects").upsert(landed.where("not _usable").drop("_usable"), [feed.sequence])
+        if counts.get["rows"]:
+            merge_versions(table, feed, feed.parse(landed.where("_usable").drop("_usable")))
+        marks.record(delivery, "done", **counts.get)
     if not table.exists:
         table.create(feed.versions(inbox.file_format.read(store.spark, schema, [])).schema)
     return table
@@ -50,13 +47,14 @@ def merge_versions(table: StoredTable, feed: Feed, versions: DataFrame, notes: d
     table.merge(versions, feed.keys, lambda stored: feed.reduce(stored.unionByName(versions)), notes)
 
 
-def loaded_deliveries(table: StoredTable) -> dict[str, int]:
-    """The deliveries that a table has taken in, with the number of rows of each."""
-    return table.notes.get("loaded", {})
+def delivery_log(store: Store, name: str) -> RunLog:
+    """The deliveries that a table has taken in, each with its number of `rows` loaded and `set_aside`."""
+    return RunLog(store.folder / "runs" / f"load-{name}")
 
 
-def _mark(table: StoredTable, delivery: str, rows: int) -> dict:
-    return {"loaded": {**loaded_deliveries(table), delivery: rows}}
+def window_bounds(first: datetime, last: datetime, count: int) -> Iterator[tuple[datetime, datetime]]:
+    """The beginnings and ends of `count` equal windows from `first` to `last`."""
+    return pairwise(first + (last - first) * step // count for step in range(count + 1))
 
 
 def change_windows(
@@ -73,8 +71,7 @@ def change_windows(
         if undated:
             yield rows.where(F.isnull(changed_at)), {}
         return
-    borders = [first + (last - first) * step // count for step in range(count + 1)]
-    for step, (begin, end) in enumerate(zip(borders, borders[1:])):
+    for step, (begin, end) in enumerate(window_bounds(first, last, count)):
         inside = within(changed_at, begin, end)
         window = rows.where(inside | F.isnull(changed_at) if undated and step == 0 else inside)
         yield window, {"window_begin": begin.isoformat(), "window_end": end.isoformat()}
@@ -87,34 +84,12 @@ def load_windows(
     plan: Callable[[DataFrame], DataFrame],
     keys: Sequence[str],
     since: datetime | None = None,
+    windows: int = 1,
 ) -> DataFrame:
-    """Upsert `plan` of the rows changed from `since` on, or of all rows window by window, and return the table."""
-    for window, bounds in change_windows(rows, changed_at, 1 if since else BACKFILL_WINDOWS, since, undated=True):
-        table.upsert(plan(window), keys, notes=bounds)
-    return table.read()
-
+    """Upsert `plan` of the rows changed from `since` on, or of all rows, and return the table.
 
-def copy_changes(
-    store: Store,
-    name: str,
-    rows: DataFrame,
-    keys: Sequence[str],
-    changed_at: str,
-    tie_breakers: Sequence[str] = (),
-    windows: int = 3,
-    overlap: timedelta = timedelta(0),
-) -> DataFrame:
-    """Copy any platform table's changes through CSV extracts into table `name`, and return its current rows.
-
-    Resumes at the end of the last stored window; `overlap` reaches back from there for saves that are logged late.
-    The extracts stay under `extracts/` as a record of what the platform said.
+    Each of the `windows` is committed by itself. One writes every row once; more let a long backfill be resumed.
     """
-    table = store.table(name)
-    table.create(rows.schema)
-    last_end = table.notes.get("window_end")
-    since = datetime.fromisoformat(last_end) - overlap if last_end else None
-    for window, bounds in change_windows(rows, changed_at, windows, since):
-        extract = (store.folder / "extracts" / name / f"{bounds['window_end'][:10]}-{uuid.uuid4().hex[:8]}").path
-        CSV.write(window, extract)
-        table.upsert_newer(CSV.read(store.spark, rows.schema, [extract]), keys, [changed_at, *tie_breakers], bounds)
+    for window, bounds in change_windows(rows, changed_at, windows, since, undated=True):
+        table.upsert(plan(window), keys, notes=bounds)
     return table.read()

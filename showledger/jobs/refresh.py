@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from showledger.functions.money import YUAN, total
+from showledger.jobs.progress import Progress
 from showledger.jobs.run_log import RunLog
 from showledger.operators.totals import stacked
 from showledger.plans.warehouse import TABLES, Warehouse
@@ -30,7 +31,7 @@ COPIED_SOURCES = (
 # Six tables read this view. A refresh stores it for its own use, so orders are shuffled to the exports only once.
 SHARED_VIEW = "marked_orders"
 STORED_TABLES = (*(name for name, table in TABLES.items() if not table.view), SHARED_VIEW, *COPIED_SOURCES)
-DAILY_TABLES = tuple(name for name, table in TABLES.items() if table.by_day)
+COMPLETE = "refresh"
 
 # The tables whose row counts and GMV are compared from one refresh to the next.
 CONTROLLED_TABLES = (
@@ -65,26 +66,41 @@ def build_waves(names: Collection[str]) -> Iterator[tuple[str, ...]]:
         graph.done(*wave)
 
 
+def store_table(source: Warehouse, store: Store, name: str, among: Collection[str], lasting: bool = True) -> DataFrame:
+    """Store one table, built from those `among` the tables that are stored before it, and return it.
+
+    A `lasting` table is filed by day or by key, so that later jobs can change a part of it.
+    """
+    rows = source.given(**{needed: store.table(needed).read() for needed in stored_inputs(name, among)}).build(name)
+    table, layout = store.table(name), TABLES.get(name) if lasting else None
+    if layout and layout.by_day:
+        table.replace_days(rows, "order_date")
+    else:
+        table.replace(rows, keys=layout.keys if layout else ())
+    return table.read()
+
+
 def store_tables(
     source: Warehouse,
     store: Store,
     run_log: RunLog,
     names: Collection[str],
-    by_day: Collection[str] = (),
+    lasting: bool = False,
     max_tables: int | None = None,
 ) -> bool:
-    """Store the named tables that the run has not finished, each built from the stored ones before it."""
-    tables = {name: store.table(name) for name in names}
+    """Store the named tables that the run has not finished, and log their row counts."""
+
+    def store_and_count(name: str) -> dict:
+        return {"rows": store_table(source, store, name, names, lasting).count()}
+
+    return run_log.work_through(build_waves(names), store_and_count, max_tables)
 
-    def store_table(name: str) -> dict:
-        rows = source.given(**{needed: tables[needed].read() for needed in stored_inputs(name, names)}).build(name)
-        if name in by_day:
-            tables[name].replace_days(rows, "order_date")
-        else:
-            tables[name].replace(rows)
-        return {"rows": tables[name].read().count()}
 
-    return run_log.work_through(build_waves(names), store_table, max_tables)
+def store_missing_tables(source: Warehouse, store: Store, names: Collection[str]) -> None:
+    """Store those of the named tables that the folder does not have yet."""
+    for wave in build_waves(names):
+        missing = [name for name in wave if not store.table(name).exists]
+        in_parallel(store.spark, lambda name: store_table(source, store, name, names), missing)
 
 
 def refresh_log(store: Store, run_time: datetime) -> RunLog:
@@ -101,8 +117,12 @@ def refresh(
     """
     check_sources(spark, data_dir)
     store = Store(spark, output_dir)
-    source = Warehouse(spark, data_dir, run_time)
-    return store_tables(source, store, refresh_log(store, run_time), STORED_TABLES, DAILY_TABLES, max_tables)
+    source, run_log = Warehouse(spark, data_dir, run_time), refresh_log(store, run_time)
+    complete = store_tables(source, store, run_log, STORED_TABLES, lasting=True, max_tables=max_tables)
+    if complete and not run_log.is_done(COMPLETE):
+        Progress(store).finish(run_time.date())
+        run_log.record(COMPLETE, "done")
+    return complete
 
 
 def control_totals(store: Store) -> DataFrame:

@@ -22,6 +22,9 @@ class RunLog:
     def is_done(self, step: str) -> bool:
         return (self.entry(step) or {}).get("state") == "done"
 
+    def done_steps(self) -> list[str]:
+        return list(filter(self.is_done, self.folder.children()))
+
     def record(self, step: str, state: str, **facts: object) -> None:
         Journal(self.folder / step).append({"state": state, **facts})
         log.info("%s: %s %s", step, state, facts)

@@ -8,23 +8,41 @@ from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from showledger.functions.values import literal
-from showledger.plans.warehouse import Warehouse
+from showledger.plans.warehouse import TABLES, Warehouse
 from showledger.run_dates import BUSINESS_DAY_HOUR, DEFAULT_RUN_TIME, at_hour
 from showledger.sources.store import Store
 
+ORDER_FACTS = ("dwd_orders", "dwd_leader_orders")
+
+
+def _with_orders_from(warehouse: Warehouse, first_day: date | None) -> Warehouse:
+    if first_day is None:
+        return warehouse
+    start = at_hour(first_day, BUSINESS_DAY_HOUR)
+    return warehouse.given(**{fact: warehouse.created_since(fact, start) for fact in ORDER_FACTS})
+
 
 def rebuild_days(warehouse: Warehouse, store: Store, name: str, first_day: date | None = None) -> DataFrame:
-    """Replace a summary's days from `first_day` on, reading only the orders created since that day began."""
-    if first_day:
-        recent = f"order_create_time >= {literal(at_hour(first_day, BUSINESS_DAY_HOUR))}"
-        facts = {fact: warehouse[fact].where(recent) for fact in ("dwd_orders", "dwd_leader_orders")}
-        warehouse = warehouse.given(**facts)
+    """Replace a summary's days from `first_day` on.
+
+    It reads those days of the stored summary that it is made from, or else the orders created since that day began.
+    """
+    if not warehouse.is_stored(TABLES[name].inputs[0]):
+        warehouse = _with_orders_from(warehouse, first_day)
     table = store.table(name)
     table.replace_days(warehouse.build(name), "order_date", first_day)
     return table.read()
 
 
+def _rebuild_channel(warehouse: Warehouse, store: Store, name: str, first_day: date | None) -> DataFrame:
+    """Recompute a slice channel from the orders. Reports read the table of all channels, so a stored one follows."""
+    if store.table("dws_slices").exists:
+        slices = rebuild_days(warehouse, store, "dws_slices", first_day)
+    else:
+        slices = _with_orders_from(warehouse, first_day).build("dws_slices")
+    return rebuild_days(warehouse.given(dws_slices=slices), store, name, first_day)
+
+
 def dws_sales_daily(
     spark: SparkSession,
     data_dir: str,
@@ -48,10 +66,14 @@ def dws_sales_owned(
 
 
 def dws_slices(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, run_time: datetime = DEFAULT_RUN_TIME
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    run_time: datetime = DEFAULT_RUN_TIME,
+    first_day: date | None = None,
 ) -> DataFrame:
-    """Rebuild the daily sales of all three slice channels, from which each channel's table and the reports are cut."""
-    return Warehouse(spark, data_dir, run_time).rebuild("dws_slices", output_dir)
+    """Maintain the daily sales of all three slice channels, from which each channel's table and the reports are cut."""
+    return rebuild_days(Warehouse(spark, data_dir, run_time), Store(spark, output_dir), "dws_slices", first_day)
 
 
 def dws_slice_mcn(
@@ -62,7 +84,8 @@ def dws_slice_mcn(
     first_day: date | None = None,
 ) -> DataFrame:
     """Maintain the daily slice sales of the agency network's accounts, own (port A) and outside (port B)."""
-    return rebuild_days(Warehouse(spark, data_dir, run_time), Store(spark, output_dir), "dws_slice_mcn", first_day)
+    warehouse = Warehouse(spark, data_dir, run_time)
+    return _rebuild_channel(warehouse, Store(spark, output_dir), "dws_slice_mcn", first_day)
 
 
 def dws_slice_recreation(
@@ -74,7 +97,7 @@ def dws_slice_recreation(
 ) -> DataFrame:
     """Maintain the daily sales from re-created clips: own authors (port A), unshared clips (B), outside authors (C)."""
     warehouse = Warehouse(spark, data_dir, run_time)
-    return rebuild_days(warehouse, Store(spark, output_dir), "dws_slice_recreation", first_day)
+    return _rebuild_channel(warehouse, Store(spark, output_dir), "dws_slice_recreation", first_day)
 
 
 def dws_slice_slicer(
@@ -85,7 +108,8 @@ def dws_slice_slicer(
     first_day: date | None = None,
 ) -> DataFrame:
     """Maintain the daily sales of clip sellers: own accounts (port A) and promoters in slice campaigns (B and C)."""
-    return rebuild_days(Warehouse(spark, data_dir, run_time), Store(spark, output_dir), "dws_slice_slicer", first_day)
+    warehouse = Warehouse(spark, data_dir, run_time)
+    return _rebuild_channel(warehouse, Store(spark, output_dir), "dws_slice_slicer", first_day)
 
 
 def ads_invalidation_curve(
@@ -99,7 +123,7 @@ def ads_income_forecast(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, run_time: datetime = DEFAULT_RUN_TIME
 ) -> DataFrame:
     """Rebuild the forecast of how much of this month's commission survives returns, and of the agency's share."""
-    return Warehouse(spark, data_dir, run_time).rebuild("ads_income_forecast", output_dir)
+    return Warehouse(spark, data_dir, run_time).with_orders_pinned().rebuild("ads_income_forecast", output_dir)
 
 
 def ads_sale_targets(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

@@ -1,4 +1,4 @@
-"""Choices that are safe only for small data, made on the measured size of the files behind a DataFrame."""
+"""Broadcasting only what is measured to be small, and sizing the files that a write makes."""
 
 from collections.abc import Sequence
 from urllib.parse import unquote
@@ -8,9 +8,8 @@ from pyspark.sql import functions as F
 
 from showledger.files import Location
 
-# Compressed input up to these sizes fits every executor's memory, and one task's, however it is distributed.
+# Compressed input up to this size fits every executor's memory.
 BROADCAST_BYTES = 8 * 1024**2
-ONE_TASK_BYTES = 16 * 1024**2
 # More files than this count as large without being measured.
 MEASURED_FILES = 512
 
@@ -32,13 +31,5 @@ def broadcast_if_small(table: DataFrame) -> DataFrame:
 
 
 def grouped_for_folders(rows: DataFrame, folders: Sequence[str]) -> DataFrame:
-    """Shuffle rows so that a write into sub-folders makes few, well-sized files.
-
-    Rebalancing splits a folder that holds much of the data over many tasks. It would also leave a small result to a
-    single task that opens hundreds of files in turn, so small input is dealt out to all cores instead.
-    """
-    if not folders:
-        return rows
-    if reads_at_most(rows, ONE_TASK_BYTES):
-        return rows.repartition(rows.sparkSession.sparkContext.defaultParallelism, *folders)
-    return rows.hint("rebalance", *folders)
+    """Shuffle rows so that a write into sub-folders makes few, well-sized files. A very large folder is split."""
+    return rows.hint("rebalance", *folders) if folders else rows

@@ -10,13 +10,31 @@ from functools import cache
 from pathlib import Path
 
 _TABLE_NAME = re.compile(r"\b(?:FROM|JOIN)\s+(\w+)")
+# The rows of the raw inputs that jobs build their first state from.
+_BEFORE_RUN_DAY = {
+    "cps_orders": "fetched_at < '2025-04-21'",
+    "leader_orders": "fetched_at < '2025-04-21'",
+    "crawled_orders": "file_path NOT LIKE '%2025-04-21%'",
+}
+_NOT_LATE = {
+    "item_links": "(updated_at >= '2025-04-01') IS NOT TRUE",
+    "action_log": "(target_kind = 'handover' AND updated_at >= '2025-04-01') IS NOT TRUE",
+}
 
 
 @cache
 def statements() -> dict[str, str]:
     """Every statement by name. A statement may read others as if they were tables."""
     found = {path.stem: path.read_text(encoding="utf-8") for path in Path(__file__).parent.glob("*/sql/*.sql")}
-    return {**found, "replayed_forecast": _as_known_at("ads_income_forecast", found, "2025-03-21 01:00:00")}
+    polled_by_then = dict.fromkeys(("cps_orders", "leader_orders"), "fetched_at <= '2025-03-21 01:00:00'")
+    a_month_ago = {**found, "run_day": "SELECT DATE '2025-03-21' AS today"}
+    undelivered = [dict(list(_BEFORE_RUN_DAY.items())[stage:]) for stage in range(len(_BEFORE_RUN_DAY))]
+    return {
+        **found,
+        "replayed_forecast": _on_some_rows("ads_income_forecast", a_month_ago, polled_by_then),
+        "owned_before_late_rows": _on_some_rows("dws_sales_owned", found, _NOT_LATE),
+        **{f"totals_at_{n}": _on_some_rows("stored_day_totals", found, rows) for n, rows in enumerate(undelivered)},
+    }
 
 
 def standalone_sql(name: str) -> str:
@@ -37,8 +55,11 @@ def _with_inputs(name: str, texts: Mapping[str, str]) -> str:
     return "WITH " + ", ".join(ordered.values()) + f"\nSELECT * FROM {name}"
 
 
-def _as_known_at(name: str, texts: Mapping[str, str], time: str) -> str:
-    """A standalone statement as it would have run at an earlier time, on the polls fetched by then."""
-    fetched = rf"FROM (SELECT * FROM \1 WHERE fetched_at <= '{time}')"
-    earlier = {key: re.sub(r"FROM (cps_orders|leader_orders)\b", fetched, text) for key, text in texts.items()}
-    return _with_inputs(name, {**earlier, "run_day": f"SELECT '{time}'::TIMESTAMP::DATE AS today"})
+def _on_some_rows(name: str, texts: Mapping[str, str], conditions: Mapping[str, str]) -> str:
+    """A standalone statement as if some raw inputs held only the rows that meet their condition."""
+    source = re.compile(rf"FROM ({'|'.join(conditions)})\b")
+
+    def filtered(found: re.Match) -> str:
+        return f"FROM (SELECT * FROM {found[1]} WHERE {conditions[found[1]]})"
+
+    return _with_inputs(name, {key: source.sub(filtered, text) for key, text in texts.items()})

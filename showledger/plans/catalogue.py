@@ -110,6 +110,11 @@ def suppliers(firms: DataFrame, staff: DataFrame) -> DataFrame:
     )
 
 
+def sourced_by(sourcing: str, all_products: DataFrame) -> DataFrame:
+    """The products that came through a BD's supplier ('bd'), or that an anchor found ('anchor')."""
+    return all_products.where(F.col("sourcing") == sourcing)
+
+
 def bd_products(current: DataFrame, supplier_rows: DataFrame) -> DataFrame:
     """Current BD-sourced products with their supplier's name and present BD."""
     owners = supplier_rows.select("supplier_id", "supplier_name", "bd_name")

@@ -30,6 +30,15 @@ class Feed:
     version: tuple[str, ...]
     frozen: tuple[str, ...] = ()
 
+    @property
+    def sequence(self) -> str:
+        """The column that numbers the rows as they arrive."""
+        return self.version[-1]
+
+    def rejects(self, raw: DataFrame) -> DataFrame:
+        """The feed's rows in a raw input that have no key."""
+        return self.extract(raw).where(f"({self.usable}) is not true")
+
     def versions(self, landed: DataFrame) -> DataFrame:
         """Every usable landed row, typed."""
         return self.parse(landed.where(self.usable))

@@ -60,6 +60,11 @@ def anchor_terms(account_rows: DataFrame, *columns: str) -> DataFrame:
     return account_rows.where("anchor_name is not null").groupBy("anchor_name").agg(*picks)
 
 
+def mentorships(account_rows: DataFrame) -> DataFrame:
+    """Each apprentice's `anchor_name` with the `mentor` on their lowest account. Nobody is their own apprentice."""
+    return anchor_terms(account_rows, "mentor").where("mentor != anchor_name")
+
+
 def mentor_links(shop_accounts: DataFrame) -> DataFrame:
     """Each anchor id (member) with the mentor id (parent) on their lowest account."""
     anchored = shop_accounts.where("anchor_id is not null")

@@ -6,10 +6,12 @@ from collections.abc import Callable
 from copy import copy
 from dataclasses import dataclass
 from datetime import datetime
+from functools import partial
 from threading import Lock
 
 from pyspark.sql import DataFrame, SparkSession
 
+from showledger.functions.values import literal
 from showledger.plans import (
     audit,
     campaigns,
@@ -37,6 +39,7 @@ class Table:
     """A table's plan and the names of the tables it takes, in argument order.
 
     A `timed` plan also takes the run time. A `view` is always planned anew; a table `by_day` has daily folders.
+    One that jobs merge changes into names its `keys`, and is stored in their ranges.
     """
 
     plan: Callable[..., DataFrame]
@@ -44,27 +47,30 @@ class Table:
     timed: bool = False
     view: bool = False
     by_day: bool = False
-
-
-def _current(feed: feeds.Feed) -> Table:
-    return Table(feed.current, [feed.source])
+    keys: tuple[str, ...] = ()
 
 
 def _sheet(plan: Callable[[DataFrame], DataFrame], view: bool = False) -> Table:
     return Table(plan, ["sheet_rows"], view=view)
 
 
+FEEDS = {
+    "ods_orders": feeds.ORDERS,
+    "ods_leader_orders": feeds.LEADER_ORDERS,
+    "ods_commission_income": feeds.COMMISSION_INCOME,
+    "ods_recreation": feeds.RECREATION,
+    "ods_mcn_orders": feeds.MCN_ORDERS,
+    "ods_live_records": feeds.LIVE_RECORDS,
+    "ods_activities": campaigns.ACTIVITIES,
+    "dwd_listings": campaigns.LISTINGS,
+}
+
 TABLES = {
-    # Sources, typed and reduced to their current rows
-    "ods_orders": _current(feeds.ORDERS),
-    "ods_leader_orders": _current(feeds.LEADER_ORDERS),
-    "ods_commission_income": _current(feeds.COMMISSION_INCOME),
-    "ods_recreation": _current(feeds.RECREATION),
-    "ods_mcn_orders": _current(feeds.MCN_ORDERS),
-    "ods_live_records": _current(feeds.LIVE_RECORDS),
-    "ods_activities": _current(campaigns.ACTIVITIES),
+    # Sources, typed and reduced to their current rows, and the rows of each feed that have no key
+    **{name: Table(feed.current, [feed.source], keys=feed.keys) for name, feed in FEEDS.items()},
+    **{f"{name}_rejects": Table(feed.rejects, [feed.source]) for name, feed in FEEDS.items()},
     "ods_excluded_orders": Table(feeds.excluded_orders, ["crawled_orders"]),
-    "ods_products": Table(catalogue.current_products, ["product_versions"]),
+    "ods_products": Table(catalogue.current_products, ["product_versions"], keys=("product_id",)),
     "ods_targets": _sheet(sheets.targets),
     "ods_item_owners": _sheet(sheets.item_owners),
     "ods_slice_periods": _sheet(sheets.slice_periods),
@@ -85,20 +91,21 @@ TABLES = {
     "dim_activities": Table(campaigns.activity_dimension, ["ods_activities"], timed=True),
     # Orders
     "service_fees": Table(orders.service_fees, ["ods_leader_orders"], view=True),
-    "dwd_orders": Table(orders.affiliate_orders, ["ods_orders", "service_fees"]),
-    "dwd_leader_orders": Table(orders.leader_orders, ["ods_leader_orders"]),
+    "dwd_orders": Table(orders.affiliate_orders, ["ods_orders", "service_fees"], keys=("oid",)),
+    "dwd_leader_orders": Table(orders.leader_orders, ["ods_leader_orders"], keys=("oid",)),
     "marked_orders": Table(
         orders.marked_orders, ["dwd_orders", "ods_commission_income", "ods_recreation", "ods_mcn_orders"], view=True
     ),
-    "dwd_commission_orders": Table(orders.commission_orders, ["marked_orders"]),
-    "dwd_recreation_orders": Table(orders.recreation_orders, ["marked_orders"]),
-    "dwd_mcn_orders": Table(orders.mcn_orders, ["marked_orders"]),
+    "dwd_commission_orders": Table(orders.commission_orders, ["marked_orders"], keys=("oid",)),
+    "dwd_recreation_orders": Table(orders.recreation_orders, ["marked_orders"], keys=("oid",)),
+    "dwd_mcn_orders": Table(orders.mcn_orders, ["marked_orders"], keys=("oid",)),
     "direct_orders": Table(orders.direct_orders, ["marked_orders"], view=True),
     # Catalogue and ownership
-    "dwd_listings": _current(campaigns.LISTINGS),
-    "dwd_links": Table(catalogue.links, ["item_links"]),
+    "dwd_links": Table(catalogue.links, ["item_links"], keys=("link_id",)),
     "dwd_products": Table(catalogue.products, ["ods_products"]),
-    "dwd_suppliers": Table(catalogue.suppliers, ["supplier_firms", "staff_users"]),
+    "dwd_products_bd": Table(partial(catalogue.sourced_by, "bd"), ["dwd_products"], keys=("product_id",)),
+    "dwd_products_anchor": Table(partial(catalogue.sourced_by, "anchor"), ["dwd_products"], keys=("product_id",)),
+    "dwd_suppliers": Table(catalogue.suppliers, ["supplier_firms", "staff_users"], keys=("supplier_id",)),
     "dwd_users": Table(people.users, ["staff_users"]),
     "bd_products": Table(catalogue.bd_products, ["ods_products", "dwd_suppliers"], view=True),
     "dwd_supplier_periods": Table(ownership.supplier_periods, ["supplier_firms", "action_log", "staff_users"]),
@@ -107,7 +114,7 @@ TABLES = {
         ["dwd_links", "dwd_products", "dwd_supplier_periods", "ods_item_owners", "dwd_listings", "ods_code_lists"],
     ),
     # Reviews
-    "dwd_reviews": Table(reviews.reviews, ["action_log", "staff_users"]),
+    "dwd_reviews": Table(reviews.reviews, ["action_log", "staff_users"], keys=("log_id",)),
     "ads_bd_product_reviews": Table(
         reviews.bd_product_history, ["dwd_reviews", "dwd_products", "dwd_suppliers", "ods_code_lists", "staff_users"]
     ),
@@ -130,7 +137,7 @@ TABLES = {
         slices.outside_orders, ["dwd_leader_orders", "ods_code_lists", "ods_slice_periods"], view=True
     ),
     "slice_orders": Table(slices.slice_orders, ["traced_orders", "outside_orders"], view=True),
-    "dws_slices": Table(slices.daily_slices, ["slice_orders"], timed=True),
+    "dws_slices": Table(slices.daily_slices, ["slice_orders"], timed=True, by_day=True),
     "dws_slice_mcn": Table(slices.mcn_sales, ["dws_slices"], by_day=True),
     "dws_slice_recreation": Table(slices.recreation_sales, ["dws_slices"], by_day=True),
     "dws_slice_slicer": Table(slices.slicer_sales, ["dws_slices"], by_day=True),
@@ -188,6 +195,12 @@ class Warehouse:
     def is_stored(self, name: str) -> bool:
         return name in self._stored and self.store.table(name).exists
 
+    def created_since(self, name: str, start: datetime) -> DataFrame:
+        """The rows of an order fact created from `start` on. Of a stored one, only files that hold some are opened."""
+        if self.is_stored(name):
+            return self.store.table(name).read_created_since(start)
+        return self[name].where(f"order_create_time >= {literal(start)}")
+
     def build(self, name: str) -> DataFrame:
         """Plan a table from its inputs, even if an earlier state of it is stored."""
         if name in SCHEMAS:
@@ -201,7 +214,7 @@ class Warehouse:
         unaffected = {name for name in self._opening if lineage(name).isdisjoint(tables)}
         changed = copy(self)
         changed._given = {**self._given, **tables}
-        changed._stored = self._stored & unaffected
+        changed._stored = self._stored & unaffected - set(tables)
         changed._opened = {name: self._opened[name] for name in unaffected if name in self._opened}
         return changed
 
@@ -213,6 +226,12 @@ class Warehouse:
 
         return in_parallel(self.spark, pin, names)
 
+    def with_orders_pinned(self) -> Warehouse:
+        """For a job that sums the orders in several ways: unless they are stored, reduce the polls only once."""
+        if self.is_stored("dwd_orders"):
+            return self
+        return self.given(marked_orders=materialize(self["marked_orders"].drop("buyer_open_id", "seller_id")))
+
     def rebuild(self, name: str, output_dir: str | None = None) -> DataFrame:
         """Replace a whole stored table by a new build from its inputs, and return it as stored."""
-        return Store(self.spark, output_dir).save(name, self.build(name))
+        return Store(self.spark, output_dir).save(name, self.build(name), TABLES[name].keys)

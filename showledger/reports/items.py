@@ -157,10 +157,15 @@ def protection_entries(sales: DataFrame) -> DataFrame:
     )
 
 
-def protected_items(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Keep the register of items that sold 30,000 yuan or more in a day on one account; a day is entered only once."""
-    register = Store(spark, output_dir).table("protected_items")
-    register.upsert(protection_entries(Warehouse(spark, data_dir)["dws_sales_daily"]), SALE_KEYS)
+def protected_items(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, first_day: date | None = None
+) -> DataFrame:
+    """Keep the register of items that sold 30,000 yuan or more in a day on one account.
+
+    The reported days, which are those from `first_day` on or else all, replace their earlier entries.
+    """
+    register, sales = Store(spark, output_dir).table("protected_items"), Warehouse(spark, data_dir)["dws_sales_daily"]
+    register.replace_days(protection_entries(sales), "order_date", first_day)
     return register.read()
 
 

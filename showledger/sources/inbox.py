@@ -8,9 +8,12 @@ from pyspark.sql.types import StructType
 
 from showledger.files import Location, TemporaryFolder
 from showledger.operators.sizing import grouped_for_folders
-from showledger.sources.formats import FileFormat
+from showledger.scratch import materialize
+from showledger.sources.formats import PARQUET, FileFormat
 
 _UP_TO = "up_to"
+# Readers of a delivery skip this sub-folder because of its underscore.
+_LANDED = "_landed"
 
 
 class Inbox:
@@ -26,7 +29,7 @@ class Inbox:
         self.ready.make_folder()
 
     def deliveries(self) -> list[str]:
-        """The names of all deliveries: those landed here in landing order, then any others by name."""
+        """The names of all deliveries: those landed here by their last number, then any others by name."""
         names = self.ready.children()
         landed = [f"{_UP_TO}={border}" for border in _borders(names)]
         return landed + sorted(set(names) - set(landed))
@@ -49,21 +52,26 @@ class Inbox:
     ) -> Iterator[str]:
         """Write new rows as about equal `deliveries` in one pass, then release them one per step.
 
-        `sequence` is an integer column that grows as rows arrive. A delivery is named after its last number, so the
-        inbox itself records how far it has got.
+        `sequence` is an integer column whose value no row of another landing shares. Each delivery carries the list of
+        its numbers, so rows land exactly once in whatever order they turn up.
         """
         if landed := _borders(self.ready.children()):
-            rows = rows.where(f"{sequence} > {landed[-1]}")
+            lists = [(self.ready / f"{_UP_TO}={border}" / _LANDED / "numbers").path for border in landed]
+            numbers = PARQUET.read(self.folder.spark, rows.select(sequence).schema, lists)
+            rows = materialize(rows.join(numbers, sequence, "left_anti").select(*rows.columns))
         borders = _even_borders(rows, sequence, deliveries)
         if not borders:
             return
-        delivery = " ".join(f"when {sequence} <= {border} then {border}" for border in borders)
+        cases = " ".join(f"when {sequence} <= {border} then {border}" for border in borders)
+        labelled = rows.withColumn(_UP_TO, F.expr(f"case {cases} end"))
         staging = TemporaryFolder(self.folder, "staging")
-        labelled = grouped_for_folders(rows, folders).withColumn(_UP_TO, F.expr(f"case {delivery} end"))
-        self.file_format.write(labelled, (staging / "rows").path, [_UP_TO, *folders])
+        self.file_format.write(grouped_for_folders(labelled, folders), (staging / "rows").path, [_UP_TO, *folders])
+        PARQUET.write(labelled.select(sequence, _UP_TO), (staging / "numbers").path, [_UP_TO])
         for name in (f"{_UP_TO}={border}" for border in borders):
-            if (staging / "rows" / name).exists():
-                (staging / "rows" / name).publish_as(self.ready / name)
+            if (delivery := staging / "rows" / name).exists():
+                (delivery / _LANDED).make_folder()
+                (staging / "numbers" / name).publish_as(delivery / _LANDED / "numbers")
+                delivery.publish_as(self.ready / name)
                 yield name
         staging.discard()
 

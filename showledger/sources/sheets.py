@@ -37,10 +37,10 @@ class Sheet:
     def replace(
         self, rows: DataFrame, order: Order = (), headers: Mapping[str, str] | None = None, tabs: str | None = None
     ) -> None:
-        """Publish rows in the given order, under display `headers`, as one sub-folder per value of `tabs` if given."""
+        """Publish rows in order under display `headers`, with a sub-folder per value of the SQL expression `tabs`."""
         folders = ["tab"] if tabs else []
         if tabs:
-            rows = rows.withColumn("tab", F.col(tabs))
+            rows = rows.withColumn("tab", F.expr(tabs))
         if folders or order:
             rows = rows.orderBy(*folders, *order)
         edition = f"edition-{len(self._journal) + 1:06d}-{uuid.uuid4().hex[:8]}"

@@ -1,5 +1,7 @@
 """The layout of a job's output folder."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
 from showledger.files import Location
@@ -32,8 +34,8 @@ class Store:
     def inbox(self, name: str, file_format: FileFormat) -> Inbox:
         return Inbox(self.folder / "inbox" / name, file_format)
 
-    def save(self, name: str, rows: DataFrame) -> DataFrame:
-        """Replace a whole table and return it as stored."""
+    def save(self, name: str, rows: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
+        """Replace a whole table, in ranges of `keys` if given, and return it as stored."""
         table = self.table(name)
-        table.replace(rows)
+        table.replace(rows, keys=keys)
         return table.read()

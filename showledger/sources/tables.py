@@ -3,22 +3,27 @@
 from __future__ import annotations
 
 import uuid
-from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
-from datetime import date
-from itertools import accumulate
+from collections.abc import Callable, Collection, Iterable, Iterator, Mapping, Sequence
+from datetime import date, datetime
+from math import ceil
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from showledger.files import Journal, Location
 from showledger.functions.times import month_text
+from showledger.functions.values import literal
 from showledger.operators.sizing import grouped_for_folders
-from showledger.operators.versions import latest_per_key, upserted
+from showledger.operators.versions import upserted
 from showledger.sources.formats import PARQUET
 
-# Rewriting a table of this size is quicker than finding out which of its files a merge touches.
-REWRITE_WHOLE_BYTES = 256 * 1024**2
+# A write by key makes at most this many folders, each for one range of keys.
+KEY_RANGES = 64
+# A table that has collected more paths than this has the newer half rewritten along with its next change.
+MAX_PATHS = 512
+# The latest value of this column is noted for each key range that has it.
+CREATED = "order_create_time"
 
 Notes = Mapping[str, object]
 
@@ -47,7 +52,7 @@ class StoredTable:
 
     @property
     def paths(self) -> list[str]:
-        """The files and folders, relative to the table's own, that hold the current rows."""
+        """The folders, relative to the table's own, that hold the current rows."""
         return self._state["paths"]
 
     def history(self) -> list[dict]:
@@ -67,8 +72,20 @@ class StoredTable:
         return self._rows
 
     def read_near(self, changes: DataFrame, keys: Sequence[str]) -> DataFrame:
-        """At least the rows whose key occurs in `changes`; of a large table, only the files that hold one."""
-        return self.read() if self._is_small() else self._read(self._split_files(changes, keys)[0])
+        """The rows of the folders that hold a key of `changes`."""
+        return self._read(self._paths_with(changes, keys))
+
+    def read_created_since(self, start: datetime) -> DataFrame:
+        """The orders created from `start` on. Key ranges that hold only older ones are not opened."""
+        latest = self._state.get("latest", {})
+        recent = [path for path in self.paths if path not in latest or latest[path] >= start.isoformat()]
+        return self._read(recent).where(f"{CREATED} >= {literal(start)}")
+
+    def changes_since(self, snapshot: StoredTable, columns: Sequence[str]) -> DataFrame:
+        """The values of `columns` that a snapshot of this table lacks. Folders that both share are not read."""
+        written = self._read([path for path in self.paths if path not in snapshot.paths])
+        replaced = snapshot._read([path for path in snapshot.paths if path not in self.paths])
+        return written.select(*columns).subtract(replaced.select(*columns))
 
     def freeze_as(self, snapshot: StoredTable) -> None:
         """Let another table show this one's current version for reading. No file is copied, as none ever changes."""
@@ -83,13 +100,13 @@ class StoredTable:
         """Record run state without touching the rows."""
         self._commit(self._schema(), self.paths, notes)
 
-    def replace(self, rows: DataFrame, notes: Notes | None = None) -> None:
-        """Make `rows` the whole table."""
-        self._commit(rows.schema, [self._write(rows)], notes)
+    def replace(self, rows: DataFrame, notes: Notes | None = None, keys: Sequence[str] = ()) -> None:
+        """Make `rows` the whole table. One that will be merged into needs its `keys`, to be written in their ranges."""
+        self._extend([], rows, keys, notes)
 
-    def append(self, rows: DataFrame, notes: Notes | None = None) -> None:
-        """Add rows; earlier files stay as they are."""
-        self._commit(rows.schema, [*self.paths, self._write(rows)], notes)
+    def append(self, rows: DataFrame, notes: Notes | None = None, keys: Sequence[str] = ()) -> None:
+        """Add rows beside the stored ones, in ranges of `keys` if given."""
+        self._extend(self.paths, rows, keys, notes)
 
     def replace_days(self, rows: DataFrame, day: str, first_day: date | None = None) -> None:
         """Store rows in folders by month and `day`, replacing all days from `first_day` on, or else the whole table.
@@ -98,21 +115,20 @@ class StoredTable:
         """
         kept = []
         if first_day is not None:
-            rows = rows.where(f"{day} >= date'{first_day}'")
-            kept = list(self._folders_before(self.paths, first_day.isoformat()))
-        filed = grouped_for_folders(rows, [day]).withColumn("month", month_text(day))
-        self._commit(rows.schema, [*kept, self._write(filed, ["month", day])])
+            rows = rows.where(f"{day} >= {literal(first_day)}")
+            kept = [path for path, period in self._periods(self.paths, [first_day]) if period < first_day.isoformat()]
+        self._add_days(kept, rows, day)
+
+    def replace_listed_days(self, rows: DataFrame, day: str, days: Collection[date]) -> None:
+        """Like `replace_days`, for just these days."""
+        listed = set(map(date.isoformat, days))
+        kept = [path for path, period in self._periods(self.paths, days) if period not in listed]
+        self._add_days(kept, rows.where(F.col(day).isin(*days)), day)
 
     def upsert(self, changes: DataFrame, keys: Sequence[str], notes: Notes | None = None) -> None:
-        """Insert or replace rows by key; `changes` has one row per key."""
+        """Insert or replace rows by key."""
         self.merge(changes, keys, lambda stored: upserted(stored, changes, keys), notes)
 
-    def upsert_newer(
-        self, versions: DataFrame, keys: Sequence[str], version: Sequence[str], notes: Notes | None = None
-    ) -> None:
-        """Keep the row with the greatest `version` columns of each key, whether it is stored or among `versions`."""
-        self.merge(versions, keys, lambda stored: latest_per_key(stored.unionByName(versions), keys, version), notes)
-
     def merge(
         self,
         changes: DataFrame,
@@ -120,58 +136,71 @@ class StoredTable:
         combine: Callable[[DataFrame], DataFrame],
         notes: Notes | None = None,
     ) -> None:
-        """Rewrite the part of the table that holds the keys of `changes`.
+        """Rewrite the key ranges that hold the keys of `changes`.
 
-        `combine` gets the rows of the files holding such keys and returns what replaces them, changes included. Large
-        tables are written in key ranges; as new orders have new ids, most files are soon never touched again.
+        `combine` gets the rows of those ranges and returns what replaces them, changes included. As new orders have
+        new ids, most ranges are soon never touched again.
         """
-        if not self.paths:
-            rows, kept = combine(changes.where("false")), []
-        elif self._is_small():
-            rows, kept = combine(self.read()), []
-        else:
-            touched, kept = self._split_files(changes, keys)
-            rows = combine(self._read(touched)).repartitionByRange(*keys)
-        self._commit(rows.schema, [*kept, self._write(rows)], notes)
+        touched = self._paths_with(changes, keys)
+        stored = self._read(touched) if touched else (self._read([]) if self.exists else changes).where("false")
+        self._extend([path for path in self.paths if path not in touched], combine(stored), keys, notes)
 
     @property
     def _files(self) -> Location:
         return Location(self.folder.spark, self._state.get("folder", self.folder.path))
 
-    def _is_small(self) -> bool:
-        sizes = ((self._files / path).size() for path in self.paths)
-        return all(so_far <= REWRITE_WHOLE_BYTES for so_far in accumulate(sizes))
-
-    def _split_files(self, changes: DataFrame, keys: Sequence[str]) -> tuple[list[str], list[str]]:
-        """The table's files that hold one of the changed keys, and the others.
+    def _paths_with(self, changes: DataFrame, keys: Sequence[str]) -> list[str]:
+        """The paths that hold one of the changed keys.
 
         Only key columns are read, and Parquet statistics skip the files that lie wholly below the lowest changed key.
         """
-        stored, key = self.read(), F.struct(*keys).alias("key")
-        candidates = stored.where(F.isnull(keys[0]) | (F.col(keys[0]) >= changes.agg(F.min(keys[0])).scalar()))
-        hits = candidates.select(key, "_metadata.file_name").join(changes.select(key).distinct(), "key", "left_semi")
-        touched = {row.file_name for row in hits.select("file_name").distinct().collect()}
-        files = [file.split("/")[-2:] for file in stored.inputFiles()]
-        return (
-            [f"{write}/{name}" for write, name in files if name in touched],
-            [f"{write}/{name}" for write, name in files if name not in touched],
-        )
+        if not self.paths:
+            return []
+        key, lowest = F.struct(*keys).alias("key"), changes.agg(F.min(keys[0])).scalar()
+        candidates = self.read().where(F.isnull(keys[0]) | (F.col(keys[0]) >= lowest)).select(key, _path_of_row())
+        hits = candidates.join(changes.select(key).distinct(), "key", "left_semi")
+        return sorted(hits.agg(F.collect_set("path")).first()[0])
+
+    def _extend(self, kept: list[str], rows: DataFrame, keys: Sequence[str], notes: Notes | None) -> None:
+        if len(kept) > MAX_PATHS:
+            kept, rows = kept[: MAX_PATHS // 2], rows.unionByName(self._read(kept[MAX_PATHS // 2 :]))
+        written = self._write_ranges(rows, keys) if keys else [self._write(rows)]
+        latest = {}
+        if keys and written and dict(rows.dtypes).get(CREATED) == "timestamp_ntz":
+            ends = self._read(written, rows.schema).select(_path_of_row(), CREATED).groupBy("path").agg(F.max(CREATED))
+            latest = {path: (end or datetime.min).isoformat() for path, end in ends.collect()}
+        self._commit(rows.schema, [*kept, *written], notes, latest)
+
+    def _write_ranges(self, rows: DataFrame, keys: Sequence[str]) -> list[str]:
+        tasks_per_range = ceil(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")) / KEY_RANGES)
+        key_range = F.expr(f"spark_partition_id() div {tasks_per_range}")
+        ranged = rows.repartitionByRange(*keys).withColumn("range", key_range).sortWithinPartitions("range", *keys)
+        name = self._write(ranged, ["range"])
+        return [f"{name}/{folder}" for folder in (self.folder / name).children()]
+
+    def _add_days(self, kept: list[str], rows: DataFrame, day: str) -> None:
+        filed = grouped_for_folders(rows, [day]).withColumn("month", month_text(day))
+        self._commit(rows.schema, [*kept, self._write(filed, ["month", day])])
 
-    def _folders_before(self, paths: Iterable[str], day: str) -> Iterator[str]:
-        """The month and day folders within `paths` that lie wholly before a day."""
+    def _periods(self, paths: Iterable[str], days: Collection[date]) -> Iterator[tuple[str, str]]:
+        """The month folders within `paths`, each with its month; for the months of `days`, the day folders instead."""
+        months = {day.isoformat()[:7] for day in days}
         for path in paths:
             is_write, period = "/" not in path, path.rsplit("=", 1)[1]
-            if is_write or period == day[:7]:
-                yield from self._folders_before((f"{path}/{name}" for name in (self.folder / path).children()), day)
-            elif period < day:
-                yield path
+            if is_write or period in months:
+                yield from self._periods((f"{path}/{name}" for name in (self.folder / path).children()), days)
+            else:
+                yield path, period
 
     def _schema(self) -> StructType:
         return StructType.fromJson(self._state["schema"])
 
-    def _read(self, paths: Sequence[str]) -> DataFrame:
-        schema, root = self._schema(), self._files
-        rows = PARQUET.read(root.spark, schema, [(root / path).path for path in paths], basePath=root.path)
+    def _read(self, paths: Sequence[str], schema: StructType | None = None) -> DataFrame:
+        schema, root = schema or self._schema(), self._files
+        # A day is read from the name of its folder, while the number of a key range means nothing.
+        is_ranged = any("/range=" in path for path in paths)
+        options = {"recursiveFileLookup": "true"} if is_ranged else {"basePath": root.path}
+        rows = PARQUET.read(root.spark, schema, [(root / path).path for path in paths], **options)
         return rows.selectExpr(*schema.names)
 
     def _write(self, rows: DataFrame, folders: Sequence[str] = ()) -> str:
@@ -179,9 +208,23 @@ class StoredTable:
         PARQUET.write(rows, (self.folder / name).path, folders)
         return name
 
-    def _commit(self, schema: StructType, paths: list[str], notes: Notes | None = None) -> None:
-        self._save({"schema": schema.jsonValue(), "paths": paths, "notes": {**self.notes, **(notes or {})}})
+    def _commit(
+        self, schema: StructType, paths: list[str], notes: Notes | None = None, latest: Mapping[str, str] | None = None
+    ) -> None:
+        latest = {**self._state.get("latest", {}), **(latest or {})}
+        self._save(
+            {
+                "schema": schema.jsonValue(),
+                "paths": paths,
+                "latest": {path: latest[path] for path in paths if path in latest},
+                "notes": {**self.notes, **(notes or {})},
+            }
+        )
 
     def _save(self, state: dict) -> None:
         self._journal.append(state)
         self._state, self._rows = state, None
+
+
+def _path_of_row() -> Column:
+    return F.regexp_extract("_metadata.file_path", r"(write=[^/]+(/range=\d+)?)/[^/]+$", 1).alias("path")

@@ -31,6 +31,8 @@ def spark(tmp_path_factory):
 @pytest.fixture(scope="session")
 def samples() -> Path:
     """The folder that holds the sample inputs at several sizes."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1", pytrace=False)
     return Path(os.environ["TEST_DATA_DIR"])
 
 
@@ -48,9 +50,8 @@ def store(spark, tmp_path_factory) -> Store:
 @pytest.fixture
 def as_if_large(spark, monkeypatch):
     """Make every size check find the data large, and return a session that broadcasts nothing by itself."""
-    for limit in ("sizing.BROADCAST_BYTES", "sizing.ONE_TASK_BYTES", "sequences.HOT_GROUP_ROWS"):
+    for limit in ("sizing.BROADCAST_BYTES", "sequences.HOT_GROUP_ROWS"):
         monkeypatch.setattr(f"showledger.operators.{limit}", 0)
-    monkeypatch.setattr("showledger.sources.tables.REWRITE_WHOLE_BYTES", 0)
     session = spark.newSession()
     session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
     return session

@@ -4,18 +4,25 @@ All orders and payloads are made up for the tests.
 """
 
 import json
-from datetime import date, timedelta
+from datetime import date
 from decimal import Decimal
 from pathlib import Path
 
 import pytest
 
-from showledger.jobs import detail, incremental, ingest, summaries
-from showledger.jobs.loading import copy_changes, loaded_deliveries
+from showledger.jobs import detail, incremental, ingest, intraday, platform, summaries
+from showledger.jobs.loading import delivery_log
+from showledger.jobs.progress import Progress
 from showledger.plans.feeds import COMMISSION_INCOME
 from showledger.plans.warehouse import Warehouse
 from showledger.sources.tables import StoredTable
-from tests.support import LIVE_ACCOUNT, assert_matches_sql, assert_same_rows, at, frame, poll, write_inputs
+from showledger.streaming.orders import stream_order_upsert
+from tests.support import LIVE_ACCOUNT, assert_matches_sql, assert_same_rows, at, poll, write_inputs
+
+
+def loaded_deliveries(store, name) -> dict[str, int]:
+    log = delivery_log(store, name)
+    return {delivery: log.entry(delivery)["rows"] for delivery in log.done_steps()}
 
 
 def test_orders_land_by_fetch_day_and_a_later_run_loads_only_what_is_new(spark, store, tmp_path):
@@ -26,7 +33,7 @@ def test_orders_land_by_fetch_day_and_a_later_run_loads_only_what_is_new(spark,
     current = ingest.ods_orders(spark, grown, store.folder.path)
 
     assert_same_rows(current.select("oid", "cps_order_status"), [(7, 50), (8, 30)])
-    assert loaded_deliveries(store.table("ods_orders")) == {"up_to=2": 1, "up_to=3": 1, "up_to=4": 1}
+    assert loaded_deliveries(store, "ods_orders") == {"up_to=2": 1, "up_to=3": 1, "up_to=4": 1}
     assert [row.arrival_no for row in store.table("ods_orders_rejects").read().collect()] == [2]
     ready = Path(store.folder.path, "inbox/ods_orders/ready")
     assert list(ready.glob("up_to=2/fetch_month=2025-03/fetch_day=2025-03-05/*.json.snappy"))
@@ -44,7 +51,7 @@ def test_a_delivery_is_marked_only_once_its_rows_are_stored(spark, store, tmp_pa
         broken.setattr(StoredTable, "_write", lambda *_: 1 / 0)
         with pytest.raises(ZeroDivisionError):
             ingest.ods_recreation(spark, data_dir, store.folder.path)
-    assert loaded_deliveries(store.table("ods_recreation")) == {}
+    assert loaded_deliveries(store, "ods_recreation") == {}
     assert list(Path(store.folder.path).glob("inbox/ods_recreation/ready/*/account_id=42/*.csv"))
 
     loaded = ingest.ods_recreation(spark, data_dir, store.folder.path)
@@ -63,33 +70,71 @@ def test_a_crawler_can_deliver_its_own_files_but_not_with_other_columns(spark, s
     assert_same_rows(deliver("monday", columns), [(5, 6, None, "paid", "Tea", None, Decimal("1.5"), None)])
     with pytest.raises(Exception, match="FAILED_READ_FILE"):
         deliver("tuesday", reversed(columns))
-    assert loaded_deliveries(store.table("ods_commission_income")) == {"monday": 1}
+    assert loaded_deliveries(store, "ods_commission_income") == {"monday": 1}
 
 
 def test_listings_keep_their_first_title_across_deliveries_and_junk_is_set_aside(spark, store, tmp_path):
     first, later = ({"activityId": 1, "itemId": 2, "itemTitle": t, "itemPrice": p} for t, p in (("old", 5), ("new", 9)))
     junk = ['{"activityId": 1, "itemId": 2', '{"activityId": 1}', '{"activityId": 1, "itemId": 2} x', None]
+    junk += [json.dumps(later) + ending for ending in ("] junk", "} junk", ', "is_closed": true} junk')]
     payloads = [
         {"arrival_no": number, "feed": "listing", "fetched_at": at("2025-03-01"), "payload": text}
         for number, text in enumerate([json.dumps(first), *junk, json.dumps(later)])
     ]
     listings = ingest.dwd_listings(spark, write_inputs(tmp_path, activity_payloads=payloads), store.folder.path)
     assert_same_rows(listings.select("item_title", "item_price"), [("old", Decimal("0.09"))])
-    assert len(loaded_deliveries(store.table("dwd_listings"))) == 2
+    assert len(loaded_deliveries(store, "dwd_listings")) == 2
     assert_same_rows(store.table("dwd_listings_rejects").read().select("payload"), zip(junk))
 
 
-def test_any_platform_table_is_copied_from_where_the_last_window_ended(spark, store):
-    schema = "id int, note string, changed timestamp_ntz"
-    rows = [(1, "a", at("2025-01-01")), (1, "border", at("2025-01-02")), (2, "b", at("2025-01-04")), (3, "c", None)]
-    assert_same_rows(copy_changes(store, "t", frame(spark, schema, rows), ["id"], "changed"), rows[1:3])
-    assert store.table("t").notes == {"window_begin": "2025-01-03T00:00:00", "window_end": "2025-01-04T00:00:00"}
+def test_a_payload_time_may_be_negative_only_as_a_number(spark, tmp_path):
+    payload = json.dumps({"activityId": 1, "activityBeginTime": -5000, "activityEndTime": "-5000"})
+    data_dir = write_inputs(tmp_path, activity_payloads=[{"arrival_no": 1, "feed": "activity", "payload": payload}])
+    times = ingest.dim_activities(spark, data_dir).select("activity_begin_time", "activity_end_time")
+    assert_same_rows(times, [(at("1970-01-01 07:59:55"), None)])
+
+
+@pytest.mark.parametrize("job", [ingest.ods_orders, ingest.ods_mcn_orders, stream_order_upsert])
+def test_a_backfill_of_lower_arrival_numbers_is_loaded(spark, store, tmp_path, job):
+    for number in (2, 1):
+        line = {"arrival_no": number, "feed": "mcn_order", "file_path": "mcn_order/a.json", "oid": number}
+        polls = [poll(number, number, "2025-03-01", "2025-03-01")]
+        data_dir = write_inputs(tmp_path / str(number), cps_orders=polls, crawled_orders=[line])
+        loaded = job(spark, data_dir, store.folder.path)
+    assert_same_rows(loaded.select("oid"), [(1,), (2,)])
 
-    logged_late, newer = (4, "logged late", at("2025-01-03 12:00")), (2, "d", at("2025-01-05"))
-    grown = frame(spark, schema, [*rows, logged_late, newer])
-    assert_same_rows(copy_changes(store, "t", grown, ["id"], "changed", windows=1), [rows[1], newer])
-    caught_up = copy_changes(store, "t", grown, ["id"], "changed", windows=1, overlap=timedelta(days=2))
-    assert_same_rows(caught_up, [rows[1], newer, logged_late])
+
+def save(version_id, product_id, time):
+    return {"version_id": version_id, "product_id": product_id, "updated_at": time and at(time)}
+
+
+def test_products_resume_from_the_last_window_and_reach_back_for_a_save_logged_late(spark, store, tmp_path):
+    saves = [save(1, 1, "2025-01-01"), save(2, 1, "2025-01-04"), save(3, 2, "2025-01-10"), save(4, 3, None)]
+    saves += [save(5, 2, "2025-01-13"), save(6, 4, "2025-01-06")]
+    for count, windows in ((4, 3), (5, 1), (6, 1), (6, 1)):
+        data_dir = write_inputs(tmp_path / str(count), product_versions=saves[:count])
+        products = platform.ods_products(spark, data_dir, store.folder.path, windows)
+    assert_same_rows(products.select("product_id", "version_id"), [(1, 2), (2, 5), (4, 6)])
+    logged = platform.window_log(store, "products").entries()
+    days = [(at(entry["begin"]).day, at(entry["end"]).day, entry["rows"]["product_versions"]) for entry in logged]
+    assert days == [(1, 4, 2), (4, 7, 1), (7, 10, 1), (10, 13, 2), (6, 13, 3)]
+
+
+def test_a_shared_window_is_finished_only_when_all_tables_have_it(spark, store, tmp_path, monkeypatch):
+    changed = {"updated_at": at("2025-01-01")}
+    firms = [{"supplier_id": n, "class_ids": ids, **changed} for n, ids in enumerate([None, [], ['a,"b"', None, ""]])]
+    users = [{"user_id": "", "user_name": "NULL", "mobile": "", **changed}]
+    data_dir, merge = write_inputs(tmp_path, supplier_firms=firms, staff_users=users), StoredTable.merge
+    with monkeypatch.context() as broken, pytest.raises(ZeroDivisionError):
+        broken.setattr(StoredTable, "merge", lambda *call: 1 / 0 if call[2] == ["user_id"] else merge(*call))
+        platform.platform_sync(spark, data_dir, store.folder.path, windows=1)
+    assert len(platform.window_log(store, "platform")) == 0
+
+    checks = platform.platform_sync(spark, data_dir, store.folder.path, windows=1)
+    expected = [("", 4, 4), ("0", 8, 0), ("1", 7, 0), ("2", 7, 5)]
+    assert_same_rows(checks.select("row_key", "null_count", "text_length"), expected)
+    stored = store.table("ods_suppliers").read().orderBy("supplier_id").collect()
+    assert [row.class_ids for row in stored] == [firm["class_ids"] for firm in firms]
 
 
 def test_rows_gone_from_a_sheet_leave_its_table(spark, store, tmp_path):
@@ -142,10 +187,10 @@ def test_a_delivery_that_moves_an_order_empties_its_old_day_and_can_be_applied_t
     data_dir = write_inputs(tmp_path, cps_orders=polls, shop_accounts=[LIVE_ACCOUNT])
     days = incremental.dws_sales_incremental(spark, data_dir, store.folder.path)
     assert_same_rows(days.select("order_date", "rebuilt"), [(date(2025, 4, 1), False), (date(2025, 4, 12), True)])
-    assert store.table("ods_orders").notes == {"rebuild_from": "2025-04-10"}
+    assert Progress(store).history()[-1]["rebuild_from"] == "2025-04-10"
 
     warehouse = Warehouse(spark, data_dir)
-    incremental.apply_delivery(warehouse, store, warehouse["cps_orders"].where("arrival_no = 3"))
+    intraday.apply_delivery(warehouse, store, {"cps_orders": warehouse["cps_orders"].where("arrival_no = 3")})
     sales = store.table("dws_sales_daily")
     assert_matches_sql(sales.read(), "dws_sales_daily", data_dir)
     assert any(path.startswith("write=v00000001") and path.endswith("2025-04-01") for path in sales.paths)

@@ -47,6 +47,13 @@ def test_a_resumed_refresh_writes_each_table_once_and_ends_like_an_unbroken_one(
     assert logged == {"state": "done", "rows": len(run_sql("dwd_orders", odd_dir)[1])}
 
 
+def test_a_refresh_stores_both_sides_of_the_products_and_the_rows_without_a_key(spark, refreshed, odd_dir):
+    keyless = Warehouse(spark, odd_dir)["cps_orders"].where("oid is null").count()
+    assert refreshed.table("ods_orders_rejects").read().count() == keyless > 0
+    for side in ("bd", "anchor"):
+        assert {row.sourcing for row in refreshed.table(f"dwd_products_{side}").read().collect()} == {side}
+
+
 def test_a_second_refresh_changes_nothing(spark, refreshed, odd_dir):
     before = file_stamps(refreshed.folder.path)
     assert refresh(spark, odd_dir, refreshed.folder.path, DEFAULT_RUN_TIME)

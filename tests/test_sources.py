@@ -61,7 +61,7 @@ def test_replacing_days_drops_emptied_days_and_leaves_earlier_files_alone(spark,
     assert before.items() <= file_stamps(table.folder.path).items()
 
 
-def test_a_merge_into_a_large_table_rewrites_only_the_files_with_changed_keys(spark, tmp_path, as_if_large):
+def test_a_merge_rewrites_only_the_folders_with_changed_keys(spark, tmp_path):
     table = StoredTable(Location(spark, tmp_path / "a table"))
     for rows in ([(1, "a"), (2, "a")], [(10, "a"), (None, "a")], [(20, "a")]):
         table.append(frame(spark, PAIRS, rows).coalesce(1))
@@ -76,6 +76,15 @@ def test_a_merge_into_a_large_table_rewrites_only_the_files_with_changed_keys(sp
     assert_same_rows(table.read(), [(1, "a"), (2, "d"), (10, "a"), (None, "b"), (20, "a"), (30, "d"), (40, "c")])
 
 
+def test_the_paths_of_a_table_stay_few_however_often_it_is_appended_to(spark, store, monkeypatch):
+    monkeypatch.setattr("showledger.sources.tables.MAX_PATHS", 2)
+    table = store.table("t")
+    for number in range(6):
+        table.append(frame(spark, PAIRS, [(number, "a")]))
+    assert len(table.paths) <= 3
+    assert_same_rows(table.read(), [(number, "a") for number in range(6)])
+
+
 @pytest.mark.parametrize("file_format", [CSV, JSON], ids=["csv", "json"])
 @settings(max_examples=4, deadline=None, derandomize=True, database=None)
 @example([*TEXTS, None, '""', '\\"', "\r", "\n\n", '"\0', "\ufeffx", "x" * 300_000])
