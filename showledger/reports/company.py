@@ -11,7 +11,7 @@ from showledger.functions.money import YUAN, ratio, total
 from showledger.functions.values import literal, within
 from showledger.operators.totals import stacked, sum_by, sum_with_totals
 from showledger.plans.labels import SLICES
-from showledger.plans.people import anchor_terms
+from showledger.plans.people import anchor_terms, mentorships
 from showledger.plans.targets import MONTH_AND_ANCHOR, monthly_by_anchor, monthly_slices, running_month_targets
 from showledger.plans.warehouse import Warehouse
 from showledger.run_dates import DEFAULT_RUN_TIME, month_to_date, yesterday
@@ -49,7 +49,7 @@ def project_days(anchor_days: DataFrame, slices: DataFrame, run_time: datetime)
 
 
 def _company_days(warehouse: Warehouse) -> DataFrame:
-    return project_days(*warehouse.tables("anchor_days", "dws_slices"), warehouse.run_time)
+    return project_days(*warehouse.with_orders_pinned().tables("anchor_days", "dws_slices"), warehouse.run_time)
 
 
 def company_daily(
@@ -94,7 +94,7 @@ def segment_figures(days: DataFrame, accounts: DataFrame, run_time: datetime) ->
 
     Every project counts once: an apprentice who is a mentor in turn has a line of their own.
     """
-    apprentices = anchor_terms(accounts, "mentor").where("mentor is not null").toDF("project", "taught_by")
+    apprentices = mentorships(accounts).toDF("project", "taught_by")
     mentors = apprentices.selectExpr("taught_by as project", "true as is_mentor").distinct()
     segment = """case when is_slice then 'slices'
                       when is_mentor then 'mentor'
@@ -116,6 +116,36 @@ def company_segments(spark: SparkSession, data_dir: str, run_time: datetime = DE
     return segment_figures(_company_days(warehouse), warehouse["dim_accounts"], run_time)
 
 
+def segment_targets(days: DataFrame, targets: DataFrame, accounts: DataFrame, run_time: datetime) -> DataFrame:
+    """The month's sales against target for each mentor, each mentor's team, the other anchors and the slices.
+
+    Only anchors with an account in a live line count, each in one segment. A segment has a row even without sales.
+    """
+    live = accounts.where("line in ('special', 'ecommerce', 'other') and anchor_name is not null")
+    apprentices = mentorships(live)
+    mentors = apprentices.selectExpr("mentor as anchor_name", "true as is_mentor").distinct()
+    anchors = live.select("anchor_name").distinct().join(apprentices, "anchor_name", "left")
+    members = anchors.join(mentors, "anchor_name", "left").selectExpr(
+        "anchor_name",
+        "false as is_slice",
+        "case when is_mentor then 'mentor' when mentor is not null then 'team' else 'others' end as segment_kind",
+        "if(is_mentor, anchor_name, mentor) as segment_name",
+    )
+    clips = days.sparkSession.sql(f"select '{SLICES}' as anchor_name, true as is_slice, 'slices' as segment_kind")
+    sold = sum_by(days, [F.expr("project as anchor_name"), "is_slice"], ["final_gmv", "income"])
+    wanted = sum_by(running_month_targets(targets, run_time), ["anchor_name"], ["final_target"])
+    entries = stacked(members, clips).join(sold, ["anchor_name", "is_slice"], "left")
+    segment, attainment = ["segment_kind", "segment_name"], ratio("final_gmv", "final_target").alias("attainment")
+    summed = sum_by(entries.join(wanted, "anchor_name", "left"), segment, ["final_gmv", "final_target", "income"])
+    return summed.select(*segment, "final_gmv", "final_target", attainment, "income")
+
+
+def company_segment_targets(spark: SparkSession, data_dir: str, run_time: datetime = DEFAULT_RUN_TIME) -> DataFrame:
+    """Set the running month's final GMV and income against the target of each mentor, team, the rest and the slices."""
+    warehouse = Warehouse(spark, data_dir, run_time)
+    return segment_targets(_company_days(warehouse), *warehouse.tables("ods_targets", "dim_accounts"), run_time)
+
+
 def project_ranking(sales: DataFrame, slices: DataFrame, targets: DataFrame, accounts: DataFrame) -> DataFrame:
     """Each month's projects with sales or a target, ranked by final GMV after the slice business, which is pinned."""
     entries = stacked(monthly_by_anchor(sales, ["final_gmv"]), monthly_slices(slices, ["final_gmv"]), targets)

@@ -98,9 +98,14 @@ def bd_weekly_gmv(spark: SparkSession, data_dir: str) -> DataFrame:
     return weekly_gmv_by_source(Warehouse(spark, data_dir)["dws_sales_owned"])
 
 
+def mentored_anchors(accounts: DataFrame) -> DataFrame:
+    """The anchors whom BDs are expected to supply: all who have a mentor on any account."""
+    return accounts.where("mentor is not null and anchor_name is not null").select("anchor_name").distinct()
+
+
 def anchor_coverage(owned_sales: DataFrame, accounts: DataFrame) -> DataFrame:
     """Products placed per week, BD and anchor, and how many of all apprentice anchors the BD reached that week."""
-    apprentices = accounts.where("mentor is not null and anchor_name is not null").select("anchor_name").distinct()
+    apprentices = mentored_anchors(accounts)
     placements = (
         owned_sales.where(f"bd_name is not null and origin_gmv >= {PLACEMENT_GMV}")
         .groupBy(monday_of("order_date").alias("week_start"), "bd_name", "anchor_name")

@@ -3,13 +3,13 @@
 from collections.abc import Sequence
 from datetime import datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from showledger.functions.money import ratio
+from showledger.functions.money import YUAN, ratio
 from showledger.functions.values import literal, within
 from showledger.operators.totals import by_day_and_month, stacked, sum_by, sum_with_totals
-from showledger.plans.people import anchor_terms
+from showledger.plans.people import anchor_terms, mentorships
 from showledger.plans.sales import SALE_VALUES
 from showledger.plans.targets import MONTH_AND_ANCHOR, live_targets, monthly_by_anchor, running_month_targets
 from showledger.plans.warehouse import Warehouse
@@ -23,6 +23,25 @@ _SALE_FIGURES = (*SALE_VALUES, "origin_orders", "final_orders")
 _MORNING_FIGURES = (*(f"yesterday_{name}" for name in _SALE_FIGURES), *_SALE_FIGURES, "final_target")
 
 
+def _returns_and_rates() -> list[Column]:
+    return [
+        F.expr("origin_orders - final_orders as return_orders"),
+        ratio("final_gmv", "origin_gmv").alias("final_rate"),
+        ratio("commission", "final_gmv").alias("commission_rate"),
+        ratio("origin_orders - final_orders", "origin_orders").alias("return_rate"),
+    ]
+
+
+def _publish_by_grain(store: Store, name: str, figures: DataFrame, first_by: str) -> DataFrame:
+    report, order = store.save(name, figures), [first_by, "anchor_name", F.desc("origin_gmv"), "item_id"]
+
+    def publish(grain: str) -> None:
+        store.sheet(f"{name}_{grain}").replace(report.where(F.col("grain") == grain), order)
+
+    in_parallel(store.spark, publish, GRAINS)
+    return report
+
+
 def anchor_figures(sales: DataFrame) -> DataFrame:
     """Each anchor's sums and rates per day and per month, in total and per account and item."""
     anchor_keys, item_keys = ["grain", "period_start", "anchor_name"], ["account_id", "item_id", "item_title"]
@@ -33,25 +52,15 @@ def anchor_figures(sales: DataFrame) -> DataFrame:
         "anchor_name",
         *item_keys,
         *SALE_VALUES,
-        F.expr("origin_orders - final_orders as return_orders"),
-        ratio("final_gmv", "origin_gmv").alias("final_rate"),
-        ratio("commission", "final_gmv").alias("commission_rate"),
-        ratio("origin_orders - final_orders", "origin_orders").alias("return_rate"),
+        *_returns_and_rates(),
         ratio("final_gmv", "final_orders").alias("avg_price"),
     )
 
 
 def anchor_performance(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Publish each anchor's sales, commission and returns in four sheets: by day and month, per item and in total."""
-    store = Store(spark, output_dir)
-    report = store.save("anchor_performance", anchor_figures(Warehouse(spark, data_dir)["dws_sales_daily"]))
-
-    def publish(grain: str) -> None:
-        order = ["period_start", "anchor_name", F.desc("origin_gmv"), "item_id"]
-        store.sheet(f"anchor_performance_{grain}").replace(report.where(F.col("grain") == grain), order)
-
-    in_parallel(spark, publish, GRAINS)
-    return report
+    report = anchor_figures(Warehouse(spark, data_dir)["dws_sales_daily"])
+    return _publish_by_grain(Store(spark, output_dir), "anchor_performance", report, "period_start")
 
 
 def target_success(sales: DataFrame, targets: DataFrame) -> DataFrame:
@@ -130,5 +139,38 @@ def team_month_to_date(spark: SparkSession, data_dir: str, run_time: datetime =
 def apprentice_month_to_date(spark: SparkSession, data_dir: str, run_time: datetime = DEFAULT_RUN_TIME) -> DataFrame:
     """Give each mentor the morning figures of their apprentices, one by one and together."""
     warehouse = Warehouse(spark, data_dir, run_time)
-    apprentices = warehouse["dim_accounts"].where("mentor is not null").select("anchor_name", "mentor").distinct()
-    return morning_card(_month_of(warehouse).join(apprentices, "anchor_name"), ["mentor"])
+    return morning_card(_month_of(warehouse).join(mentorships(warehouse["dim_accounts"]), "anchor_name"), ["mentor"])
+
+
+def apprentice_figures(sales: DataFrame, accounts: DataFrame, run_time: datetime) -> DataFrame:
+    """Per mentor and apprentice: sales, incomes and returns of yesterday and of the month, in total and per item."""
+    first_day, last_day = month_to_date(run_time)
+    periods = f"stack(2, 'day', {literal(last_day)}, 'month', {literal(first_day)}) as (grain, period_start)"
+    entries = (
+        sales.where(within("order_date", first_day, last_day))
+        .join(mentorships(accounts), "anchor_name")
+        .selectExpr("*", periods)
+        .where("order_date >= period_start")
+    )
+    pair, item = ["mentor", "grain", "period_start", "anchor_name"], ["account_id", "item_id", "item_title"]
+    amounts = ["origin_gmv", "final_gmv", "estimated_income", "service_income", "commission"]
+    return sum_with_totals(entries, [*pair, *item], [*amounts, "origin_orders", "final_orders"], totals=[pair]).select(
+        "mentor",
+        F.expr("if(is_total, grain, grain || '_item') as grain"),
+        "period_start",
+        "anchor_name",
+        *item,
+        *amounts,
+        F.expr(f"cast(origin_gmv - final_gmv as {YUAN}) as return_gmv"),
+        *_returns_and_rates(),
+        F.when(F.col("is_total"), ratio("final_gmv", "final_orders")).alias("avg_price"),
+    )
+
+
+def apprentice_team_sheets(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, run_time: datetime = DEFAULT_RUN_TIME
+) -> DataFrame:
+    """Publish the mentors' team workbook in four sheets: yesterday and the month, per item and per apprentice."""
+    inputs = Warehouse(spark, data_dir, run_time).tables("dws_sales_daily", "dim_accounts")
+    report = apprentice_figures(*inputs, run_time)
+    return _publish_by_grain(Store(spark, output_dir), "apprentice_team", report, "mentor")

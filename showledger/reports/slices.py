@@ -6,13 +6,17 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from showledger.functions.money import FEE, loss_rate, total
-from showledger.functions.values import literal
+from showledger.functions.values import literal, within
 from showledger.operators.sequences import ordered_groups
-from showledger.operators.totals import by_day_and_month, sum_by, sum_with_totals
+from showledger.operators.totals import by_day_and_month, stacked, sum_by, sum_with_totals
+from showledger.plans.labels import UNASSIGNED
 from showledger.plans.warehouse import Warehouse
 from showledger.run_dates import DEFAULT_RUN_TIME, month_to_date
 from showledger.scratch import materialize
 
+_MEASURES = ("origin_gmv", "final_gmv", "origin_orders", "total_income")
+_TOTAL_INCOME = f"cast(estimated_income + service_income as {FEE})"
+
 
 def sales_by_seller(slices: DataFrame) -> DataFrame:
     """Slice sales per day and month, channel and seller, with channel subtotals and grand totals.
@@ -23,14 +27,13 @@ def sales_by_seller(slices: DataFrame) -> DataFrame:
     labelled = slices.withColumns(
         {
             "seller_label": F.expr(f"concat(channel, '(', coalesce({seller}, '-'), ')')"),
-            "total_income": F.expr(f"cast(estimated_income + service_income as {FEE})"),
+            "total_income": F.expr(_TOTAL_INCOME),
         }
     )
-    measures = ["origin_gmv", "final_gmv", "origin_orders", "total_income"]
-    periods = by_day_and_month(sum_by(labelled, ["order_date", "channel", "seller_label"], measures), "order_date")
+    periods = by_day_and_month(sum_by(labelled, ["order_date", "channel", "seller_label"], _MEASURES), "order_date")
     period = ["grain", "period_start"]
     subtotals = [[*period, "channel"], period]
-    return sum_with_totals(periods, [*period, "channel", "seller_label"], measures, subtotals).drop("is_total")
+    return sum_with_totals(periods, [*period, "channel", "seller_label"], _MEASURES, subtotals).drop("is_total")
 
 
 def slice_sales(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -38,6 +41,34 @@ def slice_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     return sales_by_seller(Warehouse(spark, data_dir)["dws_slices"])
 
 
+def sales_by_owner(slices: DataFrame, accounts: DataFrame, run_time: datetime) -> DataFrame:
+    """Yesterday's and the month's slice sales per owner of the selling account, for the network, and in total."""
+    first_day, last_day = month_to_date(run_time)
+    this_month = slices.where(within("order_date", first_day, last_day))
+    periods = f"explode(if(order_date = {literal(last_day)}, array('month', 'yesterday'), array('month'))) as period"
+    keys = ["order_date", "channel", "account_id"]
+    entries = (
+        sum_by(this_month.withColumn("total_income", F.expr(_TOTAL_INCOME)), keys, _MEASURES)
+        .join(accounts.select("account_id", "anchor_name"), "account_id", "left")
+        .selectExpr(
+            periods,
+            "if(channel = 'mcn', 'mcn', 'owner') as row_kind",
+            f"if(channel = 'mcn', null, coalesce(anchor_name, '{UNASSIGNED}')) as owner_name",
+            *_MEASURES,
+        )
+    )
+    # An entry of no kind per period gives that period a total even without sales.
+    padded = stacked(entries, slices.sparkSession.sql("select explode(array('month', 'yesterday')) as period"))
+    summed = sum_with_totals(padded, ["period", "row_kind", "owner_name"], _MEASURES, totals=[["period"]])
+    labelled = summed.withColumn("row_kind", F.expr("if(is_total, 'total', row_kind)")).drop("is_total")
+    return labelled.where("row_kind is not null")
+
+
+def slice_owner_sales(spark: SparkSession, data_dir: str, run_time: datetime = DEFAULT_RUN_TIME) -> DataFrame:
+    """Report yesterday's and the running month's slice sales by account owner, with the agency network apart."""
+    return sales_by_owner(*Warehouse(spark, data_dir, run_time).tables("dws_slices", "dim_accounts"), run_time)
+
+
 def _ranked(items: DataFrame, orders: str, name: str) -> DataFrame:
     """Rank the items of each channel, most orders first. A channel can hold the whole catalogue."""
     keyed = items.withColumn("_fewer_orders", -F.col(orders))

@@ -1,8 +1,8 @@
 WITH segmented AS (
     SELECT d.*, order_date = '2025-04-20' AS last_day,
            CASE WHEN is_slice THEN 'slices'
-                WHEN project IN (SELECT mentor FROM lowest_accounts) THEN 'mentor'
-                WHEN a.mentor IS NOT NULL THEN 'apprentices'
+                WHEN project IN (SELECT mentor FROM lowest_accounts WHERE mentor <> anchor_name) THEN 'mentor'
+                WHEN a.mentor <> project THEN 'apprentices'
                 ELSE 'others' END AS segment,
            a.mentor AS taught_by
     FROM company_daily d

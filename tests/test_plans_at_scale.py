@@ -9,7 +9,7 @@ from showledger.cli import find_jobs
 from showledger.operators.lookups import lookup
 from showledger.operators.versions import latest_per_key
 from showledger.plans.warehouse import TABLES, Warehouse
-from showledger.reports import delivery, merchandising
+from showledger.reports import company, delivery, merchandising
 from showledger.session import in_parallel
 from tests.odd_inputs import odd_tables, with_hot_keys
 from tests.support import assert_matches_sql, write_inputs
@@ -40,6 +40,11 @@ def test_order_feeds_are_shuffled_once_however_many_are_joined(as_if_large, odd_
     assert plan.count("Exchange hashpartitioning") == plan.count("FileScan") == 5
 
 
+def test_a_report_that_sums_orders_in_three_ways_reduces_the_polls_once(spark, odd_dir):
+    read = company.company_month_to_date(spark, odd_dir).inputFiles()
+    assert not any("cps_orders" in file for file in read)
+
+
 def test_a_report_reads_only_the_inputs_and_fields_it_needs(spark, odd_dir, plan_of):
     plan = plan_of(delivery.delivery_rate_buckets(spark, odd_dir), "formatted")
     assert "product_view:array<struct<item_id:string,item_title:string>>" in plan
