@@ -41,8 +41,8 @@ def top_inner_products(
     smallest vector, while a repeated candidate can be listed twice. `block_components` bounds the numbers that a task
     holds of either side and does not change the result.
     """
-    exact = all(isinstance(rows.schema["embedding"].dataType.elementType, IntegralType) for rows in (queries, candidates))
-    number = "long" if exact else "double"
+    kinds = [rows.schema["embedding"].dataType.elementType for rows in (queries, candidates)]
+    number = "long" if all(isinstance(kind, IntegralType) for kind in kinds) else "double"
     queries = checkpointed(_usable(queries, number).groupBy("vec_id").agg(F.min("embedding").alias("embedding")))
     candidates = checkpointed(_usable(candidates, number).withColumn("turn", F.monotonically_increasing_id()))
     query_blocks = _blocks(queries, block_components)
@@ -120,7 +120,8 @@ class _Leaders:
 
     def table(self) -> pa.Table:
         taken = np.nonzero(self._scores != self._vacant)
-        return pa.table({"query_id": self._query_ids[taken[0]], "vec_id": self._ids[taken], "score": self._scores[taken]})
+        columns = [self._query_ids[taken[0]], self._ids[taken], self._scores[taken]]
+        return pa.table(columns, ["query_id", "vec_id", "score"])
 
 
 def _search_block(asked: pa.Table, offered: pa.Table, k: int, skip_own_id: bool) -> pa.Table:

@@ -37,7 +37,8 @@ def sample(samples) -> dict[str, pa.Table]:
 
 
 def write_folder(folder, tables: dict[str, pa.Table], extra_texts=()) -> str:
-    extra = pa.Table.from_pylist([{"doc_id": id_, "text": text} for id_, text in extra_texts], tables["documents"].schema)
+    added = [{"doc_id": doc_id, "text": text} for doc_id, text in extra_texts]
+    extra = pa.Table.from_pylist(added, tables["documents"].schema)
     for name, rows in (tables | {"documents": pa.concat_tables([tables["documents"], extra])}).items():
         pq.write_table(rows, folder / f"{name}.parquet")
     return str(folder)
@@ -100,7 +101,8 @@ def test_held_out_accuracy(spark, samples, sample, job, table, truth, prediction
 
 def test_nearest_embeddings_equal_their_sql(spark, samples, sample):
     with duckdb.connect() as connection:
-        expected = connection.register("embeddings", sample["embeddings"]).sql(queries.NEAREST_EMBEDDINGS_SQL).fetchall()
+        connection.register("embeddings", sample["embeddings"])
+        expected = connection.sql(queries.NEAREST_EMBEDDINGS_SQL).fetchall()
     found = queries.nearest_embeddings(spark, str(samples / "sf0.01"))
     assert found.dtypes == [("query_id", "bigint"), ("rank", "int"), ("vec_id", "bigint"), ("score", "bigint")]
     assert sorted(found.collect()) == sorted(expected)
@@ -115,7 +117,8 @@ def test_each_stage_of_the_pipeline_takes_effect(spark, sample, tmp_path, tokeni
         return " ".join(" ".join(rng.choices(vocabulary, k=12)).capitalize() + "." for _ in range(12))
 
     clean, own, leak = fresh(), fresh(), sample["benchmark"]["text"][0].as_py().upper()
-    planted = {-9: clean, -8: clean, -7: f"{own}\n{clean}", -6: f"{fresh()} {leak} {fresh()}", -5: "buy$$$ now### " * 90}
+    junk = "buy$$$ now### " * 90
+    planted = {-9: clean, -8: clean, -7: f"{own}\n{clean}", -6: f"{fresh()} {leak} {fresh()}", -5: junk}
     rows = by_id(corpus_pipeline.run(spark, write_folder(tmp_path, sample, planted.items())))
 
     library = Tokenizer.from_file(str(tokenizer_dir / queries.TOKENIZER_FILE))
