@@ -23,9 +23,11 @@ def test_an_update_two_days_after_a_refresh_equals_a_full_build_even_after_a_cra
     shipped_then = {**poll(11, 1, "2025-04-02 12:00", "2025-04-18 12:00"), "send_time": millis("2025-04-18 12:00")}
     known = [shipped_then, poll(12, 2, "2025-03-10 12:00", "2025-04-11"), poll(13, 3, "2025-04-12 12:00", "2025-04-13")]
     known += [network_poll(14, 4, "2025-04-15 12:00")]
-    moved, backfilled = poll(15, 2, "2025-04-10 12:00", "2025-04-19 12:00"), poll(1, 5, "2025-04-05 12:00", "2025-04-06")
+    moved = poll(15, 2, "2025-04-10 12:00", "2025-04-19 12:00")
+    backfilled = poll(1, 5, "2025-04-05 12:00", "2025-04-06")
     accounts, folder = [LIVE_ACCOUNT, NETWORK_ACCOUNT], store.folder.path
-    refresh(spark, write_inputs(tmp_path / "1", cps_orders=known, shop_accounts=accounts), folder, at("2025-04-19 01:00"))
+    that_night = write_inputs(tmp_path / "1", cps_orders=known, shop_accounts=accounts)
+    refresh(spark, that_night, folder, at("2025-04-19 01:00"))
 
     clip = {"feed": "recreation", "file_path": "recreation/1/a.csv", "order_create_time": "2025-04-12 12:00:00"}
     raw = write_inputs(
@@ -80,7 +82,8 @@ def test_a_channel_job_keeps_the_table_of_all_channels_current(spark, store, tmp
 
 
 def test_owned_days_are_made_from_the_stored_days_without_any_order(spark, store, tmp_path):
-    raw = write_inputs(tmp_path, cps_orders=[poll(1, 1, "2025-04-20 12:00", "2025-04-21")], shop_accounts=[LIVE_ACCOUNT])
+    polls = [poll(1, 1, "2025-04-20 12:00", "2025-04-21")]
+    raw = write_inputs(tmp_path, cps_orders=polls, shop_accounts=[LIVE_ACCOUNT])
     store_missing_tables(Warehouse(spark, raw), store, ["dws_sales_daily", "dwd_item_periods"])
     owned = summaries.dws_sales_owned(spark, store.folder.path, first_day=date(2025, 4, 20))
     assert_same_rows(owned.select("origin_gmv"), [(100,)])
@@ -103,8 +106,8 @@ def test_a_late_handover_replaces_only_the_days_that_change_hands(spark, store,
         ],
     )
     compared = restatement.sales_owner_restatement(spark, raw, store.folder.path).drop("month_text")
-    expected = [("Ann", True, 0, 1, 0, 100, 0, 10), ("Bo", True, 1, 0, 100, 0, 10, 0), (None, False, 1, 1, 100, 100, 0, 0)]
-    assert_same_rows(compared, expected)
+    moved = [("Ann", True, 0, 1, 0, 100, 0, 10), ("Bo", True, 1, 0, 100, 0, 10, 0)]
+    assert_same_rows(compared, [*moved, (None, False, 1, 1, 100, 100, 0, 0)])
     kept, _ = store.table("dws_sales_owned").paths
     assert kept.startswith("write=v00000001") and kept.endswith("2025-03-11")
     assert restatement.restate_owners(Warehouse(spark, raw), store) == []

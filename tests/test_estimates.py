@@ -2,13 +2,14 @@
 
 import math
 from collections import defaultdict
+from decimal import Decimal
 from statistics import mean
 
 import pytest
 
-from showledger.analytics.invalidation import order_invalidation_model
+from showledger.analytics.invalidation import MAX_ITERATIONS, NUMBERS, order_invalidation_model
 from showledger.analytics.sketches import QUANTILES, approx_sales_reach, approx_shipping_quantiles
-from tests.support import assert_same_rows, at, poll, run_sql, sheet_records, write_inputs
+from tests.support import assert_same_rows, at, frame, poll, run_sql, sheet_records, write_inputs
 
 
 @pytest.fixture(params=["odd", "sf0.1"])
@@ -65,6 +66,12 @@ def test_the_model_beats_the_account_baseline_on_held_out_orders(spark, store, s
     assert quality["model"] > quality["baseline"]
     reported = {row["scorer"]: float(row["area_under_roc"]) for row in sheet_records(store, "invalidation_quality")}
     assert reported == pytest.approx(quality, abs=1e-3)
+    assert store.table("invalidation_baseline").notes["iterations"] < MAX_ITERATIONS
+
+
+def test_a_missing_commission_rate_counts_as_a_typical_one(spark):
+    rates = frame(spark, "commission_rate decimal(10,4)", [(None,), (Decimal("0.2"),), (Decimal(3),)])
+    assert_same_rows(rates.selectExpr(NUMBERS["rate_level"]), [(0.0,), (0.0,), (8.0,)])
 
 
 def test_odd_orders_all_get_a_probability(spark, odd_dir):

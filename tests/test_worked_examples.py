@@ -47,9 +47,10 @@ def target(person, ten_thousands):
     return {"sheet": "gmv_target", "month_text": "2025-04", "person": person, **amounts}
 
 
+OWN_STAFF = (OWN_NETWORK, OWN_CLIPS, OWN_CLIPS, OWN_AUTHOR)
 STAFF_PERIOD = {"start_serial": serial("2025-04-01"), "end_serial": serial("2025-04-10 12:00")}
 SHEET_ROWS = [
-    *({"sheet": "slice_account", "account_id": n, **STAFF_PERIOD} for n in (OWN_NETWORK, OWN_CLIPS, OWN_CLIPS, OWN_AUTHOR)),
+    *({"sheet": "slice_account", "account_id": n, **STAFF_PERIOD} for n in OWN_STAFF),
     {"sheet": "slice_activity", "ref_id": "clips", "caption": "C"},
     {"sheet": "item_owner", "sheet_date": APRIL, "ref_id": "jam", "person": "Dee"},
     {"sheet": "ad_spend", "account_id": BO, "start_serial": serial("2025-04-30"), "amount1": 20, "amount2": 120},
@@ -196,7 +197,12 @@ EXPECTED = {
     ),
     "anchor_target_success": (
         "month_text anchor_name commission attainment",
-        [("2025-03", "Ann", 10, 0.0), ("2025-04", "Ann", 10, 0.5), ("2025-04", "Bo", 40, 0.375), ("2025-04", "Cy", 10, 0.0)],
+        [
+            ("2025-03", "Ann", 10, 0.0),
+            ("2025-04", "Ann", 10, 0.5),
+            ("2025-04", "Bo", 40, 0.375),
+            ("2025-04", "Cy", 10, 0.0),
+        ],
     ),
     "team_month_to_date": ("group_leader anchor_name final_rate", [("Ann", "Bo", 0.75), ("Ann", None, 0.75)]),
     "apprentice_month_to_date": ("mentor anchor_name final_gmv", [("Ann", "Bo", 300), ("Ann", None, 300)]),
@@ -211,11 +217,21 @@ EXPECTED = {
     ),
     "company_segments": (
         "segment mentor final_gmv yesterday_origin_gmv",
-        [("mentor", "Ann", 100, 0), ("apprentices", "Ann", 300, 300), ("others", None, 100, 100), ("slices", None, 600, 100)],
+        [
+            ("mentor", "Ann", 100, 0),
+            ("apprentices", "Ann", 300, 300),
+            ("others", None, 100, 100),
+            ("slices", None, 600, 100),
+        ],
     ),
     "company_segment_targets": (
         "segment_kind segment_name final_target attainment",
-        [("mentor", "Ann", 200, 0.5), ("team", "Ann", 800, 0.375), ("others", None, 0, None), ("slices", None, 2000, 0.3)],
+        [
+            ("mentor", "Ann", 200, 0.5),
+            ("team", "Ann", 800, 0.375),
+            ("others", None, 0, None),
+            ("slices", None, 2000, 0.3),
+        ],
     ),
     "items_sold_yesterday": (
         "anchor_name first_sell_at bd_name sold_early origin_gmv",
