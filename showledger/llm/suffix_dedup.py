@@ -90,12 +90,15 @@ def _passages(pieces: DataFrame, length: int, anchor_length: int, crowd_bytes: i
 
 
 def _firsts_and_copies(passages: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """The first occurrence of each distinct passage, and the spans of all later ones."""
-    place = F.struct(*_PLACE)
-    firsts = checkpointed(passages.groupBy("text").agg(F.min(place).alias("first")))
-    copies = passages.join(firsts, "text").where(place > F.col("first"))
-    spans = copies.select(*IDENTITY, F.col("offset").alias("start"), (F.col("offset") + F.length("text")).alias("stop"))
-    return firsts.select("text", "first.*"), spans
+    """The first occurrence of each distinct passage, and the spans of all later ones.
+
+    The firsts are taken out by their place, so the copies of a frequent passage never meet and their bytes stay put.
+    """
+    firsts = checkpointed(passages.groupBy("text").agg(F.min(F.struct(*_PLACE)).alias("at")).select("text", "at.*"))
+    span = [*IDENTITY, F.col("offset").alias("start"), (F.col("offset") + F.length("text")).alias("stop")]
+    marked = firsts.select(*span, F.lit(True).alias("is_first")).union(passages.select(*span, F.lit(False)))
+    spans = marked.groupBy(*IDENTITY, "start", "stop").agg(F.bool_or("is_first").alias("is_first"))
+    return firsts, spans.where("not is_first").drop("is_first")
 
 
 def _search_shards(passages: DataFrame, length: int) -> DataFrame:
