@@ -131,17 +131,19 @@ class LanguageModel:
 def fit_language_model(docs: DataFrame, documents_per_language: int = 5000, max_languages: int = 256) -> LanguageModel:
     """Learn from the `text` and non-null `lang` of a sample of about `documents_per_language` of each language.
 
-    Only the `max_languages` most frequent labels are learned. The n-grams are counted in tasks, and the driver gets
-    one table of fixed size per language. A model that saw no labelled letter finds every text undetermined.
+    Copies of a text count once, so that a page copied a million times neither fills the sample nor speaks for its
+    language. Only the `max_languages` most frequent labels are learned. The n-grams are counted in tasks, into one
+    table of fixed size per language. A model that saw no labelled letter finds every text undetermined.
     """
     labelled = docs.select(valid_text(), F.col("lang").cast("string")).where("lang is not null")
-    sizes = dict(labelled.groupBy("lang").count().orderBy(F.desc("count"), "lang").limit(max_languages).collect())
+    tally = labelled.groupBy("lang").agg(F.count("*").alias("rows"), F.approx_count_distinct("text"))
+    sizes = dict(tally.orderBy(F.desc("rows"), "lang").limit(max_languages).drop("rows").collect())
     languages, script_of = list(sizes) or [UNDETERMINED], _script_table()
     number = F.array_position(F.lit(languages), F.col("lang")).cast("int") - 1
     size = F.get(F.lit([*sizes.values(), 1]), number)
     sample = labelled.where(F.pmod(F.xxhash64("text"), size) < documents_per_language)
     counted = flat_mapped(
-        sample.select("text", number.alias("language")),
+        sample.select("text", number.alias("language")).distinct(),
         partial(_count_features, script_of),
         "language int, feature int, count long",
     )

@@ -65,8 +65,11 @@ class ToxicityModel:
         """The probability that each text is toxic, and its offending sentences."""
         sentences = _Sentences(texts)
         sentence, cue = sentences.hits(self.cues)
-        logits = self.bias + np.bincount(sentence, self.weights[cue], sentences.offsets[-1])
-        scores = -np.expm1(-sums(np.logaddexp(0, logits), sentences.offsets))
+        evidence = np.bincount(sentence, self.weights[cue], sentences.offsets[-1])
+        logits, is_plain = self.bias + evidence, evidence == 0
+        has_plain = sums(is_plain.astype(np.int64), sentences.offsets) > 0
+        hazards = sums(np.logaddexp(0, logits) * ~is_plain, sentences.offsets) + np.logaddexp(0, self.bias) * has_plain
+        scores = -np.expm1(-hazards)
 
         offending, words = np.flatnonzero(sigmoid(logits) >= sentence_threshold), sentences.words
         text = np.searchsorted(sentences.offsets, offending, "right") - 1
@@ -83,7 +86,7 @@ def fit_toxicity_model(
 ) -> ToxicityModel:
     """Learn from at most `max_documents` documents that `labels` (`doc_id`, `label`) marks as toxic (1) or not (0).
 
-    Spark picks the `max_cues` most telling cues, and only their occurrences in the sample reach the driver. Without
+    Spark picks the `max_cues` most telling cues, and only their occurrences in the sample are collected. Without
     toxic examples every text scores near 0.
     """
     sample = labelled_sample(docs, labels, max_documents)
@@ -97,7 +100,8 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel, sentence_threshold: fl
     """Add `score`, the probability that the whole text is toxic, and `offending_sentences`, without a shuffle.
 
     Those are the sentences that reach `sentence_threshold`, with their `start` and `stop` in bytes and their own
-    `score`. A null or empty text has no sentence and scores 0.
+    `score`. All sentences without a telling cue count as one, so length alone never makes a text toxic. A null or
+    empty text has no sentence and scores 0.
     """
     schema = "score double, offending_sentences array<struct<start int, stop int, score double, sentence string>>"
     return with_computed(docs, partial(model.score, sentence_threshold=sentence_threshold), [valid_text()], schema)

@@ -4,13 +4,14 @@ import random
 from itertools import pairwise, product
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from showledger.llm.corpus import labelled_sample
 from showledger.llm.language import best_path, fit_language_model, identify_languages
 from showledger.llm.network import best_temperature, fit_network, sigmoid
 from showledger.llm.quality import drop_low_quality, fit_quality_model, score_quality
-from showledger.llm.toxicity import fit_toxicity_model, score_toxicity
+from showledger.llm.toxicity import ToxicityModel, fit_toxicity_model, score_toxicity
 from tests.llm.support import SYLLABLES, by_id, documents, prose, sentence, table, words
 
 # The syllables of three invented languages.
@@ -58,6 +59,15 @@ def test_texts_without_evidence_and_a_language_that_begins_late(spark, language_
     assert [found[number].score for number in range(4)] == [0, 0, 0, pytest.approx(1 / 3)]
 
 
+@pytest.mark.parametrize("documents_per_language", [25, 5000])
+def test_many_copies_of_a_mislabelled_text_do_not_displace_a_language(spark, rng, documents_per_language):
+    rows = [(prose(rng, 5, LANGUAGES[lang]), lang) for lang in ["aa", "cc"] * 20]
+    copies = [(prose(rng, 5), "aa")] * 3001 + [(prose(rng, 5, LANGUAGES["bb"]), "cc")] * 3000
+    model = fit_language_model(table(spark, "text string, lang string", rows + copies), documents_per_language)
+    found = identify_languages(documents(spark, [(1, prose(rng, 5, LANGUAGES["cc"]))]), model).first()
+    assert (found.lang_pred, found.score) == ("cc", pytest.approx(1))
+
+
 def test_document_labels_teach_which_sentence_offends(spark, rng):
     def insult() -> str:
         # "Grumb..." is an insult made up for this test.
@@ -74,6 +84,15 @@ def test_document_labels_teach_which_sentence_offends(spark, rng):
     assert [(found[number].score, found[number].offending_sentences) for number in (2, 3)] == [(0, []), (0, [])]
 
 
+def test_sentences_combine_by_noisy_or_and_harmless_ones_do_not_add_up(spark):
+    # "Grumb" is an insult made up for this test. It raises the odds of a sentence from 1:99 to 1:1.
+    model = ToxicityModel(pa.array(["grumb", "fine "]), np.array([np.log(99), 0]), -np.log(99))
+    harmless = "All fine. Good day. " * 20_000
+    texts = ["Good day.", harmless, "Grumb! Grumbs!", f"Grumb! {harmless} Grumbs!"]
+    found = by_id(score_toxicity(documents(spark, enumerate(texts)), model))
+    assert [found[number].score for number in range(4)] == pytest.approx([0.01, 0.01, 0.75, 1 - 0.25 * 0.99])
+
+
 def test_junk_is_told_from_prose(spark, rng):
     kinds = [
         lambda: prose(rng, rng.randint(2, 9)),
