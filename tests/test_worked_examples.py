@@ -10,7 +10,8 @@ from decimal import Decimal
 import pytest
 
 from showledger.cli import find_jobs
-from showledger.reports import packs
+from showledger.jobs import ingest
+from showledger.reports import items, merchandising, packs
 from tests.support import assert_same_rows, at, millis, poll, sheet_lines, write_inputs
 
 APRIL, APRIL_10, APRIL_20 = date(2025, 4, 1), date(2025, 4, 10), date(2025, 4, 20)
@@ -155,6 +156,10 @@ EXPECTED = {
             ("month", "total", None, 700, 600, 59),
         ],
     ),
+    "slice_income_daily": (
+        "order_date origin_gmv final_gmv estimated_income service_income total_income",
+        [(APRIL_10, 600, 600, 50, 9, 59), (APRIL_20, 100, 0, 0, 0, 0)],
+    ),
     "slice_settlement": (
         "period_start channel port order_count total_income",
         [
@@ -279,3 +284,51 @@ def test_the_urgent_sheet_starts_below_sixty_percent_and_is_emptied_by_a_later_r
     assert lines == [["unsent_orders", "send_rate"], ["50", "0.0000"], ["21", "0.5800"]]
     assert packs.daily_report_packs(spark, write_inputs(tmp_path / "2"), store.folder.path).isEmpty()
     assert sheet_lines(store, "packs/2025-04-21/urgent", "Ann") == []
+
+
+def test_watched_sales_exceed_ten_thousand_yuan_between_the_earliest_start_and_yesterday(spark, tmp_path):
+    def sale(oid, account, created, cents=1_500_000, status=30):
+        return {**order(oid, account, f"2025-04-{created}", status), "order_trade_amount": cents}
+
+    orders = [
+        sale(1, ANN, "10 03:59"),
+        sale(2, ANN, "10 04:00"),
+        sale(3, ANN, "10 12:00", cents=500_000, status=80),
+        sale(4, ANN, "11 12:00", cents=1_000_000),
+        sale(5, ANN, "21 03:59", cents=1_000_001),
+        sale(6, ANN, "21 04:00"),
+        sale(7, BO, "15 12:00"),
+        sale(8, CY, "15 12:00"),
+    ]
+    starts = [
+        {"row_id": number, "sheet": "report_start", "account_id": account, "sheet_date": day}
+        for number, (account, day) in enumerate([(ANN, APRIL_20), (ANN, APRIL_10), (ANN, APRIL_10), (BO, None)])
+    ]
+    data_dir = write_inputs(tmp_path, **AGENCY | {"cps_orders": orders, "sheet_rows": starts})
+    assert_same_rows(
+        items.watched_item_sales(spark, data_dir).select("order_date", "account_id", "final_gmv", "final_rate"),
+        [(APRIL_10, ANN, 15000, 0.75), (APRIL_20, ANN, Decimal("10000.01"), 1.0)],
+    )
+
+
+def test_products_count_once_in_the_week_of_their_review_from_monday(spark, tmp_path):
+    sunday, monday = at("2025-04-13 23:59:59"), at("2025-04-14")
+    # Both versions of product 1 were saved at the same time, so the greater version id wins.
+    saves = [(1, 10, sunday), (1, 11, sunday), (2, 11, monday), (3, 11, monday), (4, 10, monday), (5, 9, monday)]
+    versions = [
+        {"version_id": n, "product_id": product, "status_code": status, "reviewed_at": time, "class_codes": str(n)}
+        for n, (product, status, time) in enumerate([*saves, (6, 11, None)])
+    ]
+    category = {"row_id": 1, "sheet": "category", "ref_id": "2", "caption": "Drinks"}
+    tables = {"product_versions": [PRODUCT | version for version in versions], "sheet_rows": [category]}
+    assert_same_rows(
+        merchandising.bd_weekly_stored(spark, write_inputs(tmp_path, **AGENCY | tables)),
+        [(date(2025, 4, 7), "Dee", 1, 0), (date(2025, 4, 14), "Dee", 2, 1)],
+    )
+
+
+def test_only_orders_listed_as_fake_are_excluded_and_each_once(spark, tmp_path):
+    listed = [(1, "fake_order"), (1, "fake_order"), (None, "fake_order"), (2, "mcn_order"), (999, "fake_order")]
+    lines = [{**export(oid, feed), "arrival_no": number} for number, (oid, feed) in enumerate(listed)]
+    excluded = ingest.ods_excluded_orders(spark, write_inputs(tmp_path, **AGENCY | {"crawled_orders": lines}))
+    assert_same_rows(excluded, [(1,), (999,)])
