@@ -10,7 +10,7 @@ from showledger.functions.money import FEE, YUAN, total
 from showledger.functions.times import business_day
 from showledger.functions.values import literal, within
 from showledger.jobs.loading import merge_versions
-from showledger.jobs.progress import ORDER_FEEDS, Progress
+from showledger.jobs.progress import EXPORT_FEEDS, ORDER_FEEDS, Progress
 from showledger.jobs.refresh import store_missing_tables
 from showledger.jobs.summaries import ORDER_FACTS
 from showledger.operators.lookups import with_keys_of
@@ -144,8 +144,10 @@ def _update_facts(changed_only: Warehouse, store: Store, changed: DataFrame) ->
 
 
 def _replace_summaries(warehouse: Warehouse, store: Store, first_day: date) -> None:
+    """Orders and exports come from the store, because the raw folder may hold more or less than was delivered."""
     start = at_hour(first_day, BUSINESS_DAY_HOUR)
     inputs = {name: store.table(name).read_created_since(start) for name in ORDER_FACTS}
+    inputs |= {name: store.table(name).read() for name in EXPORT_FEEDS}
 
     def replace(name: str) -> None:
         store.table(name).replace_days(warehouse.given(**inputs).build(name), "order_date", first_day)

@@ -8,7 +8,8 @@ from showledger.files import Journal
 from showledger.operators.totals import stacked
 from showledger.sources.store import Store
 
-ORDER_FEEDS = ("ods_orders", "ods_leader_orders", "ods_commission_income", "ods_recreation", "ods_mcn_orders")
+EXPORT_FEEDS = ("ods_commission_income", "ods_recreation", "ods_mcn_orders")
+ORDER_FEEDS = ("ods_orders", "ods_leader_orders", *EXPORT_FEEDS)
 
 
 class Progress:

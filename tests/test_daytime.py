@@ -53,6 +53,22 @@ def test_an_update_two_days_after_a_refresh_equals_a_full_build_even_after_a_cra
     assert [store.table(name).paths for name in names] == paths
 
 
+def test_summaries_follow_the_delivered_exports_and_not_the_raw_folder(spark, store, tmp_path):
+    def clip(oid):
+        cells = {"feed": "recreation", "file_path": "recreation/1/a.csv", "order_create_time": "2025-04-12 12:00:00"}
+        return {"arrival_no": oid, "oid": oid, **cells}
+
+    polls = [poll(oid, oid, f"2025-04-1{oid} 12:00", "2025-04-13") for oid in (1, 2)]
+    inputs = {"cps_orders": polls, "crawled_orders": [clip(2)], "shop_accounts": [LIVE_ACCOUNT]}
+    raw = Warehouse(spark, write_inputs(tmp_path / "raw", **inputs))
+    intraday.build_first_state(raw.given(crawled_orders=raw["crawled_orders"].where("false")), store, intraday.SUMMED)
+
+    delivered = Warehouse(spark, write_inputs(tmp_path / "delivered", crawled_orders=[clip(1)]))["crawled_orders"]
+    assert intraday.apply_delivery(raw, store, {"crawled_orders": delivered}) == date(2025, 4, 11)
+    assert_same_rows(store.table("dws_slices").read().select("order_date"), [(date(2025, 4, 11),)])
+    assert_same_rows(store.table("dws_sales_daily").read().select("order_date"), [(date(2025, 4, 12),)])
+
+
 def test_a_small_poll_leaves_most_files_alone_and_recent_days_skip_old_ones(spark, store, samples):
     raw = Warehouse(spark, str(samples / "sf0.1"))
     newest = raw["dwd_orders"].where("date(order_create_time) = '2025-04-21'").select("oid")
