@@ -2,6 +2,7 @@
 
 A sentence is toxic with a logistic probability of the *cues* in it, which are words and word stems. A document is toxic
 unless none of its sentences is (noisy-or). Fitting that to document labels makes the sentences compete for the blame.
+A second fit reads each cue in its *context*: alone in a long text it may be chance, and among others it rarely is.
 """
 
 import string
@@ -26,7 +27,7 @@ _PUNCTUATION = string.punctuation + "¡¿«»„“”‘’…。，！？"
 # A cue must occur in this many toxic documents, and raise the odds of toxicity by this factor.
 _MIN_SUPPORT = 3
 _MIN_LIFT = 4.0
-_SPARSITY = 0.5
+_CONTEXT_DECAY = 0.3
 _STEPS = 600
 
 
@@ -55,11 +56,15 @@ class _Sentences:
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """The log-odds of a sentence are `bias` plus the weight of every cue in it."""
+    """The log-odds of a sentence are `bias` plus its *evidence*, the weight of every cue in it.
+
+    One with evidence also gets `context` times 1, the log length of its text and the log evidence of the rest.
+    """
 
     cues: pa.Array
     weights: np.ndarray
     bias: float
+    context: tuple[float, float, float] = (0.0, 0.0, 0.0)
 
     def score(self, texts: pa.Array, sentence_threshold: float) -> Columns:
         """The probability that each text is toxic, and its offending sentences."""
@@ -67,12 +72,14 @@ class ToxicityModel:
         sentence, cue = sentences.hits(self.cues)
         evidence = np.bincount(sentence, self.weights[cue], sentences.offsets[-1])
         logits, is_plain = self.bias + evidence, evidence == 0
+        text_of, lengths = owners(sentences.offsets), np.diff(sentences.offsets)
+        logits[~is_plain] += _context(evidence[~is_plain], text_of[~is_plain], lengths) @ self.context
         has_plain = sums(is_plain.astype(np.int64), sentences.offsets) > 0
         hazards = sums(np.logaddexp(0, logits) * ~is_plain, sentences.offsets) + np.logaddexp(0, self.bias) * has_plain
         scores = -np.expm1(-hazards)
 
         offending, words = np.flatnonzero(sigmoid(logits) >= sentence_threshold), sentences.words
-        text = np.searchsorted(sentences.offsets, offending, "right") - 1
+        text = text_of[offending]
         starts = words.starts[sentences.word_offsets[offending]]
         stops = words.stops[sentences.word_offsets[offending + 1] - 1]
         quoted = pa.array([words.data[start:stop].tobytes() for start, stop in zip(starts, stops)], pa.string())
@@ -90,10 +97,10 @@ def fit_toxicity_model(
     toxic examples every text scores near 0.
     """
     sample = labelled_sample(docs, labels, max_documents)
-    cues = _telling_cues(sample, max_cues)
+    cues, costs = _telling_cues(sample, max_cues)
     schema = "sentences long, hits array<struct<sentence int, cue int>>"
     bags = with_computed(sample, partial(_bags, cues), [F.col("text")], schema).drop("text").toArrow().sort_by("doc_id")
-    return ToxicityModel(cues, *_fit_noisy_or(bags, len(cues)))
+    return ToxicityModel(cues, *_fit_noisy_or(bags, costs))
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel, sentence_threshold: float = 0.5) -> DataFrame:
@@ -107,12 +114,16 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel, sentence_threshold: fl
     return with_computed(docs, partial(model.score, sentence_threshold=sentence_threshold), [valid_text()], schema)
 
 
-def _telling_cues(sample: DataFrame, max_cues: int) -> pa.Array:
-    """The cues whose share of toxic documents is least likely to be chance, by the log-likelihood ratio."""
+def _telling_cues(sample: DataFrame, max_cues: int) -> tuple[pa.Array, np.ndarray]:
+    """The cues whose share of toxic documents is least likely to be chance, and what a unit of their weight costs.
+
+    By luck, the best of n candidates reaches a log-likelihood ratio of about log n. Cues far above that are nearly free
+    and those below are dear (after Zou, "The Adaptive Lasso and Its Oracle Properties", 2006).
+    """
     counted = flat_mapped(sample.select("text", "label"), _count_terms, "term string, toxic long, clean long")
     totals = [F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean")]
     terms = checkpointed(counted.groupBy("term").agg(*totals))
-    all_toxic, all_clean = (1 + (total or 0) for total in terms.agg(*totals).first())
+    all_toxic, all_clean, candidates = (1 + (total or 0) for total in terms.agg(*totals, F.count("*")).first())
 
     forms = F.array_distinct(F.array("term", *(F.substring("term", 1, length) for length in STEM_LENGTHS)))
     cues = terms.withColumn("cue", F.explode(forms)).groupBy("cue").agg(*totals)
@@ -120,7 +131,9 @@ def _telling_cues(sample: DataFrame, max_cues: int) -> pa.Array:
     share = (toxic + clean) / (all_toxic + all_clean)
     surprise = toxic * F.log(toxic / all_toxic / share) + clean * F.log(F.greatest(clean, F.lit(1)) / all_clean / share)
     likely = cues.where((toxic >= _MIN_SUPPORT) & (toxic / all_toxic >= _MIN_LIFT * clean / all_clean))
-    return pa.array([row.cue for row in likely.orderBy(surprise.desc(), "cue").limit(max_cues).collect()], pa.string())
+    best = likely.withColumn("surprise", surprise).orderBy(F.desc("surprise"), "cue").limit(max_cues).collect()
+    costs = (np.log(candidates) / np.array([row.surprise for row in best])) ** 2
+    return pa.array([row.cue for row in best], pa.string()), costs
 
 
 def _count_terms(texts: pa.Array, labels: pa.Array) -> Columns:
@@ -140,26 +153,58 @@ def _bags(cues: pa.Array, texts: pa.Array) -> Columns:
     return np.diff(sentences.offsets), hits
 
 
-def _fit_noisy_or(bags: pa.Table, cue_count: int) -> tuple[np.ndarray, float]:
-    """The weights and bias that best explain the labels. Weights cost their size and are never negative.
+def _context(evidence: np.ndarray, text: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+    """A row per sentence: 1, the log of the number of sentences in its text, and the log of the others' evidence."""
+    others = np.bincount(text, evidence)[text] - evidence
+    return np.column_stack([np.ones(len(text)), np.log(lengths[text]), np.log1p(others)])
+
 
-    A document's *hazard* is minus the log-probability that it is clean, and the sum of its sentences' hazards.
-    Sentences without a cue are all alike, so they are only counted.
+def _by_hazard(hazards: np.ndarray, labels: np.ndarray) -> np.ndarray:
+    """The slope of each document's log loss in its *hazard*, which is minus the log-probability that it is clean."""
+    return 1 - labels - labels / np.expm1(np.clip(hazards, 1e-12, 50))
+
+
+def _fit_noisy_or(bags: pa.Table, costs: np.ndarray) -> tuple[np.ndarray, float, tuple[float, float, float]]:
+    """The weights, bias and context that best explain the labels. Weights are never negative.
+
+    A document's hazard is the sum of its sentences'. Those without a cue are all alike, so they are only counted.
     """
-    labels = bags["label"].to_numpy()
+    labels, lengths = bags["label"].to_numpy(), bags["sentences"].to_numpy()
     hit_document, hit_sentence, hit_cue = flat_records(bags["hits"].combine_chunks())
     hit_offsets = run_offsets(hit_document, hit_sentence)
     document, sentence = hit_document[hit_offsets[:-1]], owners(hit_offsets)
-    plain = bags["sentences"].to_numpy() - np.bincount(document, minlength=len(labels))
+    plain = lengths - np.bincount(document, minlength=len(labels))
 
-    weights, bias = np.zeros(cue_count), np.full(1, -6.0 if labels.any() else -30.0)
+    weights, bias = np.zeros(len(costs)), np.full(1, -6.0 if labels.any() else -30.0)
     optimizer = Adam([weights, bias], rate=0.2, steps=_STEPS)
     for _ in range(_STEPS):
         logits = bias + sums(weights[hit_cue], hit_offsets)
         hazards = plain * np.logaddexp(0, bias) + np.bincount(document, np.logaddexp(0, logits), len(labels))
-        by_hazard = 1 - labels - labels / np.expm1(np.clip(hazards, 1e-12, 50))
+        by_hazard = _by_hazard(hazards, labels)
         by_logit = by_hazard[document] * sigmoid(logits)
         by_bias = by_logit.sum() + by_hazard @ plain * sigmoid(bias)
-        optimizer.step([np.bincount(hit_cue, by_logit[sentence], cue_count) + _SPARSITY, by_bias])
+        optimizer.step([np.bincount(hit_cue, by_logit[sentence], len(costs)) + costs, by_bias])
         np.maximum(weights, 0, out=weights)
-    return weights, float(bias[0])
+
+    evidence = sums(weights[hit_cue], hit_offsets)
+    context = _fit_context(evidence[evidence > 0], document[evidence > 0], lengths, labels, bias[0])
+    return weights, float(bias[0]), context
+
+
+def _fit_context(
+    evidence: np.ndarray, document: np.ndarray, lengths: np.ndarray, labels: np.ndarray, bias: float
+) -> tuple[float, float, float]:
+    """The figures are centred for the fit, so that one that never varies in the sample gets no weight."""
+    if not len(evidence):
+        return 0.0, 0.0, 0.0
+    features, weights = _context(evidence, document, lengths), np.zeros(3)
+    center = features[:, 1:].mean(axis=0)
+    features[:, 1:] -= center
+    optimizer = Adam([weights], rate=0.1, steps=_STEPS)
+    for _ in range(_STEPS):
+        logits = bias + evidence + features @ weights
+        hazards = np.logaddexp(0, bias) + np.bincount(document, np.logaddexp(0, logits), len(labels))
+        by_logit = _by_hazard(hazards, labels)[document] * sigmoid(logits)
+        optimizer.step([by_logit @ features + _CONTEXT_DECAY * weights])
+    weights[0] -= weights[1:] @ center
+    return tuple(weights.tolist())

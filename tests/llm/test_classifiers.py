@@ -93,6 +93,19 @@ def test_sentences_combine_by_noisy_or_and_harmless_ones_do_not_add_up(spark):
     assert [found[number].score for number in range(4)] == pytest.approx([0.01, 0.01, 0.75, 1 - 0.25 * 0.99])
 
 
+def test_an_ambiguous_word_offends_where_it_recurs_and_not_where_it_is_chance(spark, rng):
+    def text(uses: int, sentences: int) -> str:
+        # "Grumb" is made up for this test: an insult that also has a harmless meaning.
+        return " ".join([*(f"{sentence(rng, 4)[:-1]} grumb." for _ in range(uses)), prose(rng, sentences)])
+
+    kinds = [(3, 5), (2, 5), (1, 5), (1, 20), (2, 80), (3, 150), *[(0, 20)] * 8]
+    marks = [1, 1, *[0] * 12]
+    texts = [text(*kind) for kind in kinds * 20]
+    model = fit_toxicity_model(documents(spark, enumerate(texts)), labels(spark, marks * 20))
+    found = by_id(score_toxicity(documents(spark, enumerate(text(*kind) for kind in kinds)), model))
+    assert [found[number].score for number in range(len(kinds))] == pytest.approx(marks, abs=0.3)
+
+
 def test_junk_is_told_from_prose(spark, rng):
     kinds = [
         lambda: prose(rng, rng.randint(2, 9)),
