@@ -5,7 +5,7 @@ and the sentences under any later occurrence are cut out.
 """
 
 from dataclasses import dataclass
-from functools import partial
+from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
@@ -13,24 +13,47 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from showledger.llm.arrays import owners
+from showledger.llm.arrays import offsets_of, owners, ranges
 from showledger.llm.batches import Columns, flat_mapped
 from showledger.llm.corpus import IDENTITY, checkpointed, free_name, identity, text_bytes
 from showledger.llm.spans import without_spans
 from showledger.llm.words import Words
 
+# The most words in one clause of a run-on sentence.
+CLAUSE_WORDS = 12
+_MULTIPLIER = 0x9E3779B1
+
 
 @dataclass(frozen=True)
 class SpanRule:
     """Which runs of sentences are too long to repeat by chance.
 
     A run needs `sentences` sentences and `min_words` words, so that "Yes. No. Why?" may recur. With `long_words`
-    words it qualifies however few its sentences are.
+    words it qualifies however few its sentences are. A sentence of over `run_on_words` words, as in a transcript
+    without punctuation, is cut into clauses that count as sentences.
     """
 
     sentences: int = 3
     min_words: int = 20
     long_words: int = 40
+    run_on_words: int = 50
+
+    def sentence_offsets(self, words: Words) -> np.ndarray:
+        """The first word of each sentence or clause, then the number of words.
+
+        Of any `CLAUSE_WORDS` consecutive words, the one with the least hash begins a clause. All copies of a passage
+        are thus cut alike, whatever surrounds them (Schleimer, Wilkerson and Aiken, "Winnowing", 2003).
+        """
+        offsets = words.sentence_offsets()
+        runs_on = np.diff(offsets) > max(self.run_on_words, CLAUSE_WORDS)
+        sizes = np.diff(offsets)[runs_on]
+        word = ranges(offsets[:-1][runs_on], sizes)
+        starts, stops = words.starts[word], words.stops[word]
+        outlines = ((stops - starts) % 256 << 8 | words.data[starts]) << 8 | words.data[stops - 1]
+        ranked = outlines * _MULTIPLIER % 2**31 << 32 | word
+        windows = ranges(offsets_of(sizes)[:-1], sizes - CLAUSE_WORDS + 1)
+        least = reduce(np.minimum, (ranked[windows + shift] for shift in range(CLAUSE_WORDS)))
+        return np.union1d(offsets, least % 2**32)
 
     def shortest_runs(self, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The first and last sentence of the shortest qualifying run from, and up to, each sentence, in text order.
@@ -83,7 +106,7 @@ def _without_repeats(docs: DataFrame, rule: SpanRule, removed: str, size: str) -
 
 def _hashed_spans(rule: SpanRule, texts: pa.Array, ordinals: pa.Array, text_hashes: pa.Array) -> Columns:
     words = Words(texts)
-    offsets = words.sentence_offsets()
+    offsets = rule.sentence_offsets(words)
     text_of = owners(np.searchsorted(offsets, words.offsets))
     first, last = rule.shortest_runs(offsets)
     within_text = text_of[first] == text_of[last]

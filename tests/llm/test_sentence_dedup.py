@@ -2,15 +2,15 @@
 
 import pyarrow as pa
 
-from showledger.llm.sentence_dedup import SpanRule, drop_repeated_sentences, remove_repeated_sentences
+from showledger.llm.sentence_dedup import CLAUSE_WORDS, SpanRule, drop_repeated_sentences, remove_repeated_sentences
 from showledger.llm.words import Words
-from tests.llm.support import by_id, documents, prose, sentence
+from tests.llm.support import by_id, documents, prose, sentence, words
 
 
 def test_sentences_end_at_stops_line_ends_and_text_ends():
-    words = Words(pa.array(['One  v1.2 two. "Three?" Four\nfive', "", " six 七。八！nine "]))
-    offsets = words.sentence_offsets()
-    found = [text.decode() for text in words.single_spaced(offsets[:-1], offsets[1:] - 1)]
+    batch = Words(pa.array(['One  v1.2 two. "Three?" Four\nfive', "", " six 七。八！nine "]))
+    offsets = batch.sentence_offsets()
+    found = [text.decode() for text in batch.single_spaced(offsets[:-1], offsets[1:] - 1)]
     assert found == ["One v1.2 two.", '"Three?"', "Four", "five", "six 七。", "八！", "nine"]
 
 
@@ -31,6 +31,21 @@ def test_only_later_and_substantial_repeats_go(spark, rng):
     assert found[5].removed_spans == [(6, len(texts[5].encode()) - 5)]
 
 
+def test_a_passage_goes_from_text_without_punctuation_but_for_its_ends(spark, rng):
+    def marked(mark: object, count: int) -> list[str]:
+        return [f"{mark}{word}" for word in words(rng, count)]
+
+    passage = marked("shared", 51)
+    around = [(marked(doc_id, doc_id), marked(doc_id, 70 - doc_id)) for doc_id in range(70)]
+    texts = [" ".join([*before, *passage, *after]) for before, after in around]
+    found = by_id(remove_repeated_sentences(documents(spark, enumerate(texts))))
+    assert found.pop(0).text == texts[0]
+    for doc_id, row in found.items():
+        before, after = around[doc_id]
+        assert [word for word in row.text.split() if word not in passage] == before + after
+        assert row.text.count("shared") < 2 * CLAUSE_WORDS
+
+
 def test_removal_equals_comparing_all_runs(spark, rng):
     rule = SpanRule(sentences=3, min_words=8, long_words=14)
     pool = [sentence(rng, count) for count in (1, 1, 2, 3, 4, 6, 7, 9, 15)]
