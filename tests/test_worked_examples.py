@@ -15,6 +15,7 @@ from showledger.reports import items, merchandising, packs
 from tests.support import assert_same_rows, at, millis, poll, sheet_lines, write_inputs
 
 APRIL, APRIL_10, APRIL_20 = date(2025, 4, 1), date(2025, 4, 10), date(2025, 4, 20)
+MARCH_31, APRIL_14 = date(2025, 3, 31), date(2025, 4, 14)
 ANN, BO, CY, OWN_NETWORK, OUTSIDE_NETWORK, OWN_CLIPS, OWN_AUTHOR = 1, 2, 3, 4, 5, 6, 70
 
 
@@ -172,9 +173,9 @@ EXPECTED = {
     "supplier_shipping": (
         "week_start supplier_name avg_hours overtime_orders return_rate",
         [
-            (date(2025, 3, 31), "Leaf", 8641 / 120, 1, 0.0),
+            (MARCH_31, "Leaf", 8641 / 120, 1, 0.0),
             (date(2025, 4, 7), "Leaf", (6 * 264 * 60 - 1) / 360, 6, None),
-            (date(2025, 4, 14), "Leaf", 15.0, 0, 2 / 3),
+            (APRIL_14, "Leaf", 15.0, 0, 2 / 3),
         ],
     ),
     # The return on spend is exactly 8, advertised sales are exactly 30 percent, and 500 of 1000 yuan were reached.
@@ -194,7 +195,7 @@ EXPECTED = {
     # All 14 orders changed at 08:00, which ends one window and begins another. The deep poll at 22:00 sees it too.
     "order_extract_windows": (
         "window_begin order_count rebuild_from",
-        [(at(f"2025-04-{begin}:00"), 14, date(2025, 3, 31)) for begin in ("20 10", "21 06", "21 08", "21 00")],
+        [(at(f"2025-04-{begin}:00"), 14, MARCH_31) for begin in ("20 10", "21 06", "21 08", "21 00")],
     ),
     "anchor_month_to_date": (
         "anchor_name yesterday_final_gmv final_gmv attainment",
@@ -252,6 +253,73 @@ EXPECTED = {
             ("coverage", "Dee", 1, 2),
         ],
     ),
+    # Order 15 is settled at 01:00, which counts for the calendar day. Order 11 belongs to a slice account.
+    "settlement_daily": ("settle_date account_id anchor_name settlement_amount", [(APRIL_20, ANN, "Ann", 0)]),
+    "bd_commission_base": (
+        "order_date anchor_name bd_name origin_gmv final_gmv commission",
+        [
+            (MARCH_31, "Ann", "Dee", 100, 100, 10),
+            (APRIL, "Ann", "Dee", 100, 100, 10),
+            (APRIL_14, "Bo", "Dee", 100, 100, 10),
+            (APRIL_20, "Bo", "Dee", 300, 200, 30),
+            (APRIL_20, "Cy", "Dee", 100, 100, 10),
+        ],
+    ),
+    "external_gmv_share": (
+        "month_text final_gmv bd_gmv external_gmv external_share",
+        [("2025-03", 100, 100, 0, 0.0), ("2025-04", 500, 500, 0, 0.0)],
+    ),
+    "ads_sale_targets": (
+        "anchor_name quarter_no group_leader line origin_target origin_finish final_finish",
+        [
+            ("Ann", 2, "ended", "ecommerce", 200, 100, 100),
+            ("Bo", 2, "Ann", "ecommerce", 800, 400, 300),
+            ("slices", 2, "ended", "", 2000, 700, 600),
+        ],
+    ),
+    "team_performance": (
+        "month_text group_leader anchor_name commission final_target final_rate attainment",
+        [("2025-04", "Ann", anchor, 40, 800, 0.75, 0.375) for anchor in ("Bo", None)],
+    ),
+    # Ann and Cy tie on sales in April, so the greater target comes first.
+    "target_monitor": (
+        "month_text project rank_no final_gmv attainment mentor",
+        [
+            ("2025-03", "Ann", 1, 100, 0.0, None),
+            ("2025-04", "slices", 1, 600, 0.3, None),
+            ("2025-04", "Bo", 2, 300, 0.375, "Ann"),
+            ("2025-04", "Ann", 3, 100, 0.5, None),
+            ("2025-04", "Cy", 4, 100, 0.0, "Cy"),
+        ],
+    ),
+    # Order 3 lies on the first second of a show, and order 4 where one ends and the next begins.
+    "private_domain_sales": ("month_text account_id order_count final_gmv commission", [("2025-04", BO, 1, 100, 10)]),
+    "apprentice_lineage_gmv": (
+        "anchor_id downline_count downline_depth own_gmv downline_gmv",
+        [("ann", 1, 1, 200, 300), ("bo", 0, 0, 300, 0), ("cy", 0, 0, 100, 0)],
+    ),
+    "dwd_commission_orders": (
+        "oid author_id anchor_keep_income leader_share_income leader_keep_income leader_origin_income",
+        [(15, OWN_AUTHOR, 10, 0, 2, 0), (16, None, 10, 0, 0, 0)],
+    ),
+    "dwd_recreation_orders": ("oid account_id order_status amount service_income", [(17, None, "paid", 100, None)]),
+    "dwd_leader_orders": (
+        "oid promotion_id item_id promotion_type send_status amount service_income expended_amount",
+        [(18, 99, None, "unknown", "unsent", 100, 4, None)],
+    ),
+    "ods_slice_periods": (
+        "account_id start_time end_time",
+        [(account, at("2025-04-01"), at("2025-04-10 12:00")) for account in OWN_STAFF],
+    ),
+    "order_feed_reconciliation": (
+        "order_date finding order_count affiliate_cents leader_cents",
+        [
+            *((day, "affiliate_only", 1, 10000, 0) for day in (MARCH_31, APRIL, APRIL_14)),
+            (APRIL_10, "affiliate_only", 6, 60000, 0),
+            (APRIL_10, "leader_only", 1, 0, 10000),
+            (APRIL_20, "affiliate_only", 5, 50000, 0),
+        ],
+    ),
 }
 
 
@@ -323,7 +391,7 @@ def test_products_count_once_in_the_week_of_their_review_from_monday(spark, tmp_
     tables = {"product_versions": [PRODUCT | version for version in versions], "sheet_rows": [category]}
     assert_same_rows(
         merchandising.bd_weekly_stored(spark, write_inputs(tmp_path, **AGENCY | tables)),
-        [(date(2025, 4, 7), "Dee", 1, 0), (date(2025, 4, 14), "Dee", 2, 1)],
+        [(date(2025, 4, 7), "Dee", 1, 0), (APRIL_14, "Dee", 2, 1)],
     )
 
 
