@@ -65,6 +65,19 @@ def list_offsets(lists: pa.Array) -> np.ndarray:
     return offsets_of(lists.value_lengths().fill_null(0).to_numpy())
 
 
+def widest(*lists: pa.Array) -> int:
+    """The length of the longest list, and at least 1."""
+    return max(int(np.diff(list_offsets(some)).max(initial=1)) for some in lists)
+
+
+def padded_matrix(lists: pa.Array, width: int) -> np.ndarray:
+    """Lists of numbers as rows that are filled up with zeros."""
+    numbers = lists.flatten().to_numpy()
+    matrix = np.zeros((len(lists), width), numbers.dtype)
+    matrix[np.arange(width) < np.diff(list_offsets(lists))[:, None]] = numbers
+    return matrix
+
+
 def flat_records(lists: pa.Array) -> tuple[np.ndarray, ...]:
     """Lists of numeric structs as the list number of each struct, followed by one array per field."""
     return owners(list_offsets(lists)), *(field.to_numpy() for field in lists.flatten().flatten())

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from showledger.llm.arrays import balanced_slices, list_offsets
+from showledger.llm.arrays import balanced_slices, list_offsets, run_offsets, sums
 from showledger.llm.corpus import free_name
 
 # Array code needs some thirty times the memory of the text it works on.
@@ -34,6 +34,21 @@ def by_bytes(columns: Sequence[pa.Array], limit: int = BATCH_BYTES) -> Iterator[
     return ([column[part] for column in columns] for part in balanced_slices(sizes, limit))
 
 
+def whole_groups(
+    batches: Iterator[pa.RecordBatch], keys: Sequence[str], limit: int, bytes_of: str | None = None
+) -> Iterator[pa.RecordBatch]:
+    """Regroup rows that are sorted by integer `keys` into batches of whole groups, of about `limit` rows or bytes."""
+    unfinished = []
+    for batch in batches:
+        rows = pa.concat_batches([*unfinished, batch])
+        groups = run_offsets(*(rows[key].to_numpy() for key in keys))
+        sizes = sums(pc.binary_length(rows[bytes_of]).to_numpy(), groups) if bytes_of else np.diff(groups)
+        parts = [rows[groups[part.start] : groups[part.stop]] for part in balanced_slices(sizes, limit)]
+        yield from parts[:-1]
+        unfinished = parts[-1:]
+    yield from unfinished
+
+
 def with_computed(
     rows: DataFrame,
     compute: Callable[..., Columns],

@@ -1,8 +1,8 @@
 """Each operator applied, with production settings, to the tables of a corpus folder.
 
 The folder holds `documents` (doc_id, text, lang), `labels` (doc_id, quality, toxic), `benchmark` (item_id, text) and
-`embeddings` (vec_id, embedding), each as `<name>.parquet`. Classifiers leave a fold of the ids out of their training
-and mark it as `held_out`, so that their accuracy can be measured on the result.
+`embeddings` (vec_id, embedding, label), each as `<name>.parquet`. Classifiers leave a fold of the ids out of their
+training and mark it as `held_out`, so that their accuracy can be measured on the result.
 """
 
 import os
@@ -13,8 +13,11 @@ from pyspark.sql import functions as F
 
 from showledger.llm.bpe import ByteBpe, round_trip
 from showledger.llm.decontamination import find_contamination
+from showledger.llm.embedding_dedup import find_duplicate_embeddings
+from showledger.llm.filter_audit import audit_filters, heuristic_filters
 from showledger.llm.language import fit_language_model, identify_languages
 from showledger.llm.quality import QualityModel, fit_quality_model, score_quality
+from showledger.llm.resampling import fit_feature_hasher, fit_importance_model, resample
 from showledger.llm.sentence_dedup import remove_repeated_sentences
 from showledger.llm.simhash import find_near_duplicates
 from showledger.llm.suffix_dedup import remove_repeated_bytes
@@ -43,6 +46,44 @@ FROM scores
 QUALIFY rank <= 5
 """
 
+# The result of `filter_interactions` by taking every document through every order, in DuckDB's dialect.
+FILTER_INTERACTIONS_SQL = r"""
+WITH texts AS (
+    SELECT doc_id, coalesce(lang, '') AS part, coalesce(text, '') AS body,
+           regexp_extract_all(body, '[^\x20\x09-\x0D]+') AS words
+    FROM documents
+), judged AS MATERIALIZED (
+    SELECT doc_id, part, concat(
+        if(len(words) < 100, 'A', ''),
+        if(100 * len(list_distinct(words)) < 80 * len(words), 'B', ''),
+        if(100 * len(regexp_extract_all(body, '[A-Z]')) > 10 * length(body), 'C', ''),
+        if(regexp_matches(body, '[#$%&*|]'), 'D', ''),
+        if(doc_id > min(doc_id) OVER (PARTITION BY body), 'E', '')
+    ) AS failed
+    FROM texts
+), letters AS (
+    SELECT unnest(['A', 'B', 'C', 'D', 'E']) AS letter
+), steps AS (
+    SELECT a.letter || b.letter || c.letter || d.letter || e.letter AS filter_order, step::INTEGER AS step
+    FROM letters a, letters b, letters c, letters d, letters e, range(1, 6) AS numbers(step)
+    WHERE len(list_distinct([a.letter, b.letter, c.letter, d.letter, e.letter])) = 5
+), fates AS (
+    SELECT *, filter_order[step] AS own, contains(failed, own) AS fails,
+           translate(failed, left(filter_order, step - 1), '') <> failed AS is_gone
+    FROM judged LEFT JOIN labels USING (doc_id), steps
+)
+SELECT part, filter_order, step,
+       count(*) FILTER (NOT is_gone AND NOT fails) AS kept,
+       count(*) FILTER (NOT is_gone AND fails) AS removed,
+       count(*) FILTER (is_gone AND fails) AS redundant,
+       count(*) FILTER (failed = own) AS unique_fails,
+       count(*) FILTER (NOT is_gone AND fails AND quality = 1) AS good_lost,
+       count(*) FILTER (NOT is_gone AND fails AND toxic = 1) AS toxic_lost,
+       (sum(removed) OVER (PARTITION BY part, own))::BIGINT AS shapley
+FROM fates
+GROUP BY part, filter_order, step, own
+"""
+
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/{name}.parquet")
@@ -141,6 +182,27 @@ def deduplicated_bytes(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def duplicate_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every embedding's links to those of its label at a cosine of 0.98 or more, and the first of its group."""
+    grouped = find_duplicate_embeddings(read_table(spark, data_dir, "embeddings"), threshold=0.98, within="label")
+    return grouped.select("vec_id", "n_links", "component_id", "kept")
+
+
+def importance_sample(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Weigh every document by how much its words resemble the benchmark's, and draw a tenth of those with 20 words."""
+    docs = _texts(spark, data_dir)
+    hasher = fit_feature_hasher(docs, max_words=1, buckets=10_000)
+    model = fit_importance_model(docs, read_table(spark, data_dir, "benchmark"), hasher)
+    drawn = resample(docs, model, percent=10, seed=2024, min_words=20)
+    return drawn.select("doc_id", "n_features", "weight", "score", "rank")
+
+
+def filter_interactions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per language, what four heuristic filters and exact dedup each remove under all 120 orders of running them."""
+    docs, labels = (read_table(spark, data_dir, name) for name in ("documents", "labels"))
+    return audit_filters(docs, labels, heuristic_filters(), duplicates="E", by="lang")
+
+
 def _texts(spark: SparkSession, folder: str) -> DataFrame:
     return read_table(spark, folder, "documents").select("doc_id", "text")
 
