@@ -24,11 +24,12 @@ def scratch_folder(spark: SparkSession) -> TemporaryFolder:
     return TemporaryFolder(shared_folder(spark), "scratch")
 
 
-def materialize(rows: DataFrame) -> DataFrame:
+def materialize(rows: DataFrame, folder: TemporaryFolder | None = None) -> DataFrame:
     """Compute rows once for several readers by writing them to the shared working space.
 
-    Unlike a cache this survives lost executors and cuts the lineage, and later joins see the rows' true size.
+    Unlike a cache this survives lost executors and cuts the lineage, and later joins see the rows' true size. Pass a
+    new `folder` to be able to discard the rows before the application ends.
     """
-    path = (scratch_folder(rows.sparkSession) / "rows").path
+    path = ((folder or scratch_folder(rows.sparkSession)) / "rows").path
     rows.write.parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
