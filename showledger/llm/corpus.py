@@ -1,13 +1,20 @@
 """What the operators share on the DataFrame side: identifying documents, sampling them and keeping results."""
 
-from pyspark.sql import Column, DataFrame
+from collections.abc import Iterator
+from contextlib import contextmanager
+from threading import Lock
+from weakref import WeakKeyDictionary
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from showledger.files import TemporaryFolder
 from showledger.scratch import materialize
 
 IDENTITY = ("ordinal", "text_hash")
 _LAST_ORDINAL = 2**63 - 1
 _RELEASE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+_release_requests, _release_lock = WeakKeyDictionary(), Lock()
 
 
 def text_bytes() -> Column:
@@ -43,19 +50,28 @@ def with_results(docs: DataFrame, results: DataFrame) -> DataFrame:
     return joined.withColumns({name: F.col(found)[name] for name in names}).drop(key, found)
 
 
-def checkpointed(rows: DataFrame) -> DataFrame:
+def checkpointed(rows: DataFrame, folder: TemporaryFolder | None = None) -> DataFrame:
     """Write rows to the shared working space, and free the executors' disks of the shuffles that made them.
 
     Aggregates go through here before they are joined back on their own key. Spark would otherwise join them in the
     partitions they were summed in, where adaptive execution cannot split a hot key.
     """
-    settings = rows.sparkSession.conf
-    before = settings.get(_RELEASE_SHUFFLES)
-    settings.set(_RELEASE_SHUFFLES, "true")
+    with _releasing_shuffles(rows.sparkSession):
+        return materialize(rows, folder)
+
+
+@contextmanager
+def _releasing_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Turn the release on until the last thread that asked for it is done. It changes no query's result."""
+    with _release_lock:
+        earlier_values = _release_requests.setdefault(spark, [])
+        earlier_values.append(spark.conf.get(_RELEASE_SHUFFLES))
+        spark.conf.set(_RELEASE_SHUFFLES, "true")
     try:
-        return materialize(rows)
+        yield
     finally:
-        settings.set(_RELEASE_SHUFFLES, before)
+        with _release_lock:
+            spark.conf.set(_RELEASE_SHUFFLES, earlier_values.pop())
 
 
 def labelled_sample(docs: DataFrame, labels: DataFrame, max_documents: int) -> DataFrame:
