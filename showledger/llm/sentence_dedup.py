@@ -13,74 +13,67 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from showledger.llm.arrays import offsets_of, owners, ranges
+from showledger.llm.arrays import ranges, run_offsets
 from showledger.llm.batches import Columns, flat_mapped
 from showledger.llm.corpus import IDENTITY, checkpointed, free_name, identity, text_bytes
 from showledger.llm.spans import without_spans
 from showledger.llm.words import Words
 
-# The most words in one clause of a run-on sentence.
+# The most words in one clause.
 CLAUSE_WORDS = 12
 _MULTIPLIER = 0x9E3779B1
+_NOWHERE = 2**40
 
 
 @dataclass(frozen=True)
 class SpanRule:
-    """Which runs of sentences are too long to repeat by chance.
+    """Which runs are hashed: every run of `sentences` sentences, however short they are, and any of `words` words.
 
-    A run needs `sentences` sentences and `min_words` words, so that "Yes. No. Why?" may recur. With `long_words`
-    words it qualifies however few its sentences are. A sentence of over `run_on_words` words, as in a transcript
-    without punctuation, is cut into clauses that count as sentences.
+    The latter may begin and end at a clause, so that a passage is also found in a transcript without punctuation.
     """
 
-    sentences: int = 3
-    min_words: int = 20
-    long_words: int = 40
-    run_on_words: int = 50
+    sentences: int = 4
+    words: int = 20
 
-    def sentence_offsets(self, words: Words) -> np.ndarray:
-        """The first word of each sentence or clause, then the number of words.
+    def shortest_runs(self, sentences: np.ndarray, clauses: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The borders, in words, of the shortest qualifying run from and up to each clause, in text order.
 
-        Of any `CLAUSE_WORDS` consecutive words, the one with the least hash begins a clause. All copies of a passage
-        are thus cut alike, whatever surrounds them (Schleimer, Wilkerson and Aiken, "Winnowing", 2003).
+        Together they cover every longer qualifying run.
         """
-        offsets = words.sentence_offsets()
-        runs_on = np.diff(offsets) > max(self.run_on_words, CLAUSE_WORDS)
-        sizes = np.diff(offsets)[runs_on]
-        word = ranges(offsets[:-1][runs_on], sizes)
-        starts, stops = words.starts[word], words.stops[word]
-        outlines = ((stops - starts) % 256 << 8 | words.data[starts]) << 8 | words.data[stops - 1]
-        ranked = outlines * _MULTIPLIER % 2**31 << 32 | word
-        windows = ranges(offsets_of(sizes)[:-1], sizes - CLAUSE_WORDS + 1)
-        least = reduce(np.minimum, (ranked[windows + shift] for shift in range(CLAUSE_WORDS)))
-        return np.union1d(offsets, least % 2**32)
-
-    def shortest_runs(self, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The first and last sentence of the shortest qualifying run from, and up to, each sentence, in text order.
-
-        Together they cover every longer qualifying run. `offsets` counts the words before each sentence.
-        """
-        count = len(offsets) - 1
-        own = np.arange(count)
-        forward, backward = self._ends(offsets), count - 1 - self._ends(-offsets[::-1])[::-1]
-        extra = (backward >= 0) & (forward[np.maximum(backward, 0)] != own)
-        first, last = np.append(own, backward[extra]), np.append(forward, own[extra])
-        order = np.argsort(first, kind="stable")
-        order = order[last[order] < count]
-        return first[order], last[order]
+        forward, backward = self._ends(sentences, clauses), -self._ends(-sentences[::-1], -clauses[::-1])[::-1]
+        starts, stops = np.append(clauses, backward), np.append(forward, clauses)
+        runs = np.sort((starts << 32 | stops)[(starts >= 0) & (stops < _NOWHERE)])
+        return np.divmod(runs[run_offsets(runs)[:-1]], 1 << 32)
+
+    def _ends(self, sentences: np.ndarray, clauses: np.ndarray) -> np.ndarray:
+        enough = np.append(sentences, _NOWHERE).take(np.searchsorted(sentences, clauses) + self.sentences, mode="clip")
+        return np.minimum(enough, np.append(clauses, _NOWHERE)[np.searchsorted(clauses, clauses + self.words)])
+
 
-    def _ends(self, offsets: np.ndarray) -> np.ndarray:
-        enough, plenty = (np.searchsorted(offsets, offsets[:-1] + words) for words in (self.min_words, self.long_words))
-        return np.minimum(np.maximum(enough, np.arange(len(enough)) + self.sentences), plenty) - 1
+def clause_offsets(words: Words, sentences: np.ndarray) -> np.ndarray:
+    """The first word of each clause, then the number of words.
+
+    One rule holds for sentences of every length: a clause begins with the sentence, and at the word with the least hash
+    among any `CLAUSE_WORDS` consecutive ones within it. All copies of a passage are thus cut alike, whatever surrounds
+    them (Schleimer, Wilkerson and Aiken, "Winnowing", 2003). A word's hash is made of its size and its outer bytes.
+    """
+    outlines = ((words.stops - words.starts) % 256 << 8 | words.data[words.starts]) << 8 | words.data[words.stops - 1]
+    ranked = outlines * _MULTIPLIER % 2**31 << 32 | np.arange(len(outlines))
+    windows = ranges(sentences[:-1], np.maximum(np.diff(sentences) - CLAUSE_WORDS + 1, 0))
+    begins = np.zeros(len(outlines) + 1, bool)
+    begins[reduce(np.minimum, (ranked[windows + shift] for shift in range(CLAUSE_WORDS))) % 2**32] = True
+    begins[sentences] = True
+    return np.flatnonzero(begins)
 
 
 def remove_repeated_sentences(docs: DataFrame, rule: SpanRule = SpanRule()) -> DataFrame:
-    """Cut from `text` every sentence within a qualifying run that also occurs earlier.
+    """Cut from `text` every sentence or clause within a qualifying run that also occurs earlier.
 
     Earlier is a smaller `doc_id`, or the same text further up; rows that share an id are not earlier than each other.
-    Runs are compared by a 64-bit hash of their words, ignoring the kind and amount of white space. A sentence goes
-    with the white space after it, and all other bytes stay. Adds `removed_spans`, in bytes of the old text, and
-    `n_removed` bytes. A null text stays null, and a text that repeats whole becomes empty.
+    Runs are compared by a 64-bit hash of their words, ignoring the kind and amount of white space. Each kana or Han
+    character counts as a word. A sentence goes with the white space after it, and all other bytes stay. Adds
+    `removed_spans`, in bytes of the old text, and `n_removed` bytes. A null text stays null, and a text that repeats
+    whole becomes empty.
     """
     return _without_repeats(docs, rule, "removed_spans", "n_removed")
 
@@ -105,12 +98,12 @@ def _without_repeats(docs: DataFrame, rule: SpanRule, removed: str, size: str) -
 
 
 def _hashed_spans(rule: SpanRule, texts: pa.Array, ordinals: pa.Array, text_hashes: pa.Array) -> Columns:
-    words = Words(texts)
-    offsets = rule.sentence_offsets(words)
-    text_of = owners(np.searchsorted(offsets, words.offsets))
-    first, last = rule.shortest_runs(offsets)
-    within_text = text_of[first] == text_of[last]
-    text, first_word, next_word = (a[within_text] for a in (text_of[first], offsets[first], offsets[last + 1]))
+    words = Words(texts, split_unspaced=True)
+    sentences = words.sentence_offsets()
+    first_word, next_word = rule.shortest_runs(sentences, clause_offsets(words, sentences))
+    text = np.searchsorted(words.offsets, first_word, "right") - 1
+    within_text = next_word <= words.offsets[text + 1]
+    text, first_word, next_word = text[within_text], first_word[within_text], next_word[within_text]
 
     passages = words.single_spaced(first_word, next_word - 1)
     hashes = np.fromiter(map(xxhash.xxh3_64_intdigest, passages), np.uint64, len(text)).view(np.int64)

@@ -10,21 +10,27 @@ _STOPS = b".!?"
 _CLOSERS = b"\"')]"
 _WIDE_STOPS = "。！？"
 _SPACE = ord(" ")
+# The code points of kana and of Han characters, which are written without spaces.
+UNSPACED_RANGES = ((0x3040, 0x30FF), (0x3400, 0x9FFF))
 
 
 class Words:
     """Words are separated by ASCII white space and control characters, and end after a wide stop.
 
     `starts` and `stops` are positions in `data`, where text i begins at `text_offsets[i]`. Its words are those from
-    `offsets[i]` up to `offsets[i + 1]`.
+    `offsets[i]` up to `offsets[i + 1]`. With `split_unspaced`, every kana and Han character is a word of its own.
     """
 
-    def __init__(self, texts: pa.Array):
+    def __init__(self, texts: pa.Array, split_unspaced: bool = False):
         self.data, self.text_offsets = flat_bytes(texts)
         self._inked = self.data > _SPACE
-        self._wide_stops = _after_wide_stops(self.data)
+        leads, codes = _three_byte_characters(self.data)
+        self._wide_stops = leads[np.isin(codes, list(map(ord, _WIDE_STOPS)))] + 3
         border = np.diff(self._inked, prepend=False, append=False)
         border[self.text_offsets] = border[self._wide_stops] = True
+        for first, last in UNSPACED_RANGES if split_unspaced else ():
+            alone = leads[(codes >= first) & (codes <= last)]
+            border[alone] = border[alone + 3] = True
         self.starts = np.flatnonzero(border[:-1] & self._inked)
         self.stops = np.flatnonzero(border[1:] & self._inked) + 1
         self.offsets = np.searchsorted(self.starts, self.text_offsets)
@@ -50,7 +56,8 @@ class Words:
         return [text[start:stop] for start, stop in zip(starts.tolist(), stops.tolist())]
 
 
-def _after_wide_stops(data: np.ndarray) -> np.ndarray:
-    leads = np.flatnonzero(data[:-2] >= 0xE0)
-    encoded = sum(data[leads + byte].astype(np.int32) << 8 * (2 - byte) for byte in range(3))
-    return leads[np.isin(encoded, [int.from_bytes(stop.encode(), "big") for stop in _WIDE_STOPS])] + 3
+def _three_byte_characters(data: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Where the characters of three bytes begin, and their code points."""
+    leads = np.flatnonzero(data[:-2] >> 4 == 0xE)
+    high, middle, low = (data[leads + byte].astype(np.int32) for byte in range(3))
+    return leads, (high & 0xF) << 12 | (middle & 0x3F) << 6 | low & 0x3F

@@ -1,6 +1,9 @@
 """The removal of repeated runs of sentences."""
 
+from itertools import accumulate, combinations, pairwise
+
 import pyarrow as pa
+import pytest
 
 from showledger.llm.sentence_dedup import CLAUSE_WORDS, SpanRule, drop_repeated_sentences, remove_repeated_sentences
 from showledger.llm.words import Words
@@ -47,23 +50,73 @@ def test_a_passage_goes_from_text_without_punctuation_but_for_its_ends(spark, rn
 
 
 def test_removal_equals_comparing_all_runs(spark, rng):
-    rule = SpanRule(sentences=3, min_words=8, long_words=14)
-    pool = [sentence(rng, count) for count in (1, 1, 2, 3, 4, 6, 7, 9, 15)]
+    rule = SpanRule(sentences=3, words=14)
+    pool = [sentence(rng, count) for count in (1, 1, 2, 3, 4, 6, 7, 9, 11)]
     texts = [rng.choices(pool, k=rng.randrange(12)) for _ in range(60)]
     seen, expected = set(), {}
     for doc_id, sentences in enumerate(texts):
         removed = set()
-        for start in range(len(sentences)):
-            for stop in range(start + 1, len(sentences) + 1):
-                run = tuple(" ".join(sentences[start:stop]).split())
-                if run in seen and (len(run) >= 14 or len(run) >= 8 and stop - start >= 3):
-                    removed.update(range(start, stop))
-                seen.add(run)
+        for start, stop in combinations(range(len(sentences) + 1), 2):
+            run = tuple(" ".join(sentences[start:stop]).split())
+            if run in seen and (len(run) >= 14 or stop - start >= 3):
+                removed.update(range(start, stop))
+            seen.add(run)
         expected[doc_id] = " ".join(text for number, text in enumerate(sentences) if number not in removed)
     found = remove_repeated_sentences(documents(spark, enumerate(map(" ".join, texts))), rule)
     assert {row.doc_id: row.text.strip() for row in found.collect()} == expected
 
 
+def test_sentences_of_every_length_are_cut_by_the_one_rule(spark, rng):
+    def word_hash(word: str) -> int:
+        data = word.encode()
+        return (len(data) << 16 | data[0] << 8 | data[-1]) * 0x9E3779B1 % 2**31
+
+    phrases = [words(rng, count) for count in (1, 2, 5, 13, 30, 45)]
+    texts = [[sum(rng.choices(phrases, k=rng.randint(1, 4)), []) for _ in range(rng.randrange(7))] for _ in range(25)]
+    seen, expected, rows = set(), {}, []
+    for doc_id, sentences in enumerate(texts):
+        rows.append((doc_id, "\n".join(map(" ".join, sentences))))
+        text, stops = sum(sentences, []), list(accumulate(map(len, sentences), initial=0))
+        windows = [range(at - CLAUSE_WORDS, at) for a, b in pairwise(stops) for at in range(a + CLAUSE_WORDS, b + 1)]
+        borders = sorted({*stops, *(min(window, key=lambda at: word_hash(text[at])) for window in windows)})
+        runs = [(a, b) for a, b in combinations(borders, 2) if b - a >= 20 or sum(a <= at <= b for at in stops) > 4]
+        first_stop, last_start = dict(reversed(runs)), {stop: start for start, stop in runs}
+        removed = set()
+        for start, stop in (run for run in runs if first_stop[run[0]] == run[1] or last_start[run[1]] == run[0]):
+            removed.update(range(start, stop) if tuple(text[start:stop]) in seen else ())
+            seen.add(tuple(text[start:stop]))
+        expected[doc_id] = [word for at, word in enumerate(text) if at not in removed]
+    found = remove_repeated_sentences(documents(spark, rows))
+    assert {row.doc_id: row.text.split() for row in found.collect()} == expected
+
+
+@pytest.mark.parametrize("padding", [2, 15])
+def test_shared_words_go_alike_from_a_shorter_and_a_longer_sentence(spark, rng, padding):
+    shared = [f"shared{word}" for word in words(rng, 45)]
+    texts = [" ".join([*words(rng, padding), *shared, *words(rng, padding)]) for _ in range(2)]
+    found = by_id(remove_repeated_sentences(documents(spark, enumerate(texts))))
+    assert found[1].text.count("shared") < 2 * CLAUSE_WORDS
+
+
+def test_runs_of_short_sentences_and_text_without_spaces_go(spark, rng):
+    def han(count: int) -> str:
+        return "".join(chr(rng.randrange(0x4E00, 0x9FA5)) for _ in range(count)) + "。"
+
+    essay, line, footer = "".join(han(30) for _ in range(19)), han(25), "All rights reserved. Call us. Thank you."
+    texts = [essay, essay, han(3) + line, line + "好。", f"Hi. {footer} Bye.", f"{footer} Bye. So.", f"Ho. {footer}"]
+    docs = documents(spark, enumerate(texts))
+    found = by_id(remove_repeated_sentences(docs))
+    assert [found[number].text for number in (1, 3, 5, 6)] == ["", "好。", "So.", texts[6]]
+    assert by_id(remove_repeated_sentences(docs, SpanRule(sentences=3)))[6].text == "Ho. "
+
+
+def test_different_texts_under_one_id_are_not_earlier_than_each_other(spark, rng):
+    passage = prose(rng, 5)
+    rows = [(1, f"One. {passage}"), (1, f"Two. {passage}"), (2, f"Three. {passage}")]
+    kept = drop_repeated_sentences(documents(spark, rows)).collect()
+    assert sorted(map(tuple, kept)) == [*rows[:2], (2, "Three. ")]
+
+
 def test_emptied_documents_are_dropped_and_repeated_rows_stay(spark, rng):
     passage = prose(rng, 5)
     rows = [(1, passage), (1, passage), (2, f"  {passage}"), (3, ""), (4, None)]
