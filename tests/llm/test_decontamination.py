@@ -3,6 +3,7 @@
 from itertools import combinations
 
 import pytest
+from pyspark.sql import functions as F
 
 from showledger.llm import decontamination
 from showledger.llm.corpus import checkpointed
@@ -31,10 +32,11 @@ def test_any_two_words_may_be_replaced_but_not_three(spark, rng):
     assert {row.doc_id for row in kept.collect()} == {number for number, edit in enumerate(edits) if len(edit) == 3}
 
 
-@pytest.mark.parametrize("broadcast_bytes", [0, 2**20])
-def test_overlaps_equal_comparing_all_windows(spark, rng, monkeypatch, broadcast_bytes):
+@pytest.mark.parametrize(("broadcast_bytes", "frequent_seed"), [(0, 1), (2**20, 1000)])
+def test_overlaps_equal_comparing_all_windows(spark, rng, monkeypatch, broadcast_bytes, frequent_seed):
     monkeypatch.setattr("showledger.operators.sizing.BROADCAST_BYTES", broadcast_bytes)
-    items = [rng.choices("ab", k=rng.randint(13, 18)) for _ in range(6)]
+    monkeypatch.setattr(decontamination, "FREQUENT_SEED", frequent_seed)
+    items = [rng.choices("ab", k=length) for length in range(1, 19)]
     texts = [rng.choices("ab", k=rng.randrange(40)) for _ in range(50)]
     found = find_contamination(
         documents(spark, enumerate(map(" ".join, texts))), benchmark(spark, enumerate(map(" ".join, items)))
@@ -42,30 +44,44 @@ def test_overlaps_equal_comparing_all_windows(spark, rng, monkeypatch, broadcast
     for row in found.collect():
         text, expected = texts[row.doc_id], []
         for item_id, item in enumerate(items):
+            window = min(len(item), 13)
             starts = [
                 start
-                for start in range(len(text) - 12)
-                for offset in range(len(item) - 12)
-                if sum(a != b for a, b in zip(text[start : start + 13], item[offset:])) <= 2
+                for start in range(len(text) - window + 1)
+                for offset in range(len(item) - window + 1)
+                if sum(a != b for a, b in zip(text[start : start + window], item[offset:])) <= 2 * window // 13
             ]
-            expected += [(item_id, starts[0], starts[-1] + 13)] if starts else []
+            expected += [(item_id, starts[0], starts[-1] + window)] if starts else []
         assert (row.overlaps, row.contaminated) == (expected, bool(expected))
 
 
 def test_formatting_short_items_and_long_documents(spark, rng):
-    long, short, han = words(rng, 20), words(rng, 8), "这是一个为测试而编造的很长的中文句子"
-    items = [(1, " ".join(long)), (1, " ".join(long)), (2, " ".join(short)), (3, "too short"), (4, None), (None, han)]
+    long, medium, short, han = words(rng, 20), words(rng, 12), words(rng, 5), "这是一个为测试而编造的很长的中文句子"
+    items = [*enumerate(map(" ".join, [long, medium, short]), 1), (1, " ".join(long)), (4, None), (5, "?"), (None, han)]
     texts = {
         1: prose(rng, 20_000) + " " + ",\n".join(long).upper(),
         2: "Far too short: " + " ".join(short),
-        3: replaced(short, [7]),
+        3: f"{replaced(short, [4])} {replaced(medium, [2, 9])}",
         4: f"前言。{han}",
         5: None,
+        6: replaced(medium, [6]),
     }
     found = by_id(find_contamination(documents(spark, texts.items()), benchmark(spark, items)))
     listed = {doc_id: [overlap.item_id for overlap in row.overlaps] for doc_id, row in found.items()}
-    assert listed == {1: [1], 2: [2], 3: [], 4: [None], 5: []}
-    assert found[2].overlaps == [(2, 3, 11)]
+    assert listed == {1: [1], 2: [3], 3: [], 4: [None], 5: [], 6: [2]}
+    assert found[2].overlaps == [(3, 3, 8)]
+
+
+def test_a_phrase_that_all_items_and_documents_share_pairs_none_of_them(spark, rng, monkeypatch):
+    def question(mark: str) -> str:
+        return " ".join(["which of the following statements is true about", *(mark + word for word in words(rng, 9))])
+
+    # Every joined pair now passes as an overlap, so the result shows what the join made.
+    monkeypatch.setattr(decontamination._Seeding, "verified_starts", lambda self: F.array("position"))
+    items = [(number, question(f"i{number}")) for number in range(200)]
+    texts = [*(question(f"d{number}") for number in range(200)), replaced(items[7][1].split()[:13], [8, 10])]
+    found = find_contamination(documents(spark, enumerate(texts)), benchmark(spark, items))
+    assert found.select("doc_id", F.explode("overlaps.item_id")).collect() == [(200, 7)]
 
 
 def test_no_step_runs_python_and_an_empty_benchmark_finds_nothing(spark, rng, monkeypatch, capsys):
