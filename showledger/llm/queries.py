@@ -113,7 +113,7 @@ def with_token_digests(tokenized: DataFrame) -> DataFrame:
 def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     """The main language of every document, and the spans of each language in it."""
     docs, held_out = read_table(spark, data_dir, "documents"), _in_fold(2, 4)
-    identified = identify_languages(docs.select("doc_id", "text"), fit_language_model(docs.where(~held_out)))
+    identified = identify_languages(_texts(spark, data_dir), fit_language_model(docs.where(~held_out)))
     return identified.select("doc_id", _marked(held_out), "lang_pred", "score", "lang_spans")
 
 
@@ -139,11 +139,12 @@ def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
 
     def quantized(component: Column) -> Column:
         scaled = component.cast("double") * 256
-        return F.when(F.abs(scaled) < 2.0**63, F.floor(scaled))
+        # Doubles that are too large for `floor`, which returns a long, are whole already.
+        return F.when(F.abs(scaled) < 2.0**53, F.floor(scaled).cast("double")).otherwise(scaled)
 
     embeddings = read_table(spark, data_dir, "embeddings")
     vectors = embeddings.select("vec_id", F.transform("embedding", quantized).alias("embedding"))
-    return top_inner_products(vectors.where("vec_id % 50 = 0"), vectors, k=5)
+    return top_inner_products(vectors.where("vec_id % 50 = 0"), vectors, k=5, whole_numbers=True)
 
 
 def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,12 +1,18 @@
 """Exact top-k search by inner product, pruned by the lengths and directions of the vectors.
 
-After Teflioudi, Gemulla and Mykytiuk, "LEMP: Fast Retrieval of Large Entries in a Matrix Product" (2015). Queries and
-candidates are cut into blocks, and a task takes one block of each. It sorts its candidates into buckets of similar
-length and visits the longest first. A query's k-th score so far, divided by both lengths, is the cosine that a vector
-of the bucket must reach: above 1 the bucket is skipped, a high one prunes by coordinates, and a low one by length.
+After Teflioudi, Gemulla and Mykytiuk, "LEMP: Fast Retrieval of Large Entries in a Matrix Product" (2015).
+
+The whole table is sorted by length, and by direction among similar lengths, and cut into *shards*. Each query first
+searches its most promising shard, and its k-th score there becomes its threshold. It then travels only to the shards
+whose *outline* (greatest length, coordinate ranges and enclosing ball) leaves room to reach that threshold.
+
+A task cuts its shard into *buckets* of similar length and visits the longest first. The threshold, divided by both
+lengths, is the cosine that a vector of the bucket must reach: above 1 the bucket is skipped, a high one prunes by
+coordinates, and a low one by length. The products of the pairs that remain are verified exactly.
 """
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from dataclasses import dataclass
 from math import ceil
 
 import numpy as np
@@ -15,7 +21,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType
 
-from showledger.llm.arrays import list_offsets
+from showledger.llm.arrays import offsets_of, padded_matrix, widest
 from showledger.llm.corpus import checkpointed
 
 # From this cosine on, the few largest coordinates of a query rule out most directions.
@@ -24,67 +30,114 @@ _FOCUS_COORDINATES = 8
 _BUCKET_ROWS = 32, 512
 _BUCKET_LENGTH_RATIO = 0.9
 _QUERIES_AT_ONCE = 512
+# A routing task compares about this many queries with as many outlines.
+_ROUTED_AT_ONCE = 2048
 # Bounds are computed in floating point and loosened by this much, so that rounding never prunes a tie.
 _SLACK = 1e-6
+_OUTLINE = "shard int, longest double, radius double, center array<double>, low array<double>, high array<double>"
 
 
 def top_inner_products(
-    queries: DataFrame, candidates: DataFrame, k: int, block_components: int = 2**21, skip_own_id: bool = True
+    queries: DataFrame,
+    candidates: DataFrame,
+    k: int,
+    block_components: int = 2**21,
+    skip_own_id: bool = True,
+    whole_numbers: bool = False,
 ) -> DataFrame:
     """Each query's `k` best candidates, or all if fewer: `query_id`, `rank` from 1, `vec_id` and `score`.
 
     Both inputs have an integer `vec_id` and an array `embedding`; other columns are ignored. The score is an exact long
-    if both hold integers, else a double. Ties go to the smaller id. With `skip_own_id` no query finds its own id.
-
-    Rows take no part if their id, vector or a component is null or not finite, or the vector's product with itself
-    overflows the score. Shorter vectors count as padded with zeros. A repeated query id is asked once, with its
-    smallest vector, while a repeated candidate can be listed twice. `block_components` bounds the numbers that a task
-    holds of either side and does not change the result.
+    if both hold integers, or floating-point `whole_numbers`; else it is a double. Vectors of any size take part, and
+    the search fails only if a score that it must return reaches the limits of its type. Ties go to the smaller id.
+    With `skip_own_id` no query finds its own id.
+
+    Rows take no part if their id, vector or a component is null or not finite. Shorter vectors count as padded with
+    zeros. A repeated query id is asked once, with its smallest vector, while a repeated candidate can be listed twice.
+    An empty side gives no rows. `block_components` bounds the numbers that a task holds of either side and does not
+    change the result.
     """
     kinds = [rows.schema["embedding"].dataType.elementType for rows in (queries, candidates)]
     number = "long" if all(isinstance(kind, IntegralType) for kind in kinds) else "double"
+    search = _Search(k, skip_own_id, "long" if whole_numbers else number)
     queries = checkpointed(_usable(queries, number).groupBy("vec_id").agg(F.min("embedding").alias("embedding")))
     candidates = checkpointed(_usable(candidates, number).withColumn("turn", F.monotonically_increasing_id()))
-    query_blocks = _blocks(queries, block_components)
-    cores = queries.sparkSession.sparkContext.defaultParallelism
-    candidate_blocks = max(_blocks(candidates, block_components), ceil(cores / query_blocks))
-
-    def spread(rows: DataFrame, key: str, own: str, own_count: int, other: str, other_count: int) -> DataFrame:
-        placed = rows.withColumn(own, F.pmod(F.hash(key), F.lit(own_count)))
-        return placed.withColumn(other, F.explode(F.sequence(F.lit(0), F.lit(other_count - 1))))
-
-    def search(asked: pa.Table, offered: pa.Table) -> pa.Table:
-        return _search_block(asked, offered, k, skip_own_id)
+    width = queries.union(candidates.drop("turn")).agg(F.max(F.size("embedding"))).first()[0]
+    block_rows = max(1, block_components // (width or 1))
+    shards = checkpointed(_sharded(candidates, block_rows))
+    outlines = checkpointed(shards.groupBy("shard").applyInArrow(_outline, _OUTLINE))
+
+    promises = _with_outlines(queries, outlines, _most_promising, "vec_id long, shard int, promise double")
+    starts = queries.join(promises.groupBy("vec_id").agg(F.max_by("shard", "promise").alias("shard")), "vec_id")
+    starts = checkpointed(starts.withColumn("threshold", F.lit(-np.inf)))
+    early = checkpointed(_search_shards(starts, shards, search, block_rows))
+
+    kth_score = F.when(F.count("*") == k, F.min("score").cast("double")).alias("kth_score")
+    informed = starts.join(early.groupBy(F.col("query_id").alias("vec_id")).agg(kth_score), "vec_id", "left")
+    informed = informed.withColumn("threshold", F.coalesce("kth_score", "threshold"))
+    routes = checkpointed(_with_outlines(informed, outlines, _in_reach, "vec_id long, threshold double, to array<int>"))
+    visits = queries.join(routes, "vec_id").withColumn("shard", F.explode("to"))
+    late = _search_shards(visits, shards, search, block_rows)
 
-    asked = spread(queries, "vec_id", "row", query_blocks, "column", candidate_blocks).groupBy("row", "column")
-    offered = spread(candidates, "turn", "column", candidate_blocks, "row", query_blocks).groupBy("row", "column")
-    best = asked.cogroup(offered).applyInArrow(search, f"query_id long, vec_id long, score {number}")
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
-    return best.select("query_id", rank.alias("rank"), "vec_id", "score").where(F.col("rank") <= k)
+    best = early.union(late).select("query_id", rank.alias("rank"), "vec_id", "score").where(F.col("rank") <= k)
+    overflow = F.raise_error(F.format_string("the product of vectors %d and %d overflows", "query_id", "vec_id"))
+    return best.withColumn("score", F.when(F.abs("score") < search.limit, F.col("score")).otherwise(overflow))
 
 
 def _usable(vectors: DataFrame, number: str) -> DataFrame:
-    square = F.aggregate(F.col("embedding").cast("array<double>"), F.lit(0.0), lambda total, x: total + x * x)
-    usable = vectors.where(F.isnotnull("vec_id") & (square < (9.2e18 if number == "long" else 1e308)))
+    usable = vectors.where(F.isnotnull("vec_id") & F.forall("embedding", lambda x: F.abs(x.cast("double")) < np.inf))
     return usable.select(F.col("vec_id").cast("long"), F.col("embedding").cast(f"array<{number}>"))
 
 
-def _blocks(vectors: DataFrame, block_components: int) -> int:
-    rows, width = vectors.agg(F.count("*"), F.max(F.size("embedding"))).first()
-    return max(1, ceil(rows * (width or 1) / block_components))
+def _sharded(candidates: DataFrame, block_rows: int) -> DataFrame:
+    """Cut the candidates into even shards by their band of lengths, then by their largest coordinates and signs."""
+    count = max(ceil(candidates.count() / block_rows), candidates.sparkSession.sparkContext.defaultParallelism)
+    values = F.col("embedding").cast("array<double>")
+    band = F.rint(F.log(_BUCKET_LENGTH_RATIO**-2, F.aggregate(values, F.lit(0.0), lambda total, x: total + x * x)))
+    axes = F.transform(values, lambda x, n: F.struct(-F.abs(x), ((n + 1) * F.signum(x)).alias("axis")))
+    direction = F.slice(F.sort_array(axes)["axis"], 1, _FOCUS_COORDINATES)
+    ranged = candidates.repartitionByRange(count, band, direction, "turn")
+    return ranged.select("vec_id", "embedding", F.spark_partition_id().alias("shard"))
+
+
+def _with_outlines(
+    queries: DataFrame, outlines: DataFrame, route: Callable[[pa.Table, pa.Table], pa.Table], schema: str
+) -> DataFrame:
+    """Let `route` see every query with every outline, in blocks. An outline is three vectors for a whole shard."""
+    blocks, pages = (max(1, ceil(rows.count() / _ROUTED_AT_ONCE)) for rows in (queries, outlines))
+
+    def spread(rows: DataFrame, key: str, own: str, own_count: int, other: str, other_count: int) -> DataFrame:
+        placed = rows.withColumn(own, F.pmod(F.hash(key), F.lit(own_count)))
+        return placed.withColumn(other, F.explode(F.sequence(F.lit(0), F.lit(other_count - 1))))
+
+    def routed(asked: pa.Table, known: pa.Table) -> pa.Table:
+        return route(asked if len(known) else asked[:0], known)
+
+    asked = spread(queries, "vec_id", "block", blocks, "page", pages).groupBy("block", "page")
+    known = spread(outlines, "shard", "page", pages, "block", blocks).groupBy("block", "page")
+    return asked.cogroup(known).applyInArrow(routed, schema)
+
+
+def _search_shards(visits: DataFrame, shards: DataFrame, search: "_Search", block_rows: int) -> DataFrame:
+    """The best candidates of each query in each `shard` it visits. A shard is sent once per block of its visitors."""
+    visits = visits.select("shard", "vec_id", "embedding", "threshold")
+    loads = checkpointed(visits.groupBy("shard").agg(F.ceil(F.count("*") / block_rows).cast("int").alias("blocks")))
+    asked = visits.join(loads, "shard").withColumn("block", F.pmod(F.hash("vec_id"), "blocks"))
+    offered = shards.join(loads, "shard").withColumn("block", F.explode(F.expr("sequence(0, blocks - 1)")))
+    asked, offered = (side.drop("blocks").groupBy("shard", "block") for side in (asked, offered))
+    schema = f"query_id long, vec_id long, score {search.score_type}"
+    return asked.cogroup(offered).applyInArrow(lambda left, right: search.best(left, right), schema)
 
 
 class _Vectors:
-    """A block of vectors, longest first."""
+    """A block of vectors, longest first. `order` says which row of the table each is."""
 
     def __init__(self, rows: pa.Table, width: int):
-        lists = rows["embedding"].combine_chunks()
-        components = lists.flatten().to_numpy()
-        values = np.zeros((len(rows), width), components.dtype)
-        values[np.arange(width) < np.diff(list_offsets(lists))[:, None]] = components
-        lengths = np.linalg.norm(values, axis=1)
-        order = np.lexsort((rows["vec_id"].to_numpy(), -lengths))
-        self.ids, self.values, self.lengths = rows["vec_id"].to_numpy()[order], values[order], lengths[order]
+        values = padded_matrix(rows["embedding"].combine_chunks(), width)
+        lengths = _lengths(values)
+        self.order = np.lexsort((rows["vec_id"].to_numpy(), -lengths))
+        self.ids, self.values, self.lengths = (a[self.order] for a in (rows["vec_id"].to_numpy(), values, lengths))
 
     def directions(self, rows: np.ndarray) -> np.ndarray:
         return self.values[rows] / np.where(self.lengths[rows] > 0, self.lengths[rows], 1)[:, None]
@@ -98,23 +151,62 @@ class _Vectors:
             start = stop
 
 
+def _lengths(values: np.ndarray) -> np.ndarray:
+    return np.hypot.reduce(values.astype(np.float64), axis=1, initial=0)
+
+
+def _doubles(*columns: pa.ChunkedArray) -> list[np.ndarray]:
+    lists = [column.combine_chunks() for column in columns]
+    return [padded_matrix(some, widest(*lists)).astype(np.float64) for some in lists]
+
+
+def _outline(shard: pa.Table) -> pa.Table:
+    (values,) = _doubles(shard["embedding"])
+    center = values.mean(axis=0)
+    figures = {"longest": _lengths(values).max(), "radius": _lengths(values - center).max(), "center": center}
+    figures |= {"low": values.min(axis=0), "high": values.max(axis=0)}
+    return pa.table({"shard": shard["shard"][:1], **{name: [value] for name, value in figures.items()}})
+
+
+def _most_promising(asked: pa.Table, outlines: pa.Table) -> pa.Table:
+    """For each query, the shard whose vectors have the highest mean product with it."""
+    queries, centers = _doubles(asked["embedding"], outlines["center"])
+    means = queries @ centers.T
+    best = means.argmax(axis=1) if means.size else np.zeros(0, np.int64)
+    promise = means[np.arange(len(best)), best]
+    return pa.table({"vec_id": asked["vec_id"], "shard": outlines["shard"].take(best), "promise": promise})
+
+
+def _in_reach(asked: pa.Table, outlines: pa.Table) -> pa.Table:
+    """For each query, the other shards that none of the three bounds rules out."""
+    queries, centers, lows, highs = _doubles(asked["embedding"], *outlines.select(["center", "low", "high"]).columns)
+    by_length = np.outer(_lengths(queries), outlines["longest"].to_numpy())
+    by_ranges = np.maximum(queries, 0) @ highs.T + np.minimum(queries, 0) @ lows.T
+    by_ball = queries @ centers.T + np.outer(_lengths(queries), outlines["radius"].to_numpy())
+    ceilings = np.minimum(by_length, np.minimum(by_ranges, by_ball)) + _SLACK * by_length
+    shards = outlines["shard"].to_numpy()
+    visited = ~(ceilings < asked["threshold"].to_numpy()[:, None]) & (asked["shard"].to_numpy()[:, None] != shards)
+    lists = pa.ListArray.from_arrays(offsets_of(visited.sum(axis=1)), shards[np.nonzero(visited)[1]])
+    return pa.table({"vec_id": asked["vec_id"], "threshold": asked["threshold"], "to": lists})
+
+
 class _Leaders:
     """The best k candidates so far of each query of a block, best first."""
 
-    def __init__(self, queries: _Vectors, k: int):
-        self._vacant = -np.iinfo(np.int64).max if queries.values.dtype.kind == "i" else -np.inf
-        self._scores = np.full((len(queries.ids), k), self._vacant)
+    def __init__(self, query_ids: np.ndarray, floors: np.ndarray, k: int, vacant: float):
+        self._scores = np.full((len(query_ids), k), vacant)
         self._ids = np.zeros(self._scores.shape, np.int64)
-        self._query_ids = queries.ids
+        self._query_ids, self._floors, self._vacant = query_ids, floors, vacant
 
     def thresholds(self, queries: np.ndarray) -> np.ndarray:
-        return self._scores[queries, -1]
+        last = self._scores[queries, -1]
+        return np.maximum(self._floors[queries], np.where(last == self._vacant, -np.inf, last))
 
     def offer(self, queries: np.ndarray, ids: np.ndarray, scores: np.ndarray) -> None:
         changed, k = np.unique(queries), self._scores.shape[1]
         queries = np.append(queries, np.repeat(changed, k))
         ids, scores = np.append(ids, self._ids[changed]), np.append(scores, self._scores[changed])
-        order = np.lexsort((ids, -scores, queries))
+        order = np.lexsort((~ids, scores, -queries))[::-1]
         best = order[np.searchsorted(queries[order], changed)[:, None] + np.arange(k)]
         self._ids[changed], self._scores[changed] = ids[best], scores[best]
 
@@ -124,54 +216,73 @@ class _Leaders:
         return pa.table(columns, ["query_id", "vec_id", "score"])
 
 
-def _search_block(asked: pa.Table, offered: pa.Table, k: int, skip_own_id: bool) -> pa.Table:
-    width = max(np.diff(list_offsets(rows["embedding"].combine_chunks())).max(initial=1) for rows in (asked, offered))
-    queries, candidates = _Vectors(asked, width), _Vectors(offered, width)
-    leaders = _Leaders(queries, k)
-    for start in range(0, len(asked), _QUERIES_AT_ONCE):
-        active = np.arange(start, min(start + _QUERIES_AT_ONCE, len(asked)))
-        for bucket in candidates.buckets():
-            thresholds, ceilings = leaders.thresholds(active), queries.lengths[active] * candidates.lengths[bucket[0]]
-            in_reach = thresholds <= ceilings * (1 + _SLACK)
-            active, is_steep = active[in_reach], (thresholds > ceilings * COORDINATE_THRESHOLD)[in_reach]
-            if not len(active):
-                break
-            for prune, some in ((_by_coordinates, active[is_steep]), (_by_length, active[~is_steep])):
-                query, candidate, scores = prune(queries, some, candidates, bucket, leaders.thresholds(some))
-                allowed = (queries.ids[query] != candidates.ids[candidate]) | (not skip_own_id)
-                leaders.offer(query[allowed], candidates.ids[candidate[allowed]], scores[allowed])
-    return leaders.table()
-
-
-def _by_length(
-    queries: _Vectors, asking: np.ndarray, candidates: _Vectors, bucket: np.ndarray, thresholds: np.ndarray
-) -> tuple[np.ndarray, ...]:
-    """Verify the vectors that are long enough to reach some query's threshold."""
-    ceilings = np.outer(queries.lengths[asking], candidates.lengths[bucket]) * (1 + _SLACK)
-    bucket = bucket[(ceilings >= thresholds[:, None]).any(axis=0)]
-    left, right = queries.values[asking], candidates.values[bucket].T
-    # Doubles multiply far faster than integers, and are exact as long as no sum can pass 2^53.
-    number = np.float64 if ceilings.max(initial=0) < 2**53 else left.dtype
-    scores = (left.astype(number) @ right.astype(number)).astype(left.dtype)
-    query, candidate = np.nonzero(scores >= thresholds[:, None])
-    return asking[query], bucket[candidate], scores[query, candidate]
-
-
-def _by_coordinates(
-    queries: _Vectors, asking: np.ndarray, candidates: _Vectors, bucket: np.ndarray, thresholds: np.ndarray
-) -> tuple[np.ndarray, ...]:
-    """Verify the pairs that could reach the threshold if all but the query's largest coordinates agreed perfectly."""
-    own, others = queries.directions(asking), candidates.directions(bucket)
-    focus = np.argsort(-np.abs(own), axis=1)[:, :_FOCUS_COORDINATES]
-    own, others = np.take_along_axis(own, focus, axis=1), others.T[focus]
-    unseen = (1 - (own**2).sum(axis=1))[:, None] * (1 - np.einsum("qfc,qfc->qc", others, others))
-    cosines = np.einsum("qf,qfc->qc", own, others) + np.sqrt(np.maximum(unseen, 0)) + _SLACK
-    ceilings = cosines * np.outer(queries.lengths[asking], candidates.lengths[bucket])
-    query, candidate = np.nonzero(ceilings >= thresholds[:, None])
-
-    scores = np.empty(len(query), queries.values.dtype)
-    for start in range(0, len(query), _QUERIES_AT_ONCE):
-        some = slice(start, start + _QUERIES_AT_ONCE)
-        scores[some] = np.vecdot(queries.values[asking[query[some]]], candidates.values[bucket[candidate[some]]])
-    reached = scores >= thresholds[query]
-    return asking[query[reached]], bucket[candidate[reached]], scores[reached]
+@dataclass(frozen=True)
+class _Search:
+    """The search of one block of queries in one shard."""
+
+    k: int
+    skip_own_id: bool
+    score_type: str
+
+    @property
+    def limit(self) -> int | float:
+        """The size at which a score that overflows is held, so that it still ranks right against all others."""
+        return 2**63 - 1 if self.score_type == "long" else float(np.finfo(np.float64).max)
+
+    def best(self, asked: pa.Table, offered: pa.Table) -> pa.Table:
+        """Each query's k best candidates among those that reach its `threshold`."""
+        width = widest(*(rows["embedding"].combine_chunks() for rows in (asked, offered)))
+        queries, candidates = _Vectors(asked, width), _Vectors(offered, width)
+        vacant = -(2**63) if self.score_type == "long" else -np.inf
+        leaders = _Leaders(queries.ids, asked["threshold"].to_numpy()[queries.order], self.k, vacant)
+        for start in range(0, len(asked), _QUERIES_AT_ONCE):
+            active = np.arange(start, min(start + _QUERIES_AT_ONCE, len(asked)))
+            for bucket in candidates.buckets():
+                needed, ceilings = leaders.thresholds(active), queries.lengths[active] * candidates.lengths[bucket[0]]
+                in_reach = needed <= ceilings * (1 + _SLACK)
+                active, is_steep = active[in_reach], (needed > ceilings * COORDINATE_THRESHOLD)[in_reach]
+                if not len(active):
+                    break
+                for prune, some in ((self._by_coordinates, active[is_steep]), (self._by_length, active[~is_steep])):
+                    query, candidate, scores = prune(queries, some, candidates, bucket, leaders.thresholds(some))
+                    allowed = (queries.ids[query] != candidates.ids[candidate]) | (not self.skip_own_id)
+                    leaders.offer(query[allowed], candidates.ids[candidate[allowed]], scores[allowed])
+        return leaders.table()
+
+    def _by_length(
+        self, queries: _Vectors, asking: np.ndarray, candidates: _Vectors, bucket: np.ndarray, thresholds: np.ndarray
+    ) -> tuple[np.ndarray, ...]:
+        """Verify the vectors that are long enough to reach some query's threshold."""
+        ceilings = np.outer(queries.lengths[asking], candidates.lengths[bucket]) * (1 + _SLACK)
+        bucket = bucket[(ceilings >= thresholds[:, None]).any(axis=0)]
+        left, right = queries.values[asking], candidates.values[bucket].T
+        scores = self._products(np.matmul, left, right, ceilings.max(initial=0))
+        query, candidate = np.nonzero(scores >= thresholds[:, None])
+        return asking[query], bucket[candidate], scores[query, candidate]
+
+    def _by_coordinates(
+        self, queries: _Vectors, asking: np.ndarray, candidates: _Vectors, bucket: np.ndarray, thresholds: np.ndarray
+    ) -> tuple[np.ndarray, ...]:
+        """Verify the pairs that could reach the threshold if all but the query's largest coordinates agreed fully."""
+        own, others = queries.directions(asking), candidates.directions(bucket)
+        focus = np.argsort(-np.abs(own), axis=1)[:, :_FOCUS_COORDINATES]
+        own, others = np.take_along_axis(own, focus, axis=1), others.T[focus]
+        unseen = (1 - (own**2).sum(axis=1))[:, None] * (1 - np.einsum("qfc,qfc->qc", others, others))
+        cosines = np.einsum("qf,qfc->qc", own, others) + np.sqrt(np.maximum(unseen, 0)) + _SLACK
+        lengths = np.outer(queries.lengths[asking], candidates.lengths[bucket])
+        query, candidate = np.nonzero(cosines * lengths >= thresholds[:, None])
+
+        parts = np.array_split(np.arange(len(query)), len(query) // _QUERIES_AT_ONCE + 1)
+        sides = ((queries.values[asking[query[part]]], candidates.values[bucket[candidate[part]]]) for part in parts)
+        scores = np.concatenate([self._products(np.vecdot, *pair, lengths.max(initial=0)) for pair in sides])
+        reached = scores >= thresholds[query]
+        return asking[query[reached]], bucket[candidate[reached]], scores[reached]
+
+    def _products(self, multiply: np.ufunc, left: np.ndarray, right: np.ndarray, ceiling: float) -> np.ndarray:
+        """Doubles are exact for whole numbers as long as no sum can pass 2^53. Beyond that, Python's integers are."""
+        if self.score_type == "double":
+            return np.nan_to_num(multiply(left, right), nan=self.limit)
+        if ceiling < 2**52:
+            return multiply(left.astype(np.float64), right.astype(np.float64)).astype(np.int64)
+        unbounded = np.frompyfunc(int, 1, 1)
+        return np.clip(multiply(unbounded(left), unbounded(right)), -self.limit, self.limit).astype(np.int64)

@@ -38,21 +38,44 @@ def test_both_kinds_of_pruning_are_chosen_and_short_vectors_skipped(monkeypatch)
     pairs = {"_by_length": 0, "_by_coordinates": 0}
 
     def counted(name):
-        prune = getattr(vector_search, name)
+        prune = getattr(vector_search._Search, name)
 
-        def counting(queries, asking, candidates, bucket, thresholds):
+        def counting(search, queries, asking, candidates, bucket, thresholds):
             pairs[name] += len(asking) * len(bucket)
-            return prune(queries, asking, candidates, bucket, thresholds)
+            return prune(search, queries, asking, candidates, bucket, thresholds)
 
         return counting
 
     for name in pairs:
-        monkeypatch.setattr(vector_search, name, counted(name))
-    rows = pa.table(list(zip(*clustered(3000, 100))), ["vec_id", "embedding"])
-    vector_search._search_block(rows[:50], rows, 5, skip_own_id=True)
+        monkeypatch.setattr(vector_search._Search, name, counted(name))
+    rows = pa.table([*zip(*clustered(3000, 100)), [-math.inf] * 3000], ["vec_id", "embedding", "threshold"])
+    vector_search._Search(5, True, "long").best(rows[:50], rows)
     assert all(pairs.values()) and sum(pairs.values()) < 50 * 3000 / 5
 
 
+@pytest.mark.parametrize("equally_long", [False, True])
+def test_a_query_travels_to_few_shards_and_loses_nothing(spark, monkeypatch, equally_long):
+    values = np.array([vector for _, vector in clustered(4000, 100)])
+    if equally_long:
+        values = (1000 * values / np.linalg.norm(values, axis=1, keepdims=True)).astype(np.int64)
+    visits, search = [], vector_search._search_shards
+    monkeypatch.setattr(vector_search, "_search_shards", lambda *given: visits.append(given[0]) or search(*given))
+    rows = list(enumerate(values.tolist()))
+    found = top_inner_products(vectors(spark, rows[:40]), vectors(spark, rows), 5, 1200, skip_own_id=False)
+    best = np.argsort(-values[:40] @ values.T, kind="stable")[:, :5]
+    assert [row.vec_id for row in sorted(found.collect())] == best.ravel().tolist()
+    assert sum(some.count() for some in visits) < 40 * 40 / 3
+
+
+def test_huge_vectors_take_part_and_only_a_returned_overflow_fails(spark):
+    query = vectors(spark, [(1, [2.0**31 + 1, 1.0])], "double")
+    rows = [(2, [2.0**31 + 1, 5.0]), (3, [2.0**70, -(2.0**101) - 2.0**70]), (4, [-1e40, 0.0]), (5, [0.0, -3.0])]
+    found = top_inner_products(query, vectors(spark, rows, "double"), 3, whole_numbers=True)
+    assert sorted(found.collect()) == [(1, 1, 2, (2**31 + 1) ** 2 + 5), (1, 2, 3, 0), (1, 3, 5, -3)]
+    with pytest.raises(Exception, match="vectors 1 and 4 overflows"):
+        top_inner_products(query, vectors(spark, rows, "double"), 4, whole_numbers=True).collect()
+
+
 def test_odd_vectors(spark):
     unusable = [(2, None), (3, [1.0, None]), (4, [math.nan]), (5, [math.inf]), (None, [9.0])]
     rows = [(1, [1.0, 2.0]), *unusable, (6, [-0.5]), (7, []), (8, [0.0, 1.0, 5.0]), (8, [0.0, 1.0, 5.0])]
