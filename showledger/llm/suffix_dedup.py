@@ -5,8 +5,9 @@ content: a window's *anchor* is its substring with the smallest hash, and all wi
 Windows whose anchor occurs once cannot repeat and never leave their task. Hashes only decide which bytes meet;
 whether they match is decided on the bytes.
 
-An anchor that too many windows share would overload its home. Such windows are first rid of identical stretches, and
-what is left is dealt out again by longer anchors, in the end by the whole window.
+Identical passages collapse into their first, which alone is sorted into a suffix array and stands for its copies. An
+anchor that too many windows share would still overload its home, so those passages are dealt out again by longer
+anchors, in the end by the whole window.
 """
 
 from collections.abc import Iterator
@@ -14,22 +15,11 @@ from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from showledger.llm.arrays import (
-    balanced_slices,
-    binaries,
-    flat_bytes,
-    flat_records,
-    offsets_of,
-    owners,
-    ranges,
-    run_offsets,
-    sums,
-)
-from showledger.llm.batches import Columns, arrow_schema, flat_mapped, record_batch
+from showledger.llm.arrays import binaries, flat_bytes, flat_records, offsets_of, owners, run_offsets
+from showledger.llm.batches import Columns, arrow_schema, flat_mapped, record_batch, whole_groups
 from showledger.llm.corpus import IDENTITY, checkpointed, identity, text_bytes
 from showledger.llm.spans import merged, without_spans
 from showledger.llm.suffix_array import permuted_common_prefixes, suffix_array
@@ -59,9 +49,9 @@ def remove_repeated_bytes(docs: DataFrame, length: int = 100, crowd_bytes: int =
     pieces = docs.select(text_bytes(), *identity(), F.lit(0).alias("offset"))
     housed, spans = [], []
     for anchor_length in sorted({max(1, length // 3), max(1, length * 5 // 6), length}):
-        passages = checkpointed(_passages(pieces, length, anchor_length, crowd_bytes))
-        housed.append(passages.where(F.col("home") != _CROWDED))
-        pieces, copies = _firsts_and_copies(passages.where(F.col("home") == _CROWDED))
+        firsts, copies = _firsts_and_copies(checkpointed(_passages(pieces, length, anchor_length, crowd_bytes)))
+        housed.append(firsts.where(F.col("home") != _CROWDED))
+        pieces = firsts.where(F.col("home") == _CROWDED).drop("home")
         spans.append(copies)
     spans.append(_search_shards(reduce(DataFrame.union, housed), length))
     return without_spans(docs, checkpointed(reduce(DataFrame.union, spans)), ("kept", "removed_spans", "n_removed"))
@@ -94,7 +84,8 @@ def _firsts_and_copies(passages: DataFrame) -> tuple[DataFrame, DataFrame]:
 
     The firsts are taken out by their place, so the copies of a frequent passage never meet and their bytes stay put.
     """
-    firsts = checkpointed(passages.groupBy("text").agg(F.min(F.struct(*_PLACE)).alias("at")).select("text", "at.*"))
+    earliest = passages.groupBy("home", "text").agg(F.min(F.struct(*_PLACE)).alias("at"))
+    firsts = checkpointed(earliest.select("text", "at.*", "home"))
     span = [*IDENTITY, F.col("offset").alias("start"), (F.col("offset") + F.length("text")).alias("stop")]
     marked = firsts.select(*span, F.lit(True).alias("is_first")).union(passages.select(*span, F.lit(False)))
     spans = marked.groupBy(*IDENTITY, "start", "stop").agg(F.bool_or("is_first").alias("is_first"))
@@ -106,24 +97,12 @@ def _search_shards(passages: DataFrame, length: int) -> DataFrame:
     fields = arrow_schema(_SPANS)
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        return (record_batch(_repeats_in_shard(shard, length), fields) for shard in _shards(batches))
+        for shard in whole_groups(batches, ["home"], SHARD_BYTES, bytes_of="text"):
+            yield record_batch(_repeats_in_shard(shard, length), fields)
 
     return passages.repartition("home").sortWithinPartitions("home").mapInArrow(search, _SPANS)
 
 
-def _shards(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Regroup passages that are sorted by home into shards of whole homes."""
-    unfinished = []
-    for batch in batches:
-        rows = pa.concat_batches([*unfinished, batch])
-        homes = run_offsets(rows["home"].to_numpy())
-        parts = balanced_slices(sums(pc.binary_length(rows["text"]).to_numpy(), homes), SHARD_BYTES)
-        shards = [rows[homes[part.start] : homes[part.stop]] for part in parts]
-        yield from shards[:-1]
-        unfinished = shards[-1:]
-    yield from unfinished
-
-
 def _repeats_in_shard(shard: pa.RecordBatch, length: int) -> Columns:
     """Equal windows are neighbours in the suffix array; all but the earliest of each such run are repeats."""
     shard = shard.sort_by([(name, "ascending") for name in IDENTITY])

@@ -6,6 +6,7 @@ from itertools import groupby
 
 import numpy as np
 import pytest
+import xxhash
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
@@ -25,8 +26,11 @@ def assert_sorted_with_prefixes(text: bytes):
 
 
 def brute_force(rows: list[tuple], length: int) -> Counter:
+    def place(row: tuple) -> tuple:
+        return row[0] is None, row[0], xxhash.xxh64_intdigest(row[1] or "", 42) ^ 2**63
+
     seen, results = set(), {}
-    for doc_id, text in sorted(set(rows), key=lambda row: (row[0] is None, row[0])):
+    for doc_id, text in sorted(set(rows), key=place):
         data = (text or "").encode()
         removed = np.zeros(len(data), bool)
         for start in range(len(data) - length + 1):
@@ -76,4 +80,5 @@ def test_removal_equals_brute_force_however_the_work_is_split(spark, rng, monkey
     texts += [passages[2]] * 30 + [None, "", "é", "a" * 40_000, "a" * 150, "abc" * 2000, "中文" * 90]
     rows = list(zip(rng.sample(range(-50, 50), len(texts)), texts))
     rows += [rows[0], rows[1], (None, passages[1]), (2**62, passages[3])]
+    rows += [(-99, f"{number} {passages[2]}") for number in range(4)]
     assert summary(remove_repeated_bytes(documents(spark, rows), length, crowd_bytes)) == brute_force(rows, length)
