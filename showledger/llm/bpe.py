@@ -48,6 +48,8 @@ class ByteBpe:
         # The empty entry at the end stands for all unknown ids.
         self._tokens = pa.array([tokens.get(number, b"") for number in range(max(tokens) + 2)], pa.large_binary())
         self._classes = np.full(0x110000, _UNSEEN, np.uint8)
+        self._inside_token = np.zeros((256, 256), bool)
+        self._inside_token[tuple(zip(*{pair for token in tokens.values() for pair in pairwise(token)}))] = True
 
     def encode(self, texts: pa.Array) -> pa.Array:
         """The token ids of each text. Special tokens are recognized in the text, but none is added."""
@@ -109,11 +111,15 @@ class ByteBpe:
         added = pc.index_in(words, pa.array(self._added, pa.large_binary())).fill_null(-1).to_numpy()
         special = np.flatnonzero(added >= 0)
         symbols[offsets[special]] = np.array(list(self._added.values()))[added[special]]
-        symbols = np.delete(symbols, ranges(offsets[special] + 1, lengths[special] - 1))
-        lengths[special] = 1
-
-        symbols, word = self._merge(symbols, np.repeat(np.arange(len(words), dtype=np.int32), lengths))
-        return pa.LargeListArray.from_arrays(run_offsets(word), symbols)
+        surplus = ranges(offsets[special] + 1, lengths[special] - 1)
+
+        # No merge joins two bytes that no token has side by side, so a long word falls into parts that finish early.
+        begins = ~self._inside_token[np.roll(data, 1), data]
+        begins[offsets[:-1]] = True
+        part = np.cumsum(begins, dtype=np.int32)
+        symbols, merged_part = self._merge(np.delete(symbols, surplus), np.delete(part, surplus))
+        word_starts = np.searchsorted(merged_part, part[offsets[:-1]])
+        return pa.LargeListArray.from_arrays(np.append(word_starts, len(symbols)), symbols)
 
     def _merge(self, symbols: np.ndarray, word: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Apply all merges to symbols and their word numbers. A word leaves the rounds when it has no pair left."""

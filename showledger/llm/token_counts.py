@@ -23,8 +23,10 @@ from showledger.llm.corpus import valid_text
 # A larger batch repeats more of its pieces; the library's output for one call is some hundred times its input.
 _BATCH_BYTES = 12 * 1024**2
 _CALL_BYTES = 32 * 1024
-# In text without spaces: a Latin, hiragana or Han letter before white space, a digit or common punctuation.
-_WORD_END = re.compile("[A-Za-z\u3041-\u3096\u4e00-\u9fa5](?=[\t\n\r0-9,.;。，、])")
+# The borders of a pre-tokenizer in text without lone spaces: after a run of letters, of digits or of other marks.
+_WORD_END = re.compile(r"[^\W\d_](?=[\W\d_])|\d(?=\D)|[^\w\s'](?=[^\W_]|\s)")
+# A cut at such a border is tried out on this many characters on either side.
+_TRIAL_CHARACTERS = 64
 # White space outside ASCII, and the mark that SentencePiece writes for a space.
 _WIDE_BLANKS = [character for character in map(chr, range(0x80, 0x3001)) if character.isspace()] + ["▁"]
 _PROBE = "It's in the end, of the 2nd of 10 000 (or so) words.\nOf a  B-side; x86 , 中文。日本語、です é !"
@@ -33,7 +35,8 @@ _PROBE = "It's in the end, of the 2nd of 10 000 (or so) words.\nOf a  B-side; x8
 class TokenCounter:
     """A `tokenizers` (.json) or SentencePiece (.model) file. No special token is added and nothing is truncated.
 
-    Which kinds of cut are safe is tried out on a sample; a tokenizer that allows none gets whole texts.
+    Which kinds of cut are safe is tried out on a sample. A stretch without a safe cut, such as one unbroken run of
+    letters, is encoded whole and takes some hundred times its size in memory.
     """
 
     def __init__(self, path: str | os.PathLike):
@@ -63,7 +66,7 @@ class TokenCounter:
         border = np.zeros(len(data) + 1, bool)
         border[text_offsets] = border[spaces] = True
         if self._cuts_after_words:
-            border[_word_ends_in_long_pieces(data, np.flatnonzero(border))] = True
+            border[self._word_ends_in_long_pieces(data, np.flatnonzero(border))] = True
         cuts = np.flatnonzero(border)
         offsets = np.searchsorted(cuts, text_offsets)
         if self._is_sentencepiece:
@@ -71,6 +74,21 @@ class TokenCounter:
             data, cuts = np.delete(data, spaces), cuts - np.searchsorted(spaces, cuts)
         return binaries(data, cuts), offsets
 
+    def _word_ends_in_long_pieces(self, data: np.ndarray, cuts: np.ndarray) -> list[int]:
+        """Further cuts, about a call's length apart, in the pieces that are longer than that.
+
+        The trial keeps them out of special tokens, and away from characters that the library classes differently.
+        """
+        further = []
+        for piece in np.flatnonzero(np.diff(cuts) > _CALL_BYTES):
+            text, position, start, end = data[cuts[piece] : cuts[piece + 1]].tobytes().decode(), cuts[piece], 0, 0
+            while found := _WORD_END.search(text, max(end, start + _CALL_BYTES // 4)):
+                end = found.end()
+                if _keeps_ids(self._encode, [text[end - _TRIAL_CHARACTERS : end], text[end : end + _TRIAL_CHARACTERS]]):
+                    position, start = position + len(text[start:end].encode()), end
+                    further.append(position)
+        return further
+
     def _load(self) -> Callable[[list[str]], Sequence]:
         """The library's batch encoder, on the one core that a task has."""
         if self._is_sentencepiece:
@@ -82,18 +100,14 @@ class TokenCounter:
         return lambda texts: tokenizer.encode_batch_fast(texts, add_special_tokens=False)
 
     def _safe_cuts(self) -> tuple[bool, bool]:
-        """Whether the sample and the special tokens keep their ids when cut before spaces, and after words."""
+        """Whether the sample keeps its ids when cut before spaces, beside special tokens too, and after words."""
         encode, sample = self._load(), _PROBE
         if not self._is_sentencepiece:
             added = tokenizers.Tokenizer.from_buffer(self._model).get_added_tokens_decoder()
             sample += "".join(f" {token.content} a" for token in added.values())
-
-        def ids(pieces: list[str]) -> list[int]:
-            return [number for encoded in encode(pieces) for number in getattr(encoded, "ids", encoded)]
-
         at_spaces = re.split(r"(?<=\S) (?=\S)" if self._is_sentencepiece else r"(?<=\S)(?= \S)", sample)
-        after_words = _WORD_END.sub("\\g<0>\0", sample).split("\0")
-        return ids(at_spaces) == ids([sample]), ids(after_words) == ids([sample])
+        after_words = _WORD_END.sub("\\g<0>\0", _PROBE).split("\0")
+        return _keeps_ids(encode, at_spaces, " " * self._is_sentencepiece), _keeps_ids(encode, after_words)
 
 
 def count_tokens(docs: DataFrame, counter: TokenCounter) -> DataFrame:
@@ -122,12 +136,7 @@ def _lone_spaces(data: np.ndarray, text_offsets: np.ndarray) -> np.ndarray:
     return np.flatnonzero(lone)
 
 
-def _word_ends_in_long_pieces(data: np.ndarray, cuts: np.ndarray) -> list[int]:
-    """Further cuts, about a call's length apart, in the pieces that are longer than that."""
-    further = []
-    for piece in np.flatnonzero(np.diff(cuts) > _CALL_BYTES):
-        text, position, start = data[cuts[piece] : cuts[piece + 1]].tobytes().decode(), cuts[piece], 0
-        while found := _WORD_END.search(text, start + _CALL_BYTES // 4):
-            position, start = position + len(text[start : found.end()].encode()), found.end()
-            further.append(position)
-    return further
+def _keeps_ids(encode: Callable[[list[str]], Sequence], pieces: list[str], between: str = "") -> bool:
+    """Whether the pieces have the same ids as the text that they make together."""
+    whole, *parts = (getattr(encoded, "ids", encoded) for encoded in encode([between.join(pieces), *pieces]))
+    return whole == [number for part in parts for number in part]

@@ -1,6 +1,9 @@
 """BPE and token counts against the tokenizers' own libraries."""
 
+import string
+
 import pyarrow as pa
+import pyarrow.compute as pc
 import pytest
 import sentencepiece
 from hypothesis import given, settings
@@ -43,8 +46,9 @@ def test_encoding_equals_the_library_and_decodes_to_the_text(tokenizer, library,
     assert tokenizer.decode(ids).to_pylist() == texts
 
 
-def test_long_words_are_encoded_like_the_library(tokenizer, library):
-    assert tokenizer.encode(pa.array(LONG_TEXTS)).to_pylist() == [library.encode(text).ids for text in LONG_TEXTS]
+def test_long_words_are_encoded_like_the_library(tokenizer, library, rng):
+    texts = [*LONG_TEXTS, "".join(rng.choices(string.ascii_lowercase, k=1_000_000))]
+    assert tokenizer.encode(pa.array(texts)).to_pylist() == [library.encode(text).ids for text in texts]
 
 
 @settings(deadline=None)
@@ -84,3 +88,10 @@ def test_long_and_missing_texts_are_counted(spark, counter_and_encoder, rng):
     rows = by_id(count_tokens(documents(spark, enumerate(texts)), counter))
     for number, text in enumerate(texts):
         assert (rows[number].n_bytes, rows[number].n_tokens) == (len((text or "").encode()), len(encode(text or "")))
+
+
+@pytest.mark.parametrize("unit", ["слово\n", "λέξη,", "كلمة\t", "12345;", "-=-\n", "คำ้", "<|endoftext|>a"])
+def test_long_texts_of_any_script_are_cut_without_changing_the_count(tokenizer_dir, library, unit):
+    counter, texts = TokenCounter(tokenizer_dir / "byte_bpe_50k.json"), pa.array([unit * 30_000])
+    assert counter.count(texts).tolist() == [len(library.encode(unit * 30_000))]
+    assert pc.max(pc.binary_length(counter._pieces(texts)[0])).as_py() < 40_000
