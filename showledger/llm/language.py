@@ -40,8 +40,8 @@ _OTHER_SCRIPT = len(SCRIPT_RANGES) + 1
 # A language is written in the scripts that make up at least this share of its letters.
 _MIN_SCRIPT_SHARE = 0.05
 _NGRAM_ORDERS = 3
-_SLOT_BITS = 16
-_SLOTS = 1 << _SLOT_BITS
+# A language's n-grams are hashed into at most 2^16 slots, and those of all languages together into at most 2^24.
+_SLOT_BITS, _MODEL_BITS = 16, 24
 _MULTIPLIER = np.uint32(0x9E3779B1)
 # Each language's n-gram shares are mixed with this much of the average language's, so that none is impossible.
 _SMOOTHING = 0.02
@@ -65,7 +65,7 @@ class _Spelling:
     def parts(self) -> list[slice]:
         return list(balanced_slices(self.stops - self.starts, _LETTERS_AT_ONCE))
 
-    def ngram_slots(self, words: slice) -> np.ndarray:
+    def ngram_slots(self, words: slice, slot_bits: int) -> np.ndarray:
         """Per order, the slot of the n-gram that ends at each character from the first word's start on.
 
         The blank after a word takes part. Slot 0 stands for no n-gram.
@@ -76,7 +76,7 @@ class _Spelling:
         slots, before = np.empty((_NGRAM_ORDERS, len(letters)), np.int64), np.uint32(0)
         for order in range(_NGRAM_ORDERS):
             hashes = (before + letters * np.uint32(1 + 0x10000 * order)) * _MULTIPLIER
-            slots[order] = hashes >> 32 - _SLOT_BITS
+            slots[order] = hashes >> 32 - slot_bits
             before = np.roll((hashes ^ hashes >> 15) * is_letter, 1)
         return slots
 
@@ -118,7 +118,7 @@ class LanguageModel:
         scores = np.zeros((len(self.languages), len(spelling.starts)), np.float32)
         has_candidates = self.writes_script.any(axis=0)
         for words in spelling.parts():
-            slots, scripts = spelling.ngram_slots(words), spelling.scripts[words]
+            slots, scripts = spelling.ngram_slots(words, _slot_bits(self.languages)), spelling.scripts[words]
             starts = spelling.starts[words] - spelling.starts[words.start]
             scores[:, words] = np.where(has_candidates[scripts], -np.inf, 0)
             for row, log_shares, writes in zip(scores[:, words], self.log_shares, self.writes_script):
@@ -128,30 +128,32 @@ class LanguageModel:
         return scores
 
 
-def fit_language_model(docs: DataFrame, documents_per_language: int = 5000, max_languages: int = 256) -> LanguageModel:
-    """Learn from the `text` and non-null `lang` of a sample of about `documents_per_language` of each language.
+def fit_language_model(docs: DataFrame, documents_per_language: int = 5000) -> LanguageModel:
+    """Learn every non-null `lang` from the `text` of a sample of about `documents_per_language` of its documents.
 
     Copies of a text count once, so that a page copied a million times neither fills the sample nor speaks for its
-    language. Only the `max_languages` most frequent labels are learned. The n-grams are counted in tasks, into one
-    table of fixed size per language. A model that saw no labelled letter finds every text undetermined.
+    language. The n-grams are counted in tasks, into one table of fixed size that all languages share. A model that saw
+    no labelled letter finds every text undetermined.
     """
     labelled = docs.select(valid_text(), F.col("lang").cast("string")).where("lang is not null")
     tally = labelled.groupBy("lang").agg(F.count("*").alias("rows"), F.approx_count_distinct("text"))
-    sizes = dict(tally.orderBy(F.desc("rows"), "lang").limit(max_languages).drop("rows").collect())
+    sizes = dict(tally.orderBy(F.desc("rows"), "lang").drop("rows").collect())
     languages, script_of = list(sizes) or [UNDETERMINED], _script_table()
+    slot_bits = _slot_bits(languages)
     number = F.array_position(F.lit(languages), F.col("lang")).cast("int") - 1
     size = F.get(F.lit([*sizes.values(), 1]), number)
     sample = labelled.where(F.pmod(F.xxhash64("text"), size) < documents_per_language)
     counted = flat_mapped(
         sample.select("text", number.alias("language")).distinct(),
-        partial(_count_features, script_of),
+        partial(_count_features, script_of, slot_bits),
         "language int, feature int, count long",
     )
     totals = counted.groupBy("language", "feature").sum("count").toArrow()
-    counts = np.zeros((len(languages), _SLOTS + _OTHER_SCRIPT + 1), np.float32)
+    counts = np.zeros((len(languages), (1 << slot_bits) + _OTHER_SCRIPT + 1), np.float32)
     counts[totals[0].to_numpy(), totals[1].to_numpy()] = totals[2].to_numpy()
 
-    ngrams, scripts = (part / np.maximum(part.sum(axis=1, keepdims=True), 1) for part in np.hsplit(counts, [_SLOTS]))
+    parts = np.hsplit(counts, [1 << slot_bits])
+    ngrams, scripts = (part / np.maximum(part.sum(axis=1, keepdims=True), 1) for part in parts)
     log_shares = np.log(ngrams + _SMOOTHING * ngrams.mean(axis=0) + 1e-9)
     return LanguageModel(languages, log_shares - log_shares.max(axis=0), scripts >= _MIN_SCRIPT_SHARE, script_of)
 
@@ -204,15 +206,19 @@ def _forward_totals(scores: np.ndarray, offsets: np.ndarray, penalty: float) ->
     return lattice.take(places, axis=1)
 
 
-def _count_features(script_of: np.ndarray, texts: pa.Array, languages: pa.Array) -> Columns:
+def _slot_bits(languages: list[str]) -> int:
+    return min(_SLOT_BITS, _MODEL_BITS - (len(languages) - 1).bit_length())
+
+
+def _count_features(script_of: np.ndarray, slot_bits: int, texts: pa.Array, languages: pa.Array) -> Columns:
     """Per language, the occurrences of each n-gram slot and, after the slots, the letters of each script."""
-    rows = []
+    rows, slots = [], 1 << slot_bits
     for language in languages.unique():
         spelling = _Spelling(texts.filter(pc.equal(languages, language)), script_of)
-        counts = np.zeros(_SLOTS + _OTHER_SCRIPT + 1, np.int64)
+        counts = np.zeros(slots + _OTHER_SCRIPT + 1, np.int64)
         for words in spelling.parts():
-            counts[1:_SLOTS] += np.bincount(spelling.ngram_slots(words).ravel(), minlength=_SLOTS)[1:]
-        np.add.at(counts[_SLOTS:], spelling.scripts, spelling.stops - spelling.starts)
+            counts[1:slots] += np.bincount(spelling.ngram_slots(words, slot_bits).ravel(), minlength=slots)[1:]
+        np.add.at(counts[slots:], spelling.scripts, spelling.stops - spelling.starts)
         features = np.flatnonzero(counts)
         rows.append(np.stack([np.full(len(features), language.as_py()), features, counts[features]]))
     return list(np.hstack(rows))

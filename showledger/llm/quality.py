@@ -118,15 +118,20 @@ def drop_low_quality(docs: DataFrame, model: QualityModel, threshold: float) ->
     return scored.where(F.col(score) >= threshold).drop(score)
 
 
+def index_vectors() -> tuple[np.ndarray, np.ndarray]:
+    """For each word slot, the dimensions in which its index vector holds its +1 and its -1."""
+    random = np.random.default_rng(1)
+    plus = random.integers(CONTEXT_WIDTH, size=WORD_SLOTS)
+    return plus, (plus + random.integers(1, CONTEXT_WIDTH, size=WORD_SLOTS)) % CONTEXT_WIDTH
+
+
 def _add_contexts(totals: np.ndarray, texts: pa.Array) -> None:
-    """Add to each word the index vectors of the words before and after it, which hold one +1 and one -1."""
+    """Add to each word the index vectors of the words before and after it."""
     words = Words(texts)
     vocabulary, which = words.vocabulary()
     slots, paired = _word_slots(vocabulary)[which], np.diff(owners(words.offsets)) == 0
     left, right = slots[:-1][paired], slots[1:][paired]
-    random = np.random.default_rng(1)
-    plus = random.integers(CONTEXT_WIDTH, size=WORD_SLOTS)
-    minus = (plus + random.integers(1, CONTEXT_WIDTH, size=WORD_SLOTS)) % CONTEXT_WIDTH
+    plus, minus = index_vectors()
     for word, neighbour in ((left, right), (right, left)):
         for dimensions, sign in ((plus, 1), (minus, -1)):
             np.add.at(totals.ravel(), (dimensions * WORD_SLOTS)[neighbour] + word, sign)

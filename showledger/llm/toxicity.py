@@ -1,38 +1,60 @@
 """Finding toxic sentences when only whole documents are labelled.
 
-A sentence is toxic with a logistic probability of the *cues* in it, which are words and word stems. A document is toxic
-unless none of its sentences is (noisy-or). Fitting that to document labels makes the sentences compete for the blame.
-A second fit reads each cue in its *context*: alone in a long text it may be chance, and among others it rarely is.
+A sentence is toxic with a logistic probability of the *cues* in it, which are hashed character n-grams of its words, so
+inflected words and scripts without spaces need no special care. A document is toxic unless none of its sentences is
+(noisy-or). Fitting that to document labels makes the sentences compete for the blame. A second fit reads each cue in
+its *context*: alone in a long text it may be chance, and among others it rarely is.
+
+Probabilities are handled as *hazards*, minus the log-probability of being clean, which noisy-or simply adds up.
 """
 
 import string
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import partial
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from showledger.llm.arrays import flat_records, owners, record_lists, run_offsets, sums
+from showledger.llm.arrays import flat_bytes, flat_records, owners, ranges, record_lists, run_offsets, sums
 from showledger.llm.batches import Columns, flat_mapped, with_computed
 from showledger.llm.corpus import checkpointed, labelled_sample, valid_text
 from showledger.llm.network import Adam, sigmoid
 from showledger.llm.words import Words
 
-# A cue is the start of a word with a space appended, so "fool" is a stem and "fool " the whole word.
-STEM_LENGTHS = (3, 4, 5, 6, 7, 8)
+# A cue is whole characters of a word between two spaces, of so many bytes: " fool" is a stem, " fool " the word itself,
+# and one Han character is enough.
+CUE_BYTES = range(3, 11)
+_MULTIPLIER = np.int64(0x1E3779B97F4A7C15)
 _PUNCTUATION = string.punctuation + "¡¿«»„“”‘’…。，！？"
 # A cue must occur in this many toxic documents, and raise the odds of toxicity by this factor.
 _MIN_SUPPORT = 3
 _MIN_LIFT = 4.0
 _CONTEXT_DECAY = 0.3
 _STEPS = 600
+# Every byte of a batch's distinct words begins several n-grams.
+_BATCH_BYTES = 1024**2
+
+
+def ngram_hashes(terms: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The term number and the hash of every n-gram that can be a cue."""
+    data, offsets = flat_bytes(terms)
+    is_border = np.append(data & 0xC0 != 0x80, True)
+    stops = np.flatnonzero(is_border[:-1])
+    term, hashes, found = owners(offsets)[stops], np.zeros(len(stops), np.int64), []
+    for size in range(1, CUE_BYTES.stop):
+        inside = stops < offsets[term + 1]
+        term, stops = term[inside], stops[inside] + 1
+        hashes = (hashes[inside] + data[stops - 1]) * _MULTIPLIER
+        if size in CUE_BYTES:
+            found.append(np.stack([term, hashes])[:, is_border[stops]])
+    return tuple(np.hstack(found))
 
 
 class _Sentences:
-    """The sentences of a batch of texts, and its words without case and surrounding punctuation."""
+    """The sentences of a batch of texts, and its *terms*: words without case and punctuation, between two spaces."""
 
     def __init__(self, texts: pa.Array):
         self.words = Words(texts)
@@ -40,28 +62,50 @@ class _Sentences:
         self.offsets = np.searchsorted(self.word_offsets, self.words.offsets)
         written, which = self.words.vocabulary()
         plain = pc.utf8_trim(pc.utf8_lower(written.cast(pa.string())), _PUNCTUATION).dictionary_encode()
-        self.terms = pc.binary_join_element_wise(plain.dictionary, "", " ")
+        self.terms = pc.binary_join_element_wise("", plain.dictionary, "", " ")
         self.term_of_word = plain.indices.to_numpy()[which]
 
-    def hits(self, cues: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        """The sentence and the cue number of every occurrence of a cue, in text order."""
-        lengths = pc.utf8_length(self.terms).to_numpy()
-        forms = [self.terms, *(pc.utf8_slice_codeunits(self.terms, 0, length) for length in STEM_LENGTHS)]
-        cue_of = np.column_stack([pc.index_in(form, cues).fill_null(-1).to_numpy() for form in forms])
-        cue_of[lengths[:, None] <= (0, *STEM_LENGTHS)] = -1
-        words = np.flatnonzero((cue_of >= 0).any(axis=1)[self.term_of_word])
-        found = cue_of[self.term_of_word[words]]
-        return np.searchsorted(self.word_offsets, words[np.nonzero(found >= 0)[0]], "right") - 1, found[found >= 0]
+    def hits(self, cues: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Each sentence and cue number that go together, in text order, and how often they do."""
+        term, hashes = ngram_hashes(self.terms)
+        cue = pc.index_in(hashes, pa.array(cues)).fill_null(-1).to_numpy()
+        term, cue = np.divmod(np.sort(term[cue >= 0] << 32 | cue[cue >= 0]), 1 << 32)
+        term_offsets = np.searchsorted(term, np.arange(len(self.terms) + 1))
+        sizes = np.diff(term_offsets)[self.term_of_word]
+        sentence = np.repeat(owners(self.word_offsets), sizes)
+        found = np.sort(sentence << 32 | cue[ranges(term_offsets[self.term_of_word], sizes)])
+        runs = run_offsets(found)
+        return *np.divmod(found[runs[:-1]], 1 << 32), np.diff(runs)
+
+
+@dataclass(frozen=True)
+class _Bags:
+    """The sentences with a cue, each with its `document`. Their cues and counts lie between `offsets`."""
+
+    document: np.ndarray
+    offsets: np.ndarray
+    cue: np.ndarray
+    count: np.ndarray
+    lengths: np.ndarray
+
+    def evidence(self, weights: np.ndarray) -> np.ndarray:
+        return sums(weights[self.cue] * self.count, self.offsets)
+
+    def context(self, evidence: np.ndarray) -> np.ndarray:
+        """Per sentence: 1, the log of the number of sentences in its text, and the log of the others' evidence."""
+        others = np.bincount(self.document, evidence)[self.document] - evidence
+        return np.column_stack([np.ones(len(others)), np.log(self.lengths[self.document]), np.log1p(others)])
 
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """The log-odds of a sentence are `bias` plus its *evidence*, the weight of every cue in it.
+    """A sentence's *evidence* is the weight of every cue in it. Its *prior* log-odds are `bias` and its `context`.
 
-    One with evidence also gets `context` times 1, the log length of its text and the log evidence of the rest.
+    Its hazard is what the evidence adds to that of the prior, so sentences without any add nothing, however many they
+    are. A text as a whole has the hazard of the bias, for what no cue shows.
     """
 
-    cues: pa.Array
+    cues: np.ndarray
     weights: np.ndarray
     bias: float
     context: tuple[float, float, float] = (0.0, 0.0, 0.0)
@@ -69,53 +113,67 @@ class ToxicityModel:
     def score(self, texts: pa.Array, sentence_threshold: float) -> Columns:
         """The probability that each text is toxic, and its offending sentences."""
         sentences = _Sentences(texts)
-        sentence, cue = sentences.hits(self.cues)
-        evidence = np.bincount(sentence, self.weights[cue], sentences.offsets[-1])
-        logits, is_plain = self.bias + evidence, evidence == 0
-        text_of, lengths = owners(sentences.offsets), np.diff(sentences.offsets)
-        logits[~is_plain] += _context(evidence[~is_plain], text_of[~is_plain], lengths) @ self.context
-        has_plain = sums(is_plain.astype(np.int64), sentences.offsets) > 0
-        hazards = sums(np.logaddexp(0, logits) * ~is_plain, sentences.offsets) + np.logaddexp(0, self.bias) * has_plain
-        scores = -np.expm1(-hazards)
-
-        offending, words = np.flatnonzero(sigmoid(logits) >= sentence_threshold), sentences.words
-        text = text_of[offending]
-        starts = words.starts[sentences.word_offsets[offending]]
-        stops = words.stops[sentences.word_offsets[offending + 1] - 1]
+        sentence, cue, count = sentences.hits(self.cues)
+        offsets = run_offsets(sentence)
+        sentence = sentence[offsets[:-1]]
+        bags = _Bags(owners(sentences.offsets)[sentence], offsets, cue, count, np.diff(sentences.offsets))
+        evidence = bags.evidence(self.weights)
+        own, whole = _hazards(bags, evidence, self.bias + bags.context(evidence) @ self.context, self.bias)
+
+        offends, words = -np.expm1(-own) >= sentence_threshold, sentences.words
+        text, certainty = bags.document[offends], -np.expm1(-own[offends])
+        starts = words.starts[sentences.word_offsets[sentence[offends]]]
+        stops = words.stops[sentences.word_offsets[sentence[offends] + 1] - 1]
         quoted = pa.array([words.data[start:stop].tobytes() for start, stop in zip(starts, stops)], pa.string())
-        base, certainty = words.text_offsets[text], sigmoid(logits[offending])
+        base = words.text_offsets[text]
         found = record_lists(len(texts), text, start=starts - base, stop=stops - base, score=certainty, sentence=quoted)
-        return scores, found
+        return -np.expm1(-whole), found
 
 
 def fit_toxicity_model(
-    docs: DataFrame, labels: DataFrame, max_documents: int = 20_000, max_cues: int = 8192
+    docs: DataFrame, labels: DataFrame, max_documents: int = 20_000, max_bytes: int = 128 * 1024**2
 ) -> ToxicityModel:
-    """Learn from at most `max_documents` documents that `labels` (`doc_id`, `label`) marks as toxic (1) or not (0).
+    """Learn from a sample of the documents that `labels` (`doc_id`, `label`) marks as toxic (1) or not (0).
 
-    Spark picks the `max_cues` most telling cues, and only their occurrences in the sample are collected. Without
-    toxic examples every text scores near 0.
+    The sample has at most `max_documents` whole texts of `max_bytes` together. That bounds the cues, all of which are
+    learned, and their counts per sentence, which are all that is collected. Without toxic examples every text scores
+    near 0.
     """
-    sample = labelled_sample(docs, labels, max_documents)
-    cues, costs = _telling_cues(sample, max_cues)
-    schema = "sentences long, hits array<struct<sentence int, cue int>>"
-    bags = with_computed(sample, partial(_bags, cues), [F.col("text")], schema).drop("text").toArrow().sort_by("doc_id")
-    return ToxicityModel(cues, *_fit_noisy_or(bags, costs))
+    sample = _within_bytes(labelled_sample(docs, labels, max_documents), max_bytes)
+    cues, costs = _telling_cues(sample)
+    schema = "sentences long, hits array<struct<sentence int, cue int, uses int>>"
+    counted = with_computed(sample, partial(_count_cues, cues), [F.col("text")], schema, _BATCH_BYTES)
+    examples = counted.drop("text").toArrow().sort_by("doc_id")
+
+    document, sentence, cue, count = flat_records(examples["hits"].combine_chunks())
+    offsets, is_toxic = run_offsets(document, sentence), examples["label"].to_numpy()
+    bags = _Bags(document[offsets[:-1]], offsets, cue, count, examples["sentences"].to_numpy())
+    weights, bias = _fit_weights(bags, is_toxic, costs)
+    context = _fit_context(bags, is_toxic, bags.evidence(weights), bias)
+    return ToxicityModel(cues[weights > 0], weights[weights > 0], bias, context)
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel, sentence_threshold: float = 0.5) -> DataFrame:
     """Add `score`, the probability that the whole text is toxic, and `offending_sentences`, without a shuffle.
 
     Those are the sentences that reach `sentence_threshold`, with their `start` and `stop` in bytes and their own
-    `score`. All sentences without a telling cue count as one, so length alone never makes a text toxic. A null or
-    empty text has no sentence and scores 0.
+    `score`. Length alone never makes a text toxic. A null or empty text has no sentence and scores 0.
     """
     schema = "score double, offending_sentences array<struct<start int, stop int, score double, sentence string>>"
-    return with_computed(docs, partial(model.score, sentence_threshold=sentence_threshold), [valid_text()], schema)
+    score = partial(model.score, sentence_threshold=sentence_threshold)
+    return with_computed(docs, score, [valid_text()], schema, _BATCH_BYTES)
+
+
+def _within_bytes(sample: DataFrame, max_bytes: int) -> DataFrame:
+    """As many texts as fit, in the order in which they were sampled. The window holds one size per sampled row."""
+    sizes = sample.select("doc_id", F.octet_length("text").alias("size")).where(F.col("size") <= max_bytes)
+    so_far = F.sum("size").over(Window.partitionBy(F.lit(0)).orderBy(F.xxhash64("doc_id"), "doc_id"))
+    fitting = sizes.withColumn("so_far", so_far).where(F.col("so_far") <= max_bytes)
+    return sample.join(F.broadcast(fitting), "doc_id", "left_semi")
 
 
-def _telling_cues(sample: DataFrame, max_cues: int) -> tuple[pa.Array, np.ndarray]:
-    """The cues whose share of toxic documents is least likely to be chance, and what a unit of their weight costs.
+def _telling_cues(sample: DataFrame) -> tuple[np.ndarray, np.ndarray]:
+    """The n-grams that lean to the toxic documents, and what a unit of their weight costs.
 
     By luck, the best of n candidates reaches a log-likelihood ratio of about log n. Cues far above that are nearly free
     and those below are dear (after Zou, "The Adaptive Lasso and Its Oracle Properties", 2006).
@@ -125,15 +183,13 @@ def _telling_cues(sample: DataFrame, max_cues: int) -> tuple[pa.Array, np.ndarra
     terms = checkpointed(counted.groupBy("term").agg(*totals))
     all_toxic, all_clean, candidates = (1 + (total or 0) for total in terms.agg(*totals, F.count("*")).first())
 
-    forms = F.array_distinct(F.array("term", *(F.substring("term", 1, length) for length in STEM_LENGTHS)))
-    cues = terms.withColumn("cue", F.explode(forms)).groupBy("cue").agg(*totals)
+    cues = flat_mapped(terms, _spread_counts, "cue long, toxic long, clean long", _BATCH_BYTES // 4)
     toxic, clean = F.col("toxic"), F.col("clean")
     share = (toxic + clean) / (all_toxic + all_clean)
     surprise = toxic * F.log(toxic / all_toxic / share) + clean * F.log(F.greatest(clean, F.lit(1)) / all_clean / share)
-    likely = cues.where((toxic >= _MIN_SUPPORT) & (toxic / all_toxic >= _MIN_LIFT * clean / all_clean))
-    best = likely.withColumn("surprise", surprise).orderBy(F.desc("surprise"), "cue").limit(max_cues).collect()
-    costs = (np.log(candidates) / np.array([row.surprise for row in best])) ** 2
-    return pa.array([row.cue for row in best], pa.string()), costs
+    leans = (toxic >= _MIN_SUPPORT) & (toxic / all_toxic >= _MIN_LIFT * clean / all_clean)
+    likely = cues.groupBy("cue").agg(*totals).where(leans).select("cue", surprise).toArrow().sort_by("cue")
+    return likely[0].to_numpy(), (np.log(candidates) / likely[1].to_numpy()) ** 2
 
 
 def _count_terms(texts: pa.Array, labels: pa.Array) -> Columns:
@@ -145,66 +201,58 @@ def _count_terms(texts: pa.Array, labels: pa.Array) -> Columns:
     return sentences.terms, *(np.bincount(term[side], minlength=len(sentences.terms)) for side in (is_toxic, ~is_toxic))
 
 
-def _bags(cues: pa.Array, texts: pa.Array) -> Columns:
+def _spread_counts(terms: pa.Array, toxic: pa.Array, clean: pa.Array) -> Columns:
+    term, hashes = ngram_hashes(terms)
+    return hashes, toxic.take(term), clean.take(term)
+
+
+def _count_cues(cues: np.ndarray, texts: pa.Array) -> Columns:
     sentences = _Sentences(texts)
-    sentence, cue = sentences.hits(cues)
+    sentence, cue, count = sentences.hits(cues)
     text = np.searchsorted(sentences.offsets, sentence, "right") - 1
-    hits = record_lists(len(texts), text, sentence=sentence - sentences.offsets[text], cue=cue)
+    hits = record_lists(len(texts), text, sentence=sentence - sentences.offsets[text], cue=cue, uses=count)
     return np.diff(sentences.offsets), hits
 
 
-def _context(evidence: np.ndarray, text: np.ndarray, lengths: np.ndarray) -> np.ndarray:
-    """A row per sentence: 1, the log of the number of sentences in its text, and the log of the others' evidence."""
-    others = np.bincount(text, evidence)[text] - evidence
-    return np.column_stack([np.ones(len(text)), np.log(lengths[text]), np.log1p(others)])
+def _hazards(bags: _Bags, evidence: np.ndarray, priors: np.ndarray, bias: float) -> tuple[np.ndarray, np.ndarray]:
+    """The hazards of the sentences and of the documents. Both fits and the scores use this one likelihood."""
+    own = np.logaddexp(0, priors + evidence) - np.logaddexp(0, priors)
+    return own, np.bincount(bags.document, own, len(bags.lengths)) + np.logaddexp(0, bias) * (bags.lengths > 0)
 
 
-def _by_hazard(hazards: np.ndarray, labels: np.ndarray) -> np.ndarray:
-    """The slope of each document's log loss in its *hazard*, which is minus the log-probability that it is clean."""
-    return 1 - labels - labels / np.expm1(np.clip(hazards, 1e-12, 50))
+def _slopes(
+    bags: _Bags, is_toxic: np.ndarray, evidence: np.ndarray, priors: np.ndarray, bias: float
+) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The slopes of the log loss in each sentence's evidence, in its prior, and in the bias of the whole texts."""
+    hazards = _hazards(bags, evidence, priors, bias)[1]
+    by_hazard = (1 - is_toxic - is_toxic / np.expm1(np.clip(hazards, 1e-12, 50))) * (bags.lengths > 0)
+    by_evidence = by_hazard[bags.document] * sigmoid(priors + evidence)
+    return by_evidence, by_evidence - by_hazard[bags.document] * sigmoid(priors), by_hazard.sum() * sigmoid(bias)
 
 
-def _fit_noisy_or(bags: pa.Table, costs: np.ndarray) -> tuple[np.ndarray, float, tuple[float, float, float]]:
-    """The weights, bias and context that best explain the labels. Weights are never negative.
-
-    A document's hazard is the sum of its sentences'. Those without a cue are all alike, so they are only counted.
-    """
-    labels, lengths = bags["label"].to_numpy(), bags["sentences"].to_numpy()
-    hit_document, hit_sentence, hit_cue = flat_records(bags["hits"].combine_chunks())
-    hit_offsets = run_offsets(hit_document, hit_sentence)
-    document, sentence = hit_document[hit_offsets[:-1]], owners(hit_offsets)
-    plain = lengths - np.bincount(document, minlength=len(labels))
-
-    weights, bias = np.zeros(len(costs)), np.full(1, -6.0 if labels.any() else -30.0)
+def _fit_weights(bags: _Bags, is_toxic: np.ndarray, costs: np.ndarray) -> tuple[np.ndarray, float]:
+    """The weights, never negative, and the bias that best explain the labels without a context."""
+    weights, bias = np.zeros(len(costs)), np.full(1, -6.0 if is_toxic.any() else -30.0)
     optimizer = Adam([weights, bias], rate=0.2, steps=_STEPS)
     for _ in range(_STEPS):
-        logits = bias + sums(weights[hit_cue], hit_offsets)
-        hazards = plain * np.logaddexp(0, bias) + np.bincount(document, np.logaddexp(0, logits), len(labels))
-        by_hazard = _by_hazard(hazards, labels)
-        by_logit = by_hazard[document] * sigmoid(logits)
-        by_bias = by_logit.sum() + by_hazard @ plain * sigmoid(bias)
-        optimizer.step([np.bincount(hit_cue, by_logit[sentence], len(costs)) + costs, by_bias])
+        by_evidence, by_prior, by_bias = _slopes(bags, is_toxic, bags.evidence(weights), bias, bias)
+        by_hit = np.repeat(by_evidence, np.diff(bags.offsets)) * bags.count
+        optimizer.step([np.bincount(bags.cue, by_hit, len(costs)) + costs, by_prior.sum() + by_bias])
         np.maximum(weights, 0, out=weights)
-
-    evidence = sums(weights[hit_cue], hit_offsets)
-    context = _fit_context(evidence[evidence > 0], document[evidence > 0], lengths, labels, bias[0])
-    return weights, float(bias[0]), context
+    return weights, float(bias[0])
 
 
-def _fit_context(
-    evidence: np.ndarray, document: np.ndarray, lengths: np.ndarray, labels: np.ndarray, bias: float
-) -> tuple[float, float, float]:
+def _fit_context(bags: _Bags, is_toxic: np.ndarray, evidence: np.ndarray, bias: float) -> tuple[float, float, float]:
     """The figures are centred for the fit, so that one that never varies in the sample gets no weight."""
-    if not len(evidence):
+    if not evidence.any():
         return 0.0, 0.0, 0.0
-    features, weights = _context(evidence, document, lengths), np.zeros(3)
+    bags, evidence = replace(bags, document=bags.document[evidence > 0]), evidence[evidence > 0]
+    features, weights = bags.context(evidence), np.zeros(3)
     center = features[:, 1:].mean(axis=0)
     features[:, 1:] -= center
     optimizer = Adam([weights], rate=0.1, steps=_STEPS)
     for _ in range(_STEPS):
-        logits = bias + evidence + features @ weights
-        hazards = np.logaddexp(0, bias) + np.bincount(document, np.logaddexp(0, logits), len(labels))
-        by_logit = _by_hazard(hazards, labels)[document] * sigmoid(logits)
-        optimizer.step([by_logit @ features + _CONTEXT_DECAY * weights])
+        by_prior = _slopes(bags, is_toxic, evidence, bias + features @ weights, bias)[1]
+        optimizer.step([by_prior @ features + _CONTEXT_DECAY * weights])
     weights[0] -= weights[1:] @ center
     return tuple(weights.tolist())

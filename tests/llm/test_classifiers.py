@@ -1,17 +1,22 @@
 """Language, toxicity and quality models on made-up texts that they were not trained on."""
 
+import math
 import random
+import re
+from collections import Counter
 from itertools import pairwise, product
 
 import numpy as np
 import pyarrow as pa
 import pytest
+import xxhash
 
+from showledger.llm import language, quality
 from showledger.llm.corpus import labelled_sample
 from showledger.llm.language import best_path, fit_language_model, identify_languages
 from showledger.llm.network import best_temperature, fit_network, sigmoid
 from showledger.llm.quality import drop_low_quality, fit_quality_model, score_quality
-from showledger.llm.toxicity import ToxicityModel, fit_toxicity_model, score_toxicity
+from showledger.llm.toxicity import ToxicityModel, fit_toxicity_model, ngram_hashes, score_toxicity
 from tests.llm.support import SYLLABLES, by_id, documents, prose, sentence, table, words
 
 # The syllables of three invented languages.
@@ -43,6 +48,38 @@ def test_the_best_path_beats_all_others():
             assert tuple(path[start:stop]) == max(totals, key=totals.get)
 
 
+def test_word_scores_equal_counting_ngrams_in_plain_loops(spark, rng):
+    def words_of(text: str) -> list[str]:
+        return re.findall("[a-z]+|[а-я]+", text.lower())
+
+    def ngrams(word: str) -> list[tuple[int, str]]:
+        ends = [(order, f"{word} "[:stop][-order:]) for order in (1, 2, 3) for stop in range(1, len(word) + 2)]
+        return [ngram for ngram in ends if ngram[1] != " "]
+
+    alphabets = {"aa": ["ab", "c"], "bb": ["ba", "cc", "d"], "cc": ["да", "н"]}
+    texts = {lang: prose(rng, 5, syllables) for lang, syllables in alphabets.items()}
+    model = fit_language_model(table(spark, "lang string, text string", texts.items()))
+    counts = [Counter(ngram for word in words_of(texts[lang]) for ngram in ngrams(word)) for lang in model.languages]
+
+    def scores(word: str) -> np.ndarray:
+        shares = np.array([[seen[ngram] / seen.total() for seen in counts] for ngram in ngrams(word)])
+        likelihoods = np.log(shares + 0.02 * shares.mean(axis=1, keepdims=True) + 1e-9)
+        in_script = [word.isascii() == texts[lang].isascii() for lang in model.languages]
+        return np.where(in_script, (likelihoods - likelihoods.max(axis=1, keepdims=True)).sum(axis=0) / 3, -np.inf)
+
+    text = "Abc, bad-CC 12 дан d; НДА cab!"
+    found = model._word_scores(language._Spelling(pa.array([text]), model.script_of))
+    np.testing.assert_allclose(found.T, [scores(word) for word in words_of(text)], atol=1e-4)
+
+
+def test_every_language_is_learned_however_many_there_are(spark):
+    rows = [(f"l{number}", f"{chr(0x4E00 + number) * 3} " * 5) for number in range(300)]
+    labelled = table(spark, "lang string, text string", rows)
+    model = fit_language_model(labelled)
+    assert model.log_shares.size <= 2**24
+    assert identify_languages(labelled, model).where("lang = lang_pred").count() == 300
+
+
 def test_mixed_text_is_cut_where_the_language_changes(spark, language_model, rng):
     parts = [(lang, " ".join(words(rng, count, LANGUAGES[lang]))) for lang, count in (("aa", 9), ("bb", 40), ("cc", 1))]
     text = ". ".join(part for _, part in parts)
@@ -84,13 +121,44 @@ def test_document_labels_teach_which_sentence_offends(spark, rng):
     assert [(found[number].score, found[number].offending_sentences) for number in (2, 3)] == [(0, []), (0, [])]
 
 
-def test_sentences_combine_by_noisy_or_and_harmless_ones_do_not_add_up(spark):
-    # "Grumb" is an insult made up for this test. It raises the odds of a sentence from 1:99 to 1:1.
-    model = ToxicityModel(pa.array(["grumb", "fine "]), np.array([np.log(99), 0]), -np.log(99))
-    harmless = "All fine. Good day. " * 20_000
-    texts = ["Good day.", harmless, "Grumb! Grumbs!", f"Grumb! {harmless} Grumbs!"]
-    found = by_id(score_toxicity(documents(spark, enumerate(texts)), model))
-    assert [found[number].score for number in range(4)] == pytest.approx([0.01, 0.01, 0.75, 1 - 0.25 * 0.99])
+def test_toxicity_scores_equal_a_noisy_or_in_plain_loops(spark):
+    # "Grumb" and the Han character are insults made up for this test.
+    weights, bias, context = {" grumb": 4.0, "umbs ": 1.5, "呆": 3.0, " fine ": 0.0}, -4.0, (0.5, -0.2, 0.7)
+    cues = np.array([ngram_hashes(pa.array([cue]))[1][-1] for cue in weights])
+    model = ToxicityModel(cues, np.array(list(weights.values())), bias, context)
+
+    def score(sentences: list[str]) -> float:
+        padded = [f" {text.lower().replace(' ', '  ')} " for text in sentences]
+        evidence = [sum(weight * text.count(cue) for cue, weight in weights.items()) for text in padded]
+        clean, total = 1 - sigmoid(bias), sum(evidence)
+        for own in filter(None, evidence):
+            prior = bias + np.dot(context, [1, math.log(len(sentences)), math.log1p(total - own)])
+            clean *= (1 - sigmoid(prior + own)) / (1 - sigmoid(prior))
+        return 1 - clean
+
+    harmless = ["All fine", "Good day"] * 20_000
+    texts = [["Good day"], harmless, ["Grumb", "Grumbs and crumbs"], ["Grumb", *harmless, "你是呆子呆"], ["Regrumb"]]
+    found = by_id(score_toxicity(documents(spark, enumerate("! ".join(text) for text in texts)), model))
+    assert [found[number].score for number in range(len(texts))] == pytest.approx(list(map(score, texts)))
+    assert found[0].score == found[1].score
+
+
+def test_an_insult_is_learned_inside_sentences_without_spaces(spark, rng):
+    def text(is_toxic: int) -> str:
+        # The two characters are an insult made up for this test.
+        parts = ["".join(chr(rng.randrange(0x4E00, 0x4F00)) for _ in range(6)) for _ in range(4)]
+        return f"{parts[0]}。{parts[1]}{'呆瓜' * is_toxic}{parts[2]}。{parts[3]}。"
+
+    marks = [1, 0, 0, 0] * 50
+    model = fit_toxicity_model(documents(spark, enumerate(map(text, marks))), labels(spark, marks))
+    found = by_id(score_toxicity(documents(spark, enumerate(map(text, marks))), model))
+    assert [int(found[number].score >= 0.7) for number in range(len(marks))] == marks
+
+
+def test_the_toxicity_sample_is_bounded_in_bytes(spark):
+    # "Grumb" is an insult made up for this test; the texts that hold it do not fit the sample.
+    docs = documents(spark, enumerate(["Grumb! " * 100, "Good day."] * 10))
+    assert fit_toxicity_model(docs, labels(spark, [1, 0] * 10), max_bytes=500).cues.size == 0
 
 
 def test_an_ambiguous_word_offends_where_it_recurs_and_not_where_it_is_chance(spark, rng):
@@ -106,6 +174,29 @@ def test_an_ambiguous_word_offends_where_it_recurs_and_not_where_it_is_chance(sp
     assert [found[number].score for number in range(len(kinds))] == pytest.approx(marks, abs=0.3)
 
 
+def test_context_vectors_pooling_and_scores_equal_plain_loops(spark, rng):
+    texts = [prose(rng, 3), "a a a b a b", "X-1 ###\n###", prose(rng, 1), "lone"] * 4
+    model = fit_quality_model(documents(spark, enumerate(texts)), labels(spark, [1, 0, 0, 1, 0] * 4))
+    slotted = [[xxhash.xxh32_intdigest(word) % quality.WORD_SLOTS for word in text.split()] for text in texts]
+    contexts, (plus, minus) = np.zeros((quality.WORD_SLOTS, quality.CONTEXT_WIDTH)), quality.index_vectors()
+    for pair in (pair for slots in slotted for pair in pairwise(slots)):
+        for word, neighbour in (pair, pair[::-1]):
+            contexts[word, plus[neighbour]] += 1
+            contexts[word, minus[neighbour]] -= 1
+
+    found, network = by_id(score_quality(documents(spark, enumerate(texts)), model)), model.network
+    for number, (text, slots) in enumerate(zip(texts, slotted)):
+        pairs, shapes = list(pairwise(slots)), quality._shape_vectors()[quality._shape_slots(pa.array(text.split()))]
+        repeats = [len(slots) - len(set(slots)), len(pairs) - len(set(pairs)), sum(a == b for a, b in pairs)]
+        directions = sum(contexts[slot] / max(np.linalg.norm(contexts[slot]), 1) for slot in slots)
+        pooled = np.append(np.concatenate([directions, sum(shapes), repeats]) / len(slots), math.log1p(len(slots)))
+        np.testing.assert_allclose(model.vectors.pool(pa.array([text]))[0], pooled, atol=1e-6)
+        inputs = (pooled - network.center) / network.spread
+        hidden = np.maximum(inputs @ network.hidden_weights + network.hidden_bias, 0)
+        logit = (hidden @ network.output_weights + network.output_bias).item() / network.temperature
+        assert found[number].score == pytest.approx(sigmoid(logit), abs=1e-4)
+
+
 def test_junk_is_told_from_prose(spark, rng):
     kinds = [
         lambda: prose(rng, rng.randint(2, 9)),
