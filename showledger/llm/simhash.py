@@ -65,15 +65,22 @@ def drop_near_duplicates(
 ) -> DataFrame:
     """Keep exactly one row of each component of `find_near_duplicates`, with its columns unchanged.
 
-    It is the one with the smallest id. Ties are broken by a hash of the text, then by the other columns.
+    It is the one with the smallest id. Ties are broken by a hash of the text, then by the other columns. Texts are
+    shuffled at most once, to meet the list of those that go; only rows that repeat an id and its text are numbered.
     """
     key, turn = free_name(docs, "identity"), free_name(docs, "turn")
-    members = _members(docs, shingle_words, max_distance, max_cell_rows)
-    firsts = members.groupBy("root").agg(F.min(F.struct(*IDENTITY)).alias(key)).select(key)
+    members = _members(docs, shingle_words, max_distance, max_cell_rows).withColumn(key, F.struct(*IDENTITY))
+    ranked = members.join(checkpointed(members.groupBy("root").agg(F.min(key).alias("first"))), "root")
+    is_first = F.col(key) == F.col("first")
+    surplus = checkpointed(ranked.where(~is_first | (F.col("count") > 1)).select(key, is_first.alias("is_first")))
+    repeated = checkpointed(surplus.where("is_first"))
+
     others = F.to_json(F.struct(*(F.col(f"`{name.replace('`', '``')}`") for name in docs.drop("text").columns)))
     keyed = docs.withColumn(key, F.struct(*identity()))
-    numbered = keyed.withColumn(turn, F.row_number().over(Window.partitionBy(key).orderBy(others)))
-    return numbered.where(F.col(turn) == 1).join(firsts, key).drop(key, turn)
+    repeats = keyed.join(broadcast_if_small(repeated), key, "left_semi")
+    numbered = repeats.withColumn(turn, F.row_number().over(Window.partitionBy(key).orderBy(others)))
+    alone = keyed.join(broadcast_if_small(surplus), key, "left_anti")
+    return alone.union(numbered.where(F.col(turn) == 1).drop(turn)).drop(key)
 
 
 def fingerprint_roots(fingerprints: DataFrame, max_distance: int, max_cell_rows: int) -> DataFrame:
@@ -96,10 +103,10 @@ def fingerprint_roots(fingerprints: DataFrame, max_distance: int, max_cell_rows:
 
 
 def _members(docs: DataFrame, shingle_words: int, max_distance: int, max_cell_rows: int) -> DataFrame:
-    """One row per document identity, with its fingerprint and the `root` fingerprint of its component."""
+    """Per document identity: its `count` of rows, its fingerprint and the `root` fingerprint of its component."""
     narrow = docs.select("doc_id", "text", *identity())
     printed = with_computed(narrow, partial(_fingerprints, shingle_words), [text_bytes()], "fingerprint long")
-    printed = checkpointed(printed.drop("text").distinct())
+    printed = checkpointed(printed.groupBy("doc_id", *IDENTITY, "fingerprint").count())
     rooted = printed.join(fingerprint_roots(printed, max_distance, max_cell_rows), "fingerprint", "left")
     return rooted.withColumn("root", F.coalesce("root", "fingerprint"))
 

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 import corpus_pipeline
+from showledger.cli import find_jobs
 from showledger.llm import queries
 from tests.llm.support import by_id, prose
 
@@ -27,8 +28,10 @@ DOCUMENT_JOBS = [
     queries.near_duplicate_groups,
     queries.quality_scores,
     queries.deduplicated_bytes,
+    queries.importance_sample,
 ]
-WORKING_NAMES = "Score identity found computed kept turn overlaps removed_spans n_removed ordinal text_hash a.b".split()
+WORKING_NAMES = "identity found computed turn ordinal text_hash root count first is_first noise seed words a.b".split()
+RESULT_NAMES = "Score kept overlaps removed_spans n_removed n_tokens fingerprint weight rank lang_pred token_ids".split()
 
 
 @pytest.fixture(scope="module")
@@ -46,7 +49,7 @@ def write_folder(folder, tables: dict[str, pa.Table], extra_texts=()) -> str:
 
 @pytest.fixture(scope="module")
 def odd_folder(sample, tmp_path_factory) -> str:
-    long = prose(random.Random(0), 6000)
+    long = prose(random.Random(0), 40_000)
     odd = [(None, None), (None, "No id."), (1, "Same id."), (-1, ""), (-2, None), (-3, "\0"), (-4, long), (-4, long)]
     return write_folder(tmp_path_factory.mktemp("odd"), {name: rows[:40] for name, rows in sample.items()}, odd)
 
@@ -57,22 +60,27 @@ def empty_folder(sample, tmp_path_factory) -> str:
 
 
 @pytest.mark.parametrize("job", DOCUMENT_JOBS)
-def test_every_odd_row_gets_a_result(spark, odd_folder, job):
+def test_every_odd_row_gets_a_result_whatever_other_columns_are_there(spark, odd_folder, monkeypatch, job):
+    clashing = dict.fromkeys([*WORKING_NAMES, *RESULT_NAMES], F.lit("mine"))
+    docs = queries.read_table(spark, odd_folder, "documents").withColumns(clashing)
+    monkeypatch.setattr(queries, "_texts", lambda *_: docs)
     rows = job(spark, odd_folder).drop("text").collect()
-    assert len(rows) == 48
-    assert all(None not in row for row in rows if row.doc_id is not None)
+    assert len(rows) == 48 and not any("mine" in tuple(row) for row in rows)
+    missing = {name for row in rows if row.doc_id is not None for name, value in row.asDict().items() if value is None}
+    assert missing <= {"rank"}
     first, second = (row for row in rows if row.doc_id == -4)
     assert first == second
 
 
-@pytest.mark.parametrize("job", [*DOCUMENT_JOBS, queries.nearest_embeddings, corpus_pipeline.run])
+@pytest.mark.parametrize("job", [*find_jobs(["showledger.llm"]).values(), corpus_pipeline.run])
 def test_empty_tables_give_empty_results(spark, empty_folder, job):
     assert job(spark, empty_folder).collect() == []
 
 
 @pytest.mark.parametrize(("name", "stage"), corpus_pipeline.STAGES)
 def test_stages_take_odd_rows_and_leave_other_columns_alone(spark, odd_folder, name, stage):
-    docs = queries.read_table(spark, odd_folder, "documents").withColumns(dict.fromkeys(WORKING_NAMES, F.lit("mine")))
+    clashing = dict.fromkeys([*WORKING_NAMES, *RESULT_NAMES], F.lit("mine"))
+    docs = queries.read_table(spark, odd_folder, "documents").withColumns(clashing)
     # Deliberately corrupted for this test: one text that is not valid UTF-8.
     docs = docs.withColumn("text", F.expr("if(doc_id = -3, cast(x'61ff2062c3' as string), text)"))
     result = stage(spark, docs, odd_folder)
@@ -80,7 +88,7 @@ def test_stages_take_odd_rows_and_leave_other_columns_alone(spark, odd_folder, n
         assert result.agg(F.count("ids_sha256")).first()[0] == 48
     else:
         assert result.dtypes == docs.dtypes
-        assert {row[column] for row in result.collect() for column in WORKING_NAMES} == {"mine"}
+        assert {row[column] for row in result.collect() for column in clashing} == {"mine"}
 
 
 @pytest.mark.parametrize(
@@ -91,13 +99,19 @@ def test_stages_take_odd_rows_and_leave_other_columns_alone(spark, odd_folder, n
         (queries.quality_scores, "labels", "quality", "predicted", 0, 5, 0.95),
     ],
 )
-def test_held_out_accuracy(spark, samples, sample, job, table, truth, prediction, fold, folds, accuracy):
+def test_held_out_accuracy(spark, samples, sample, tmp_path, job, table, truth, prediction, fold, folds, accuracy):
     rows = by_id(job(spark, str(samples / "sf0.01")))
     assert all(row.held_out == (zlib.crc32(str(id_).encode()) % folds == fold) for id_, row in rows.items())
     assert all(0 <= row.score <= 1 for row in rows.values())
     tested = [(rows[row["doc_id"]], row[truth]) for row in sample[table].to_pylist() if rows[row["doc_id"]].held_out]
     assert sum(row[prediction] == expected for row, expected in tested) >= accuracy * len(tested)
 
+    def falsified(row: dict) -> dict:
+        return row | {truth: "xx" if truth == "lang" else 1 - row[truth]} if rows[row["doc_id"]].held_out else row
+
+    changed = pa.Table.from_pylist(list(map(falsified, sample[table].to_pylist())), sample[table].schema)
+    assert by_id(job(spark, write_folder(tmp_path, sample | {table: changed}))) == rows
+
 
 def test_nearest_embeddings_equal_their_sql(spark, samples, sample):
     with duckdb.connect() as connection:
