@@ -1,7 +1,8 @@
 """From raw documents to training tokens: filter, deduplicate, decontaminate and encode.
 
 A stage takes the documents that the one before it kept, and the corpus folder for the labels and the benchmark. All but
-the last return the columns they were given.
+the last return the columns they were given, whatever their names. Every stage works on whole texts, however long, and
+gives no rows for an empty table.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,22 +15,32 @@ from showledger.llm.decontamination import drop_contaminated
 from showledger.llm.quality import drop_low_quality
 from showledger.llm.sentence_dedup import drop_repeated_sentences
 from showledger.llm.simhash import drop_near_duplicates
+from showledger.scratch import scratch_folder
 
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop what the quality model of the corpus folder rejects, which includes null and empty texts."""
+    """Drop what the quality model of the corpus folder rejects, which includes null and empty texts.
+
+    Long texts are scored whole, a score on the threshold stays, and repeated rows all stay or all go. Null ids and
+    other columns play no part and pass through. An empty table stays empty.
+    """
     return drop_low_quality(docs, queries.trained_quality_model(spark, sf_dir), queries.QUALITY_THRESHOLD)
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one row, with the smallest id, of each group of near copies. Null and empty texts are one such group."""
+    """Keep one row, with the smallest id, of each group of near copies. Null and empty texts are one such group.
+
+    Long texts are fingerprinted whole. A null id comes last, ties go by a hash of the text, and of repeated rows one
+    stays. Other columns pass through. An empty table stays empty.
+    """
     return drop_near_duplicates(docs, shingle_words=3, max_distance=3)
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Cut the runs of sentences seen earlier, drop the documents that this empties, and bring `n_chars` up to date.
 
-    Null and empty texts pass unchanged.
+    Null and empty texts pass unchanged, and long ones are searched whole. A null id comes last. Rows that share an id,
+    repeated ones included, cut nothing from each other. Other columns pass through. An empty table stays empty.
     """
     cut = drop_repeated_sentences(docs)
     if "n_chars" not in docs.columns:
@@ -38,12 +49,20 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop every document that overlaps a benchmark item. Null and empty texts overlap none."""
+    """Drop every document that overlaps a benchmark item. Null and empty texts overlap none.
+
+    Long texts are searched whole. Each row is judged by its own text, so repeated rows all stay or all go. Null ids and
+    other columns pass through. An empty table stays empty, and an empty benchmark drops nothing.
+    """
     return drop_contaminated(docs, queries.read_table(spark, sf_dir, "benchmark"))
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Each row's `doc_id` and `token_ids`, none for a null or empty text, with digests of the ids and their text."""
+    """Each row's `doc_id` and `token_ids`, none for a null or empty text, with digests of the ids and their text.
+
+    Long texts are encoded whole. Null ids and repeated rows are kept, other columns are left out, and an empty table
+    stays empty.
+    """
     tokenized = queries.with_token_digests(round_trip(docs.select("doc_id", "text"), ByteBpe(queries.tokenizer_path())))
     return tokenized.select("doc_id", "token_ids", "n_tokens", "ids_sha256", "decoded_sha256")
 
@@ -58,8 +77,15 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to the folder's `documents`, each written to the shared working space and read back."""
-    docs = queries.read_table(spark, sf_dir, "documents")
+    """Apply all stages to the folder's `documents`, each written to the shared working space and read back.
+
+    A stage's copy of the corpus is discarded as soon as the next one is written.
+    """
+    docs, previous = queries.read_table(spark, sf_dir, "documents"), None
     for _, stage in STAGES:
-        docs = checkpointed(stage(spark, docs, sf_dir))
+        folder = scratch_folder(spark)
+        docs = checkpointed(stage(spark, docs, sf_dir), folder)
+        if previous:
+            previous.discard()
+        previous = folder
     return docs
