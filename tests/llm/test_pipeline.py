@@ -31,7 +31,7 @@ DOCUMENT_JOBS = [
     queries.importance_sample,
 ]
 WORKING_NAMES = "identity found computed turn ordinal text_hash root count first is_first noise seed words a.b".split()
-RESULT_NAMES = "Score kept overlaps removed_spans n_removed n_tokens fingerprint weight rank lang_pred token_ids".split()
+RESULT_NAMES = "Score kept overlaps removed_spans n_removed n_tokens fingerprint weight rank lang_pred".split()
 
 
 @pytest.fixture(scope="module")
