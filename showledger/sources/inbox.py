@@ -2,7 +2,7 @@
 
 from collections.abc import Iterator, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -48,42 +48,63 @@ class Inbox:
         return list(self.land_gradually(rows, sequence, deliveries, folders))
 
     def land_gradually(
-        self, rows: DataFrame, sequence: str, deliveries: int, folders: Sequence[str] = ()
+        self, rows: DataFrame, sequence: str, deliveries: int, folders: Sequence[str] = (), by: Column | None = None
     ) -> Iterator[str]:
         """Write new rows as about equal `deliveries` in one pass, then release them one per step.
 
-        `sequence` is an integer column whose value no row of another landing shares. Each delivery carries the list of
-        its numbers, so rows land exactly once in whatever order they turn up.
+        `sequence` is a whole number that no row of another landing shares. Each delivery carries the list of its
+        numbers, so rows land exactly once in whatever order they turn up. Deliveries ascend by that number, or by the
+        integer `by`; rows that are equal in it land together, and its nulls come first.
         """
-        if landed := _borders(self.ready.children()):
-            lists = [(self.ready / f"{_UP_TO}={border}" / _LANDED / "numbers").path for border in landed]
-            numbers = PARQUET.read(self.folder.spark, rows.select(sequence).schema, lists)
-            rows = materialize(rows.join(numbers, sequence, "left_anti").select(*rows.columns))
-        borders = _even_borders(rows, sequence, deliveries)
-        if not borders:
+        rows = self._not_landed(rows, sequence)
+        names, name_of_row = _cut(rows, sequence, deliveries, by)
+        if not names:
             return
-        cases = " ".join(f"when {sequence} <= {border} then {border}" for border in borders)
-        labelled = rows.withColumn(_UP_TO, F.expr(f"case {cases} end"))
-        staging = TemporaryFolder(self.folder, "staging")
+        labelled, staging = rows.withColumn(_UP_TO, name_of_row), TemporaryFolder(self.folder, "staging")
         self.file_format.write(grouped_for_folders(labelled, folders), (staging / "rows").path, [_UP_TO, *folders])
         PARQUET.write(labelled.select(sequence, _UP_TO), (staging / "numbers").path, [_UP_TO])
-        for name in (f"{_UP_TO}={border}" for border in borders):
-            if (delivery := staging / "rows" / name).exists():
-                (delivery / _LANDED).make_folder()
-                (staging / "numbers" / name).publish_as(delivery / _LANDED / "numbers")
-                delivery.publish_as(self.ready / name)
-                yield name
+        for name in (f"{_UP_TO}={last}" for last in names):
+            delivery = staging / "rows" / name
+            (delivery / _LANDED).make_folder()
+            (staging / "numbers" / name).publish_as(delivery / _LANDED / "numbers")
+            delivery.publish_as(self.ready / name)
+            yield name
         staging.discard()
 
+    def deliver(self, name: str, rows: DataFrame) -> None:
+        """Make rows one delivery, unless there is one of that name already."""
+        if not (self.ready / name).exists():
+            staging = TemporaryFolder(self.folder, "staging")
+            self.file_format.write(rows, (staging / name).path)
+            (staging / name).publish_as(self.ready / name)
+            staging.discard()
+
+    def _not_landed(self, rows: DataFrame, sequence: str) -> DataFrame:
+        """Only deliveries that reach up to the lowest new number are compared: none, but for a backfill."""
+        landed = _borders(self.ready.children())
+        lowest = rows.agg(F.min(sequence)).first()[0] if landed else None
+        overlapping = [border for border in landed if lowest is not None and border >= lowest]
+        if not overlapping:
+            return rows
+        lists = [(self.ready / f"{_UP_TO}={border}" / _LANDED / "numbers").path for border in overlapping]
+        numbers = PARQUET.read(self.folder.spark, rows.select(sequence).schema, lists)
+        return materialize(rows.join(numbers, sequence, "left_anti").select(*rows.columns))
+
 
 def _borders(deliveries: Sequence[str]) -> list[int]:
     """The last sequence number of each delivery that is named after one, ascending."""
     return sorted(int(name.split("=")[1]) for name in deliveries if name.startswith(f"{_UP_TO}="))
 
 
-def _even_borders(rows: DataFrame, sequence: str, parts: int) -> list[int]:
-    """The last sequence number of each of up to `parts` runs of about equal length."""
-    shares = [part / parts for part in range(1, parts)]
-    inner = F.percentile_approx(sequence, shares, 1000) if shares else F.array()
-    borders, last = rows.agg(inner, F.max(sequence)).first()
-    return [] if last is None else sorted({*(border for border in borders if border < last), last})
+def _cut(rows: DataFrame, sequence: str, parts: int, by: Column | None) -> tuple[list[str], Column]:
+    """The greatest sequence number of each of up to `parts` runs of about equal length, and that of a row's run."""
+    place, shares = F.col(sequence) if by is None else by, [part / parts for part in range(1, parts)]
+    inner, last = rows.agg(F.percentile_approx(place, shares, 1000) if shares else F.array(), F.max(sequence)).first()
+    inner = sorted(set(inner or ()))
+    part = sum(((place > border).eqNullSafe(True).cast("int") for border in inner), F.lit(0))
+    if by is None:
+        ends = dict(enumerate([*inner, last]))
+    else:
+        ends = dict(rows.groupBy(part.alias("part")).agg(F.max(sequence)).collect())
+    names = [str(ends[number]) for number in sorted(ends) if ends[number] is not None]
+    return list(dict.fromkeys(names)), F.get(F.lit([str(ends.get(n)) for n in range(len(inner) + 1)]), part)

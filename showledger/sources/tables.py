@@ -5,7 +5,6 @@ from __future__ import annotations
 import uuid
 from collections.abc import Callable, Collection, Iterable, Iterator, Mapping, Sequence
 from datetime import date, datetime
-from math import ceil
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -18,10 +17,8 @@ from showledger.operators.sizing import grouped_for_folders
 from showledger.operators.versions import upserted
 from showledger.sources.formats import PARQUET
 
-# A write by key makes at most this many folders, each for one range of keys.
-KEY_RANGES = 64
-# A table that has collected more paths than this has the newer half rewritten along with its next change.
-MAX_PATHS = 512
+# A range of keys holds at most this many rows, which bounds what one changed key rewrites.
+RANGE_ROWS = 2**20
 # The latest value of this column is noted for each key range that has it.
 CREATED = "order_create_time"
 
@@ -105,7 +102,7 @@ class StoredTable:
         self._extend([], rows, keys, notes)
 
     def append(self, rows: DataFrame, notes: Notes | None = None, keys: Sequence[str] = ()) -> None:
-        """Add rows beside the stored ones, in ranges of `keys` if given."""
+        """Add rows beside the stored ones, which are never rewritten, in ranges of `keys` if given."""
         self._extend(self.paths, rows, keys, notes)
 
     def replace_days(self, rows: DataFrame, day: str, first_day: date | None = None) -> None:
@@ -162,8 +159,6 @@ class StoredTable:
         return sorted(hits.agg(F.collect_set("path")).first()[0])
 
     def _extend(self, kept: list[str], rows: DataFrame, keys: Sequence[str], notes: Notes | None) -> None:
-        if len(kept) > MAX_PATHS:
-            kept, rows = kept[: MAX_PATHS // 2], rows.unionByName(self._read(kept[MAX_PATHS // 2 :]))
         written = self._write_ranges(rows, keys) if keys else [self._write(rows)]
         latest = {}
         if keys and written and dict(rows.dtypes).get(CREATED) == "timestamp_ntz":
@@ -172,9 +167,9 @@ class StoredTable:
         self._commit(rows.schema, [*kept, *written], notes, latest)
 
     def _write_ranges(self, rows: DataFrame, keys: Sequence[str]) -> list[str]:
-        tasks_per_range = ceil(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")) / KEY_RANGES)
-        key_range = F.expr(f"spark_partition_id() div {tasks_per_range}")
-        ranged = rows.repartitionByRange(*keys).withColumn("range", key_range).sortWithinPartitions("range", *keys)
+        in_order = rows.repartitionByRange(*keys).sortWithinPartitions(*keys)
+        key_range = F.expr(f"monotonically_increasing_id() div {RANGE_ROWS}")
+        ranged = in_order.withColumn("range", key_range).sortWithinPartitions("range", *keys)
         name = self._write(ranged, ["range"])
         return [f"{name}/{folder}" for folder in (self.folder / name).children()]
 

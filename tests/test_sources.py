@@ -1,5 +1,6 @@
 """Stored tables, landed files and report sheets. The garbled texts are made up for the tests."""
 
+import shutil
 from datetime import date
 from decimal import Decimal
 from types import SimpleNamespace
@@ -76,13 +77,30 @@ def test_a_merge_rewrites_only_the_folders_with_changed_keys(spark, tmp_path):
     assert_same_rows(table.read(), [(1, "a"), (2, "d"), (10, "a"), (None, "b"), (20, "a"), (30, "d"), (40, "c")])
 
 
-def test_the_paths_of_a_table_stay_few_however_often_it_is_appended_to(spark, store, monkeypatch):
-    monkeypatch.setattr("showledger.sources.tables.MAX_PATHS", 2)
+def test_an_append_rewrites_nothing_however_long_the_log_is(spark, store):
     table = store.table("t")
-    for number in range(6):
-        table.append(frame(spark, PAIRS, [(number, "a")]))
-    assert len(table.paths) <= 3
-    assert_same_rows(table.read(), [(number, "a") for number in range(6)])
+    table.append(frame(spark, PAIRS, [(1, "a")]))
+    (first,) = table.paths
+    earlier = [f"{first}-{number}" for number in range(600)]
+    for copy in earlier:
+        shutil.copytree((table.folder / first).path, (table.folder / copy).path)
+    table._commit(table.read().schema, earlier)
+    table.append(frame(spark, PAIRS, [(2, "a")]))
+    assert table.paths[:-1] == earlier and table.read().count() == 601
+
+
+def test_what_one_changed_key_rewrites_does_not_grow_with_the_table(spark, store, monkeypatch):
+    monkeypatch.setattr("showledger.sources.tables.RANGE_ROWS", 1024)
+    written = []
+    for size in (12_000, 120_000):
+        table = store.table(f"of_{size}")
+        table.replace(spark.range(size).selectExpr("int(id) as k", "sha1(string(id)) as v"), keys=["k"])
+        before = file_stamps(table.folder.path)
+        table.upsert(frame(spark, PAIRS, [(7, "changed")]), ["k"])
+        added = file_stamps(table.folder.path).keys() - before.keys()
+        written.append(sum(path.stat().st_size for path in added if path.suffix == ".parquet"))
+        assert table.read().count() == size
+    assert written[1] < 1.1 * written[0]
 
 
 @pytest.mark.parametrize("file_format", [CSV, JSON], ids=["csv", "json"])
@@ -108,6 +126,12 @@ def test_an_inbox_lands_each_row_once_and_in_order(spark, store):
     assert [number for delivery in delivered for number in delivery] == list(range(-5, 25))
 
 
+def test_an_inbox_can_keep_groups_together_in_an_order_of_their_own(spark, store):
+    inbox, rows = store.inbox("feed", PARQUET), spark.range(40).selectExpr("id", "nullif(-(id % 4), 0) as poll")
+    names = inbox.land_gradually(rows, "id", 3, by=F.col("poll"))
+    assert [{row.poll for row in inbox.read(name, rows.schema).collect()} for name in names] == [{None, -3}, {-2}, {-1}]
+
+
 def test_a_sheet_has_display_headers_ordered_rows_and_empty_cells(spark, store):
     rows = frame(spark, DAILY, [(TUESDAY, 'a,"b"\nc'), (MONDAY, None)])
     store.sheet("s").replace(rows, ["day"], {"day": "The day"})
