@@ -4,12 +4,18 @@ from __future__ import annotations
 
 import json
 import os
+import re
 import uuid
 from functools import cached_property
 
 from pyspark.sql import SparkSession
 
 
+def without_globs(path: str) -> str:
+    """A listed path in the form in which Spark's readers take none of its characters for a wildcard."""
+    return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path)
+
+
 class Location:
     """A file or folder on local disk, HDFS or an object store."""
 
@@ -31,6 +37,10 @@ class Location:
     def exists(self) -> bool:
         return self._fs.exists(self._hadoop_path)
 
+    def qualified(self) -> str:
+        """The absolute path, with the scheme of its file system."""
+        return self._fs.makeQualified(self._hadoop_path).toString()
+
     def size(self) -> int:
         """Bytes in this file, or in all files below this folder."""
         return self._fs.getContentSummary(self._hadoop_path).getLength()

@@ -10,7 +10,6 @@ from showledger.plans import campaigns, feeds
 from showledger.plans.warehouse import Warehouse
 from showledger.run_dates import DEFAULT_RUN_TIME
 from showledger.sources.formats import CSV, JSON, FileFormat
-from showledger.sources.raw import read_source
 from showledger.sources.store import Store
 
 FETCH_FOLDERS = ("fetch_month", "fetch_day")
@@ -25,10 +24,11 @@ def ingest(
     deliveries: int = 1,
     folders: Sequence[str] = (),
 ) -> DataFrame:
-    """Land a feed's new rows as files, load whatever has not been loaded yet, and return the feed's table."""
-    arrived = feed.extract(read_source(store.spark, data_dir, feed.source))
-    inbox = store.inbox(name, file_format)
+    """Land a feed's rows from the new raw files, load whatever has not been loaded yet, and return the feed's table."""
+    files, inbox = store.manifest(name).unloaded_sources(data_dir, [feed.source]), store.inbox(name, file_format)
+    arrived = feed.extract(files.rows(feed.source))
     inbox.land(arrived, feed.sequence, deliveries, folders)
+    files.enter()
     return load_deliveries(store, name, feed, inbox, arrived.schema).read()
 
 

@@ -78,6 +78,10 @@ def source_path(data_dir: str, name: str) -> str:
     return f"{data_dir}/{name}.parquet"
 
 
+def source_columns(name: str) -> list[str]:
+    return StructType.fromDDL(SCHEMAS[name]).names
+
+
 def read_source(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """A raw input under its declared schema."""
     return spark.read.schema(SCHEMAS[name]).parquet(source_path(data_dir, name))
@@ -91,7 +95,7 @@ def check_sources(spark: SparkSession, data_dir: str, names: Iterable[str] = tup
         if not Location(spark, path).exists():
             return f"{name} is missing"
         present = spark.read.parquet(path).columns
-        absent = [column for column in StructType.fromDDL(SCHEMAS[name]).names if column not in present]
+        absent = [column for column in source_columns(name) if column not in present]
         return f"{name} lacks {', '.join(absent)}" if absent else None
 
     if problems := [problem for problem in in_parallel(spark, problem_of, names) if problem]:

@@ -8,12 +8,13 @@ from showledger.files import Location
 from showledger.scratch import scratch_folder
 from showledger.sources.formats import FileFormat
 from showledger.sources.inbox import Inbox
+from showledger.sources.manifest import Manifest
 from showledger.sources.sheets import Sheet
 from showledger.sources.tables import StoredTable
 
 
 class Store:
-    """An output folder with `tables/`, `sheets/` and `inbox/`.
+    """An output folder with `tables/`, `sheets/`, `inbox/` and `manifests/`.
 
     Without `output_dir` it is a new folder in the shared working space that lasts until the application ends.
     """
@@ -34,6 +35,9 @@ class Store:
     def inbox(self, name: str, file_format: FileFormat) -> Inbox:
         return Inbox(self.folder / "inbox" / name, file_format)
 
+    def manifest(self, job: str) -> Manifest:
+        return Manifest(StoredTable(self.folder / "manifests" / job))
+
     def save(self, name: str, rows: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
         """Replace a whole table, in ranges of `keys` if given, and return it as stored."""
         table = self.table(name)

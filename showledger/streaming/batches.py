@@ -1,19 +1,45 @@
 """Running a stream so that every batch takes effect exactly once, across stops and crashes."""
 
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from showledger.operators.totals import sum_by
+from showledger.scratch import materialize, scratch_folder
+from showledger.sources.formats import PARQUET
 from showledger.sources.store import Store
 from showledger.sources.tables import StoredTable
 
 ApplyBatch = Callable[[DataFrame, int], None]
 
 
+class RawStream:
+    """Raw inputs as a stream of `rows` over the inbox `name`, and the `arrivals` that are still to land there.
+
+    `shape` makes the rows to land from the new raw files of each of the `sources`. They come in `batches` deliveries
+    that ascend by `sequence`, or by `by`.
+    """
+
+    def __init__(
+        self,
+        store: Store,
+        name: str,
+        data_dir: str,
+        sources: Sequence[str],
+        shape: Callable[..., DataFrame],
+        batches: int,
+        sequence: str = "arrival_no",
+        by: Column | None = None,
+    ):
+        files, inbox = store.manifest(name).unloaded_sources(data_dir, sources), store.inbox(name, PARQUET)
+        landing = shape(*map(files.rows, sources))
+        self.rows = inbox.stream(landing.schema)
+        self.arrivals = files.entered_after(inbox.land_gradually(landing, sequence, batches, by=by))
+
+
 def start(store: Store, name: str, stream: DataFrame, apply: ApplyBatch, every: str | None = None) -> StreamingQuery:
     """Start a stream from its saved progress. It runs `every` interval, or else until it has caught up."""
     trigger = {"processingTime": every} if every else {"availableNow": True}
@@ -21,17 +47,23 @@ def start(store: Store, name: str, stream: DataFrame, apply: ApplyBatch, every:
     return stream.writeStream.foreachBatch(apply).option("checkpointLocation", progress).trigger(**trigger).start()
 
 
-def follow(store: Store, name: str, stream: DataFrame, apply: ApplyBatch, arrivals: Iterable[object]) -> None:
+def catch_ups(store: Store, name: str, stream: DataFrame, apply: ApplyBatch, arrivals: Iterable[object]) -> Iterator:
     """After each arrival, restart the stream, let it catch up and stop it, as a scheduler would after each poll.
 
-    Without any arrival it still runs once, for files that an earlier run landed but did not finish.
+    Without any arrival it still runs once, for files that an earlier run landed but did not finish. Each catch-up is a
+    step, so it can be the arrival of a stream that reads what this one publishes.
     """
     caught_up = False
     for _ in arrivals:
-        start(store, name, stream, apply).awaitTermination()
+        yield start(store, name, stream, apply).awaitTermination()
         caught_up = True
     if not caught_up:
-        start(store, name, stream, apply).awaitTermination()
+        yield start(store, name, stream, apply).awaitTermination()
+
+
+def follow(store: Store, name: str, stream: DataFrame, apply: ApplyBatch, arrivals: Iterable[object]) -> None:
+    """Go through all `catch_ups` of a stream."""
+    list(catch_ups(store, name, stream, apply, arrivals))
 
 
 def has_batch(table: StoredTable, batch_id: int) -> bool:
@@ -39,6 +71,26 @@ def has_batch(table: StoredTable, batch_id: int) -> bool:
     return table.notes.get("batch_id", -1) >= batch_id
 
 
+def append_once(table: StoredTable, rows: DataFrame, batch_id: int) -> None:
+    if not has_batch(table, batch_id):
+        table.append(rows, {"batch_id": batch_id})
+
+
+def computed_once(apply: ApplyBatch) -> ApplyBatch:
+    """For a stream with state in Spark, which saves that state only as a batch is computed to its end.
+
+    Every batch is therefore computed exactly once, even if the tables have it already. `apply` gets those with rows.
+    """
+
+    def compute_and_apply(batch: DataFrame, batch_id: int) -> None:
+        folder = scratch_folder(batch.sparkSession)
+        if not (rows := materialize(batch, folder)).isEmpty():
+            apply(rows, batch_id)
+        folder.discard()
+
+    return compute_and_apply
+
+
 @dataclass(frozen=True)
 class RunningTotals:
     """Sums over the current version of every record, corrected as newer versions replace older ones.

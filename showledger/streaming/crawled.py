@@ -5,10 +5,8 @@ from pyspark.sql import functions as F
 
 from showledger.functions.money import count_where
 from showledger.operators.lookups import lookup
-from showledger.sources.formats import PARQUET
-from showledger.sources.raw import read_source
 from showledger.sources.store import Store
-from showledger.streaming.batches import RunningTotals, follow, has_batch
+from showledger.streaming.batches import RawStream, RunningTotals, follow, has_batch
 
 FILE = ["feed", "file_path"]
 
@@ -55,10 +53,14 @@ def stream_crawled_files(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, batches: int = 3
 ) -> DataFrame:
     """Pick up crawler files as they land, load each exactly once, and return the ledger of files."""
-    store, lines = Store(spark, output_dir), read_source(spark, data_dir, "crawled_orders")
-    inbox, ledger = store.inbox("crawled_files", PARQUET), FileLedger(store, lines)
-    # A file has landed when its last line has, so no file is split between two deliveries.
-    landings = lines.groupBy("file_path").agg(F.max("arrival_no").alias("landed_at"))
-    arrivals = inbox.land_gradually(lookup(lines, landings, ["file_path"]), "landed_at", batches)
-    follow(store, "crawled_files", inbox.stream(lines.schema), ledger.load, arrivals)
+    store = Store(spark, output_dir)
+    crawled = RawStream(store, "crawled_files", data_dir, ["crawled_orders"], _with_landing, batches, "landed_at")
+    lines = crawled.rows.drop("landed_at")
+    ledger = FileLedger(store, lines)
+    follow(store, "crawled_files", lines, ledger.load, crawled.arrivals)
     return ledger.read()
+
+
+def _with_landing(lines: DataFrame) -> DataFrame:
+    """A file has landed when its last line has, so no file is split between two deliveries."""
+    return lookup(lines, lines.groupBy("file_path").agg(F.max("arrival_no").alias("landed_at")), ["file_path"])

@@ -20,11 +20,9 @@ from showledger.plans.labels import INVALID_ORDER_CODE
 from showledger.plans.orders import COMMISSION, DATED
 from showledger.plans.warehouse import Warehouse
 from showledger.scratch import materialize
-from showledger.sources.formats import PARQUET
-from showledger.sources.raw import read_source
 from showledger.sources.store import Store
 from showledger.sources.tables import StoredTable
-from showledger.streaming.batches import RunningTotals, follow, has_batch
+from showledger.streaming.batches import RawStream, RunningTotals, follow, has_batch
 
 STATE_COLUMNS = (
     "oid",
@@ -55,14 +53,13 @@ _CENTS = "coalesce(order_trade_amount, 0)"
 _AMOUNTS = (f"{_CENTS} as origin_cents", f"if({_VALID}, {_CENTS}, 0) as final_cents")
 
 
-class PolledStream:
-    """A polled feed as a stream over one job's inbox, and the deliveries that are still to land there."""
+def polled_stream(store: Store, data_dir: str, source: str, job: str, batches: int) -> RawStream:
+    """A polled feed as a stream over one job's inbox. The fields that are not landed are null."""
 
-    def __init__(self, store: Store, data_dir: str, source: str, job: str, batches: int):
-        polled = read_source(store.spark, data_dir, source)
-        inbox = store.inbox(f"{job}.{source}", PARQUET)
-        self.rows = inbox.stream(polled.schema)
-        self.arrivals = inbox.land_gradually(polled.selectExpr(*_STREAMED_FIELDS[source]), "arrival_no", batches)
+    def streamed_fields(polled: DataFrame) -> DataFrame:
+        return polled.selectExpr(*_STREAMED_FIELDS[source]).to(polled.schema)
+
+    return RawStream(store, f"{job}.{source}", data_dir, [source], streamed_fields, batches)
 
 
 def order_states(polled: DataFrame) -> DataFrame:
@@ -83,7 +80,7 @@ def stream_order_upsert(
 ) -> DataFrame:
     """Keep a table of current order states from the stream of polled versions, whatever order they come in."""
     store = Store(spark, output_dir)
-    polls = PolledStream(store, data_dir, "cps_orders", "order_states", batches)
+    polls = polled_stream(store, data_dir, "cps_orders", "order_states", batches)
     states, table = order_states(polls.rows), store.table("order_states")
     table.create(states.schema)
     follow(store, "order_states", states, lambda batch, batch_id: upsert_states(table, batch, batch_id), polls.arrivals)
@@ -103,7 +100,7 @@ def stream_order_dedup(
 ) -> DataFrame:
     """Turn overlapping polls into an append-only change log that holds each order version exactly once."""
     store = Store(spark, output_dir)
-    polls = PolledStream(store, data_dir, "cps_orders", "order_changes", batches)
+    polls = polled_stream(store, data_dir, "cps_orders", "order_changes", batches)
     versions = polls.rows.where(ORDERS.usable).select(*VERSION_KEYS, "arrival_no", "fetched_at", "order_trade_amount")
     log = store.table("order_changes")
     log.create(versions.schema)
@@ -148,7 +145,7 @@ def show_totals(store: Store, shows: DataFrame) -> RunningTotals:
 
 
 def _follow_totals(store: Store, data_dir: str, name: str, running: RunningTotals, batches: int) -> DataFrame:
-    polls = PolledStream(store, data_dir, "cps_orders", name, batches)
+    polls = polled_stream(store, data_dir, "cps_orders", name, batches)
     states = order_states(polls.rows)
     running.create(states)
     follow(store, name, states, running.apply, polls.arrivals)
@@ -168,7 +165,7 @@ def stream_session_orders(
 ) -> DataFrame:
     """Keep live order counts and GMV per recorded show; where shows overlap, the later one gets an order.
 
-    The shows must be known before their orders arrive: totals are not recomputed when a show's times change.
+    The shows must be known before their orders arrive. `stream_show_attribution` follows late and corrected shows.
     """
     store = Store(spark, output_dir)
     running = show_totals(store, Warehouse(spark, data_dir)["ods_live_records"])
@@ -222,8 +219,8 @@ def stream_order_fee_join(
 ) -> DataFrame:
     """Pair the affiliate and service-fee streams, so that an order gets its fee whichever side comes first."""
     store = Store(spark, output_dir)
-    affiliate = PolledStream(store, data_dir, "cps_orders", "order_fees", batches)
-    leader = PolledStream(store, data_dir, "leader_orders", "order_fees", batches)
+    affiliate = polled_stream(store, data_dir, "cps_orders", "order_fees", batches)
+    leader = polled_stream(store, data_dir, "leader_orders", "order_fees", batches)
     sides, pairs = order_sides(affiliate.rows, leader.rows), store.table("order_fees")
     pairs.create(sides.schema)
     arrivals = zip_longest(affiliate.arrivals, leader.arrivals)

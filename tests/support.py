@@ -2,18 +2,22 @@
 
 import csv
 import math
-from collections.abc import Iterable, Mapping, Sequence
+import os
+from collections.abc import Iterable, Iterator, Mapping, Sequence
+from contextlib import contextmanager
 from datetime import datetime, timedelta
 from pathlib import Path
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import DataFrame, SparkSession
 
 from showledger.plain_sql import standalone_sql
 from showledger.sources.raw import SCHEMAS, source_path
 from showledger.sources.store import Store
+from showledger.sources.tables import StoredTable
 
 LIVE_ACCOUNT = {"account_id": 1, "line_code": 1}
 
@@ -35,6 +39,40 @@ def write_inputs(folder: Path, **tables: Iterable[Mapping]) -> str:
     return str(folder)
 
 
+def land_files(folder: Path, **tables: Iterable[Mapping]) -> str:
+    """Add a file to each of the given raw inputs, which are folders of files, and spoil all files that were there.
+
+    The spoiled files keep their size and time, so a job fails if and only if it opens one of them again.
+    """
+    for path in folder.glob("*.parquet/*"):
+        status = path.stat()
+        path.write_bytes(bytes(status.st_size))
+        os.utime(path, ns=(status.st_atime_ns, status.st_mtime_ns))
+    for name, schema in SCHEMAS.items():
+        files = Path(source_path(str(folder), name))
+        files.mkdir(parents=True, exist_ok=True)
+        if name in tables:
+            rows = pa.Table.from_pylist(list(tables[name]), arrow_schema(schema))
+            pq.write_table(rows, files / f"part [{len(list(files.iterdir()))}].parquet")
+    return str(folder)
+
+
+@contextmanager
+def power_cut(table: str, commits: int = 1) -> Iterator[None]:
+    """Expect the run inside to be stopped right after it has committed rows to a table so many times."""
+    save, left = StoredTable._save, iter(range(commits - 1, -1, -1))
+
+    def save_and_stop(self, state):
+        has_new_rows = state["paths"] != self.paths
+        save(self, state)
+        if has_new_rows and "folder" not in state and self.folder.path.endswith(f"/{table}") and next(left, 1) == 0:
+            raise OSError("power cut")
+
+    with pytest.MonkeyPatch.context() as patch, pytest.raises(Exception, match="power cut"):
+        patch.setattr(StoredTable, "_save", save_and_stop)
+        yield
+
+
 def frame(spark: SparkSession, schema: str, rows: Iterable[Sequence]) -> DataFrame:
     """A small DataFrame from tuples."""
     arrow = arrow_schema(schema)
@@ -66,6 +104,11 @@ def poll(arrival_no: int, oid: int | None, created: str, updated: str, status: i
     }
 
 
+def fee(polled: dict, units: int = 150000) -> dict:
+    """The same version in the leader's feed, with a fee of 1.5 yuan."""
+    return {**polled, "regimental_promotion_amount": units, "product_view": None}
+
+
 def file_stamps(folder: str) -> dict[Path, int]:
     """Every file below a folder with the time it was last written."""
     return {path: path.stat().st_mtime_ns for path in Path(folder).rglob("*") if path.is_file()}
@@ -109,18 +152,18 @@ def assert_same_rows(actual: DataFrame | Iterable[Sequence], expected: DataFrame
     assert len(actual) == len(expected), f"got {len(actual)} rows, expected {len(expected)}"
 
 
-def run_sql(name: str, data_dir: str) -> tuple[list[tuple[str, str]], list[tuple]]:
+def run_sql(name: str, data_dir: str, text: str | None = None) -> tuple[list[tuple[str, str]], list[tuple]]:
     """The columns, with their types as Spark names them, and the rows of a plain SQL statement."""
     spark_types = {"VARCHAR": "string", "INTEGER": "int", "TIMESTAMP": "timestamp_ntz"}
     with duckdb.connect() as connection:
         for source in SCHEMAS:
             connection.read_parquet(source_path(data_dir, source)).create_view(source)
-        result = connection.sql(standalone_sql(name))
+        result = connection.sql(text or standalone_sql(name))
         types = [spark_types.get(str(kind), str(kind).lower()) for kind in result.types]
         return list(zip(result.columns, types)), result.fetchall()
 
 
-def assert_matches_sql(rows: DataFrame, name: str, data_dir: str) -> None:
-    columns, expected = run_sql(name, data_dir)
+def assert_matches_sql(rows: DataFrame, name: str, data_dir: str, text: str | None = None) -> None:
+    columns, expected = run_sql(name, data_dir, text)
     assert rows.dtypes == columns
     assert_same_rows(rows, expected)
