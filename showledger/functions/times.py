@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from showledger.functions.values import literal
 from showledger.run_dates import BUSINESS_DAY_HOUR
 
+CLOCK_EPOCH = datetime(1970, 1, 1)
 LOCAL_EPOCH = datetime(1970, 1, 1, 8)
 SPREADSHEET_EPOCH = datetime(1899, 12, 30)
 CLOCK_TEXT = r"^(?!0000)\d{4}-\d\d-\d\d \d\d:\d\d:\d\d\z"
@@ -22,7 +23,7 @@ def _after(origin: datetime, step: timedelta, count: str, valid: str = "true") -
     lowest, highest = (datetime.min - origin) // step, (datetime.max - origin) // step
     return F.expr(
         f"case when {valid} and {count} >= {lowest} and {count} <= {highest} "
-        f"then {literal(origin)} + interval '{step.total_seconds()}' second * bigint({count}) end"
+        f"then {literal(origin)} + interval '{step.total_seconds():f}' second * bigint({count}) end"
     )
 
 
@@ -52,6 +53,21 @@ def serial_day(serial: str) -> Column:
     return _after(SPREADSHEET_EPOCH, timedelta(days=1), day).cast("date")
 
 
+def clock_micros(time: str) -> Column:
+    """A local time as a count of microseconds, for code that would otherwise need a time zone."""
+    return F.expr(f"bigint(cast({time} - {literal(CLOCK_EPOCH)} as decimal(19,6)) * 1000000)")
+
+
+def from_clock_micros(micros: str) -> Column:
+    """The inverse of `clock_micros`."""
+    return _after(CLOCK_EPOCH, timedelta(microseconds=1), micros)
+
+
+def event_time(time: str) -> Column:
+    """A local time as the instant at which a UTC clock shows it. Watermarks take only instants."""
+    return F.timestamp_micros(clock_micros(time))
+
+
 def business_day(time: str) -> Column:
     """The business day of a time: sales before 04:00 belong to the evening before."""
     return F.expr(f"cast({time} - interval {BUSINESS_DAY_HOUR} hours as date)")

@@ -9,15 +9,31 @@ from showledger.functions.times import month_text
 from showledger.functions.values import literal
 from showledger.jobs.refresh import store_missing_tables
 from showledger.operators.totals import stacked, sum_by
+from showledger.operators.versions import differences, with_keys_in, without_keys_of
 from showledger.plans.sales import owned_sales
 from showledger.plans.warehouse import TABLES, Warehouse
 from showledger.scratch import materialize
 from showledger.sources.store import Store
+from showledger.sources.tables import StoredTable
 
 OWNERSHIP_TABLES = ("dwd_links", "dwd_supplier_periods", "dwd_item_periods")
 DEFAULT_LATE_FROM = datetime(2025, 4, 1)
 
 
+def restate_rows(summary: StoredTable, rows: DataFrame, affected: DataFrame) -> list[date]:
+    """Give a daily summary new `rows` for the `affected` keys, and return the days on which that changes anything.
+
+    Only those days are written, with the stored rows of all other keys. Doing it again finds nothing left to change.
+    """
+    stored, fresh = summary.read(), materialize(with_keys_in(rows, affected))
+    # One value per business day, so the calendar bounds this list.
+    days = sorted(differences(with_keys_in(stored, affected), fresh).agg(F.collect_set("order_date")).first()[0])
+    if days:
+        kept = without_keys_of(stored, affected, affected.columns)
+        summary.replace_listed_days(kept.unionByName(fresh), "order_date", days)
+    return days
+
+
 def restate_owners(warehouse: Warehouse, store: Store) -> list[date]:
     """Bring the stored ownership periods up to date, replace the sales days that this changes, and return those days.
 
@@ -26,16 +42,11 @@ def restate_owners(warehouse: Warehouse, store: Store) -> list[date]:
     for name in OWNERSHIP_TABLES[:-1]:
         warehouse = warehouse.given(**{name: store.save(name, warehouse.build(name), TABLES[name].keys)})
     periods, stored_periods = materialize(warehouse.build("dwd_item_periods")), store.table("dwd_item_periods")
-    items = materialize(_differences(periods, stored_periods.read()).select("item_id").distinct())
+    items = materialize(differences(periods, stored_periods.read()).select("item_id").distinct())
     if items.isEmpty():
         return []
-    sales, owned = store.table("dws_sales_daily").read(), store.table("dws_sales_owned")
-    before = owned.read().join(items, "item_id", "left_semi")
-    after = owned_sales(sales.join(items, "item_id", "left_semi"), periods)
-    # One value per business day, so the calendar bounds this list.
-    days = sorted(_differences(before, after).agg(F.collect_set("order_date")).first()[0])
-    if days:
-        owned.replace_listed_days(owned_sales(sales, periods), "order_date", days)
+    sales = with_keys_in(store.table("dws_sales_daily").read(), items)
+    days = restate_rows(store.table("dws_sales_owned"), owned_sales(sales, periods), items)
     stored_periods.replace(periods)
     return days
 
@@ -69,9 +80,3 @@ def sales_owner_restatement(
     before = store.table("dws_sales_owned").read()
     restate_owners(warehouse, store)
     return monthly_comparison(before, store.table("dws_sales_owned").read())
-
-
-def _differences(left: DataFrame, right: DataFrame) -> DataFrame:
-    """The rows that two frames do not hold equally often."""
-    signed = left.withColumn("_sign", F.lit(1)).unionByName(right.withColumn("_sign", F.lit(-1)))
-    return signed.groupBy(*left.columns).agg(F.sum("_sign").alias("_sign")).where("_sign != 0").drop("_sign")

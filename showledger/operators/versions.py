@@ -27,8 +27,23 @@ def latest_per_key(rows: DataFrame, keys: Sequence[str], version: Sequence[str])
 
 def without_keys_of(rows: DataFrame, others: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The rows whose key does not occur in `others`. Nulls in a key equal each other."""
+    return _filtered_by_keys(rows, others, keys, "left_anti")
+
+
+def with_keys_in(rows: DataFrame, keys: DataFrame) -> DataFrame:
+    """The rows that equal a row of `keys` in all of its columns, nulls included."""
+    return _filtered_by_keys(rows, keys, keys.columns, "left_semi")
+
+
+def _filtered_by_keys(rows: DataFrame, others: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
     taken = others.selectExpr(*(f"{key} as _other_{key}" for key in keys))
-    return rows.join(taken, F.expr(" and ".join(f"{key} <=> _other_{key}" for key in keys)), "left_anti")
+    return rows.join(taken, F.expr(" and ".join(f"{key} <=> _other_{key}" for key in keys)), how)
+
+
+def differences(left: DataFrame, right: DataFrame) -> DataFrame:
+    """The rows that two frames do not hold equally often."""
+    signed = left.withColumn("_sign", F.lit(1)).unionByName(right.withColumn("_sign", F.lit(-1)))
+    return signed.groupBy(*left.columns).agg(F.sum("_sign").alias("_sign")).where("_sign != 0").drop("_sign")
 
 
 def upserted(stored: DataFrame, changes: DataFrame, keys: Sequence[str]) -> DataFrame:

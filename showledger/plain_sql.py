@@ -37,9 +37,9 @@ def statements() -> dict[str, str]:
     }
 
 
-def standalone_sql(name: str) -> str:
-    """One statement with everything it reads, so that it needs only views of the raw inputs."""
-    return _with_inputs(name, statements())
+def standalone_sql(name: str, text: str | None = None) -> str:
+    """One statement, or the `text` of a further one, with all that it reads. It needs only views of the raw inputs."""
+    return _with_inputs(name, statements() | ({name: text} if text else {}))
 
 
 def _with_inputs(name: str, texts: Mapping[str, str]) -> str:

@@ -25,7 +25,7 @@ class Feed:
     source: str
     extract: Callable[[DataFrame], DataFrame]
     usable: str
-    parse: Callable[[DataFrame], DataFrame]
+    parse: Callable[..., DataFrame]
     keys: tuple[str, ...]
     version: tuple[str, ...]
     frozen: tuple[str, ...] = ()
@@ -39,9 +39,9 @@ class Feed:
         """The feed's rows in a raw input that have no key."""
         return self.extract(raw).where(f"({self.usable}) is not true")
 
-    def versions(self, landed: DataFrame) -> DataFrame:
-        """Every usable landed row, typed."""
-        return self.parse(landed.where(self.usable))
+    def versions(self, landed: DataFrame, *carried: str) -> DataFrame:
+        """Every usable landed row, typed. The polled feeds can have further landed columns `carried` along."""
+        return self.parse(landed.where(self.usable), *carried)
 
     def reduce(self, versions: DataFrame) -> DataFrame:
         """One row per key. Earlier results may be among the versions, and their order does not matter."""
@@ -62,7 +62,7 @@ def _first_product(*fields: str) -> list[Column]:
     return [F.expr(f"get(product_view.{field}, 0) as {field}") for field in fields]
 
 
-def _affiliate_orders(polled: DataFrame) -> DataFrame:
+def _affiliate_orders(polled: DataFrame, *carried: str) -> DataFrame:
     return polled.select(
         "oid",
         F.expr("distributor_id as account_id"),
@@ -75,10 +75,11 @@ def _affiliate_orders(polled: DataFrame) -> DataFrame:
         *_times("order_create_time", "pay_time", "send_time", "recv_time", "settlement_success_time", "update_time"),
         *_first_product("item_id", "item_title", "seller_id", "num", "commission_rate", "estimated_income"),
         "arrival_no",
+        *carried,
     )
 
 
-def _leader_orders(polled: DataFrame) -> DataFrame:
+def _leader_orders(polled: DataFrame, *carried: str) -> DataFrame:
     return polled.select(
         "oid",
         "activity_id",
@@ -94,6 +95,7 @@ def _leader_orders(polled: DataFrame) -> DataFrame:
         *_times("order_create_time", "send_time", "settlement_success_time", "update_time"),
         *_first_product("item_id", "item_title"),
         "arrival_no",
+        *carried,
     )
 
 
@@ -129,7 +131,8 @@ _EXPORT_CELLS = {
 }
 
 
-def _typed_cells(lines: DataFrame) -> DataFrame:
+def typed_cells(lines: DataFrame) -> DataFrame:
+    """Read those of the exports' text cells that the lines have."""
     return lines.withColumns({name: read(name) for name, read in _EXPORT_CELLS.items() if name in lines.columns})
 
 
@@ -139,18 +142,18 @@ def _crawled(feed: str, *columns: str) -> Feed:
         "crawled_orders",
         extract=lambda raw: raw.where(f"feed = '{feed}'").selectExpr("oid", *columns, "arrival_no"),
         usable="oid is not null",
-        parse=_typed_cells,
+        parse=typed_cells,
         keys=("oid",),
         version=("arrival_no",),
     )
 
 
-_CLIP_CELLS = ("order_status", "item_title", "order_create_time", "order_trade_amount", "estimated_income")
+CLIP_CELLS = ("order_status", "item_title", "order_create_time", "order_trade_amount", "estimated_income")
 # Clip exports name their account only in the folder they lie in.
 _ACCOUNT_FOLDER = r"try_cast(regexp_extract(file_path, r'^[^/]*/(\d+)(/|\z)') as bigint) as account_id"
 
-COMMISSION_INCOME = _crawled("commission_income", "author_id", "author_name", *_CLIP_CELLS)
-RECREATION = _crawled("recreation", _ACCOUNT_FOLDER, *_CLIP_CELLS)
+COMMISSION_INCOME = _crawled("commission_income", "author_id", "author_name", *CLIP_CELLS)
+RECREATION = _crawled("recreation", _ACCOUNT_FOLDER, *CLIP_CELLS)
 MCN_ORDERS = _crawled("mcn_order", "mcn_id", "order_create_time", "settlement_amount")
 
 SHOW = Span("account_id", "start_time", "end_time")

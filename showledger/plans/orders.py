@@ -23,22 +23,29 @@ def _states() -> list[Column]:
     ]
 
 
-def service_fees(leader_current: DataFrame) -> DataFrame:
-    """The campaign and service fee of each order that earns one."""
-    fees = leader_current.select(
-        "oid",
-        "activity_id",
+def fee_columns() -> list[Column]:
+    """The campaign and the service fee of a version from the leader's feed."""
+    return [
+        F.col("activity_id"),
         from_cents("settlement_amount").alias("leader_settlement"),
         from_fee_units("regimental_promotion_amount").alias("service_income"),
         from_per_mille("regimental_promotion_rate").alias("service_rate"),
-    )
-    return unique_by(fees, "oid")
+    ]
+
+
+def service_fees(leader_current: DataFrame) -> DataFrame:
+    """The campaign and service fee of each order that earns one."""
+    return unique_by(leader_current.select("oid", *fee_columns()), "oid")
 
 
 def affiliate_orders(current: DataFrame, fees: DataFrame) -> DataFrame:
     """The main order fact: current affiliate orders with the service fee they earn, if any."""
-    with_fees = current.where("update_time is not null").join(fees, "oid", "left")
-    return with_fees.select(
+    return current.where("update_time is not null").join(fees, "oid", "left").select(*fact_columns())
+
+
+def fact_columns() -> list[Column | str]:
+    """The columns of the main order fact, from an affiliate version beside its `fee_columns`."""
+    return [
         "oid",
         "account_id",
         "buyer_open_id",
@@ -60,7 +67,7 @@ def affiliate_orders(current: DataFrame, fees: DataFrame) -> DataFrame:
         "send_time",
         "settlement_success_time",
         "update_time",
-    )
+    ]
 
 
 def leader_orders(leader_current: DataFrame) -> DataFrame:

@@ -10,6 +10,7 @@ from showledger.functions.times import business_day
 from showledger.functions.values import within
 from showledger.operators.intervals import Span, join_day_periods
 from showledger.operators.sizing import broadcast_if_small
+from showledger.operators.totals import stacked
 from showledger.plans.labels import UNASSIGNED
 from showledger.plans.orders import DATED, SENT, SETTLED, VALID
 from showledger.plans.people import LIVE_OR_UNSET_LINE
@@ -84,6 +85,12 @@ def daily_sales(
     )
 
 
+def sales_terms(accounts: DataFrame, special_rates: DataFrame) -> DataFrame:
+    """All that `daily_sales` takes from its two dimensions, as rows that each belong to one account."""
+    live = accounts.where(LIVE_OR_UNSET_LINE).select("account_id", "anchor_name", "organization_rate")
+    return stacked(live, special_rates.select("account_id", "order_date", "special_rate"))
+
+
 def owned_sales(sales: DataFrame, item_periods: DataFrame) -> DataFrame:
     """Daily sales with the product and BD of the day. Where owners overlap, each is credited with the full sale."""
     return join_day_periods(sales, "order_date", item_periods, OWNERSHIP, "left").selectExpr(

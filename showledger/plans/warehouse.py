@@ -204,7 +204,7 @@ class Warehouse:
     def build(self, name: str) -> DataFrame:
         """Plan a table from its inputs, even if an earlier state of it is stored."""
         if name in SCHEMAS:
-            return read_source(self.spark, self.data_dir, name)
+            return self._given[name] if name in self._given else read_source(self.spark, self.data_dir, name)
         table = TABLES[name]
         inputs = self.tables(*table.inputs)
         return table.plan(*inputs, self.run_time) if table.timed else table.plan(*inputs)

@@ -11,6 +11,11 @@ HISTORY_START = date(2024, 10, 1)
 # Shows run past midnight, so a business day lasts from 04:00 to 04:00.
 BUSINESS_DAY_HOUR = 4
 
+# All sources are polled in windows of this length.
+POLL_EVERY_HOURS = 2
+# The furthest that a poll of the orders looks back.
+DEEP_LOOK_BACK_HOURS = 22
+
 
 def days_before(run_time: datetime, days: int) -> date:
     """The calendar day that lies `days` before the run."""
