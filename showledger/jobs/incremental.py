@@ -12,20 +12,19 @@ from pyspark.sql import functions as F
 from showledger.functions.money import total
 from showledger.functions.times import business_day
 from showledger.functions.values import literal, one_of
+from showledger.jobs.dimensions import follow_raw_dimensions
 from showledger.jobs.intraday import SOURCES, apply_delivery, before_run_day, build_first_state, unloaded_rows
 from showledger.jobs.progress import Progress
 from showledger.operators.lookups import with_keys_of
 from showledger.operators.totals import sums
 from showledger.plans.feeds import ORDERS
 from showledger.plans.warehouse import Warehouse
-from showledger.run_dates import DEFAULT_RUN_TIME
+from showledger.run_dates import DEEP_LOOK_BACK_HOURS, DEFAULT_RUN_TIME, POLL_EVERY_HOURS
 from showledger.sources.store import Store
 
-# Orders are polled every two hours and each poll looks four hours back. Twice a day a deep poll catches stragglers.
-POLL_EVERY_HOURS = 2
+# Each poll of the orders looks four hours back. Twice a day a deep poll catches stragglers.
 LOOK_BACK_HOURS = 4
 DEEP_POLL_HOURS = (8, 22)
-DEEP_LOOK_BACK_HOURS = 22
 
 
 def _slot_counts(versions: DataFrame) -> DataFrame:
@@ -94,18 +93,23 @@ def dws_sales_incremental(
 ) -> DataFrame:
     """Apply the latest polls to the stored sales table, and return control totals per day, marking those rebuilt.
 
-    The delivery is whatever the stored feeds lack, however old. All other order facts and summaries in the output
-    folder follow along. In a new folder, the sales table is first built from the polls before the run day.
+    The delivery is whatever the new raw files hold and the stored feeds lack, however old. Changed dimensions, and all
+    other order facts and summaries in the output folder, follow along. In a new folder, the sales table is first built
+    from the polls before the run day.
     """
     warehouse, store = Warehouse(spark, data_dir, run_time), Store(spark, output_dir)
-    polled = warehouse["cps_orders"]
+    files = store.manifest("updates").unloaded_sources(data_dir, SOURCES)
+    polled = files.rows("cps_orders")
     if Progress(store).has_begun:
-        delivery = {source: unloaded_rows(store, source, warehouse[source]) for source in SOURCES}
+        follow_raw_dimensions(warehouse, store)
+        delivery = {source: unloaded_rows(store, source, files.rows(source)) for source in files.sources}
     else:
         is_early = before_run_day("cps_orders", run_time)
         build_first_state(warehouse.given(cps_orders=polled.where(is_early)), store, ["dws_sales_daily"])
         delivery = {"cps_orders": polled.where(~is_early)}
-    first_day = apply_delivery(warehouse, store, delivery, first_affected_day(delivery["cps_orders"], polled))
+    not_after = first_affected_day(delivery.get("cps_orders", polled), polled)
+    first_day = apply_delivery(warehouse, store, delivery, not_after)
+    files.enter()
     return _day_totals(store.table("dws_sales_daily").read(), first_day)
 
 

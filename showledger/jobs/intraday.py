@@ -1,5 +1,6 @@
 """Carrying new polls and crawled files through a stored warehouse, so that all its tables agree during the day."""
 
+import hashlib
 from collections.abc import Collection, Iterable, Mapping
 from datetime import date, datetime, timedelta
 
@@ -9,6 +10,7 @@ from pyspark.sql import functions as F
 from showledger.functions.money import FEE, YUAN, total
 from showledger.functions.times import business_day
 from showledger.functions.values import literal, within
+from showledger.jobs.dimensions import CHANNELS, follow_raw_dimensions
 from showledger.jobs.loading import merge_versions
 from showledger.jobs.progress import EXPORT_FEEDS, ORDER_FEEDS, Progress
 from showledger.jobs.refresh import store_missing_tables
@@ -16,7 +18,7 @@ from showledger.jobs.summaries import ORDER_FACTS
 from showledger.operators.lookups import with_keys_of
 from showledger.operators.totals import stacked
 from showledger.operators.versions import without_keys_of
-from showledger.plans.orders import COMMISSION
+from showledger.plans.orders import COMMISSION, DATED
 from showledger.plans.warehouse import FEEDS, Warehouse
 from showledger.run_dates import BUSINESS_DAY_HOUR, DEFAULT_RUN_TIME, at_hour
 from showledger.scratch import materialize
@@ -25,10 +27,10 @@ from showledger.sources.store import Store
 
 SOURCES = ("cps_orders", "leader_orders", "crawled_orders")
 EXPORT_FACTS = ("dwd_commission_orders", "dwd_recreation_orders", "dwd_mcn_orders")
-CHANNELS = ("dws_slice_mcn", "dws_slice_recreation", "dws_slice_slicer")
 # The summaries that are summed from orders, and those that are made from them.
 SUMMED, DERIVED = ("dws_sales_daily", "dws_slices"), ("dws_sales_owned", *CHANNELS)
 # Where these are stored they are used as they are, so that replaced days follow the same rules as the kept ones.
+# `showledger.jobs.dimensions` changes them, together with all the days that they affect.
 DIMENSIONS = ("sheet_rows", "dim_accounts", "dwd_item_periods", "ods_slice_periods", "ods_code_lists")
 CONTROLLED = ("dwd_orders", "dws_sales_daily", *DERIVED)
 
@@ -42,7 +44,7 @@ def before_run_day(source: str, run_time: datetime) -> Column:
 
 def build_first_state(warehouse: Warehouse, store: Store, names: Collection[str]) -> None:
     """Store the feeds, the main order facts and the named tables, as far as the folder does not have them yet."""
-    store_missing_tables(warehouse, store, [*ORDER_FEEDS, *ORDER_FACTS, "dim_accounts", *names])
+    store_missing_tables(warehouse, store, [*ORDER_FEEDS, *ORDER_FACTS, "dim_accounts", "sheet_rows", *names])
     if not (progress := Progress(store)).has_begun:
         progress.finish(warehouse.run_time.date())
 
@@ -54,7 +56,8 @@ def unloaded_rows(store: Store, source: str, rows: DataFrame) -> DataFrame:
         feed = FEEDS[name]
         version = F.struct(*feed.version)
         offered = feed.versions(feed.extract(rows)).select("oid", version.alias("offered"))
-        compared = offered.join(store.table(name).read().select("oid", version.alias("stored")), "oid", "left")
+        stored = with_keys_of(store.table(name).read().select("oid", version.alias("stored")), offered, "oid")
+        compared = offered.join(stored, "oid", "left")
         numbers.append(compared.where("stored is null or offered > stored").select("offered.arrival_no"))
     return materialize(with_keys_of(rows, materialize(stacked(*numbers)), "arrival_no"))
 
@@ -98,19 +101,24 @@ def apply_delivery(
 def warehouse_intraday_update(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, run_time: datetime = DEFAULT_RUN_TIME
 ) -> DataFrame:
-    """Carry the new order polls, fee polls and crawled files, in turn, through the stored facts and summaries.
+    """Carry changed dimensions, then new order polls, fee polls and crawled files, through the stored warehouse.
 
-    Returns control totals per table and day before the first delivery (stage 0) and after each. Tables that the output
-    folder lacks are first built from what was there before the run day.
+    Only raw files that no earlier run has loaded are opened. Returns control totals per table and day before the first
+    order delivery (stage 0) and after each. Tables that the output folder lacks are first built from what was there
+    before the run day.
     """
     warehouse, store = Warehouse(spark, data_dir, run_time), Store(spark, output_dir)
+    files, is_resumed = store.manifest("updates").unloaded_sources(data_dir, SOURCES), Progress(store).has_begun
     early = {source: warehouse[source].where(before_run_day(source, run_time)) for source in SOURCES}
     build_first_state(warehouse.given(**early), store, ["dwd_item_periods", *EXPORT_FACTS, *SUMMED, *DERIVED])
-    stages = [_control_totals(store, 0)]
-    for stage, source in enumerate(SOURCES, 1):
-        apply_delivery(warehouse, store, {source: unloaded_rows(store, source, warehouse[source])})
-        stages.append(_control_totals(store, stage))
-    return stacked(*stages)
+    if is_resumed:
+        follow_raw_dimensions(warehouse, store)
+    stages = [_control_totals(store)]
+    for source in SOURCES:
+        delivery = {source: unloaded_rows(store, source, files.rows(source))} if files.paths(source) else {}
+        stages.append(_control_totals(store, changed_from=apply_delivery(warehouse, store, delivery)))
+    files.enter()
+    return stacked(*(totals.select(F.lit(stage).alias("stage_no"), "*") for stage, totals in enumerate(stages)))
 
 
 def _feeds_of(source: str) -> list[str]:
@@ -157,20 +165,33 @@ def _replace_summaries(warehouse: Warehouse, store: Store, first_day: date) -> N
         in_parallel(store.spark, replace, _existing(store, summaries))
 
 
-def _control_totals(store: Store, stage: int) -> DataFrame:
-    """Rows, GMV and commission per table and business day, of the tables' present versions."""
+def _control_totals(store: Store, changed_from: date | None = None) -> DataFrame:
+    """Rows, GMV and commission per table and business day, of the tables' present versions.
+
+    The totals are stored with a digest of the versions they describe. A table that has changed since is counted again:
+    whole, or, where the caller knows that earlier days are the same, only its undated rows and those `changed_from`.
+    """
+    totals, tables = store.table("control_totals"), {name: store.table(name) for name in CONTROLLED}
+    versions = {name: hashlib.sha256(str(table.paths).encode()).hexdigest() for name, table in tables.items()}
+    changed = [name for name in CONTROLLED if totals.notes.get(name) != versions[name]]
+    is_kept = F.expr(f"(order_date < {literal(changed_from)}) is true")
 
     def entries(name: str) -> DataFrame:
-        rows = store.table(name).read()
-        is_fact = name in ORDER_FACTS
+        rows, is_fact = tables[name].read(), name in ORDER_FACTS
+        if changed_from and is_fact:
+            recent = tables[name].read_created_since(at_hour(changed_from, BUSINESS_DAY_HOUR))
+            rows = recent.unionByName(rows.where(f"not ({DATED})"))
         return rows.select(
-            F.lit(stage).alias("stage_no"),
             F.lit(name).alias("table_name"),
             business_day("order_create_time").alias("order_date") if is_fact else "order_date",
             F.col("amount" if is_fact else "origin_gmv").alias("gmv"),
             "commission" if "commission" in rows.columns else F.expr(COMMISSION).alias("commission"),
         )
 
-    days = stacked(*in_parallel(store.spark, entries, CONTROLLED)).groupBy("stage_no", "table_name", "order_date")
-    sums = total("gmv", YUAN).alias("gmv"), total("commission", FEE).alias("commission")
-    return days.agg(F.count("*").alias("row_count"), *sums)
+    if changed:
+        days = stacked(*in_parallel(store.spark, entries, changed)).where(~is_kept).groupBy("table_name", "order_date")
+        sums = total("gmv", YUAN).alias("gmv"), total("commission", FEE).alias("commission")
+        counted = days.agg(F.count("*").alias("row_count"), *sums)
+        totals.create(counted.schema)
+        totals.replace(counted.union(totals.read().where(is_kept | ~F.col("table_name").isin(changed))), versions)
+    return totals.read()

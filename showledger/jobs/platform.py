@@ -2,70 +2,43 @@
 
 import uuid
 from collections.abc import Sequence
-from dataclasses import dataclass
 from datetime import datetime
 from functools import partial
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from showledger.files import Journal
 from showledger.functions.values import within
+from showledger.jobs.dimensions import apply_dimension_delivery
 from showledger.jobs.loading import window_bounds
+from showledger.jobs.progress import Progress
+from showledger.operators.lookups import with_keys_of
 from showledger.operators.totals import stacked
 from showledger.operators.versions import first_per_key
-from showledger.plans.catalogue import PRODUCT_COLUMNS
+from showledger.plans.platform import PLATFORM_TABLES, PRODUCTS, PlatformTable
+from showledger.plans.warehouse import Warehouse
+from showledger.run_dates import DEFAULT_RUN_TIME
 from showledger.scratch import materialize
 from showledger.session import in_parallel
 from showledger.sources.formats import CSV
-from showledger.sources.raw import read_source
+from showledger.sources.manifest import NewFiles
 from showledger.sources.store import Store
 
 
-@dataclass(frozen=True)
-class PlatformTable:
-    """A raw input and the table of its current rows. The save with the greatest change time and tie-breakers wins."""
-
-    source: str
-    target: str
-    key: str
-    changed_at: str = "updated_at"
-    tie_breakers: tuple[str, ...] = ()
-    columns: tuple[str, ...] = ("*",)
-
-    def saves(self, spark: SparkSession, folder: str) -> DataFrame:
-        return read_source(spark, folder, self.source).select(*self.columns)
-
-    def version(self) -> Column:
-        return F.struct(F.expr(self.changed_at).alias("changed_at"), *self.tie_breakers)
-
-
-PRODUCTS = PlatformTable(
-    "product_versions", "ods_products", "product_id", tie_breakers=("version_id",), columns=PRODUCT_COLUMNS
-)
-PLATFORM_TABLES = (
-    PRODUCTS,
-    PlatformTable("item_links", "ods_links", "link_id"),
-    PlatformTable("supplier_firms", "ods_suppliers", "supplier_id"),
-    PlatformTable("action_log", "ods_actions", "log_id"),
-    PlatformTable("staff_users", "ods_users", "user_id"),
-    PlatformTable("shop_accounts", "ods_accounts", "account_id", "greatest(updated_at, anchor_updated_at)"),
-)
-
-
 def window_log(store: Store, job: str) -> Journal:
     """The finished windows of a copying job, each with its `begin`, its `end` and the `rows` copied per table."""
     return Journal(store.folder / "runs" / f"windows-{job}")
 
 
-def copy_changes(store: Store, folder: str, job: str, tables: Sequence[PlatformTable], windows: int) -> None:
-    """Copy all tables window by window, and log a window once every table has stored it.
+def copy_changes(store: Store, files: NewFiles, job: str, tables: Sequence[PlatformTable], windows: int) -> None:
+    """Copy the saves in new raw files window by window, and log a window once every table has stored it.
 
     A run resumes where the last window ended, or at the earliest save that the stored tables lack, so one that was
     logged late is copied however late. The extracts stay under `extracts/` as a record of what the platform said.
     """
     log = window_log(store, job)
-    times = stacked(*in_parallel(store.spark, partial(_uncopied_times, store, folder), tables))
+    times = stacked(*in_parallel(store.spark, partial(_uncopied_times, store, files), tables))
     first, last = times.agg(F.min("changed_at"), F.max("changed_at")).first()
     if first is None:
         return
@@ -73,7 +46,7 @@ def copy_changes(store: Store, folder: str, job: str, tables: Sequence[PlatformT
         mark = datetime.fromisoformat(finished["end"])
         first, last = min(first, mark), max(last, mark)
     for begin, end in window_bounds(first, last, windows):
-        counts = in_parallel(store.spark, partial(_copy_window, store, folder, begin, end), tables)
+        counts = in_parallel(store.spark, partial(_copy_window, store, files, begin, end), tables)
         rows = {table.source: count for table, count in zip(tables, counts)}
         log.append({"begin": begin.isoformat(), "end": end.isoformat(), "rows": rows})
 
@@ -81,34 +54,53 @@ def copy_changes(store: Store, folder: str, job: str, tables: Sequence[PlatformT
 def ods_products(spark: SparkSession, data_dir: str, output_dir: str | None = None, windows: int = 3) -> DataFrame:
     """Copy changed products from the merchandising platform through CSV extracts into the current products."""
     store = Store(spark, output_dir)
-    copy_changes(store, data_dir, "products", [PRODUCTS], windows)
+    files = store.manifest("products").unloaded_sources(data_dir, [PRODUCTS.source])
+    copy_changes(store, files, "products", [PRODUCTS], windows)
+    files.enter()
     return store.table(PRODUCTS.target).read()
 
 
-def platform_sync(spark: SparkSession, data_dir: str, output_dir: str | None = None, windows: int = 3) -> DataFrame:
-    """Copy the changes of all six platform tables under shared windows.
+def platform_sync(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    windows: int = 3,
+    run_time: datetime = DEFAULT_RUN_TIME,
+) -> DataFrame:
+    """Copy the changes of all six platform tables under shared windows, and on into a warehouse stored beside them.
 
     Returns for every stored row its change time, its number of null cells and the length of its texts, by which the
     copy can be checked against the platform.
     """
     store = Store(spark, output_dir)
-    copy_changes(store, data_dir, "platform", PLATFORM_TABLES, windows)
+    files = store.manifest("platform").unloaded_sources(data_dir, (table.source for table in PLATFORM_TABLES))
+    copy_changes(store, files, "platform", PLATFORM_TABLES, windows)
+    if files.sources and Progress(store).has_begun:
+        delivery = {table.source: _news(store, files, table) for table in PLATFORM_TABLES if files.paths(table.source)}
+        apply_dimension_delivery(Warehouse(spark, data_dir, run_time), store, delivery)
+    files.enter()
     return stacked(*(_row_checks(table, store.table(table.target).read()) for table in PLATFORM_TABLES))
 
 
-def _uncopied_times(store: Store, folder: str, table: PlatformTable) -> DataFrame:
+def _news(store: Store, files: NewFiles, table: PlatformTable) -> DataFrame:
+    """The synced rows that the warehouse lacks. It keeps its own of equal age, as CSV has made empty texts null."""
+    synced = with_keys_of(store.table(table.target).read(), files.rows(table.source), table.key)
+    own = store.table(table.source)
+    return table.newer_than(synced, own.read(), table.source_key) if own.exists else synced.where("false")
+
+
+def _uncopied_times(store: Store, files: NewFiles, table: PlatformTable) -> DataFrame:
     """The change times of the saves that are newer than their key's stored row."""
-    saves, target = table.saves(store.spark, folder), store.table(table.target)
+    saves, target = files.rows(table.source).select(*table.columns), store.table(table.target)
     target.create(saves.schema)
-    copied = target.read().select(table.key, table.version().alias("copied"))
-    compared = saves.select(table.key, table.version().alias("saved")).join(copied, table.key, "left")
-    return compared.where("copied is null or saved > copied").select("saved.changed_at")
+    return table.newer_than(saves, target.read(), table.key).selectExpr(f"{table.changed_at} as changed_at")
 
 
-def _copy_window(store: Store, folder: str, begin: datetime, end: datetime, table: PlatformTable) -> int:
+def _copy_window(store: Store, files: NewFiles, begin: datetime, end: datetime, table: PlatformTable) -> int:
     """Extract the saves of a closed window, upsert them from the extract, and return their number."""
     extract = store.folder / "extracts" / table.target / f"{end.date()}-{uuid.uuid4().hex[:8]}"
-    saves, counted = table.saves(store.spark, folder).where(within(table.changed_at, begin, end)), Observation()
+    saves = files.rows(table.source).select(*table.columns).where(within(table.changed_at, begin, end))
+    counted = Observation()
     copied = materialize(_through_csv(saves, table.key, extract.path).observe(counted, F.count("*").alias("rows")))
 
     def newest(stored: DataFrame) -> DataFrame:

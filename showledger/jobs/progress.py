@@ -1,5 +1,6 @@
-"""How far the order facts and summaries of a stored warehouse have followed its feeds."""
+"""How far the facts and summaries of a stored warehouse have followed its feeds and its dimensions."""
 
+from collections.abc import Iterable, Mapping
 from datetime import date
 
 from pyspark.sql import DataFrame
@@ -56,3 +57,31 @@ class Progress:
 
     def _record(self, run_day: date, first_day: date | None, done: bool) -> None:
         self._log.append({"run_day": str(run_day), "rebuild_from": first_day and str(first_day), "done": done})
+
+
+class Baseline:
+    """Snapshots of the dimensions from before an update, which the summaries reflect until that update is finished."""
+
+    def __init__(self, store: Store):
+        self.folder = store.folder / "runs" / "dimensions"
+        self._store, self._snapshots = store, Store(store.spark, self.folder.path)
+        self._log = Journal(self.folder / "log")
+
+    @property
+    def is_unfinished(self) -> bool:
+        return len(self._log) > 0 and not self._log.latest()["done"]
+
+    def history(self) -> list[dict]:
+        return self._log.entries()
+
+    def begin(self, names: Iterable[str]) -> None:
+        for name in filter(self.has_changed, names):
+            self._store.table(name).freeze_as(self._snapshots.table(name))
+        self._log.append({"done": False})
+
+    def has_changed(self, name: str) -> bool:
+        table, snapshot = self._store.table(name), self._snapshots.table(name)
+        return (table.exists, table.paths) != (snapshot.exists, snapshot.paths)
+
+    def finish(self, replaced_days: Mapping[str, list[str]]) -> None:
+        self._log.append({"done": True, "replaced_days": replaced_days})
