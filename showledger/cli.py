@@ -6,7 +6,7 @@ import inspect
 import logging
 import pkgutil
 import typing
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Collection, Sequence
 from datetime import date, datetime
 
 from pyspark.sql import DataFrame
@@ -14,6 +14,11 @@ from pyspark.sql import DataFrame
 from showledger.session import build_session
 
 JOB_PACKAGES = ("showledger.jobs", "showledger.reports", "showledger.streaming", "showledger.analytics")
+# What a job's input folder holds, by the name of its second parameter.
+INPUT_FOLDERS = {
+    "data_dir": "folder of the raw inputs, or of a stored warehouse",
+    "landing_dir": "folder with one sub-folder of files per feed",
+}
 _PARSERS = {datetime: datetime.fromisoformat, date: date.fromisoformat, int: int, str: str}
 OPTION_HELP = {
     "output_dir": "folder for the job's tables, sheets and run state; without it they are discarded at exit",
@@ -24,20 +29,25 @@ OPTION_HELP = {
     "batches": "number of batches in which new rows are streamed",
     "windows": "number of time windows in which changes are copied",
     "late_from": "in a new output folder, first build without the links and handovers changed from this time on",
+    "buckets": "number of buckets of new bucketed tables; by default that of the shuffle partitions",
+    "delay_hours": "how far behind the newest version of the earlier polls a version may be",
+    "wait_hours": "how long after its end a business day is closed",
     "append": "keep the days already published and add only later ones",
     "tables_per_run": "stop and restart after this many tables",
     "sheets_per_run": "stop and restart after this many sheets",
 }
 
 
-def find_jobs(packages: Sequence[str] = JOB_PACKAGES) -> dict[str, Callable[..., DataFrame]]:
-    """Every job by name. A job is a public function that takes `(spark, data_dir)` and returns a DataFrame."""
+def find_jobs(
+    packages: Sequence[str] = JOB_PACKAGES, folders: Collection[str] = ("data_dir",)
+) -> dict[str, Callable[..., DataFrame]]:
+    """Every job by name: a public function that takes `spark` and one of the `folders`, and returns a DataFrame."""
     jobs = {}
     for package in map(importlib.import_module, packages):
         for found in pkgutil.iter_modules(package.__path__, f"{package.__name__}."):
             for name, function in inspect.getmembers(importlib.import_module(found.name), inspect.isfunction):
                 signature = inspect.signature(function)
-                takes_folder = list(signature.parameters)[:2] == ["spark", "data_dir"]
+                takes_folder = list(signature.parameters)[:2] in (["spark", folder] for folder in folders)
                 if function.__module__ == found.name and takes_folder and signature.return_annotation is DataFrame:
                     jobs[name] = function
     return jobs
@@ -58,11 +68,12 @@ def build_parser(packages: Sequence[str] = JOB_PACKAGES) -> argparse.ArgumentPar
     """One sub-command per job, with the job's keyword arguments as options."""
     parser = argparse.ArgumentParser(prog="showledger", description="Run a warehouse job or report.")
     commands = parser.add_subparsers(required=True, metavar="JOB")
-    for name, job in sorted(find_jobs(packages).items()):
+    for name, job in sorted(find_jobs(packages, INPUT_FOLDERS).items()):
         text = inspect.getdoc(job)
         command = commands.add_parser(name, help=text.splitlines()[0], description=text)
-        command.add_argument("data_dir", help="folder of the raw inputs, or of a stored warehouse")
-        for parameter in list(inspect.signature(job).parameters.values())[2:]:
+        _, folder, *parameters = inspect.signature(job).parameters.values()
+        command.add_argument(folder.name, help=INPUT_FOLDERS[folder.name])
+        for parameter in parameters:
             _add_option(command, parameter)
         command.add_argument("--where", default="true", help="keep only the returned rows that meet this SQL condition")
         command.add_argument("--save-to", help="also write the returned rows as Parquet to this new folder")

@@ -41,3 +41,13 @@ JSON = FileFormat("json", {**_LANDING, "compression": "snappy"})
 # A file whose header differs from the declared columns fails instead of being read by position.
 CSV = FileFormat("csv", {**_STANDARD_CSV, **_LANDING, "quoteAll": "true", "enforceSchema": "false"})
 SHEET_CSV = FileFormat("csv", {**_STANDARD_CSV, "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss"})
+# Files that others wrote, read by position. A line that does not fit the schema is kept whole in `raw_text`.
+FOREIGN_CSV = FileFormat(
+    "csv",
+    {
+        **{name: value for name, value in _STANDARD_CSV.items() if name != "lineSep"},
+        "mode": "PERMISSIVE",
+        "columnNameOfCorruptRecord": "raw_text",
+        "columnPruning": "false",
+    },
+)
