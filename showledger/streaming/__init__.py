@@ -1,5 +1,6 @@
 """Tables kept current by Structured Streaming, as files land in an inbox.
 
-An order can change weeks after it was made and no change may be dropped, so no watermark would be safe. The state is
-therefore kept in stored tables rather than in executor memory, and each micro-batch is merged into them exactly once.
+An order can change weeks after it was made, so no row is ever dropped for being late. Where the state is the result
+itself, it is a stored table into which each micro-batch is merged exactly once. Status changes and show attribution
+keep theirs in Spark's state store. Watermarks only decide what is reported as late and when a business day closes.
 """
