@@ -139,6 +139,7 @@ ORDERS = [
             sale(2, "2025-04-20 12:00", None, 100),
             sale(3, "2025-04-21 04:00", "jam", 2000, title="jam"),
             sale(4, "2024-12-31 12:00", "jam", 400),
+            sale(2, "2024-11-11 03:59", "oat", 200),
         ]
     )
 ]
@@ -173,6 +174,7 @@ SALES = {
         [
             *(EVENT, EVENT, {**EVENT, "account_id": None}, {**EVENT, "start_serial": None}),
             code("category", "c", "food> tea"),
+            {"sheet": "item_owner", "sheet_date": date(2024, 11, 10), "ref_id": "oat", "person": "Cy"},
             *({"sheet": "report_start", "account_id": 1, "sheet_date": day} for day in (APRIL_20, APRIL_1, None)),
             {"sheet": "report_start", "account_id": 2, "sheet_date": MARCH_31},
         ],
@@ -274,7 +276,7 @@ CATALOGUE_CASES = {
 }
 SALES_CASES = {
     "finance_by_anchor": (
-        "true",
+        "month_text > '2024-11'",
         "*",
         [
             ("2025-03", False, "Ann", 20000, 20000, 10, 10.0),
@@ -317,6 +319,14 @@ SALES_CASES = {
         ],
     ),
     "unprocessed_items": ("true", "*", [("jam", "jam", "Ann, Bo", 1500, date(2024, 12, 31))]),
+    "bd_anchor_coverage": (
+        "true",
+        "*",
+        [
+            (date(2024, 11, 4), "Cy", "Bo", 0, 0, 1, 0.0),
+            *((MARCH_31, "Cy", anchor, 1, 1, 1, 1.0) for anchor in ("Ann", "Bo")),
+        ],
+    ),
     "event_session_actuals": (
         "true",
         "row_id live_date final_gmv commission",
