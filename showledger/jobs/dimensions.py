@@ -1,8 +1,8 @@
 """Carrying changed accounts, catalogue, sheets, campaigns and shows through a stored warehouse during the day.
 
 A delivery is merged into the warehouse's copies of its sources, and the dimension and detail tables made from a changed
-copy are rebuilt. Comparing those with their state before tells which accounts and items are affected. Only their sales
-are summed again, and only the days on which that makes a difference are replaced. The order facts are never written.
+copy follow. Comparing those with their state before tells which accounts and items are affected. Only their sales are
+summed again, and only the days on which that makes a difference are replaced. The order facts are never written.
 """
 
 from collections.abc import Callable, Mapping, Sequence
@@ -17,7 +17,7 @@ from showledger.jobs.progress import Baseline, Progress
 from showledger.jobs.refresh import COPIED_SOURCES, build_waves, store_missing_tables, store_table
 from showledger.jobs.restatement import restate_rows
 from showledger.operators.totals import stacked
-from showledger.operators.versions import differences, first_per_key, with_keys_in
+from showledger.operators.versions import differences, first_per_key, with_keys_in, without_keys_of
 from showledger.plans.campaigns import LISTINGS, activity_dimension
 from showledger.plans.platform import PLATFORM_TABLES
 from showledger.plans.sales import sales_terms
@@ -39,6 +39,13 @@ REBUILT = tuple(
     if lineage(name) - TABLES.keys() <= {*SOURCES}
     and not (table.view or name in MERGED or name.startswith("ads_") or name.endswith("_rejects"))
 )
+# Tables whose rows each come from one key of a copy. While their other inputs stay, only changed keys are built again.
+_KEY_BY_KEY = {
+    "dwd_links": "item_links",
+    "dwd_reviews": "action_log",
+    "dwd_suppliers": "supplier_firms",
+    **dict.fromkeys(("ods_products", "dwd_products", "dwd_products_bd", "dwd_products_anchor"), "product_versions"),
+}
 # The window that begins at this hour also refreshes the item lists of all running campaigns.
 ITEM_REFRESH_HOUR = 2
 
@@ -160,12 +167,20 @@ def _carry_through(warehouse: Warehouse, store: Store, baseline: Baseline) -> Re
     changed = {name for name in MERGED if baseline.has_changed(name)}
     stale = [name for name in REBUILT if (TABLES[name].timed or changed & lineage(name)) and store.table(name).exists]
     stored = Warehouse(store.spark, store.folder.path, warehouse.run_time)
+    before = Warehouse(store.spark, baseline.folder.path)
+
+    def update(name: str) -> None:
+        copy = _KEY_BY_KEY.get(name)
+        if changed & lineage(name) == {copy} and before.is_stored(copy):
+            _rebuild_keys(stored, name, copy, materialize(baseline.changed_keys(copy, TABLES[name].keys)))
+        else:
+            store_table(stored, store, name, stale)
+
     for wave in build_waves(stale):
-        in_parallel(store.spark, lambda name: store_table(stored, store, name, stale), wave)
+        in_parallel(store.spark, update, wave)
 
     # Restated rows count shipments for the same day as the rows around them; order deliveries move that day on.
     now = Warehouse(store.spark, store.folder.path, at_hour(Progress(store).run_day, 0))
-    before = Warehouse(store.spark, baseline.folder.path)
     restatements = [_restate_sales, _restate_slices] if changed else []
     parts = in_parallel(store.spark, lambda restate: restate(before, now), restatements)
     replaced = {name: days for part in parts for name, days in part.items() if days}
@@ -173,6 +188,12 @@ def _carry_through(warehouse: Warehouse, store: Store, baseline: Baseline) -> Re
     return replaced
 
 
+def _rebuild_keys(stored: Warehouse, name: str, copy: str, changed: DataFrame) -> None:
+    """Replace the rows of the `changed` keys. One that no longer qualifies for the table leaves it."""
+    rows, keys = stored.given(**{copy: with_keys_in(stored[copy], changed)}).build(name), changed.columns
+    stored.store.table(name).merge(changed, keys, lambda kept: without_keys_of(kept, changed, keys).unionByName(rows))
+
+
 def _restate_sales(before: Warehouse, now: Warehouse) -> ReplacedDays:
     if not now.is_stored("dws_sales_daily"):
         return {}

@@ -1,6 +1,6 @@
 """How far the facts and summaries of a stored warehouse have followed its feeds and its dimensions."""
 
-from collections.abc import Iterable, Mapping
+from collections.abc import Iterable, Mapping, Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame
@@ -83,5 +83,11 @@ class Baseline:
         table, snapshot = self._store.table(name), self._snapshots.table(name)
         return (table.exists, table.paths) != (snapshot.exists, snapshot.paths)
 
+    def changed_keys(self, name: str, keys: Sequence[str]) -> DataFrame:
+        """The keys of the rows that a table has gained or lost. Only its rewritten ranges are read."""
+        table, snapshot = self._store.table(name), self._snapshots.table(name)
+        changes = table.changes_since(snapshot, ["*"]).unionByName(snapshot.changes_since(table, ["*"]))
+        return changes.select(*keys).distinct()
+
     def finish(self, replaced_days: Mapping[str, list[str]]) -> None:
         self._log.append({"done": True, "replaced_days": replaced_days})

@@ -11,6 +11,7 @@ from showledger.functions.money import YUAN, total
 from showledger.jobs.progress import Progress
 from showledger.jobs.run_log import RunLog
 from showledger.operators.totals import stacked
+from showledger.plans.platform import PLATFORM_TABLES
 from showledger.plans.warehouse import TABLES, Warehouse
 from showledger.run_dates import DEFAULT_RUN_TIME
 from showledger.session import in_parallel
@@ -32,6 +33,10 @@ COPIED_SOURCES = (
 SHARED_VIEW = "marked_orders"
 STORED_TABLES = (*(name for name, table in TABLES.items() if not table.view), SHARED_VIEW, *COPIED_SOURCES)
 COMPLETE = "refresh"
+_MERGE_KEYS = {
+    **{name: table.keys for name, table in TABLES.items()},
+    **{table.source: (table.source_key,) for table in PLATFORM_TABLES},
+}
 
 # The tables whose row counts and GMV are compared from one refresh to the next.
 CONTROLLED_TABLES = (
@@ -72,11 +77,11 @@ def store_table(source: Warehouse, store: Store, name: str, among: Collection[st
     A `lasting` table is filed by day or by key, so that later jobs can change a part of it.
     """
     rows = source.given(**{needed: store.table(needed).read() for needed in stored_inputs(name, among)}).build(name)
-    table, layout = store.table(name), TABLES.get(name) if lasting else None
-    if layout and layout.by_day:
+    table = store.table(name)
+    if lasting and name in TABLES and TABLES[name].by_day:
         table.replace_days(rows, "order_date")
     else:
-        table.replace(rows, keys=layout.keys if layout else ())
+        table.replace(rows, keys=_MERGE_KEYS.get(name, ()) if lasting else ())
     return table.read()
 
 

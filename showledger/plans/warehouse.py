@@ -102,7 +102,7 @@ TABLES = {
     "direct_orders": Table(orders.direct_orders, ["marked_orders"], view=True),
     # Catalogue and ownership
     "dwd_links": Table(catalogue.links, ["item_links"], keys=("link_id",)),
-    "dwd_products": Table(catalogue.products, ["ods_products"]),
+    "dwd_products": Table(catalogue.products, ["ods_products"], keys=("product_id",)),
     "dwd_products_bd": Table(partial(catalogue.sourced_by, "bd"), ["dwd_products"], keys=("product_id",)),
     "dwd_products_anchor": Table(partial(catalogue.sourced_by, "anchor"), ["dwd_products"], keys=("product_id",)),
     "dwd_suppliers": Table(catalogue.suppliers, ["supplier_firms", "staff_users"], keys=("supplier_id",)),

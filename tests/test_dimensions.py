@@ -126,6 +126,23 @@ def test_only_changed_days_are_replaced_and_stale_or_repeated_rows_change_nothin
         dimensions.apply_dimension_delivery(raw, store, {"cps_orders": raw["cps_orders"]})
 
 
+def test_a_changed_product_rewrites_only_its_own_range_and_may_change_tables(spark, store, tmp_path):
+    saves = [{"version_id": number, "product_id": number, "by_anchor": 0, **THEN} for number in range(40)]
+    names = ("product_versions", "ods_products", "dwd_products", "dwd_products_bd")
+    raw = Warehouse(spark, write_inputs(tmp_path / "raw", product_versions=saves))
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr("showledger.sources.tables.RANGE_ROWS", 8)
+        intraday.build_first_state(raw, store, [*dimensions.MERGED, *names[1:], "dwd_products_anchor"])
+    before = {name: set(store.table(name).paths) for name in names}
+
+    resourced = {"version_id": 40, "product_id": 3, "by_anchor": 1, **NOW}
+    after = Warehouse(spark, write_inputs(tmp_path / "after", product_versions=[*saves, resourced]))
+    dimensions.apply_dimension_delivery(raw, store, {"product_versions": after["product_versions"]})
+    assert [len(before[name] - set(store.table(name).paths)) for name in names] == [0, 1, 1, 1]
+    assert_like_a_refresh(store, after.data_dir, "ods_products", "dwd_products")
+    assert [store.table(f"dwd_products_{side}").read().count() for side in ("bd", "anchor")] == [39, 1]
+
+
 def test_the_window_from_two_o_clock_loads_the_listings_of_running_campaigns(spark, store, tmp_path):
     def payload(number: int, feed: str, **fields) -> dict:
         return {"arrival_no": number, "feed": feed, "fetched_at": at("2025-04-20"), "payload": json.dumps(fields)}
