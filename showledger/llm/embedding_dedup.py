@@ -36,6 +36,7 @@ _ROWS_AT_ONCE = 256
 # A core is narrowed by this much, so that rounding never admits a pair below the threshold.
 _SLACK = 1e-9
 _TILE = ("cell", "low", "high")
+_COMPARED = ("node", "label", "core", "weight", "embedding", "earlier_cells")
 _LINKS = "node long, links long, root long"
 
 
@@ -179,8 +180,11 @@ def _tiles(placed: DataFrame, block_rows: int) -> DataFrame:
         .selectExpr("*", f"{block} as block", "filter(cells, other -> other < cell) as earlier_cells")
         .withColumn("partner", F.explode(F.expr(partners)))
         .selectExpr(
-            *("cell", "least(block, partner) as low", "greatest(block, partner) as high"),
-            *("sign(block - partner) as side", "node", "label", "core", "weight", "embedding", "earlier_cells"),
+            "cell",
+            "least(block, partner) as low",
+            "greatest(block, partner) as high",
+            "sign(block - partner) as side",
+            *_COMPARED,
         )
     )
 
