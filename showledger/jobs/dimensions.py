@@ -49,9 +49,19 @@ _KEY_BY_KEY = {
 # The window that begins at this hour also refreshes the item lists of all running campaigns.
 ITEM_REFRESH_HOUR = 2
 
+# The tables whose totals are compared from one update to the next.
 CONTROLLED = (
-    *("dim_accounts", "dim_activities", "dwd_suppliers", "dwd_products", "dwd_reviews", "dwd_listings"),
-    *("dwd_item_periods", "ods_live_records", "dws_sales_daily", "dws_sales_owned", *CHANNELS),
+    "dim_accounts",
+    "dim_activities",
+    "dwd_suppliers",
+    "dwd_products",
+    "dwd_reviews",
+    "dwd_listings",
+    "dwd_item_periods",
+    "ods_live_records",
+    "dws_sales_daily",
+    "dws_sales_owned",
+    *CHANNELS,
 )
 
 ReplacedDays = dict[str, list[date]]

@@ -84,8 +84,8 @@ class ShowAttribution:
 
     def _superseded_records(self) -> DataFrame:
         """The crawls of a show that a later one has replaced. Shows do not grow with the orders."""
-        same_show = Window.partitionBy(*LIVE_RECORDS.keys)
-        crawls = self._shows.read().where("show_feed = 'record'").select(
+        records, same_show = self._shows.read().where("show_feed = 'record'"), Window.partitionBy(*LIVE_RECORDS.keys)
+        crawls = records.select(
             F.col("session_id").alias("superseded_id"),
             F.col("start_time").alias("superseded_from"),
             F.max("session_id").over(same_show).alias("last_id"),

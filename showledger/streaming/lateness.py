@@ -21,6 +21,7 @@ from showledger.streaming.batches import RawStream, append_once, computed_once,
 
 _VERSION = ["oid", "updated_at"]
 _USABLE = "(oid is not null and updated_at <= fetched_at) is true"
+_VERDICT = f"case when not ({_USABLE}) then 'unusable' when updated_at < horizon then 'late' else 'timely' end"
 _COUNTS = ("row_count", "on_time_count", "repeat_count", "late_count", "unusable_count")
 
 
@@ -55,8 +56,7 @@ class LatenessReport:
             return
         rows = batch.where("not is_sighting")
         horizons = materialize(self._horizons(rows))
-        verdict = f"case when not ({_USABLE}) then 'unusable' when updated_at < horizon then 'late' else 'timely' end"
-        judged = rows.join(horizons, "fetched_at").withColumn("verdict", F.expr(verdict))
+        judged = rows.join(horizons, "fetched_at").withColumn("verdict", F.expr(_VERDICT))
         for verdict, table in self._set_aside.items():
             append_once(table, judged.where(F.col("verdict") == verdict).select(*self._columns), batch_id)
         append_once(self._polls, horizons.join(_counts(judged, batch.where("is_sighting")), "fetched_at"), batch_id)

@@ -64,7 +64,7 @@ def stream_status_changes(
 def _accept_versions(_: tuple, frames: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
     """Go through one batch's versions of some neighbouring orders in the order of their arrival.
 
-    Copies are dropped as they stream in, so the polls of the batch bound what is held, however often a row repeats.
+    Copies are dropped as they stream in. The distinct versions that an order has in one batch are held together.
     """
     accepted = {oid: last for oid, *last in state.get[0]} if state.exists else {}
     versions = {tuple(row) for frame in frames for row in frame.to_numpy().tolist()}
