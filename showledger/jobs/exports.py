@@ -1,16 +1,23 @@
 """Loading crawled CSV exports whose columns change in order, language and number, with every line accounted for."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Mapping
+from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
+from showledger.jobs.intraday import apply_delivery
+from showledger.jobs.progress import Progress
 from showledger.operators.totals import stacked
 from showledger.operators.versions import latest_per_key, without_keys_of
 from showledger.plans.feeds import CLIP_CELLS, typed_cells
+from showledger.plans.warehouse import Warehouse
+from showledger.run_dates import DEFAULT_RUN_TIME
 from showledger.scratch import materialize
 from showledger.session import in_parallel
 from showledger.sources.headed_csv import read_by_headers
+from showledger.sources.raw import SCHEMAS
 from showledger.sources.store import Store
 from showledger.sources.tables import StoredTable
 
@@ -28,6 +35,10 @@ _SHARED_HEADERS = {
 EXPORT_HEADERS: Headers = {
     "commission_income": {
         **_SHARED_HEADERS,
+        "author_id": "author_id",
+        "author_name": "author_name",
+        "创作者ID": "author_id",
+        "创作者昵称": "author_name",
         "订单ID": "oid",
         "订单金额": "order_trade_amount",
         "预估收入": "estimated_income",
@@ -43,17 +54,29 @@ EXPORT_HEADERS: Headers = {
 _KEYED = "oid is not null and arrival_no is not null"
 
 
-def load_exports(store: Store, landing_dir: str, headers: Headers = EXPORT_HEADERS) -> None:
+def load_exports(
+    store: Store, landing_dir: str, headers: Headers = EXPORT_HEADERS, run_time: datetime = DEFAULT_RUN_TIME
+) -> None:
     """Load the new CSV files in each feed's sub-folder of `landing_dir`, every file by its own header.
 
     A feed's names must cover `oid` and `arrival_no`, which orders the lines of an order. It gets three tables:
     `export_<feed>` with the current line of each order, `export_<feed>_lines` with every line and its unmapped
-    `extras`, and `export_<feed>_broken` with the file and raw text of the lines that do not fit their header. A file
-    that is loaded again replaces its lines, so a stopped run is simply repeated.
+    `extras`, and `export_<feed>_broken` with the file and raw text of the lines that do not fit their header. If the
+    store holds a warehouse, the unbroken lines also go through its order facts, sales and slices. A file that is loaded
+    again replaces its lines, so a stopped run is simply repeated.
     """
     files = store.manifest("exports").unloaded({feed: f"{landing_dir}/{feed}" for feed in headers})
+
+    def load(feed: str) -> DataFrame:
+        texts = materialize(read_by_headers(store.spark, files.paths(feed), headers[feed]))
+        _store_lines(store, feed, texts, {*headers[feed].values()} - {"arrival_no"})
+        return _as_crawled_orders(texts, feed)
+
     pending = [feed for feed in headers if files.paths(feed) or not store.table(f"export_{feed}").exists]
-    in_parallel(store.spark, lambda feed: _load_feed(store, feed, files.paths(feed), headers[feed]), pending)
+    crawled = in_parallel(store.spark, load, pending)
+    if crawled and Progress(store).has_begun:
+        warehouse = Warehouse(store.spark, store.folder.path, run_time)
+        apply_delivery(warehouse, store, {"crawled_orders": stacked(*crawled)})
     files.enter()
 
 
@@ -72,17 +95,21 @@ def line_outcomes(store: Store, feed: str) -> DataFrame:
     return marked.select(F.lit(feed).alias("feed"), "arrival_no", F.expr(outcome), *cells)
 
 
-def crawled_export_load(spark: SparkSession, landing_dir: str, output_dir: str | None = None) -> DataFrame:
+def crawled_export_load(
+    spark: SparkSession, landing_dir: str, output_dir: str | None = None, run_time: datetime = DEFAULT_RUN_TIME
+) -> DataFrame:
     """Load the CSV exports of both clip feeds by their headers, and return what became of every line."""
     store = Store(spark, output_dir)
-    load_exports(store, landing_dir)
+    load_exports(store, landing_dir, EXPORT_HEADERS, run_time)
     return stacked(*(line_outcomes(store, feed) for feed in EXPORT_HEADERS))
 
 
-def _load_feed(store: Store, feed: str, paths: Sequence[str], columns: Mapping[str, str]) -> None:
-    texts = materialize(read_by_headers(store.spark, paths, columns))
-    broken = texts.where("raw_text is not null").select("file", "raw_text")
-    lines = _typed(texts, {*columns.values()} - {"arrival_no"})
+def _store_lines(store: Store, feed: str, texts: DataFrame, cells: set[str]) -> None:
+    """The `cells` of a broken line may have slipped under other names, so none of them is trusted."""
+    is_broken = F.isnotnull("raw_text")
+    broken = texts.where(is_broken).select("file", "raw_text")
+    trusted = texts.withColumns({**{cell: F.when(~is_broken, F.col(cell)) for cell in cells}, "is_broken": is_broken})
+    lines = typed_cells(_with_ids(trusted)).drop("raw_text")
     for name, rows in ((f"export_{feed}_broken", broken), (f"export_{feed}_lines", lines)):
         _replace_files(store.table(name), texts, rows)
     keyed = lines.where(_KEYED).drop("is_broken")
@@ -96,9 +123,14 @@ def _replace_files(table: StoredTable, loaded: DataFrame, rows: DataFrame) -> No
     table.merge(files, ["file"], lambda stored: stacked(rows, without_keys_of(stored, files, ["file"])))
 
 
-def _typed(texts: DataFrame, cells: set[str]) -> DataFrame:
-    """The cells of a broken line may have slipped under other names, so none of them is trusted."""
-    is_broken = F.isnotnull("raw_text")
-    trusted = texts.withColumns({cell: F.when(~is_broken, F.col(cell)) for cell in cells})
-    numbers = {name: F.col(name).try_cast("bigint") for name in ("arrival_no", "oid")}
-    return typed_cells(trusted).withColumns({**numbers, "is_broken": is_broken}).drop("raw_text")
+def _with_ids(texts: DataFrame) -> DataFrame:
+    ids = {"arrival_no", "oid", "author_id"}.intersection(texts.columns)
+    return texts.withColumns({name: F.col(name).try_cast("bigint") for name in ids})
+
+
+def _as_crawled_orders(texts: DataFrame, feed: str) -> DataFrame:
+    """The unbroken lines as rows of the raw input, whose paths begin at the feed's folder."""
+    file_path = F.concat(F.lit(f"{feed}/"), F.substring_index("file", f"/{feed}/", -1))
+    lines = _with_ids(texts).where(f"raw_text is null and {_KEYED}")
+    placed = lines.withColumns({"feed": F.lit(feed), "file_path": file_path})
+    return placed.to(StructType.fromDDL(SCHEMAS["crawled_orders"]))

@@ -5,7 +5,9 @@ from pathlib import Path
 
 from showledger.cli import main
 from showledger.jobs.exports import crawled_export_load, line_outcomes, load_exports
-from tests.support import assert_same_rows, at, file_stamps, power_cut
+from showledger.jobs.intraday import SUMMED, build_first_state
+from showledger.plans.warehouse import Warehouse
+from tests.support import LIVE_ACCOUNT, assert_same_rows, at, file_stamps, poll, power_cut, write_inputs
 
 
 def landed(folder: Path, **files: str) -> str:
@@ -61,6 +63,20 @@ def test_a_stopped_load_is_repeated_and_a_later_one_reads_only_new_files(spark,
     assert store.table("export_recreation_broken").read().count() == 1
 
 
+def test_loaded_lines_move_their_orders_from_the_sales_to_the_slices(spark, store, tmp_path):
+    polls = [poll(oid, oid, f"2025-03-0{oid} 12:00", "2025-03-09") for oid in (1, 2, 3)]
+    raw = write_inputs(tmp_path / "raw", cps_orders=polls, shop_accounts=[LIVE_ACCOUNT])
+    build_first_state(Warehouse(spark, raw), store, SUMMED)
+    landing = landed(tmp_path / "in", clips="下单时间,订单编号,序号\n2025-03-01 12:00:00,1,1\n2025-03-03 12:00:00,3,3,?\n")
+    shared = "创作者ID,序号,订单ID,下单时间\n70,2,2,2025-03-02 12:00:00\n"
+    Path(landing, "commission_income/a.csv").write_text(shared, encoding="utf-8")
+
+    crawled_export_load(spark, landing, store.folder.path)
+    assert_same_rows(store.table("dws_sales_daily").read().selectExpr("day(order_date)"), [(3,)])
+    assert_same_rows(store.table("dws_slices").read().select("port", "partner_id"), [("B", "-"), ("C", "70")])
+    assert_same_rows(store.table("ods_recreation").read().select("oid", "account_id"), [(1, 7)])
+
+
 def test_the_command_line_loads_a_landing_folder(spark, tmp_path, capsys):
     main(["crawled_export_load", landed(tmp_path, one="arrival_no,oid\n1,5\n")])
     assert "current" in capsys.readouterr().out
