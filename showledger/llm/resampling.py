@@ -107,20 +107,20 @@ class ImportanceModel:
 
 
 def fit_feature_hasher(
-    docs: DataFrame, max_words: int = 2, buckets: int = 10_000, head_size: int = 2**16
+    docs: DataFrame, max_words: int = 2, buckets: int = 10_000, head_size: int = 2**18
 ) -> FeatureHasher:
-    """Broadcast the `head_size` most frequent words of all documents, and as many pairs of those words.
+    """Broadcast the words that make up at least one in `head_size` of all, and likewise the pairs of those words.
 
-    The size of the head changes only the speed.
+    There can be no more than `head_size` of either. The size of the head changes only the speed.
     """
     if max_words not in (1, 2):
         raise ValueError("features are runs of up to 1 or 2 words")
-    words = _most_frequent(flat_mapped(docs.select(text_bytes()), _count_words, "word binary, count long"), head_size)
+    words = _frequent(flat_mapped(docs.select(text_bytes()), _count_words, "word binary, count long"), head_size)
     words = words.cast(pa.large_binary())
     states, pairs = _crc_states(words), np.zeros(0, np.int64)
     if max_words == 2:
         counted = flat_mapped(docs.select(text_bytes()), partial(_count_pairs, words), "pair long, count long")
-        pairs = np.sort(_most_frequent(counted, head_size).to_numpy())
+        pairs = np.sort(_frequent(counted, head_size).to_numpy())
     pair_buckets = _continued(states[pairs >> 32], words.take(pairs % (1 << 32))) % buckets
     head = words, states, np.append(pairs, _NO_PAIR), np.append(pair_buckets, 0)
     return FeatureHasher(max_words, buckets, docs.sparkSession.sparkContext.broadcast(head))
@@ -182,10 +182,11 @@ def _gumbel_noise(seed: int) -> Column:
     return F.floor(-SCALE * F.log(-F.log(uniform)))
 
 
-def _most_frequent(counted: DataFrame, size: int) -> pa.Array:
+def _frequent(counted: DataFrame, size: int) -> pa.Array:
+    """The keys with at least one in `size` of all counts. Unlike a top list, this needs no task that sees the rest."""
     key = counted.columns[0]
-    totals = counted.groupBy(key).agg(F.sum("count").alias("count"))
-    return totals.orderBy(F.desc("count"), key).limit(size).toArrow()[key].combine_chunks()
+    totals = checkpointed(counted.groupBy(key).agg(F.sum("count").cast("double").alias("count")))
+    return totals.where(F.col("count") * size >= totals.agg(F.sum("count")).scalar()).toArrow()[key].combine_chunks()
 
 
 def _count_words(texts: pa.Array) -> Columns:

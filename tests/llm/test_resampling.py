@@ -60,7 +60,7 @@ def test_head_and_tail_give_the_buckets_of_hashing_every_feature(spark, rng, max
 
 def test_only_the_tail_is_hashed_in_tasks(spark, monkeypatch):
     given = documents(spark, [(1, "a b a b a b a c")])
-    hasher, hashed, crc32 = fit_feature_hasher(given, head_size=2), [], zlib.crc32
+    hasher, hashed, crc32 = fit_feature_hasher(given, head_size=3), [], zlib.crc32
     monkeypatch.setattr(zlib, "crc32", lambda data, state=0: hashed.append(data) or crc32(data, state))
     hasher.features(resampling._Tokens(given.toArrow()["text"].combine_chunks()))
     assert hashed == [b"c", b" c"]
