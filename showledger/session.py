@@ -13,7 +13,6 @@ from pyspark.sql import SparkSession
 Item = TypeVar("Item")
 Result = TypeVar("Result")
 
-_STATE_STORES = "org.apache.spark.sql.execution.streaming.state"
 SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.sql.adaptive.enabled": "true",
@@ -24,9 +23,6 @@ SETTINGS = {
     # Reports share most of their stages; keep the compiled code of all of them, under names that match.
     "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.sql.codegen.useIdInClassName": "false",
-    # The state of some streams grows with the orders, so it belongs on the executors' disks and not in their memory.
-    "spark.sql.streaming.stateStore.providerClass": f"{_STATE_STORES}.RocksDBStateStoreProvider",
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
 # A local disk lists a year of daily folders faster than a Spark job to list them can start.

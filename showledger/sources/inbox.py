@@ -2,7 +2,7 @@
 
 from collections.abc import Iterator, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -38,10 +38,10 @@ class Inbox:
         """The rows of one delivery. A schema column that names a level of sub-folders takes the folder's name."""
         return self.file_format.read(self.folder.spark, schema, [(self.ready / delivery).path]).select(*schema.names)
 
-    def stream(self, schema: StructType) -> DataFrame:
-        """All deliveries, present and future, as a stream."""
+    def stream(self, schema: StructType, session: SparkSession | None = None) -> DataFrame:
+        """All deliveries, present and future, as a stream. It runs under the settings of `session`, if one is given."""
         options = {**self.file_format.options, "recursiveFileLookup": "true"}
-        return self.folder.spark.readStream.load(self.ready.path, self.file_format.name, schema, **options)
+        return (session or self.folder.spark).readStream.load(self.ready.path, self.file_format.name, schema, **options)
 
     def land(self, rows: DataFrame, sequence: str, deliveries: int = 1, folders: Sequence[str] = ()) -> list[str]:
         """Land the rows that have not landed yet, and return the names of the new deliveries."""

@@ -106,9 +106,9 @@ def stream_show_attribution(
 ) -> DataFrame:
     """Attribute each order to the planned and recorded shows it was made in, whenever those land or are corrected."""
     store = Store(spark, output_dir)
-    polls = polled_stream(store, data_dir, "cps_orders", "show_attribution", batches)
-    inbox = "show_attribution.live_sessions"
-    sessions = RawStream(store, inbox, data_dir, ["live_sessions"], lambda rows: rows, batches, "session_id")
+    polls = polled_stream(store, data_dir, "cps_orders", "show_attribution", batches, stateful=True)
+    inbox, sources = "show_attribution.live_sessions", ["live_sessions"]
+    sessions = RawStream(store, inbox, data_dir, sources, lambda rows: rows, batches, "session_id", stateful=True)
     stream = with_pairs(order_states(polls.rows), show_versions(sessions.rows))
     attribution = ShowAttribution(store, stream)
     arrivals = zip_longest(polls.arrivals, sessions.arrivals)

@@ -3,24 +3,44 @@
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from showledger.operators.totals import sum_by
 from showledger.scratch import materialize, scratch_folder
+from showledger.session import session_with
 from showledger.sources.formats import PARQUET
 from showledger.sources.store import Store
 from showledger.sources.tables import StoredTable
 
 ApplyBatch = Callable[[DataFrame, int], None]
 
+_STATE_STORES = "org.apache.spark.sql.execution.streaming.state"
+STATE_SETTINGS = {
+    # State that grows with the orders belongs on the executors' disks and not in their memory.
+    "spark.sql.streaming.stateStore.providerClass": f"{_STATE_STORES}.RocksDBStateStoreProvider",
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.multipleWatermarkPolicy": "min",
+}
+
+
+def stateful_session(spark: SparkSession) -> SparkSession:
+    """The session for a stream with state in Spark, which its first run spreads over the shuffle partitions for good.
+
+    Every partition commits its stores in every batch, so a single machine gets no more of them than it has cores.
+    """
+    context, partitions = spark.sparkContext, int(spark.conf.get("spark.sql.shuffle.partitions"))
+    if context.master.split("[")[0] == "local":
+        partitions = min(partitions, context.defaultParallelism)
+    return session_with(spark, {**STATE_SETTINGS, "spark.sql.shuffle.partitions": str(partitions)})
+
 
 class RawStream:
     """Raw inputs as a stream of `rows` over the inbox `name`, and the `arrivals` that are still to land there.
 
     `shape` makes the rows to land from the new raw files of each of the `sources`. They come in `batches` deliveries
-    that ascend by `sequence`, or by `by`.
+    that ascend by `sequence`, or by `by`. A `stateful` stream runs in a `stateful_session`.
     """
 
     def __init__(
@@ -33,10 +53,11 @@ class RawStream:
         batches: int,
         sequence: str = "arrival_no",
         by: Column | None = None,
+        stateful: bool = False,
     ):
         files, inbox = store.manifest(name).unloaded_sources(data_dir, sources), store.inbox(name, PARQUET)
         landing = shape(*map(files.rows, sources))
-        self.rows = inbox.stream(landing.schema)
+        self.rows = inbox.stream(landing.schema, stateful_session(store.spark) if stateful else None)
         self.arrivals = files.entered_after(inbox.land_gradually(landing, sequence, batches, by=by))
 
 

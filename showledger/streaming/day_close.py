@@ -94,10 +94,8 @@ class DayLedger:
         """The stream of changes, together with the 'close' entries of each day once it closes.
 
         An order dated in the future must not close any day. The ticks are therefore watermarked once among the orders
-        and once alone, and Spark goes by the lower of the two, which is always that of the polls.
+        and once alone, and a `stateful_session` goes by the lower of the two, which is always that of the polls.
         """
-        if changes.sparkSession.conf.get("spark.sql.streaming.multipleWatermarkPolicy") != "min":
-            raise ValueError("closing days needs spark.sql.streaming.multipleWatermarkPolicy to be 'min'")
         ticks = changes.where("oid is null").select(event_time("posted_at").alias("event_time"))
         in_time = movements(changes).where(F.col("posted_at") <= self._closing_time())
         dated = stacked(in_time.withColumn("event_time", event_time("order_create_time")), ticks)

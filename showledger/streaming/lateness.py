@@ -86,10 +86,10 @@ def stream_late_versions(
     A row is unusable without an order id, or without an update time up to its poll.
     """
     store, delay = Store(spark, output_dir), timedelta(hours=delay_hours)
-    by_poll = clock_micros("fetched_at")
-    polls = RawStream(store, "poll_lateness", data_dir, ["cps_orders"], lambda polled: polled, batches, by=by_poll)
+    name, by_poll = "poll_lateness", clock_micros("fetched_at")
+    polls = RawStream(store, name, data_dir, ["cps_orders"], lambda polled: polled, batches, by=by_poll, stateful=True)
     report = LatenessReport(store, polls.rows, delay)
-    follow(store, "poll_lateness", with_first_sightings(polls.rows, delay), computed_once(report.apply), polls.arrivals)
+    follow(store, name, with_first_sightings(polls.rows, delay), computed_once(report.apply), polls.arrivals)
     return report.read()
 
 

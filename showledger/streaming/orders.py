@@ -53,13 +53,15 @@ _CENTS = "coalesce(order_trade_amount, 0)"
 _AMOUNTS = (f"{_CENTS} as origin_cents", f"if({_VALID}, {_CENTS}, 0) as final_cents")
 
 
-def polled_stream(store: Store, data_dir: str, source: str, job: str, batches: int) -> RawStream:
+def polled_stream(
+    store: Store, data_dir: str, source: str, job: str, batches: int, stateful: bool = False
+) -> RawStream:
     """A polled feed as a stream over one job's inbox. The fields that are not landed are null."""
 
     def streamed_fields(polled: DataFrame) -> DataFrame:
         return polled.selectExpr(*_STREAMED_FIELDS[source]).to(polled.schema)
 
-    return RawStream(store, f"{job}.{source}", data_dir, [source], streamed_fields, batches)
+    return RawStream(store, f"{job}.{source}", data_dir, [source], streamed_fields, batches, stateful=stateful)
 
 
 def order_states(polled: DataFrame) -> DataFrame:

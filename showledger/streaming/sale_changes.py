@@ -17,7 +17,7 @@ from showledger.plans.feeds import COMMISSION_INCOME, LEADER_ORDERS, ORDERS, REC
 from showledger.plans.orders import DATED, fact_columns, fee_columns
 from showledger.sources.formats import PARQUET
 from showledger.sources.store import Store
-from showledger.streaming.batches import has_batch
+from showledger.streaming.batches import has_batch, stateful_session
 
 SOURCES = ("cps_orders", "leader_orders", "crawled_orders")
 _SIDES = ("affiliate", "leader", "shared_clip", "recreated_clip")
@@ -81,7 +81,8 @@ class SalePublisher:
     def published(self) -> DataFrame:
         """The stream of all changes and ticks, present and future."""
         stored = self._sides.read()
-        return self.outbox.stream(sale_changes(stored, stacked(stored, self._tick(datetime.min))).schema)
+        schema = sale_changes(stored, self._tick(datetime.min)).schema
+        return self.outbox.stream(schema, stateful_session(self._spark))
 
     def apply(self, lines: DataFrame, batch_id: int) -> None:
         """Take in whole polls of `side_lines`. Lines of no poll, or of one long past, are posted right after the last.

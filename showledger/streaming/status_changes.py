@@ -54,7 +54,7 @@ def stream_status_changes(
 ) -> DataFrame:
     """Keep an append-only log of every accepted change of an order's status, with its old and its new value."""
     store = Store(spark, output_dir)
-    polls = polled_stream(store, data_dir, "cps_orders", "status_changes", batches)
+    polls = polled_stream(store, data_dir, "cps_orders", "status_changes", batches, stateful=True)
     changes, log = status_changes(polls.rows), store.table("status_changes")
     log.create(changes.schema)
     follow(store, "status_changes", changes, computed_once(partial(append_once, log)), polls.arrivals)
