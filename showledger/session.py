@@ -25,8 +25,12 @@ SETTINGS = {
     "spark.sql.codegen.useIdInClassName": "false",
 }
 
-# A local disk lists a year of daily folders faster than a Spark job to list them can start.
-LOCAL_SETTINGS = {"spark.sql.sources.parallelPartitionDiscovery.threshold": "4096"}
+LOCAL_SETTINGS = {
+    # A local disk lists a year of daily folders faster than a Spark job to list them can start.
+    "spark.sql.sources.parallelPartitionDiscovery.threshold": "4096",
+    # With a class loader per session, every restart of a stream compiles all its code again.
+    "spark.sql.artifact.isolation.enabled": "false",
+}
 
 PARALLEL_ACTIONS = 8
 
