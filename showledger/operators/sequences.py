@@ -50,6 +50,11 @@ class OrderedGroups:
         group = Window.partitionBy(*self.keys).orderBy(*self.order)
         return self._with({name: F.lag(value).over(group) for name, value in columns.items()})
 
+    def with_greatest_before(self, name: str, value: Column) -> OrderedGroups:
+        """Add the greatest `value` of all preceding rows; null if none of them has one."""
+        earlier = Window.partitionBy(*self.keys).orderBy(*self.order).rowsBetween(Window.unboundedPreceding, -1)
+        return self._with({name: F.max(value).over(earlier)})
+
     def with_label_count(self, name: str, label: str) -> OrderedGroups:
         """Add the number of distinct values that a column with few possible values takes in the group."""
         return self._with({name: F.size(F.collect_set(label).over(Window.partitionBy(*self.keys)))})
@@ -85,6 +90,11 @@ class _SplitGroups(OrderedGroups):
         corrected = {name: F.expr(f"if(_place = 1, _carried.{value}, {name})") for name, value in columns.items()}
         return self._correct(self._pieces().with_previous(columns).numbered("_place"), last_row, handed_over, corrected)
 
+    def with_greatest_before(self, name: str, value: Column) -> OrderedGroups:
+        earlier = Window.partitionBy("_group").orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
+        local, corrected = self._pieces().with_greatest_before(name, value), {name: F.greatest("_carried", name)}
+        return self._correct(local, F.max(value), F.max("_summary").over(earlier), corrected)
+
     def with_label_count(self, name: str, label: str) -> OrderedGroups:
         labels = F.array_distinct(F.flatten(F.collect_list("_summary").over(Window.partitionBy("_group"))))
         corrected = {name: F.coalesce("_carried", name)}

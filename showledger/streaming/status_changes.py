@@ -1,8 +1,12 @@
-"""Each accepted change of an order's status as an event, from keyed state in Spark's state store."""
+"""Each accepted change of an order's status as an event, from keyed state in Spark's state store.
+
+The state is each order's last accepted version. Only the newest versions of each input chunk travel to it, and it hands
+back what it held before. The versions of a batch are then judged against that and against each other by a window that
+can be split, so no task has to hold all versions of a very busy order.
+"""
 
 import sys
 from collections.abc import Iterator
-from functools import partial
 
 import pandas as pd
 from pyspark import cloudpickle
@@ -11,6 +15,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from showledger.functions.times import clock_micros, from_clock_micros
+from showledger.operators.sequences import OrderedGroups, ordered_groups
+from showledger.operators.totals import stacked
 from showledger.plans.feeds import ORDERS
 from showledger.sources.store import Store
 from showledger.streaming.batches import append_once, computed_once, follow
@@ -20,33 +26,41 @@ from showledger.streaming.orders import polled_stream
 _NEIGHBOUR_BITS = 8
 # Python gets plain integers, since pandas would turn a column with a null into inexact floats. This stands for null.
 _NULL = -(2**63)
-_CHANGE = ("oid", "arrival_no", "fetched_at", "is_first", "old_status", "new_status", "old_update_time", "update_time")
+_VERSION = ("update_time", "arrival_no", "status")
+_HISTORY = ("oid",), ("is_new", "arrival_no")
 
-# The function that runs in tasks travels with the job, so executors do not need this package.
+# The functions that run in tasks travel with the job, so executors do not need this package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 
-def status_changes(polled: DataFrame) -> DataFrame:
-    """The stream of each order's first version, and of every accepted version with another status than the one before.
+def with_last_accepted(polled: DataFrame) -> DataFrame:
+    """The stream of polled versions (`is_new`), and with each batch the versions that its orders had accepted before.
 
-    A version is accepted if it would win in `ods_orders`, so copies and stale versions emit nothing. The state holds
-    four numbers per order and never expires, because an order can change at any age.
+    The state holds four numbers per order and never expires, because an order can change at any age.
     """
     versions = ORDERS.versions(polled, "fetched_at").select(
-        F.shiftright("oid", _NEIGHBOUR_BITS).alias("neighbours"),
-        "arrival_no",
         "oid",
-        clock_micros("fetched_at").alias("fetched_at"),
         F.coalesce(clock_micros("update_time"), F.lit(_NULL)).alias("update_time"),
+        "arrival_no",
         F.coalesce("cps_order_status", F.lit(_NULL)).alias("status"),
+        "fetched_at",
     )
-    schema = ", ".join(f"{name} bigint" for name in _CHANGE)
-    changes = versions.groupBy("neighbours").applyInPandasWithState(
-        _accept_versions, schema, "orders array<array<bigint>>", "append", GroupStateTimeout.NoTimeout
+    numbers = versions.select("oid", *_VERSION)
+    newest = numbers.mapInPandas(_newest_per_order, numbers.schema)
+    neighbours = newest.withColumn("neighbours", F.shiftright("oid", _NEIGHBOUR_BITS)).groupBy("neighbours")
+    schema = ", ".join(f"{name} bigint" for name in numbers.columns)
+    remembered = neighbours.applyInPandasWithState(
+        _swap_state, schema, "orders array<array<bigint>>", "append", GroupStateTimeout.NoTimeout
     )
-    times = {name: from_clock_micros(name) for name in ("fetched_at", "old_update_time", "update_time")}
-    statuses = {name: F.nullif(name, F.lit(_NULL)).cast("int") for name in ("old_status", "new_status")}
-    return changes.withColumns({**times, **statuses, "is_first": F.col("is_first") == 1})
+    return stacked(versions.withColumn("is_new", F.lit(True)), remembered.withColumn("is_new", F.lit(False)))
+
+
+def status_changes(batch: DataFrame) -> DataFrame:
+    """Of a batch of `with_last_accepted`: each order's first version, and every accepted one with another status.
+
+    A version is accepted if it would win in `ods_orders`, so copies and stale versions emit nothing.
+    """
+    return _changes(ordered_groups(batch.distinct(), *_HISTORY))
 
 
 def stream_status_changes(
@@ -55,26 +69,50 @@ def stream_status_changes(
     """Keep an append-only log of every accepted change of an order's status, with its old and its new value."""
     store = Store(spark, output_dir)
     polls = polled_stream(store, data_dir, "cps_orders", "status_changes", batches, stateful=True)
-    changes, log = status_changes(polls.rows), store.table("status_changes")
-    log.create(changes.schema)
-    follow(store, "status_changes", changes, computed_once(partial(append_once, log)), polls.arrivals)
+    versions, log = with_last_accepted(polls.rows), store.table("status_changes")
+    log.create(_changes(OrderedGroups(versions, *_HISTORY)).schema)
+
+    def append(batch: DataFrame, batch_id: int) -> None:
+        append_once(log, status_changes(batch), batch_id)
+
+    follow(store, "status_changes", versions, computed_once(append), polls.arrivals)
     return log.read()
 
 
-def _accept_versions(_: tuple, frames: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """Go through one batch's versions of some neighbouring orders in the order of their arrival.
+def _changes(histories: OrderedGroups) -> DataFrame:
+    """The greatest of an order's earlier versions is the one that it accepted last."""
+    version, old = F.struct(*_VERSION), F.col("old")
+    is_change = old.isNull() | ((version > old) & (F.col("status") != old["status"]))
+    return (
+        histories.with_greatest_before("old", version)
+        .rows()
+        .where(F.col("is_new") & is_change)
+        .select(
+            "oid",
+            "arrival_no",
+            "fetched_at",
+            old.isNull().alias("is_first"),
+            F.nullif("old.status", F.lit(_NULL)).cast("int").alias("old_status"),
+            F.nullif("status", F.lit(_NULL)).cast("int").alias("new_status"),
+            F.col("old.update_time").alias("old_update_time"),
+            "update_time",
+        )
+        .withColumns({name: from_clock_micros(name) for name in ("old_update_time", "update_time")})
+    )
 
-    Copies are dropped as they stream in. The distinct versions that an order has in one batch are held together.
-    """
-    accepted = {oid: last for oid, *last in state.get[0]} if state.exists else {}
-    versions = {tuple(row) for frame in frames for row in frame.to_numpy().tolist()}
-    changes = []
-    for _, arrival_no, oid, fetched_at, update_time, status in sorted(versions):
-        is_first = oid not in accepted
-        old_time, old_arrival_no, old_status = accepted.get(oid, [_NULL] * 3)
-        if is_first or (update_time, arrival_no) > (old_time, old_arrival_no):
-            accepted[oid] = [update_time, arrival_no, status]
-            if is_first or status != old_status:
-                changes.append((oid, arrival_no, fetched_at, is_first, old_status, status, old_time, update_time))
-    state.update(([[oid, *last] for oid, last in accepted.items()],))
-    yield pd.DataFrame(changes, columns=_CHANGE, dtype="int64")
+
+def _newest_per_order(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    for frame in frames:
+        yield frame.sort_values(list(_VERSION)).drop_duplicates("oid", keep="last")
+
+
+def _swap_state(_: tuple, frames: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+    """Remember the newest version of some neighbouring orders, and return what those in the batch had before."""
+    before = {oid: version for oid, *version in state.get[0]} if state.exists else {}
+    newest = {}
+    for frame in frames:
+        for oid, *version in frame[["oid", *_VERSION]].to_numpy().tolist():
+            newest[oid] = max(version, newest.get(oid) or before.get(oid, version))
+    state.update(([[oid, *version] for oid, version in (before | newest).items()],))
+    known = [[oid, *before[oid]] for oid in newest.keys() & before.keys()]
+    yield pd.DataFrame(known, columns=["oid", *_VERSION], dtype="int64")

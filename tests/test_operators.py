@@ -92,11 +92,13 @@ def test_positions_are_the_same_whether_or_not_a_hot_group_is_split(spark, monke
             alike = [other for other in members if other[3] == row[3]]
             positions = (place + 1, len(members) - place, alike.index(row) + 1, len(alike) - alike.index(row))
             labels = {other[3] for other in members} - {None}
-            expected.append((*row, *positions, members[place - 1][3] if place else None, len(labels)))
+            record = max((other[2] for other in members[:place]), default=None)
+            expected.append((*row, *positions, record, members[place - 1][3] if place else None, len(labels)))
 
     ordered = ordered_groups(frame(spark, "k int, t int, id int, label string", rows), ["k"], ["t", "id"])
     assert ("_range" in ordered.frame.columns) == (hot_rows == 10)
     numbered = ordered.numbered("n", "n_back").numbered("m", "m_back", within=["label"])
+    numbered = numbered.with_greatest_before("record", F.col("id"))
     assert_same_rows(numbered.with_previous({"before": "label"}).with_label_count("labels", "label").rows(), expected)
 
 

@@ -1,10 +1,12 @@
 """Streams with state in Spark, across restarts and crashes. All orders and shows are made up for the tests."""
 
+import random
 from datetime import date
 from decimal import Decimal
 
 import pytest
 
+from showledger.operators import sequences
 from showledger.session import session_with
 from showledger.streaming.attribution import stream_show_attribution
 from showledger.streaming.day_close import stream_day_close
@@ -50,6 +52,21 @@ def test_each_accepted_status_is_emitted_once_even_across_a_crash(spark, store,
     assert set(earlier.inputFiles()) < set(log.inputFiles())
 
 
+def test_the_versions_of_a_very_busy_order_are_judged_in_several_tasks(spark, tmp_path, monkeypatch):
+    dice, versions = random.Random(5), []
+    for number in range(900):
+        updated = f"2025-03-{1 + number // 40 + dice.randrange(3):02d}"
+        version = poll(number, dice.choice([7, 7, number % 300]), "2025-03-01", updated, dice.choice([30, 40, None]))
+        versions += [version | {"update_time": 0} if number % 11 == 0 else version] * dice.choice([1, 1, 2])
+    raw, pieces, materialize = write_inputs(tmp_path, cps_orders=versions), [], sequences.materialize
+    monkeypatch.setattr(sequences, "HOT_GROUP_ROWS", 10)
+    monkeypatch.setattr(sequences, "materialize", lambda rows: pieces.append(materialize(rows)) or pieces[-1])
+
+    assert_matches_sql(stream_status_changes(spark, raw, batches=2), "stream_status_changes", raw)
+    assert len(pieces) == 2
+    assert all(ranges.where("oid = 7").select("_range").distinct().count() >= 4 for ranges in pieces)
+
+
 @pytest.mark.parametrize("batches", [1, 8])
 def test_lateness_is_judged_per_poll_and_old_versions_are_forgotten(spark, store, tmp_path, batches):
     polls = {
