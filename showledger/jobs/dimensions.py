@@ -13,11 +13,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from showledger.functions.money import YUAN, total
+from showledger.jobs.catalogue import REACH, Change, update_keys
 from showledger.jobs.progress import Baseline, Progress
 from showledger.jobs.refresh import COPIED_SOURCES, build_waves, store_missing_tables, store_table
 from showledger.jobs.restatement import restate_rows
 from showledger.operators.totals import stacked
-from showledger.operators.versions import differences, first_per_key, with_keys_in, without_keys_of
+from showledger.operators.versions import differences, first_per_key, with_keys_in
 from showledger.plans.campaigns import LISTINGS, activity_dimension
 from showledger.plans.platform import PLATFORM_TABLES
 from showledger.plans.sales import sales_terms
@@ -39,13 +40,6 @@ REBUILT = tuple(
     if lineage(name) - TABLES.keys() <= {*SOURCES}
     and not (table.view or name in MERGED or name.startswith("ads_") or name.endswith("_rejects"))
 )
-# Tables whose rows each come from one key of a copy. While their other inputs stay, only changed keys are built again.
-_KEY_BY_KEY = {
-    "dwd_links": "item_links",
-    "dwd_reviews": "action_log",
-    "dwd_suppliers": "supplier_firms",
-    **dict.fromkeys(("ods_products", "dwd_products", "dwd_products_bd", "dwd_products_anchor"), "product_versions"),
-}
 # The window that begins at this hour also refreshes the item lists of all running campaigns.
 ITEM_REFRESH_HOUR = 2
 
@@ -180,9 +174,9 @@ def _carry_through(warehouse: Warehouse, store: Store, baseline: Baseline) -> Re
     before = Warehouse(store.spark, baseline.folder.path)
 
     def update(name: str) -> None:
-        copy = _KEY_BY_KEY.get(name)
-        if changed & lineage(name) == {copy} and before.is_stored(copy):
-            _rebuild_keys(stored, name, copy, materialize(baseline.changed_keys(copy, TABLES[name].keys)))
+        # A copy that this very run has made has no earlier state to be compared with.
+        if name in REACH and all(map(before.is_stored, lineage(name).intersection(MERGED))):
+            update_keys(Change(baseline, before, stored), name)
         else:
             store_table(stored, store, name, stale)
 
@@ -198,12 +192,6 @@ def _carry_through(warehouse: Warehouse, store: Store, baseline: Baseline) -> Re
     return replaced
 
 
-def _rebuild_keys(stored: Warehouse, name: str, copy: str, changed: DataFrame) -> None:
-    """Replace the rows of the `changed` keys. One that no longer qualifies for the table leaves it."""
-    rows, keys = stored.given(**{copy: with_keys_in(stored[copy], changed)}).build(name), changed.columns
-    stored.store.table(name).merge(changed, keys, lambda kept: without_keys_of(kept, changed, keys).unionByName(rows))
-
-
 def _restate_sales(before: Warehouse, now: Warehouse) -> ReplacedDays:
     if not now.is_stored("dws_sales_daily"):
         return {}

@@ -83,11 +83,10 @@ class Baseline:
         table, snapshot = self._store.table(name), self._snapshots.table(name)
         return (table.exists, table.paths) != (snapshot.exists, snapshot.paths)
 
-    def changed_keys(self, name: str, keys: Sequence[str]) -> DataFrame:
-        """The keys of the rows that a table has gained or lost. Only its rewritten ranges are read."""
+    def changed_rows(self, name: str, columns: Sequence[str]) -> DataFrame:
+        """The values of `columns` that a table has gained or lost. Only its rewritten ranges are read."""
         table, snapshot = self._store.table(name), self._snapshots.table(name)
-        changes = table.changes_since(snapshot, ["*"]).unionByName(snapshot.changes_since(table, ["*"]))
-        return changes.select(*keys).distinct()
+        return table.changes_since(snapshot, columns).unionByName(snapshot.changes_since(table, columns))
 
     def finish(self, replaced_days: Mapping[str, list[str]]) -> None:
         self._log.append({"done": True, "replaced_days": replaced_days})

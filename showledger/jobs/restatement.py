@@ -47,7 +47,8 @@ def restate_owners(warehouse: Warehouse, store: Store) -> list[date]:
         return []
     sales = with_keys_in(store.table("dws_sales_daily").read(), items)
     days = restate_rows(store.table("dws_sales_owned"), owned_sales(sales, periods), items)
-    stored_periods.replace(periods)
+    changed, keys = with_keys_in(periods, items), items.columns
+    stored_periods.merge(items, keys, lambda stored: without_keys_of(stored, items, keys).unionByName(changed))
     return days
 
 

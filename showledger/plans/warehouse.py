@@ -108,10 +108,13 @@ TABLES = {
     "dwd_suppliers": Table(catalogue.suppliers, ["supplier_firms", "staff_users"], keys=("supplier_id",)),
     "dwd_users": Table(people.users, ["staff_users"]),
     "bd_products": Table(catalogue.bd_products, ["ods_products", "dwd_suppliers"], view=True),
-    "dwd_supplier_periods": Table(ownership.supplier_periods, ["supplier_firms", "action_log", "staff_users"]),
+    "dwd_supplier_periods": Table(
+        ownership.supplier_periods, ["supplier_firms", "action_log", "staff_users"], keys=("supplier_id",)
+    ),
     "dwd_item_periods": Table(
         ownership.item_periods,
         ["dwd_links", "dwd_products", "dwd_supplier_periods", "ods_item_owners", "dwd_listings", "ods_code_lists"],
+        keys=("item_id",),
     ),
     # Reviews
     "dwd_reviews": Table(reviews.reviews, ["action_log", "staff_users"], keys=("log_id",)),
