@@ -46,6 +46,74 @@ FROM scores
 QUALIFY rank <= 5
 """
 
+# The result of `duplicate_embeddings` from the cosines of all pairs, in DuckDB's dialect.
+DUPLICATE_EMBEDDINGS_SQL = """
+WITH RECURSIVE vectors AS MATERIALIZED (
+    SELECT vec_id, label, embedding::DOUBLE[] AS components
+    FROM embeddings
+    WHERE len(list_filter(embedding, lambda x: x IS NULL OR NOT isfinite(x))) = 0
+      AND len(list_filter(embedding, lambda x: x <> 0)) > 0
+), links AS MATERIALIZED (
+    SELECT a.vec_id, b.vec_id AS partner
+    FROM vectors a JOIN vectors b ON a.label = b.label AND a.vec_id <> b.vec_id
+    WHERE list_cosine_similarity(a.components, b.components) >= 0.98
+), reachable AS (
+    SELECT vec_id, vec_id AS origin FROM embeddings
+    UNION
+    SELECT partner, origin FROM reachable JOIN links USING (vec_id) WHERE origin < partner
+)
+SELECT vec_id, (SELECT count(*) FROM links WHERE links.vec_id = reachable.vec_id) AS n_links,
+       min(origin) AS component_id, vec_id = component_id AS kept
+FROM reachable
+GROUP BY vec_id
+"""
+
+# The result of `importance_sample`, with each word's CRC-32 worked out bit by bit, in DuckDB's dialect.
+IMPORTANCE_SAMPLE_SQL = r"""
+WITH texts AS (
+    SELECT doc_id, text, true AS in_corpus FROM documents
+    UNION ALL
+    SELECT NULL, text, false FROM benchmark
+), words AS MATERIALIZED (
+    SELECT doc_id, in_corpus, unnest(regexp_extract_all(
+        translate(text, 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'), '[^\x00-\x2F\x3A-\x60\x7B-\x7F]+'
+    )) AS word
+    FROM texts
+), vocabulary AS (
+    SELECT word, flatten(list_transform(
+        regexp_extract_all(hex(encode(word)), '..'),
+        lambda byte: list_transform(range(8), lambda place: (('0x' || byte)::BIGINT >> place) & 1)
+    )) AS bits
+    FROM (SELECT DISTINCT word FROM words)
+), buckets AS MATERIALIZED (
+    SELECT word, xor(4294967295, list_reduce(
+        bits, lambda state, next_bit: xor(state >> 1, xor(state & 1, next_bit) * '0xEDB88320'::BIGINT), 4294967295
+    )) % 10000 AS bucket
+    FROM vocabulary
+), totals AS (
+    SELECT bucket, count(*) FILTER (in_corpus) AS s, count(*) FILTER (NOT in_corpus) AS t
+    FROM words JOIN buckets USING (word)
+    GROUP BY bucket
+), gains AS (
+    SELECT bucket,
+           floor(1000 * ln((t + 1) * (sum(s) OVER () + 10000) / ((s + 1) * (sum(t) OVER () + 10000)))) AS gain
+    FROM totals
+), scored AS (
+    SELECT doc_id, count(gain) AS n_features, coalesce(sum(gain), 0)::BIGINT AS weight,
+           (('0x' || left(sha256('2024:' || doc_id), 8))::BIGINT::DOUBLE + 0.5) / 4294967296 AS uniform,
+           weight + floor(-1000 * ln(-ln(uniform)))::BIGINT AS score
+    FROM documents LEFT JOIN (words JOIN buckets USING (word) JOIN gains USING (bucket)) USING (doc_id)
+    GROUP BY doc_id
+), drawn AS (
+    SELECT doc_id, row_number() OVER (ORDER BY score DESC, doc_id) AS rank
+    FROM scored
+    WHERE n_features >= 20
+    QUALIFY rank <= count(*) OVER () // 10
+)
+SELECT doc_id, n_features, weight, score, rank
+FROM scored LEFT JOIN drawn USING (doc_id)
+"""
+
 # The result of `filter_interactions` by taking every document through every order, in DuckDB's dialect.
 FILTER_INTERACTIONS_SQL = r"""
 WITH texts AS (
