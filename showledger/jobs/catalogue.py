@@ -10,6 +10,7 @@ from dataclasses import dataclass
 from functools import partial
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from showledger.jobs.progress import Baseline
 from showledger.operators.totals import stacked
@@ -35,7 +36,8 @@ class Change:
 
     def sheet_changes(self, name: str) -> DataFrame:
         """The old and the new form of the differing rows of a table that is made from the sheets alone."""
-        return differences(self.before.build(name), self.now.build(name))
+        changes = differences(self.before.build(name), self.now.build(name))
+        return changes.where(F.lit(self.baseline.has_changed("sheet_rows")))
 
     def rows(self, name: str, column: str, values: DataFrame) -> DataFrame:
         """The present rows of a table that hold one of the `values` in a column."""

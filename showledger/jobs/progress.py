@@ -4,6 +4,7 @@ from collections.abc import Iterable, Mapping, Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from showledger.files import Journal
 from showledger.operators.totals import stacked
@@ -84,9 +85,13 @@ class Baseline:
         return (table.exists, table.paths) != (snapshot.exists, snapshot.paths)
 
     def changed_rows(self, name: str, columns: Sequence[str]) -> DataFrame:
-        """The values of `columns` that a table has gained or lost. Only its rewritten ranges are read."""
+        """The values of `columns` that a table has gained or lost. Only its rewritten ranges are read.
+
+        For an unchanged table Spark can see that there are none, and drops the joins that would look them up.
+        """
         table, snapshot = self._store.table(name), self._snapshots.table(name)
-        return table.changes_since(snapshot, columns).unionByName(snapshot.changes_since(table, columns))
+        changes = table.changes_since(snapshot, columns).unionByName(snapshot.changes_since(table, columns))
+        return changes.where(F.lit(self.has_changed(name)))
 
     def finish(self, replaced_days: Mapping[str, list[str]]) -> None:
         self._log.append({"done": True, "replaced_days": replaced_days})
