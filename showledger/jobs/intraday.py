@@ -15,7 +15,7 @@ from showledger.jobs.loading import merge_versions
 from showledger.jobs.progress import EXPORT_FEEDS, ORDER_FEEDS, Progress
 from showledger.jobs.refresh import store_missing_tables
 from showledger.jobs.summaries import ORDER_FACTS
-from showledger.operators.lookups import with_keys_of
+from showledger.operators.lookups import from_lowest_key, with_keys_of
 from showledger.operators.totals import stacked
 from showledger.operators.versions import without_keys_of
 from showledger.plans.orders import COMMISSION, DATED
@@ -155,7 +155,7 @@ def _replace_summaries(warehouse: Warehouse, store: Store, first_day: date) -> N
     """Orders and exports come from the store, because the raw folder may hold more or less than was delivered."""
     start = at_hour(first_day, BUSINESS_DAY_HOUR)
     inputs = {name: store.table(name).read_created_since(start) for name in ORDER_FACTS}
-    inputs |= {name: store.table(name).read() for name in EXPORT_FEEDS}
+    inputs |= {name: from_lowest_key(store.table(name).read(), inputs["dwd_orders"], "oid") for name in EXPORT_FEEDS}
 
     def replace(name: str) -> None:
         store.table(name).replace_days(warehouse.given(**inputs).build(name), "order_date", first_day)

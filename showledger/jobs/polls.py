@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from showledger.functions.money import count_where
+from showledger.operators.lookups import from_lowest_key
 from showledger.operators.totals import stacked, sum_by
 from showledger.plans import orders
 from showledger.plans.feeds import LEADER_ORDERS, ORDERS, Feed
@@ -88,15 +89,10 @@ def bucketed_order_facts(
     return stored.order_facts()
 
 
-def _from_lowest_id(stored: DataFrame, arrived: DataFrame) -> DataFrame:
-    """Ids grow with time and buckets are sorted, so Parquet statistics skip most stored rows unread."""
-    return stored.where(F.col("oid") >= arrived.agg(F.min("oid")).scalar())
-
-
 def _winners(feed: Feed, versions: DataFrame, stored: DataFrame) -> DataFrame:
     """The newest version of each order, where it beats the stored one. Of those only ids and versions are read."""
     version = F.struct(*feed.version)
-    known = _from_lowest_id(stored, versions).select("oid", version.alias("stored"))
+    known = from_lowest_key(stored, versions, "oid").select("oid", version.alias("stored"))
     compared = feed.reduce(versions).join(known, "oid", "left").withColumn("was_new", F.isnull("stored"))
     return compared.where(F.col("was_new") | (version > F.col("stored")))
 
@@ -108,7 +104,7 @@ def _day_counts(stored: StoredPolls, name: str, polled: DataFrame) -> DataFrame:
         F.count("*").alias("line_count"), count_where("oid is null").alias("keyless_count")
     )
     winners = stored.tables[name].added_in(stored.run_no)
-    partners = _from_lowest_id(other.current(), winners).selectExpr("oid", "true as is_paired")
+    partners = from_lowest_key(other.current(), winners, "oid").selectExpr("oid", "true as is_paired")
     winners = winners.join(partners, "oid", "left")
     changes = winners.groupBy(fetch_day).agg(
         count_where("was_new").alias("inserted_count"),

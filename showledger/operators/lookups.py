@@ -20,13 +20,17 @@ def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "l
     return joined.drop("_key_hash")
 
 
-def with_keys_of(history: DataFrame, changes: DataFrame, key: str) -> DataFrame:
-    """The rows of a long history whose key occurs among some recent changes.
+def from_lowest_key(history: DataFrame, recent: DataFrame, key: str) -> DataFrame:
+    """The rows of a long history from the lowest key of some recent rows on.
 
-    Where keys grow with time, the lowest changed key lets Parquet statistics skip most of the history unread.
+    Where keys grow with time, Parquet statistics skip most of the history unread.
     """
-    recent = history.where(F.col(key) >= changes.agg(F.min(key)).scalar())
-    return lookup(recent, changes.select(key).distinct(), [key], "left_semi")
+    return history.where(F.col(key) >= recent.agg(F.min(key)).scalar())
+
+
+def with_keys_of(history: DataFrame, changes: DataFrame, key: str) -> DataFrame:
+    """The rows of a long history whose key occurs among some recent changes."""
+    return lookup(from_lowest_key(history, changes, key), changes.select(key).distinct(), [key], "left_semi")
 
 
 def unique_by(table: DataFrame, key: str) -> DataFrame:
