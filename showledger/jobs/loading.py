@@ -2,6 +2,7 @@
 
 from collections.abc import Callable, Iterator, Sequence
 from datetime import datetime
+from functools import partial
 from itertools import pairwise
 
 from pyspark.sql import DataFrame, Observation
@@ -13,6 +14,7 @@ from showledger.functions.values import literal, within
 from showledger.jobs.run_log import RunLog
 from showledger.plans.feeds import Feed
 from showledger.scratch import materialize
+from showledger.session import in_parallel
 from showledger.sources.inbox import Inbox
 from showledger.sources.store import Store
 from showledger.sources.tables import StoredTable
@@ -32,10 +34,12 @@ def load_deliveries(store: Store, name: str, feed: Feed, inbox: Inbox, schema: S
         landed = materialize(
             checked.observe(counts, count_where("_usable").alias("rows"), count_where("not _usable").alias("set_aside"))
         )
-        if counts.get["set_aside"]:
-            store.table(f"{name}_rejects").upsert(landed.where("not _usable").drop("_usable"), [feed.sequence])
-        if counts.get["rows"]:
-            merge_versions(table, feed, feed.parse(landed.where("_usable").drop("_usable")))
+        usable, keyless = (landed.where(condition).drop("_usable") for condition in ("_usable", "not _usable"))
+        writes = {
+            "rows": partial(merge_versions, table, feed, feed.parse(usable)),
+            "set_aside": partial(store.table(f"{name}_rejects").upsert, keyless, [feed.sequence]),
+        }
+        in_parallel(store.spark, lambda write: write(), [write for kind, write in writes.items() if counts.get[kind]])
         marks.record(delivery, "done", **counts.get)
     if not table.exists:
         table.create(feed.versions(inbox.file_format.read(store.spark, schema, [])).schema)
