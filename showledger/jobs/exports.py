@@ -7,8 +7,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from showledger.jobs.intraday import apply_delivery
+from showledger.jobs.intraday import apply_delivery, unloaded_rows
 from showledger.jobs.progress import Progress
+from showledger.operators.lookups import with_keys_of
 from showledger.operators.totals import stacked
 from showledger.operators.versions import latest_per_key, without_keys_of
 from showledger.plans.feeds import CLIP_CELLS, typed_cells
@@ -62,21 +63,24 @@ def load_exports(
     A feed's names must cover `oid` and `arrival_no`, which orders the lines of an order. It gets three tables:
     `export_<feed>` with the current line of each order, `export_<feed>_lines` with every line and its unmapped
     `extras`, and `export_<feed>_broken` with the file and raw text of the lines that do not fit their header. If the
-    store holds a warehouse, the unbroken lines also go through its order facts, sales and slices. A file that is loaded
-    again replaces its lines, so a stopped run is simply repeated.
+    store holds a warehouse, the unbroken lines also go through its order facts, sales and slices.
+
+    A file that is loaded again replaces its lines, so a stopped run is simply repeated, and an order whose line was
+    withdrawn falls back to its previous one. The warehouse forgets no line: there, a correction needs a new number.
     """
     files = store.manifest("exports").unloaded({feed: f"{landing_dir}/{feed}" for feed in headers})
 
     def load(feed: str) -> DataFrame:
         texts = materialize(read_by_headers(store.spark, files.paths(feed), headers[feed]))
-        _store_lines(store, feed, texts, {*headers[feed].values()} - {"arrival_no"})
+        loaded = files.listed(feed).selectExpr("path as file")
+        _store_lines(store, feed, loaded, texts, {*headers[feed].values()} - {"arrival_no"})
         return _as_crawled_orders(texts, feed)
 
     pending = [feed for feed in headers if files.paths(feed) or not store.table(f"export_{feed}").exists]
     crawled = in_parallel(store.spark, load, pending)
     if crawled and Progress(store).has_begun:
         warehouse = Warehouse(store.spark, store.folder.path, run_time)
-        apply_delivery(warehouse, store, {"crawled_orders": stacked(*crawled)})
+        apply_delivery(warehouse, store, {"crawled_orders": unloaded_rows(store, "crawled_orders", stacked(*crawled))})
     files.enter()
 
 
@@ -104,25 +108,36 @@ def crawled_export_load(
     return stacked(*(line_outcomes(store, feed) for feed in EXPORT_HEADERS))
 
 
-def _store_lines(store: Store, feed: str, texts: DataFrame, cells: set[str]) -> None:
+def _store_lines(store: Store, feed: str, files: DataFrame, texts: DataFrame, cells: set[str]) -> None:
     """The `cells` of a broken line may have slipped under other names, so none of them is trusted."""
     is_broken = F.isnotnull("raw_text")
     broken = texts.where(is_broken).select("file", "raw_text")
     trusted = texts.withColumns({**{cell: F.when(~is_broken, F.col(cell)) for cell in cells}, "is_broken": is_broken})
     lines = typed_cells(_with_ids(trusted)).drop("raw_text")
     for name, rows in ((f"export_{feed}_broken", broken), (f"export_{feed}_lines", lines)):
-        _replace_files(store.table(name), texts, rows)
-    keyed = lines.where(_KEYED).drop("is_broken")
-    store.table(f"export_{feed}").merge(
-        keyed, ["oid"], lambda stored: latest_per_key(stacked(keyed, stored), ["oid"], ["arrival_no"])
-    )
+        _replace_files(store.table(name), files, rows)
+    _merge_current(store.table(f"export_{feed}"), files, lines, store.table(f"export_{feed}_lines").read())
 
 
-def _replace_files(table: StoredTable, loaded: DataFrame, rows: DataFrame) -> None:
-    files = loaded.select("file").distinct()
+def _replace_files(table: StoredTable, files: DataFrame, rows: DataFrame) -> None:
     table.merge(files, ["file"], lambda stored: stacked(rows, without_keys_of(stored, files, ["file"])))
 
 
+def _merge_current(current: StoredTable, files: DataFrame, lines: DataFrame, all_lines: DataFrame) -> None:
+    """Earlier lines are looked up only for the orders whose current line came from an older form of these `files`."""
+    current.create(lines.drop("is_broken").schema)
+    reopened = materialize(with_keys_of(current.read(), files, "file").select("oid"))
+    if not reopened.isEmpty():
+        lines = stacked(lines, with_keys_of(all_lines, reopened, "oid"))
+    keyed = lines.where(_KEYED).drop("is_broken")
+
+    def latest(stored: DataFrame) -> DataFrame:
+        contenders = stacked(keyed, without_keys_of(stored, files, ["file"]))
+        return latest_per_key(contenders, ["oid"], ["arrival_no", "file"])
+
+    current.merge(reopened.union(keyed.select("oid")), ["oid"], latest)
+
+
 def _with_ids(texts: DataFrame) -> DataFrame:
     ids = {"arrival_no", "oid", "author_id"}.intersection(texts.columns)
     return texts.withColumns({name: F.col(name).try_cast("bigint") for name in ids})

@@ -3,9 +3,8 @@
 import csv
 import io
 from collections.abc import Mapping, Sequence
-from urllib.parse import unquote
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from showledger.files import without_globs
@@ -20,7 +19,7 @@ def read_by_headers(spark: SparkSession, paths: Sequence[str], columns: Mapping[
 
     A column that a file lacks is null. Cells under any other name, or under a second name for the same column, are
     kept in `extras` with that name. A line with more or fewer cells than its header has its `raw_text`, which is null
-    for all others, and as many of its cells as fit. `file` says where each line is from.
+    for all others, and as many of its cells as fit. `file` is the line's path as a listing gives it.
 
     Files with the same header are read together, so the plan grows with the layouts and not with the files.
     """
@@ -31,7 +30,7 @@ def read_by_headers(spark: SparkSession, paths: Sequence[str], columns: Mapping[
 def _files_by_header(spark: SparkSession, paths: Sequence[str]) -> dict[tuple[str, ...], list[str]]:
     """Under a schema of one cell any wider record is corrupt, and so comes back whole, line breaks included."""
     records = FOREIGN_CSV.read(spark, "cell string, raw_text string", map(without_globs, paths), header="false").select(
-        F.col("_metadata.file_path").alias("file"),
+        _listed_path(),
         F.coalesce("raw_text", "cell", F.lit("")).alias("text"),
         F.monotonically_increasing_id().alias("position"),
     )
@@ -39,7 +38,7 @@ def _files_by_header(spark: SparkSession, paths: Sequence[str]) -> dict[tuple[st
     layouts: dict[tuple[str, ...], list[str]] = {}
     for text, files in firsts.groupBy("text").agg(F.collect_list("file")).collect():
         names = next(csv.reader(io.StringIO(text.removeprefix(_BYTE_ORDER_MARK), newline="")), None) or [""]
-        layouts.setdefault(tuple(name.strip() for name in names), []).extend(map(unquote, files))
+        layouts.setdefault(tuple(name.strip() for name in names), []).extend(files)
     return layouts
 
 
@@ -54,5 +53,10 @@ def _read_layout(
         *(F.expr(f"string({cell_of.get(column, 'null')}) as {column}") for column in dict.fromkeys(columns.values())),
         F.array(*extras).cast("array<struct<name string, cell string>>").alias("extras"),
         "raw_text",
-        F.col("_metadata.file_path").alias("file"),
+        _listed_path(),
     )
+
+
+def _listed_path() -> Column:
+    """Spark gives a row's path as a URI. Unlike in a URL's query, a plus sign stands for itself there."""
+    return F.expr("url_decode(replace(_metadata.file_path, '+', '%2B')) as file")

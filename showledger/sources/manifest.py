@@ -9,7 +9,7 @@ from typing import TypeVar
 
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from showledger.files import without_globs
@@ -21,6 +21,13 @@ from showledger.sources.tables import StoredTable
 Step = TypeVar("Step")
 
 
+def list_files(spark: SparkSession, folders: Mapping[str, str]) -> DataFrame:
+    """The `source`, `path`, `size` and time `modified` of the files at any depth of each folder. None is opened."""
+    reader = spark.read.format("binaryFile").option("recursiveFileLookup", "true")
+    facts = "path", F.expr("length as size"), F.expr("unix_millis(modificationTime) as modified")
+    return stacked(*(reader.load(path).select(F.lit(name).alias("source"), *facts) for name, path in folders.items()))
+
+
 class Manifest:
     """One row per loaded file: its `source`, `path`, `size`, time `modified`, and the `run_no` that loaded it.
 
@@ -37,10 +44,7 @@ class Manifest:
 
     def unloaded(self, folders: Mapping[str, str]) -> NewFiles:
         """The new files at any depth of each source's folder. They are listed by Spark, and none is opened."""
-        reader = self.table.folder.spark.read.format("binaryFile").option("recursiveFileLookup", "true")
-        facts = "path", F.expr("length as size"), F.expr("unix_millis(modificationTime) as modified")
-        listed = (reader.load(path).select(F.lit(name).alias("source"), *facts) for name, path in folders.items())
-        files = stacked(*listed)
+        files = list_files(self.table.folder.spark, folders)
         if self.table.exists:
             files = files.join(self.table.read(), files.columns, "left_anti")
         return NewFiles(self, self.finished_runs + 1, folders, files.toArrow())
@@ -49,6 +53,10 @@ class Manifest:
         """The new files of some raw inputs."""
         return self.unloaded({source: source_path(data_dir, source) for source in sources})
 
+    def restart_from(self, files: DataFrame) -> None:
+        """Count just these listed files as loaded, because the job's tables were built anew from them."""
+        self.table.replace(files.coalesce(1).withColumn("run_no", F.lit(self.finished_runs)))
+
 
 @dataclass(frozen=True)
 class NewFiles:
@@ -67,6 +75,10 @@ class NewFiles:
     def paths(self, source: str) -> list[str]:
         return self.listing.filter(pc.field("source") == source)["path"].to_pylist()
 
+    def listed(self, source: str) -> DataFrame:
+        """The new files of a source, empty ones included, as rows to join with."""
+        return self.manifest.table.folder.spark.createDataFrame(self.listing).where(F.col("source") == source)
+
     def rows(self, source: str) -> DataFrame:
         """The rows of a raw input's new files, under its declared schema."""
         paths, base = map(without_globs, self.paths(source)), dirname(self.folders[source])

@@ -14,7 +14,7 @@ def landed(folder: Path, **files: str) -> str:
     for feed in ("commission_income", "recreation/7"):
         (folder / feed).mkdir(parents=True, exist_ok=True)
     for name, text in files.items():
-        (folder / "recreation/7" / f"{name} [1].csv").write_bytes(text.encode())
+        (folder / "recreation/7" / f"{name} [1+1].csv").write_bytes(text.encode())
     return str(folder)
 
 
@@ -80,3 +80,20 @@ def test_loaded_lines_move_their_orders_from_the_sales_to_the_slices(spark, stor
 def test_the_command_line_loads_a_landing_folder(spark, tmp_path, capsys):
     main(["crawled_export_load", landed(tmp_path, one="arrival_no,oid\n1,5\n")])
     assert "current" in capsys.readouterr().out
+
+
+def test_a_file_that_is_written_again_replaces_its_lines_even_after_a_crash(spark, store, tmp_path):
+    headers = {"recreation": {"n": "arrival_no", "order": "oid", "income": "estimated_income"}}
+    first = {"kept": "n,order,income\n1,5,1\n", "mended": "n,order,income\n2,5,2\n3,6,3\n4,7,4\n5\n"}
+    load_exports(store, landed(tmp_path, **first, emptied="n,order\n6,8\n7\n"), headers)
+
+    # Line 2 is withdrawn, line 3 gets another income, line 4 another order, and line 5 its missing cells.
+    landing = landed(tmp_path, mended="n,order,income\n3,6,30\n4,9,4\n5,10,5\n", emptied="n,order\n")
+    with power_cut("export_recreation_lines"):
+        load_exports(store, landing, headers)
+    load_exports(store, landing, headers)
+
+    lines = [(1, 5, 1), (3, 6, 30), (4, 9, 4), (5, 10, 5)]
+    assert_same_rows(store.table("export_recreation").read().select("arrival_no", "oid", "estimated_income"), lines)
+    assert_same_rows(line_outcomes(store, "recreation").drop("feed"), [(n, "current", *cells) for n, *cells in lines])
+    assert store.table("export_recreation_broken").read().isEmpty()
