@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from showledger.functions.money import YUAN, total
 from showledger.jobs.catalogue import REACH, Change, update_keys
-from showledger.jobs.progress import Baseline, Progress
+from showledger.jobs.progress import DIMENSION_FILES, Baseline, Progress
 from showledger.jobs.refresh import COPIED_SOURCES, build_waves, store_missing_tables, store_table
 from showledger.jobs.restatement import restate_rows
 from showledger.operators.totals import stacked
@@ -87,7 +87,7 @@ def apply_dimension_delivery(
 
 def follow_raw_dimensions(warehouse: Warehouse, store: Store) -> None:
     """Deliver the raw files of the `SOURCES` that the stored warehouse has not seen. No other file is opened."""
-    files = store.manifest("dimensions").unloaded_sources(warehouse.data_dir, SOURCES)
+    files = store.manifest(DIMENSION_FILES).unloaded_sources(warehouse.data_dir, SOURCES)
     # A sheet may be spread over several files, so a change to any of them delivers all.
     delivery = {source: warehouse[source] if source == "sheet_rows" else files.rows(source) for source in files.sources}
     if delivery or refreshes_items(warehouse) or Baseline(store).is_unfinished:
@@ -185,14 +185,14 @@ def _carry_through(warehouse: Warehouse, store: Store, baseline: Baseline) -> Re
 
     # Restated rows count shipments for the same day as the rows around them; order deliveries move that day on.
     now = Warehouse(store.spark, store.folder.path, at_hour(Progress(store).run_day, 0))
-    restatements = [_restate_sales, _restate_slices] if changed else []
+    restatements = [partial(_restate_sales, baseline), _restate_slices] if changed else []
     parts = in_parallel(store.spark, lambda restate: restate(before, now), restatements)
     replaced = {name: days for part in parts for name, days in part.items() if days}
     baseline.finish({name: list(map(str, days)) for name, days in replaced.items()})
     return replaced
 
 
-def _restate_sales(before: Warehouse, now: Warehouse) -> ReplacedDays:
+def _restate_sales(baseline: Baseline, before: Warehouse, now: Warehouse) -> ReplacedDays:
     if not now.is_stored("dws_sales_daily"):
         return {}
     terms = (sales_terms(*state.tables("dim_accounts", "special_rates")) for state in (before, now))
@@ -200,13 +200,20 @@ def _restate_sales(before: Warehouse, now: Warehouse) -> ReplacedDays:
     replaced = _restate(now.given(dwd_orders=with_keys_in(now["dwd_orders"], accounts)), "dws_sales_daily", accounts)
     if now.is_stored("dws_sales_owned"):
         sales = now.store.table("dws_sales_daily").read()
-        items = materialize(_changed(before, now, "dwd_item_periods", "item_id", "*"))
+        items = materialize(_reowned_items(Change(baseline, before, now)))
         sold = stacked(*(rows.select("account_id", "item_id") for rows in (sales, now["dws_sales_owned"])))
         affected = materialize(stacked(with_keys_in(sold, accounts), with_keys_in(sold, items)).distinct())
         replaced |= _restate(now.given(dws_sales_daily=sales), "dws_sales_owned", affected)
     return replaced
 
 
+def _reowned_items(change: Change) -> DataFrame:
+    """The items with other periods. Where those are stored, only the key ranges that were rewritten are compared."""
+    if change.before.is_stored("dwd_item_periods"):
+        return change.keys("dwd_item_periods", "item_id").distinct()
+    return _changed(change.before, change.now, "dwd_item_periods", "item_id", "*")
+
+
 def _restate_slices(before: Warehouse, now: Warehouse) -> ReplacedDays:
     """A seller's slices depend on their own account and periods, on their clips' authors and on their campaigns."""
     if not now.is_stored("dws_slices"):

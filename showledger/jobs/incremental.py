@@ -14,7 +14,7 @@ from showledger.functions.times import business_day
 from showledger.functions.values import literal, one_of
 from showledger.jobs.dimensions import follow_raw_dimensions
 from showledger.jobs.intraday import SOURCES, apply_delivery, before_run_day, build_first_state, unloaded_rows
-from showledger.jobs.progress import Progress
+from showledger.jobs.progress import ORDER_FILES, Progress
 from showledger.operators.lookups import with_keys_of
 from showledger.operators.totals import sums
 from showledger.plans.feeds import ORDERS
@@ -98,7 +98,7 @@ def dws_sales_incremental(
     from the polls before the run day.
     """
     warehouse, store = Warehouse(spark, data_dir, run_time), Store(spark, output_dir)
-    files = store.manifest("updates").unloaded_sources(data_dir, SOURCES)
+    files = store.manifest(ORDER_FILES).unloaded_sources(data_dir, SOURCES)
     polled = files.rows("cps_orders")
     if Progress(store).has_begun:
         follow_raw_dimensions(warehouse, store)

@@ -12,7 +12,7 @@ from showledger.functions.times import business_day
 from showledger.functions.values import literal, within
 from showledger.jobs.dimensions import CHANNELS, follow_raw_dimensions
 from showledger.jobs.loading import merge_versions
-from showledger.jobs.progress import EXPORT_FEEDS, ORDER_FEEDS, Progress
+from showledger.jobs.progress import EXPORT_FEEDS, ORDER_FEEDS, ORDER_FILES, Progress
 from showledger.jobs.refresh import store_missing_tables
 from showledger.jobs.summaries import ORDER_FACTS
 from showledger.operators.lookups import from_lowest_key, with_keys_of
@@ -108,7 +108,7 @@ def warehouse_intraday_update(
     before the run day.
     """
     warehouse, store = Warehouse(spark, data_dir, run_time), Store(spark, output_dir)
-    files, is_resumed = store.manifest("updates").unloaded_sources(data_dir, SOURCES), Progress(store).has_begun
+    files, is_resumed = store.manifest(ORDER_FILES).unloaded_sources(data_dir, SOURCES), Progress(store).has_begun
     early = {source: warehouse[source].where(before_run_day(source, run_time)) for source in SOURCES}
     build_first_state(warehouse.given(**early), store, ["dwd_item_periods", *EXPORT_FACTS, *SUMMED, *DERIVED])
     if is_resumed:

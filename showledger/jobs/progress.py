@@ -8,10 +8,13 @@ from pyspark.sql import functions as F
 
 from showledger.files import Journal
 from showledger.operators.totals import stacked
+from showledger.operators.versions import differences
 from showledger.sources.store import Store
 
 EXPORT_FEEDS = ("ods_commission_income", "ods_recreation", "ods_mcn_orders")
 ORDER_FEEDS = ("ods_orders", "ods_leader_orders", *EXPORT_FEEDS)
+# The manifests of the raw files that a stored warehouse has taken in, be it in a refresh or during the day.
+ORDER_FILES, DIMENSION_FILES = "updates", "dimensions"
 
 
 class Progress:
@@ -45,8 +48,8 @@ class Progress:
     def changed_orders(self) -> DataFrame:
         """The ids of the orders that have another row in some feed than at the last complete update."""
         version = ["oid", "arrival_no"]
-        changes = (self._store.table(name).changes_since(self._snapshots.table(name), version) for name in ORDER_FEEDS)
-        return stacked(*changes).select("oid").distinct()
+        parts = (self._store.table(name).unshared_rows(self._snapshots.table(name), version) for name in ORDER_FEEDS)
+        return stacked(*(written.subtract(replaced) for written, replaced in parts)).select("oid").distinct()
 
     def begin(self, first_day: date | None) -> None:
         self._record(self.run_day, first_day, done=False)
@@ -85,12 +88,11 @@ class Baseline:
         return (table.exists, table.paths) != (snapshot.exists, snapshot.paths)
 
     def changed_rows(self, name: str, columns: Sequence[str]) -> DataFrame:
-        """The values of `columns` that a table has gained or lost. Only its rewritten ranges are read.
+        """The values of `columns` that a table now holds more or less often. Only its rewritten ranges are read.
 
         For an unchanged table Spark can see that there are none, and drops the joins that would look them up.
         """
-        table, snapshot = self._store.table(name), self._snapshots.table(name)
-        changes = table.changes_since(snapshot, columns).unionByName(snapshot.changes_since(table, columns))
+        changes = differences(*self._store.table(name).unshared_rows(self._snapshots.table(name), columns))
         return changes.where(F.lit(self.has_changed(name)))
 
     def finish(self, replaced_days: Mapping[str, list[str]]) -> None:

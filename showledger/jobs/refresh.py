@@ -8,15 +8,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from showledger.functions.money import YUAN, total
-from showledger.jobs.progress import Progress
+from showledger.jobs.progress import DIMENSION_FILES, ORDER_FILES, Progress
 from showledger.jobs.run_log import RunLog
 from showledger.operators.totals import stacked
-from showledger.plans.platform import PLATFORM_TABLES
+from showledger.plans.platform import PLATFORM_TABLES, newest_in_files
 from showledger.plans.warehouse import TABLES, Warehouse
 from showledger.run_dates import DEFAULT_RUN_TIME
 from showledger.session import in_parallel
-from showledger.sources.raw import check_sources
+from showledger.sources.manifest import list_files
+from showledger.sources.raw import SCHEMAS, check_sources, source_path
 from showledger.sources.store import Store
+from showledger.sources.tables import StoredTable
 
 # Raw inputs that reports read as they are. A refresh copies them, so its folder serves reports on its own.
 COPIED_SOURCES = (
@@ -119,17 +121,35 @@ def refresh(
     """Build the whole warehouse from the raw inputs in `data_dir`, and say whether it is complete.
 
     Called again with the same run time it skips the tables that are finished; a new run time replaces them all.
+
+    The raw files are listed before the first table is built. The daytime jobs continue from that list: they open none
+    of those files again, and load any that lands while the refresh is under way.
     """
     check_sources(spark, data_dir)
     store = Store(spark, output_dir)
-    source, run_log = Warehouse(spark, data_dir, run_time), refresh_log(store, run_time)
+    source, run_log = _with_newest_rows(Warehouse(spark, data_dir, run_time)), refresh_log(store, run_time)
+    raw_files = StoredTable(store.folder / "runs" / f"raw-files-{run_time:%Y%m%dT%H%M%S}")
+    if not run_log.done_steps():
+        raw_files.replace(list_files(spark, {name: source_path(data_dir, name) for name in SCHEMAS}))
     complete = store_tables(source, store, run_log, STORED_TABLES, lasting=True, max_tables=max_tables)
     if complete and not run_log.is_done(COMPLETE):
         Progress(store).finish(run_time.date())
+        if raw_files.exists:
+            for job in (ORDER_FILES, DIMENSION_FILES):
+                store.manifest(job).restart_from(raw_files.read())
         run_log.record(COMPLETE, "done")
     return complete
 
 
+def _with_newest_rows(raw: Warehouse) -> Warehouse:
+    """A row that landed again replaced the stored one during the day, so it must not count twice at night."""
+    newest = {
+        table.source: newest_in_files(raw[table.source], table.source_key, [table.version()])
+        for table in PLATFORM_TABLES
+    }
+    return raw.given(**newest, live_sessions=newest_in_files(raw["live_sessions"], "session_id"))
+
+
 def control_totals(store: Store) -> DataFrame:
     """Row count and paid GMV of the main tables as they are stored; GMV is null where a table has none."""
 

@@ -1,11 +1,13 @@
 """The six tables of the merchandising platform, and which save of a row counts."""
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from showledger.operators.lookups import with_keys_of
+from showledger.operators.versions import first_per_key
 from showledger.plans.catalogue import PRODUCT_COLUMNS
 
 
@@ -46,3 +48,9 @@ PLATFORM_TABLES = (
     PlatformTable("staff_users", "ods_users", "user_id"),
     PlatformTable("shop_accounts", "ods_accounts", "account_id", "greatest(updated_at, anchor_updated_at)"),
 )
+
+
+def newest_in_files(rows: DataFrame, key: str, version: Sequence[Column] = ()) -> DataFrame:
+    """One row per key of a raw input whose changed rows land again: the greatest `version`, then the latest file."""
+    landed = rows.withColumn("_landed", F.struct("_metadata.file_modification_time", "_metadata.file_path"))
+    return first_per_key(landed, [key], [column.desc() for column in (*version, F.col("_landed"))]).drop("_landed")

@@ -78,11 +78,11 @@ class StoredTable:
         recent = [path for path in self.paths if path not in latest or latest[path] >= start.isoformat()]
         return self._read(recent).where(f"{CREATED} >= {literal(start)}")
 
-    def changes_since(self, snapshot: StoredTable, columns: Sequence[str]) -> DataFrame:
-        """The values of `columns` that a snapshot of this table lacks. Folders that both share are not read."""
+    def unshared_rows(self, snapshot: StoredTable, columns: Sequence[str]) -> tuple[DataFrame, DataFrame]:
+        """Some `columns` of the folders written since a snapshot of this table, and of the folders they replaced."""
         written = self._read([path for path in self.paths if path not in snapshot.paths])
         replaced = snapshot._read([path for path in snapshot.paths if path not in self.paths])
-        return written.select(*columns).subtract(replaced.select(*columns))
+        return written.select(*columns), replaced.select(*columns)
 
     def freeze_as(self, snapshot: StoredTable) -> None:
         """Let another table show this one's current version for reading. No file is copied, as none ever changes."""
