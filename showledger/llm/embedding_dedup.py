@@ -8,8 +8,8 @@ per table. Cosines are computed within cells, and a pair counts in the first cel
 No pair leaves the task that finds it, and a huge group of copies stays cheap in three ways:
 
 - Identical vectors are one *node*, whose `weight` is their number.
-- The nodes within half the angle of their most frequent leader form a *core*. All of them link with each other, so they
-  are counted without being compared.
+- Nodes with the same foremost leader have a mean direction, and those within half the angle of it form a *core*. All
+  of them link with each other, so they are counted without being compared.
 - The rest of a cell is cut into blocks, and a task compares one *tile* of two blocks at a time.
 """
 
@@ -92,7 +92,8 @@ def find_duplicate_embeddings(
     if not 0 < threshold < 1:
         raise ValueError("the threshold must lie between 0 and 1")
     members, nodes = _collapse_copies(vectors, within)
-    placed = checkpointed(_with_cores(_with_cells(nodes, hashing, hashing.tables(threshold)), nodes, threshold))
+    placed = checkpointed(_with_cells(nodes, hashing, hashing.tables(threshold)))
+    placed = checkpointed(_with_cores(placed, threshold))
     links = checkpointed(_links_in_tiles(_tiles(placed, block_rows), threshold).union(_links_in_cores(placed)))
 
     roots = component_roots(links.where("root < node").select("node", "root"))
@@ -127,7 +128,10 @@ def _collapse_copies(vectors: DataFrame, within: str | None) -> tuple[DataFrame,
 
 
 def _with_cells(nodes: DataFrame, hashing: StableHashing, tables: range) -> DataFrame:
-    """The nodes that share a bucket with another, with their `cells` and their most frequent leader as `pivot`."""
+    """The nodes that share a bucket with another, with their `cells` and their foremost leader as `pivot`.
+
+    Leaders rank alike in all tables, so the members of a close group, who all meet their first, get the same pivot.
+    """
     homes = []
     for first in tables[::_TABLES_AT_ONCE]:
         hash_nodes = partial(_bucket_keys, hashing, tables[first : first + _TABLES_AT_ONCE])
@@ -139,16 +143,23 @@ def _with_cells(nodes: DataFrame, hashing: StableHashing, tables: range) -> Data
         )
         shared = checkpointed(leaders.where("members > 1").drop("members"))
         homes.append(checkpointed(keys.join(shared, "bucket").drop("bucket")))
-    cells = F.collect_set("cell").alias("cells"), F.mode("cell", deterministic=True).alias("pivot")
+    cells = F.collect_set("cell").alias("cells"), F.min_by("cell", F.xxhash64("cell")).alias("pivot")
     return nodes.drop("digest").join(reduce(DataFrame.union, homes).groupBy("node").agg(*cells), "node")
 
 
-def _with_cores(placed: DataFrame, nodes: DataFrame, threshold: float) -> DataFrame:
-    """Replace `pivot` by `core`, which is null unless the node lies within half the threshold's angle of it."""
-    paired = placed.join(nodes.selectExpr("node as pivot", "embedding as pivot_embedding"), "pivot")
-    measured = with_computed(paired, _cosines, [F.col("embedding"), F.col("pivot_embedding")], "cosine double")
+def _with_cores(placed: DataFrame, threshold: float) -> DataFrame:
+    """Replace `pivot` by `core`, which is null unless the node lies within half the threshold's angle of the centre.
+
+    Any centre would give the same links. Noisy copies lie closer to their mean than to each other, so it takes in most.
+    """
+    schema = "pivot long, place int, total double"
+    parts = flat_mapped(placed.select("embedding", "pivot"), _summed_directions, schema, _COMPONENTS_AT_ONCE)
+    totals = parts.groupBy("pivot", "place").agg(F.sum("total").alias("total"))
+    centres = totals.groupBy("pivot").agg(F.expr("sort_array(collect_list(struct(place, total))).total as centre"))
+    paired = placed.join(checkpointed(centres), "pivot")
+    measured = with_computed(paired, _cosines, [F.col("embedding"), F.col("centre")], "cosine double")
     core = F.when(F.col("cosine") >= sqrt((1 + threshold) / 2) + _SLACK, F.col("pivot"))
-    return measured.withColumn("core", core).drop("pivot", "pivot_embedding", "cosine")
+    return measured.withColumn("core", core).drop("pivot", "centre", "cosine")
 
 
 def _links_in_cores(placed: DataFrame) -> DataFrame:
@@ -235,15 +246,28 @@ def _meeting_first(earlier_cells: pa.Array, left: np.ndarray, right: np.ndarray)
 def _bucket_keys(
     hashing: StableHashing, tables: range, embeddings: pa.Array, labels: pa.Array, nodes: pa.Array
 ) -> Columns:
-    values = _scaled(embeddings, widest(embeddings))
-    directions = values / np.linalg.norm(values, axis=1, keepdims=True)
+    directions = _directions(embeddings, widest(embeddings))
     buckets = np.stack([hashing.buckets(table, directions) for table in tables]) + labels.to_numpy()
     return buckets.ravel(), np.tile(nodes.to_numpy(), len(tables))
 
 
+def _summed_directions(embeddings: pa.Array, pivots: pa.Array) -> Columns:
+    """Per pivot and component, the sum over the unit vectors of a batch."""
+    (distinct, which), width = np.unique(pivots.to_numpy(), return_inverse=True), widest(embeddings)
+    totals = np.zeros((len(distinct), width))
+    np.add.at(totals, which, _directions(embeddings, width))
+    return np.repeat(distinct, width), np.tile(np.arange(width), len(distinct)), totals.ravel()
+
+
 def _cosines(left: pa.Array, right: pa.Array) -> Columns:
-    left, right = (_scaled(side, widest(left, right)) for side in (left, right))
-    return [np.vecdot(left, right) / np.sqrt(np.vecdot(left, left) * np.vecdot(right, right))]
+    return [np.vecdot(*(_directions(side, widest(left, right)) for side in (left, right)))]
+
+
+def _directions(embeddings: pa.Array, width: int) -> np.ndarray:
+    """Unit vectors. A zero vector stays zero, as Spark would take a cosine of NaN for greater than any threshold."""
+    values = _scaled(embeddings, width)
+    lengths = np.linalg.norm(values, axis=1, keepdims=True)
+    return values / np.where(lengths > 0, lengths, 1)
 
 
 def _scaled(embeddings: pa.Array, width: int) -> np.ndarray:

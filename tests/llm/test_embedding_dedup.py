@@ -61,14 +61,22 @@ def test_links_and_groups_equal_comparing_all_pairs(spark, tiles, hashing, block
     assert tiles[0].groupBy("cell", "low", "high").count().agg(F.max("count")).first()[0] < 3 * block_rows
 
 
-def test_a_tight_group_is_counted_without_comparing_its_members(spark, tiles):
+@pytest.mark.parametrize(("cosine", "width"), [(0.9995, 32), (0.994, 128)])
+def test_a_tight_group_is_counted_without_comparing_its_members(spark, tiles, cosine, width):
     random = np.random.default_rng(1)
-    points = np.vstack([cloud(random, 3000, 0.9995), random.normal(size=(50, 32))])
+    points = np.vstack([cloud(random, 3000, cosine, width), random.normal(size=(50, width))])
     found = find_duplicate_embeddings(vectors(spark, enumerate(points.tolist())), block_rows=20)
     assert results(found) == {n: (2999, 0, n == 0) if n < 3000 else (0, n, True) for n in range(len(points))}
     assert tiles[0].count() < 3000
 
 
+def test_vectors_that_cancel_out_form_no_core(spark):
+    rows = [(1, [2.0, 0.0], 1), (2, [-5.0], 1), (3, [1.0, 0.09], 3), (4, [9.0, -0.81], 3)]
+    placed = table(spark, "node long, embedding array<double>, pivot long", rows)
+    cores = embedding_dedup._with_cores(placed, 0.98).select("node", "core")
+    assert dict(cores.collect()) == {1: None, 2: None, 3: 3, 4: 3}
+
+
 def test_pairs_at_the_threshold_collide_as_often_as_promised():
     hashing, random = StableHashing(), np.random.default_rng(2)
     first, across = np.linalg.qr(random.normal(size=(4000, 64, 2)))[0].transpose(2, 0, 1)
