@@ -18,7 +18,7 @@ from showledger.jobs.progress import ORDER_FILES, Progress
 from showledger.operators.lookups import with_keys_of
 from showledger.operators.totals import sums
 from showledger.plans.feeds import ORDERS
-from showledger.plans.warehouse import Warehouse
+from showledger.plans.warehouse import LandingWarehouse, Warehouse
 from showledger.run_dates import DEEP_LOOK_BACK_HOURS, DEFAULT_RUN_TIME, POLL_EVERY_HOURS
 from showledger.sources.store import Store
 
@@ -97,7 +97,7 @@ def dws_sales_incremental(
     other order facts and summaries in the output folder, follow along. In a new folder, the sales table is first built
     from the polls before the run day.
     """
-    warehouse, store = Warehouse(spark, data_dir, run_time), Store(spark, output_dir)
+    warehouse, store = LandingWarehouse(spark, data_dir, run_time), Store(spark, output_dir)
     files = store.manifest(ORDER_FILES).unloaded_sources(data_dir, SOURCES)
     polled = files.rows("cps_orders")
     if Progress(store).has_begun:

@@ -19,7 +19,7 @@ from showledger.operators.lookups import from_lowest_key, with_keys_of
 from showledger.operators.totals import stacked
 from showledger.operators.versions import without_keys_of
 from showledger.plans.orders import COMMISSION, DATED
-from showledger.plans.warehouse import FEEDS, Warehouse
+from showledger.plans.warehouse import FEEDS, LandingWarehouse, Warehouse
 from showledger.run_dates import BUSINESS_DAY_HOUR, DEFAULT_RUN_TIME, at_hour
 from showledger.scratch import materialize
 from showledger.session import in_parallel
@@ -107,7 +107,7 @@ def warehouse_intraday_update(
     order delivery (stage 0) and after each. Tables that the output folder lacks are first built from what was there
     before the run day.
     """
-    warehouse, store = Warehouse(spark, data_dir, run_time), Store(spark, output_dir)
+    warehouse, store = LandingWarehouse(spark, data_dir, run_time), Store(spark, output_dir)
     files, is_resumed = store.manifest(ORDER_FILES).unloaded_sources(data_dir, SOURCES), Progress(store).has_begun
     early = {source: warehouse[source].where(before_run_day(source, run_time)) for source in SOURCES}
     build_first_state(warehouse.given(**early), store, ["dwd_item_periods", *EXPORT_FACTS, *SUMMED, *DERIVED])

@@ -17,7 +17,7 @@ from showledger.operators.lookups import with_keys_of
 from showledger.operators.totals import stacked
 from showledger.operators.versions import first_per_key
 from showledger.plans.platform import PLATFORM_TABLES, PRODUCTS, PlatformTable
-from showledger.plans.warehouse import Warehouse
+from showledger.plans.warehouse import LandingWarehouse
 from showledger.run_dates import DEFAULT_RUN_TIME
 from showledger.scratch import materialize
 from showledger.session import in_parallel
@@ -77,7 +77,7 @@ def platform_sync(
     copy_changes(store, files, "platform", PLATFORM_TABLES, windows)
     if files.sources and Progress(store).has_begun:
         delivery = {table.source: _news(store, files, table) for table in PLATFORM_TABLES if files.paths(table.source)}
-        apply_dimension_delivery(Warehouse(spark, data_dir, run_time), store, delivery)
+        apply_dimension_delivery(LandingWarehouse(spark, data_dir, run_time), store, delivery)
     files.enter()
     return stacked(*(_row_checks(table, store.table(table.target).read()) for table in PLATFORM_TABLES))
 

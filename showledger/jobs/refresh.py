@@ -11,8 +11,8 @@ from showledger.functions.money import YUAN, total
 from showledger.jobs.progress import DIMENSION_FILES, ORDER_FILES, Progress
 from showledger.jobs.run_log import RunLog
 from showledger.operators.totals import stacked
-from showledger.plans.platform import PLATFORM_TABLES, newest_in_files
-from showledger.plans.warehouse import TABLES, Warehouse
+from showledger.plans.platform import PLATFORM_TABLES
+from showledger.plans.warehouse import TABLES, LandingWarehouse, Warehouse
 from showledger.run_dates import DEFAULT_RUN_TIME
 from showledger.session import in_parallel
 from showledger.sources.manifest import list_files
@@ -127,7 +127,7 @@ def refresh(
     """
     check_sources(spark, data_dir)
     store = Store(spark, output_dir)
-    source, run_log = _with_newest_rows(Warehouse(spark, data_dir, run_time)), refresh_log(store, run_time)
+    source, run_log = LandingWarehouse(spark, data_dir, run_time), refresh_log(store, run_time)
     raw_files = StoredTable(store.folder / "runs" / f"raw-files-{run_time:%Y%m%dT%H%M%S}")
     if not run_log.done_steps():
         raw_files.replace(list_files(spark, {name: source_path(data_dir, name) for name in SCHEMAS}))
@@ -141,15 +141,6 @@ def refresh(
     return complete
 
 
-def _with_newest_rows(raw: Warehouse) -> Warehouse:
-    """A row that landed again replaced the stored one during the day, so it must not count twice at night."""
-    newest = {
-        table.source: newest_in_files(raw[table.source], table.source_key, [table.version()])
-        for table in PLATFORM_TABLES
-    }
-    return raw.given(**newest, live_sessions=newest_in_files(raw["live_sessions"], "session_id"))
-
-
 def control_totals(store: Store) -> DataFrame:
     """Row count and paid GMV of the main tables as they are stored; GMV is null where a table has none."""
 

@@ -1,6 +1,5 @@
 """The six tables of the merchandising platform, and which save of a row counts."""
 
-from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -48,9 +47,12 @@ PLATFORM_TABLES = (
     PlatformTable("staff_users", "ods_users", "user_id"),
     PlatformTable("shop_accounts", "ods_accounts", "account_id", "greatest(updated_at, anchor_updated_at)"),
 )
+# The raw inputs in which a changed row lands again under the same key.
+CHANGING_SOURCES = {**{table.source: table.source_key for table in PLATFORM_TABLES}, "live_sessions": "session_id"}
 
 
-def newest_in_files(rows: DataFrame, key: str, version: Sequence[Column] = ()) -> DataFrame:
-    """One row per key of a raw input whose changed rows land again: the greatest `version`, then the latest file."""
+def newest_in_files(source: str, rows: DataFrame) -> DataFrame:
+    """One row per key of one of the `CHANGING_SOURCES`: that with the greatest version, then from the latest file."""
+    by_version = [table.version().desc() for table in PLATFORM_TABLES if table.source == source]
     landed = rows.withColumn("_landed", F.struct("_metadata.file_modification_time", "_metadata.file_path"))
-    return first_per_key(landed, [key], [column.desc() for column in (*version, F.col("_landed"))]).drop("_landed")
+    return first_per_key(landed, [CHANGING_SOURCES[source]], [*by_version, F.desc("_landed")]).drop("_landed")

@@ -21,6 +21,7 @@ from showledger.plans import (
     orders,
     ownership,
     people,
+    platform,
     reviews,
     sales,
     sheets,
@@ -207,7 +208,7 @@ class Warehouse:
     def build(self, name: str) -> DataFrame:
         """Plan a table from its inputs, even if an earlier state of it is stored."""
         if name in SCHEMAS:
-            return self._given[name] if name in self._given else read_source(self.spark, self.data_dir, name)
+            return self._given[name] if name in self._given else self._read_raw(name)
         table = TABLES[name]
         inputs = self.tables(*table.inputs)
         return table.plan(*inputs, self.run_time) if table.timed else table.plan(*inputs)
@@ -238,3 +239,17 @@ class Warehouse:
     def rebuild(self, name: str, output_dir: str | None = None) -> DataFrame:
         """Replace a whole stored table by a new build from its inputs, and return it as stored."""
         return Store(self.spark, output_dir).save(name, self.build(name), TABLES[name].keys)
+
+    def _read_raw(self, source: str) -> DataFrame:
+        return read_source(self.spark, self.data_dir, source)
+
+
+class LandingWarehouse(Warehouse):
+    """For the jobs that store a warehouse from a growing raw folder, in which a changed row lands a second time.
+
+    Such a row counts once, in its newest form, whether a table is built at night or kept up during the day.
+    """
+
+    def _read_raw(self, source: str) -> DataFrame:
+        rows = super()._read_raw(source)
+        return platform.newest_in_files(source, rows) if source in platform.CHANGING_SOURCES else rows

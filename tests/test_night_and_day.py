@@ -7,6 +7,7 @@ from pathlib import Path
 
 import pytest
 
+from showledger.jobs.incremental import dws_sales_incremental
 from showledger.jobs.intraday import warehouse_intraday_update
 from showledger.jobs.refresh import STORED_TABLES, refresh
 from showledger.run_dates import DEFAULT_RUN_TIME
@@ -67,3 +68,12 @@ def test_the_next_update_opens_no_refreshed_file_and_loads_all_later_ones(spark,
     warehouse_intraday_update(spark, raw, store.folder.path)
     sales = store.table("dws_sales_daily").read()
     assert_same_rows(sales.selectExpr("day(order_date)", "origin_gmv"), [(10, 100), (19, 100), (20, 100)])
+
+
+def test_an_account_that_lands_again_counts_once_in_a_warehouse_that_was_never_refreshed(spark, store, tmp_path):
+    first = {"cps_orders": [sale(20)], "shop_accounts": [account("0.5", "2025-01-01")]}
+    raw = land_files(tmp_path / "raw", **first)
+    dws_sales_incremental(spark, raw, store.folder.path)
+    add_files(raw, tmp_path / "raised", shop_accounts=[account("0.6", "2025-02-01")])
+    assert_same_rows(dws_sales_incremental(spark, raw, store.folder.path).select("origin_gmv"), [(100,)])
+    assert_same_rows(store.table("dim_accounts").read().select("organization_rate"), [(Decimal("0.6"),)])
