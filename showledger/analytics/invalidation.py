@@ -1,28 +1,35 @@
 """How likely a new order is to be invalidated, learned from orders old enough for their fate to be known.
 
-The model is a logistic regression on what is known when an order is made. Each kind of id is hashed into features of
-its own, so scoring needs no join, unseen values do no harm, and the many items cannot crowd out the few accounts.
+The model is a logistic regression on what is known when an order is made. Each kind of id is hashed into slots of its
+own, so unseen values do no harm and the many items cannot crowd out the few accounts. Only the slots that a training
+order fills become features: the weight of any other is zero, and would just be sent around in every iteration.
 """
 
 import logging
 import uuid
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from datetime import datetime
+from itertools import accumulate
 
 from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
-from pyspark.ml.feature import FeatureHasher, VectorAssembler
+from pyspark.ml.feature import FeatureHasher
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.ml.linalg import VectorUDT
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructField, StructType
 
 from showledger.functions.money import ratio
 from showledger.functions.values import literal
+from showledger.operators.lookups import lookup
 from showledger.plans.forecast import MATURE_AGE
 from showledger.plans.orders import DATED
 from showledger.plans.warehouse import Warehouse
 from showledger.run_dates import DEFAULT_RUN_TIME, days_before, month_before
-from showledger.scratch import materialize
+from showledger.scratch import materialize, scratch_folder
+from showledger.sources.formats import PARQUET
 from showledger.sources.store import Store
+from showledger.sources.tables import StoredTable
 
 log = logging.getLogger(__name__)
 
@@ -35,6 +42,9 @@ NUMBERS = {
 }
 # Features per distinct id, which keeps collisions rare, up to a number that every task can hold the weights of.
 FEATURES_PER_ID, MIN_FEATURES, MAX_FEATURES = 8, 2**10, 2**22
+# Slots are numbered in blocks of this many, so that no task has to sort them all.
+BLOCK_SLOTS = 2**16
+_SLOTS = [f"{name}_slot" for name in CATEGORIES]
 # The penalty in units of orders: an id needs some dozens of orders before it moves a score much.
 PRIOR_WEIGHT = 10
 # The fit ends when the loss improves by less than this; the iteration limit only guards against one that never does.
@@ -59,12 +69,53 @@ def _feature_counts(examples: DataFrame) -> dict[str, int]:
     return {name: min(max(count * FEATURES_PER_ID, MIN_FEATURES), MAX_FEATURES) for name, count in ids.items()}
 
 
-def _features(examples: DataFrame, counts: Mapping[str, int]) -> DataFrame:
-    hashed = [f"{name}_features" for name in CATEGORIES]
-    for name, output in zip(CATEGORIES, hashed):
-        hasher = FeatureHasher(numFeatures=counts[name], inputCols=[name], categoricalCols=[name], outputCol=output)
-        examples = hasher.transform(examples)
-    return VectorAssembler(inputCols=[*NUMBERS, *hashed], outputCol="features").transform(examples)
+def _hashed(examples: DataFrame, counts: Mapping[str, int]) -> DataFrame:
+    """Add the `_SLOTS` of an order's ids, each kind after those of the one before. A null id has none."""
+    starts = accumulate((counts[name] for name in CATEGORIES), initial=0)
+    for name, slot, start in zip(CATEGORIES, _SLOTS, starts):
+        hasher = FeatureHasher(numFeatures=counts[name], inputCols=[name], categoricalCols=[name], outputCol="hashed")
+        position = F.get(F.unwrap_udt("hashed")["indices"], 0)
+        examples = hasher.transform(examples).withColumn(slot, position + start).drop("hashed")
+    return examples
+
+
+def _numbered_slots(hashed: DataFrame) -> DataFrame:
+    """Each filled `slot` with its `feature`. These follow the `NUMBERS` without a gap, in the order of their slots."""
+    filled = hashed.select(F.explode(F.array(*_SLOTS)).alias("slot")).where("slot is not null").distinct()
+    blocked = materialize(filled.withColumn("block", F.expr(f"int(slot div {BLOCK_SLOTS})")))
+    # MAX_FEATURES bounds the number of blocks.
+    sizes = dict(blocked.groupBy("block").count().collect())
+    starts = accumulate((sizes.get(block, 0) for block in range(max(sizes, default=0))), initial=len(NUMBERS))
+    place = F.row_number().over(Window.partitionBy("block").orderBy("slot")) - 1
+    return blocked.select("slot", (F.get(F.lit(list(starts)), "block") + place).alias("feature"))
+
+
+def _features(hashed: DataFrame, kept: Sequence[str], slots: DataFrame, size: int) -> DataFrame:
+    """The `kept` columns and the vector of `features`. A slot that is not among the `slots` counts for nothing."""
+    positions = [f"{name}_feature" for name in CATEGORIES]
+    for slot, position in zip(_SLOTS, positions):
+        hashed = lookup(hashed, slots.toDF(slot, position), [slot])
+    known = F.array_compact(F.array(*positions))
+    indices = F.concat(F.lit(list(range(len(NUMBERS)))), known)
+    values = F.concat(F.array(*NUMBERS), F.array_repeat(F.lit(1.0), F.size(known)))
+    return _with_vector(hashed, kept, size, indices, values)
+
+
+def _with_vector(rows: DataFrame, kept: Sequence[str], size: int, indices: Column, values: Column) -> DataFrame:
+    """Write the parts of a sparse vector as Parquet holds one, and read them back as the vector `features`.
+
+    `VectorAssembler` would describe every single feature in the schema, which stalls the driver for a large catalogue.
+    """
+    parts = {"type": F.lit(0).cast("tinyint"), "size": F.lit(size), "indices": indices, "values": values}
+    vector = F.struct(*(part.alias(name) for name, part in parts.items()))
+    path = (scratch_folder(rows.sparkSession) / "rows").path
+    PARQUET.write(rows.select(*kept, vector.alias("features")), path)
+    schema = StructType([*rows.select(*kept).schema, StructField("features", VectorUDT())])
+    return PARQUET.read(rows.sparkSession, schema, [path])
+
+
+def _slots_of(store: Store, model_name: str) -> StoredTable:
+    return StoredTable(store.folder / "models" / f"{model_name}-slots")
 
 
 def train(examples: DataFrame, store: Store) -> None:
@@ -81,13 +132,17 @@ def train(examples: DataFrame, store: Store) -> None:
         regression = LogisticRegression(
             regParam=PRIOR_WEIGHT / seen, tol=TOLERANCE, maxIter=MAX_ITERATIONS, standardization=False
         )
-        features = _feature_counts(examples)
-        model = regression.fit(_features(examples, features).selectExpr("features", "double(is_invalid) as label"))
+        name, features = f"invalidation-{uuid.uuid4().hex[:8]}", _feature_counts(examples)
+        hashed, slots = _hashed(examples, features), _slots_of(store, name)
+        hashed = materialize(hashed.select("is_invalid", *NUMBERS, *_SLOTS))
+        slots.replace(_numbered_slots(hashed))
+        vectors = _features(hashed, ["is_invalid"], slots.read(), len(NUMBERS) + slots.read().count())
+        model = regression.fit(vectors.selectExpr("features", "double(is_invalid) as label"))
         iterations = model.summary.totalIterations
         if iterations >= MAX_ITERATIONS:
             log.warning("the invalidation model has not converged after %d iterations", iterations)
-        notes |= {"model": f"invalidation-{uuid.uuid4().hex[:8]}", "features": features, "iterations": iterations}
-        model.save((store.folder / "models" / notes["model"]).path)
+        notes |= {"model": name, "features": features, "iterations": iterations}
+        model.save((store.folder / "models" / name).path)
     baseline.note(notes)
 
 
@@ -98,7 +153,9 @@ def score(examples: DataFrame, store: Store) -> DataFrame:
     probability = overall_share
     if model_name := baseline.notes["model"]:
         model = LogisticRegressionModel.read().session(store.spark).load((store.folder / "models" / model_name).path)
-        examples = model.transform(_features(examples, baseline.notes["features"]))
+        hashed, slots = _hashed(examples, baseline.notes["features"]), _slots_of(store, model_name).read()
+        kept = ["oid", "order_day", "is_invalid", "account_id"]
+        examples = model.transform(_features(hashed, kept, slots, model.numFeatures))
         probability = vector_to_array("probability")[1]
     return examples.join(baseline.read(), "account_id", "left").select(
         "oid",

@@ -6,8 +6,9 @@ from decimal import Decimal
 from statistics import mean
 
 import pytest
+from pyspark.ml.classification import LogisticRegressionModel
 
-from showledger.analytics.invalidation import MAX_ITERATIONS, NUMBERS, order_invalidation_model
+from showledger.analytics.invalidation import MAX_ITERATIONS, NUMBERS, order_invalidation_model, score, train
 from showledger.analytics.sketches import QUANTILES, approx_sales_reach, approx_shipping_quantiles
 from tests.support import assert_same_rows, at, frame, poll, run_sql, sheet_records, write_inputs
 
@@ -69,6 +70,23 @@ def test_the_model_beats_the_account_baseline_on_held_out_orders(spark, store, s
     assert store.table("invalidation_baseline").notes["iterations"] < MAX_ITERATIONS
 
 
+def test_the_model_has_no_more_weights_than_ids_and_tells_the_items_apart(spark, store):
+    def examples(count: int, item: str):
+        ids = "1L as account_id", f"string({item}) as item_id", "string(null) as seller_id", "'plan' as biz_type"
+        numbers = (f"0D as {name}" for name in NUMBERS)
+        labelled = "id as oid", "date '2025-03-01' as order_day", "id % 2 = 1 as is_invalid"
+        return spark.range(count).selectExpr(*labelled, *ids, *numbers)
+
+    items = 10_000
+    train(examples(4 * items, f"id % {items}"), store)
+    name = store.table("invalidation_baseline").notes["model"]
+    assert LogisticRegressionModel.load((store.folder / "models" / name).path).numFeatures <= len(NUMBERS) + 2 + items
+
+    scored = score(examples(2 * items, "id"), store).collect()
+    assert len(scored) == 2 * items and all(0 < row.invalid_probability < 1 for row in scored)
+    assert mean((row.invalid_probability > 0.5) == row.is_invalid for row in scored if row.oid < items) > 0.9
+
+
 def test_a_missing_commission_rate_counts_as_a_typical_one(spark):
     rates = frame(spark, "commission_rate decimal(10,4)", [(None,), (Decimal("0.2"),), (Decimal(3),)])
     assert_same_rows(rates.selectExpr(NUMBERS["rate_level"]), [(0.0,), (0.0,), (8.0,)])
