@@ -55,7 +55,7 @@ def serial_day(serial: str) -> Column:
 
 def clock_micros(time: str) -> Column:
     """A local time as a count of microseconds, for code that would otherwise need a time zone."""
-    return F.expr(f"bigint(cast({time} - {literal(CLOCK_EPOCH)} as decimal(19,6)) * 1000000)")
+    return F.expr(f"({time} - {literal(CLOCK_EPOCH)}) div interval '0.000001' second")
 
 
 def from_clock_micros(micros: str) -> Column:

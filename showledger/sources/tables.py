@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 import uuid
 from collections.abc import Callable, Collection, Iterable, Iterator, Mapping, Sequence
 from datetime import date, datetime
@@ -14,7 +15,7 @@ from showledger.files import Journal, Location
 from showledger.functions.times import month_text
 from showledger.functions.values import literal
 from showledger.operators.sizing import grouped_for_folders
-from showledger.operators.versions import upserted
+from showledger.operators.versions import upserted, with_keys_in
 from showledger.sources.formats import PARQUET
 
 # A range of keys holds at most this many rows, which bounds what one changed key rewrites.
@@ -153,17 +154,19 @@ class StoredTable:
         """
         if not self.paths:
             return []
-        key, lowest = F.struct(*keys).alias("key"), changes.agg(F.min(keys[0])).scalar()
-        candidates = self.read().where(F.isnull(keys[0]) | (F.col(keys[0]) >= lowest)).select(key, _path_of_row())
-        hits = candidates.join(changes.select(key).distinct(), "key", "left_semi")
-        return sorted(hits.agg(F.collect_set("path")).first()[0])
+        lowest = changes.agg(F.min(keys[0])).scalar()
+        candidates = self.read().where(F.isnull(keys[0]) | (F.col(keys[0]) >= lowest)).select(*keys, _file_of_row())
+        hits = with_keys_in(candidates, changes.select(*keys).distinct())
+        return sorted(set(map(_path_of_file, hits.agg(F.collect_set("_file")).first()[0])))
 
     def _extend(self, kept: list[str], rows: DataFrame, keys: Sequence[str], notes: Notes | None) -> None:
         written = self._write_ranges(rows, keys) if keys else [self._write(rows)]
         latest = {}
         if keys and written and dict(rows.dtypes).get(CREATED) == "timestamp_ntz":
-            ends = self._read(written, rows.schema).select(_path_of_row(), CREATED).groupBy("path").agg(F.max(CREATED))
-            latest = {path: (end or datetime.min).isoformat() for path, end in ends.collect()}
+            ends = self._read(written, rows.schema).select(_file_of_row(), CREATED).groupBy("_file").agg(F.max(CREATED))
+            for file, end in ends.collect():
+                path = _path_of_file(file)
+                latest[path] = max(latest.get(path, ""), (end or datetime.min).isoformat())
         self._commit(rows.schema, [*kept, *written], notes, latest)
 
     def _write_ranges(self, rows: DataFrame, keys: Sequence[str]) -> list[str]:
@@ -221,5 +224,11 @@ class StoredTable:
         self._state, self._rows = state, None
 
 
-def _path_of_row() -> Column:
-    return F.regexp_extract("_metadata.file_path", r"(write=[^/]+(/range=\d+)?)/[^/]+$", 1).alias("path")
+def _file_of_row() -> Column:
+    return F.col("_metadata.file_path").alias("_file")
+
+
+def _path_of_file(file: str) -> str:
+    """The folder of a file, relative to its table's. It is looked for once per file, which is far less than per row."""
+    found = re.search(r"(write=[^/]+(/range=\d+)?)/[^/]+$", file)
+    return found[1] if found else ""

@@ -4,7 +4,9 @@ This stream reads what `showledger.streaming.sale_changes` publishes. It keeps t
 event-time windows of one business day, which Spark emits once when the watermark of the polls has passed their end.
 """
 
+from collections.abc import Sequence
 from datetime import datetime
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -21,6 +23,7 @@ from showledger.plans.sales import daily_sales, sales_terms
 from showledger.plans.warehouse import Warehouse
 from showledger.run_dates import BUSINESS_DAY_HOUR, DEEP_LOOK_BACK_HOURS, DEFAULT_RUN_TIME, at_hour
 from showledger.scratch import materialize
+from showledger.session import in_parallel
 from showledger.sources.store import Store
 from showledger.streaming.batches import RawStream, append_once, catch_ups, computed_once, follow
 from showledger.streaming.sale_changes import SOURCES, SalePublisher, side_lines
@@ -33,11 +36,21 @@ _FIGURES = {
     "final_gmv": (f"if({VALID}, coalesce(amount, 0), 0)", YUAN),
     "commission": (COMMISSION, FEE),
 }
+# The fields of an order fact that place it and make its figures, and those that the sales table needs besides.
+_MOVED = ("account_id", "order_create_time", "order_status", "amount", "estimated_income", "service_income")
+_SOLD = ("item_id", "item_title", "item_num", "send_status", "send_time", "settlement_amount", "leader_settlement")
+
+
+def summed_fields(changes: DataFrame) -> DataFrame:
+    """Every change, with just those fields of its facts that the sales table or the ledger is summed from."""
+    after = _fields_of("after", ["oid", *_MOVED, *_SOLD])
+    return changes.withColumns({"before": _fields_of("before", _MOVED), "after": after})
 
 
 def movements(changes: DataFrame) -> DataFrame:
     """What each change takes from the day and account that its order was on, and adds to those that it is on now."""
-    signed = changes.selectExpr("posted_at", "stack(2, -1, before, 1, after) as (sign, fact)").where("fact is not null")
+    facts = changes.withColumns({fact: _fields_of(fact, _MOVED) for fact in ("before", "after")})
+    signed = facts.selectExpr("posted_at", "stack(2, -1, before, 1, after) as (sign, fact)").where("fact is not null")
     figures = (F.expr(f"cast(sign * ({value}) as {kind}) as {name}") for name, (value, kind) in _FIGURES.items())
     day = business_day("order_create_time").alias("order_date")
     return signed.select("*", "fact.*").select(day, "account_id", "order_create_time", "posted_at", *figures)
@@ -143,13 +156,13 @@ def stream_day_close(
     store, by_poll = Store(spark, output_dir), clock_micros("fetched_at")
     polls = RawStream(store, "order_sides", data_dir, SOURCES, side_lines, batches, "line_no", by_poll)
     publisher = SalePublisher(store, polls.rows)
-    changes = publisher.published()
+    changes = summed_fields(publisher.published())
     sales = StreamedSales(store, Warehouse(spark, data_dir, run_time), changes)
     ledger = DayLedger(store, changes, wait_hours)
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        sales.apply(batch.where("oid is not null"))
-        ledger.apply(batch, batch_id)
+        steps = partial(sales.apply, batch.where("oid is not null")), partial(ledger.apply, batch, batch_id)
+        in_parallel(spark, lambda step: step(), steps)
 
     sales.follow_terms()
     publisher.tick_again()
@@ -158,5 +171,9 @@ def stream_day_close(
     return ledger.read(sales, publisher.last_poll)
 
 
+def _fields_of(fact: str, names: Sequence[str]) -> Column:
+    return F.when(F.isnotnull(fact), F.struct(*(F.col(fact)[name].alias(name) for name in names)))
+
+
 def _entries(days: DataFrame, kind: str, posted_at: Column) -> DataFrame:
     return days.select(*_DAY, F.lit(kind).alias("entry_kind"), posted_at.alias("posted_at"), *_FIGURES)

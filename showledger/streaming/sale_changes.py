@@ -11,10 +11,12 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from showledger.functions.values import literal
+from showledger.operators import sequences
 from showledger.operators.lookups import with_keys_of
 from showledger.operators.totals import stacked
 from showledger.plans.feeds import COMMISSION_INCOME, LEADER_ORDERS, ORDERS, RECREATION
 from showledger.plans.orders import DATED, fact_columns, fee_columns
+from showledger.scratch import materialize, scratch_folder
 from showledger.sources.formats import PARQUET
 from showledger.sources.store import Store
 from showledger.streaming.batches import has_batch, stateful_session
@@ -44,15 +46,20 @@ def side_lines(affiliate_polls: DataFrame, leader_polls: DataFrame, crawled: Dat
     return stacked(*lines).select("line_no", "oid", "fetched_at", *_SIDES)
 
 
+def newest_sides(lines: DataFrame, *keys: str) -> DataFrame:
+    """One row per key, with the newest version of each side."""
+    return lines.groupBy(*keys).agg(*(F.max(side).alias(side) for side in _SIDES))
+
+
 def sale_changes(stored: DataFrame, lines: DataFrame) -> DataFrame:
     """One row per order and `posted_at` at which it changes as a sale, with its order fact `before` and `after`.
 
-    A fact is null while the order is no direct sale: unknown, undated, or named in a clip export. Lines are reduced
-    per poll first, so the calendar bounds an order's window.
+    A fact is null while the order is no direct sale: unknown, undated, or named in a clip export. All lines of one
+    poll see the same state, so only the first can be a change. An order's lines meet in one task: where there are very
+    many, pass their `newest_sides` per poll, which the calendar bounds.
     """
     timeline = Window.partitionBy("oid").orderBy("posted_at")
-    steps = stacked(stored, lines).groupBy("oid", "posted_at").agg(*(F.max(side).alias(side) for side in _SIDES))
-    states = steps.withColumns({side: F.max(side).over(timeline) for side in _SIDES})
+    states = stacked(stored, lines).withColumns({side: F.max(side).over(timeline) for side in _SIDES})
     flat = states.selectExpr(
         "oid", "posted_at", "affiliate.*", "leader.fee.*", "shared_clip.counts or recreated_clip.counts as is_clip"
     )
@@ -94,17 +101,20 @@ class SalePublisher:
             return
         at_the_earliest = self.last_poll and self.last_poll + timedelta(microseconds=1)
         lines = lines.selectExpr("oid", f"greatest(fetched_at, {literal(at_the_earliest)}) as posted_at", *_SIDES)
-        last_poll = lines.agg(F.max("posted_at")).first()[0]
+        # Every pass over a batch reads all its columns, so a single one gathers what is asked of its ids and times.
+        per_order = lines.groupBy("oid").agg(F.max("posted_at").alias("posted_at"), F.count("oid").alias("line_count"))
+        folder = scratch_folder(self._spark)
+        orders = materialize(per_order, folder)
+        last_poll, most_lines = orders.agg(F.max("posted_at"), F.max("line_count")).first()
+        orders, lines = orders.where(ORDERS.usable), lines.where(ORDERS.usable)
         if last_poll:
-            changes = sale_changes(with_keys_of(self._sides.read(), lines, "oid"), lines.where(ORDERS.usable))
+            steps = newest_sides(lines, "oid", "posted_at") if most_lines > sequences.HOT_GROUP_ROWS else lines
+            changes = sale_changes(with_keys_of(self._sides.read(), orders, "oid"), steps)
             self.outbox.deliver(f"batch-{batch_id}", stacked(changes, self._tick(last_poll)))
 
-        def newest_sides(stored: DataFrame) -> DataFrame:
-            known = stacked(stored, lines.where(ORDERS.usable))
-            return known.groupBy("oid").agg(*(F.max(side).alias(side) for side in _SIDES))
-
         notes = {"batch_id": batch_id, "last_poll": last_poll and last_poll.isoformat()}
-        self._sides.merge(lines.where(ORDERS.usable), ["oid"], newest_sides, notes)
+        self._sides.merge(orders, ["oid"], lambda stored: newest_sides(stacked(stored, lines), "oid"), notes)
+        folder.discard()
 
     def tick_again(self) -> None:
         """Give a restarted reader a batch. Spark acts on a watermark that it saved before a crash only in the next."""

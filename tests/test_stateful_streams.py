@@ -7,10 +7,12 @@ from decimal import Decimal
 import pytest
 
 from showledger.operators import sequences
+from showledger.plans.warehouse import Warehouse
 from showledger.session import session_with
 from showledger.streaming.attribution import stream_show_attribution
 from showledger.streaming.day_close import stream_day_close
 from showledger.streaming.lateness import stream_late_versions
+from showledger.streaming.sale_changes import SOURCES, newest_sides, sale_changes, side_lines
 from showledger.streaming.status_changes import stream_status_changes
 from tests.support import (
     LIVE_ACCOUNT,
@@ -146,6 +148,19 @@ def test_a_day_closes_once_and_later_changes_are_adjustments(spark, store, tmp_p
     assert_matches_sql(store.table("streamed_sales").read(), "dws_sales_daily", raw)
 
 
+def test_changes_take_one_shuffle_and_repeated_lines_add_none(spark, tmp_path, capsys):
+    raw = Warehouse(spark, write_inputs(tmp_path, cps_orders=POLLS * 2, leader_orders=FEES))
+    lines = side_lines(*raw.tables(*SOURCES)).where("oid is not null").withColumnRenamed("fetched_at", "posted_at")
+    stored = newest_sides(lines, "oid").where("false")
+    sale_changes(stored, lines).explain()
+    assert capsys.readouterr().out.count("Exchange") == 1
+
+    first_seen = [(1, 2, 4, True), (9, 2, 4, True), (2, 3, 2, True)]
+    for steps in (lines, newest_sides(lines, "oid", "posted_at")):
+        changes = sale_changes(stored, steps).selectExpr("oid", "day(posted_at)", "hour(posted_at)", "before is null")
+        assert_same_rows(changes, [*first_seen, (1, 3, 4, False), (2, 3, 6, False), (2, 3, 8, False)])
+
+
 def test_a_later_run_posts_new_exports_and_backfills_and_follows_a_new_account(spark, store, tmp_path):
     early = [poll(day, day, f"2025-03-0{day} 12:00", f"2025-03-0{day} 12:00") for day in (1, 2, 9)]
     early[0]["distributor_id"], folder = 2, store.folder.path
