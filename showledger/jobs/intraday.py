@@ -13,13 +13,14 @@ from showledger.functions.values import literal, within
 from showledger.jobs.dimensions import CHANNELS, follow_raw_dimensions
 from showledger.jobs.loading import merge_versions
 from showledger.jobs.progress import EXPORT_FEEDS, ORDER_FEEDS, ORDER_FILES, Progress
-from showledger.jobs.refresh import store_missing_tables
+from showledger.jobs.refresh import after_inputs, store_missing_tables, stored_inputs
 from showledger.jobs.summaries import ORDER_FACTS
 from showledger.operators.lookups import from_lowest_key, with_keys_of
+from showledger.operators.sizing import BROADCAST_BYTES, reads_at_most
 from showledger.operators.totals import stacked
 from showledger.operators.versions import without_keys_of
 from showledger.plans.orders import COMMISSION, DATED
-from showledger.plans.warehouse import FEEDS, LandingWarehouse, Warehouse
+from showledger.plans.warehouse import FEEDS, LandingWarehouse, Warehouse, lineage
 from showledger.run_dates import BUSINESS_DAY_HOUR, DEFAULT_RUN_TIME, at_hour
 from showledger.scratch import materialize
 from showledger.session import in_parallel
@@ -51,12 +52,13 @@ def build_first_state(warehouse: Warehouse, store: Store, names: Collection[str]
 
 def unloaded_rows(store: Store, source: str, rows: DataFrame) -> DataFrame:
     """The rows of a raw input that are newer than their order's stored row. Only ids and versions are compared."""
-    numbers = []
+    # Picking out the offered orders first saves a shuffle only if they are few, and costs one otherwise.
+    numbers, narrowed = [], with_keys_of if reads_at_most(rows, BROADCAST_BYTES) else from_lowest_key
     for name in _feeds_of(source):
         feed = FEEDS[name]
         version = F.struct(*feed.version)
         offered = feed.versions(feed.extract(rows)).select("oid", version.alias("offered"))
-        stored = with_keys_of(store.table(name).read().select("oid", version.alias("stored")), offered, "oid")
+        stored = narrowed(store.table(name).read().select("oid", version.alias("stored")), offered, "oid")
         compared = offered.join(stored, "oid", "left")
         numbers.append(compared.where("stored is null or offered > stored").select("offered.arrival_no"))
     return materialize(with_keys_of(rows, materialize(stacked(*numbers)), "arrival_no"))
@@ -91,7 +93,7 @@ def apply_delivery(
 
     progress.begin(first_day)
     if not changed.isEmpty():
-        _update_facts(warehouse.given(**feeds), store, changed)
+        _update_facts(warehouse.given(**feeds), store, changed, progress.changed_feeds())
     if first_day:
         _replace_summaries(warehouse, store, first_day)
     progress.finish(run_day, first_day)
@@ -141,14 +143,15 @@ def _shipped_lately(store: Store, earlier_run: date, later_run: date) -> list[Da
     return [store.table(name).read().where(shipped) for name in ORDER_FACTS]
 
 
-def _update_facts(changed_only: Warehouse, store: Store, changed: DataFrame) -> None:
-    """Replace the changed orders in every stored fact. One that no longer qualifies for a fact leaves it."""
+def _update_facts(changed_only: Warehouse, store: Store, changed: DataFrame, feeds: set[str]) -> None:
+    """Replace the changed orders in every stored fact made from the `feeds`. One that no longer qualifies leaves it."""
 
     def update(name: str) -> None:
         rows, keys = changed_only.build(name), ["oid"]
         store.table(name).merge(changed, keys, lambda stored: without_keys_of(stored, changed, keys).unionByName(rows))
 
-    in_parallel(store.spark, update, _existing(store, [*ORDER_FACTS, *EXPORT_FACTS]))
+    reached = (name for name in (*ORDER_FACTS, *EXPORT_FACTS) if feeds & lineage(name))
+    in_parallel(store.spark, update, _existing(store, reached))
 
 
 def _replace_summaries(warehouse: Warehouse, store: Store, first_day: date) -> None:
@@ -156,13 +159,17 @@ def _replace_summaries(warehouse: Warehouse, store: Store, first_day: date) -> N
     start = at_hour(first_day, BUSINESS_DAY_HOUR)
     inputs = {name: store.table(name).read_created_since(start) for name in ORDER_FACTS}
     inputs |= {name: from_lowest_key(store.table(name).read(), inputs["dwd_orders"], "oid") for name in EXPORT_FEEDS}
+    inputs |= {name: store.table(name).read() for name in _existing(store, DIMENSIONS)}
+    summaries, new_days = _existing(store, [*SUMMED, *DERIVED]), {}
 
     def replace(name: str) -> None:
-        store.table(name).replace_days(warehouse.given(**inputs).build(name), "order_date", first_day)
+        summed = {needed: new_days[needed] for needed in stored_inputs(name, summaries)}
+        table = store.table(name)
+        table.replace_days(warehouse.given(**inputs, **summed).build(name), "order_date", first_day)
+        if name in SUMMED:
+            new_days[name] = table.read_last_days()
 
-    for needed, summaries in ((DIMENSIONS, SUMMED), (SUMMED, DERIVED)):
-        inputs |= {name: store.table(name).read() for name in _existing(store, needed)}
-        in_parallel(store.spark, replace, _existing(store, summaries))
+    after_inputs(store.spark, replace, summaries)
 
 
 def _control_totals(store: Store, changed_from: date | None = None) -> DataFrame:

@@ -45,6 +45,10 @@ class Progress:
     def history(self) -> list[dict]:
         return self._log.entries()
 
+    def changed_feeds(self) -> set[str]:
+        """The feeds that have been written since the last complete update."""
+        return {name for name in ORDER_FEEDS if self._store.table(name).paths != self._snapshots.table(name).paths}
+
     def changed_orders(self) -> DataFrame:
         """The ids of the orders that have another row in some feed than at the last complete update."""
         version = ["oid", "arrival_no"]

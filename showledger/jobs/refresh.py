@@ -1,6 +1,6 @@
 """The full refresh: every stored table, from the raw inputs, in dependency order."""
 
-from collections.abc import Collection, Iterator
+from collections.abc import Callable, Collection, Iterator
 from datetime import datetime
 from graphlib import TopologicalSorter
 
@@ -14,7 +14,7 @@ from showledger.operators.totals import stacked
 from showledger.plans.platform import PLATFORM_TABLES
 from showledger.plans.warehouse import TABLES, LandingWarehouse, Warehouse
 from showledger.run_dates import DEFAULT_RUN_TIME
-from showledger.session import in_parallel
+from showledger.session import in_parallel, when_ready
 from showledger.sources.manifest import list_files
 from showledger.sources.raw import SCHEMAS, check_sources, source_path
 from showledger.sources.store import Store
@@ -73,6 +73,11 @@ def build_waves(names: Collection[str]) -> Iterator[tuple[str, ...]]:
         graph.done(*wave)
 
 
+def after_inputs(spark: SparkSession, action: Callable[[str], object], names: Collection[str]) -> None:
+    """Run an action per table, each as soon as it is done for that table's own inputs among them."""
+    when_ready(spark, action, {name: sorted(stored_inputs(name, names)) for name in names})
+
+
 def store_table(source: Warehouse, store: Store, name: str, among: Collection[str], lasting: bool = True) -> DataFrame:
     """Store one table, built from those `among` the tables that are stored before it, and return it.
 
@@ -105,9 +110,12 @@ def store_tables(
 
 def store_missing_tables(source: Warehouse, store: Store, names: Collection[str]) -> None:
     """Store those of the named tables that the folder does not have yet."""
-    for wave in build_waves(names):
-        missing = [name for name in wave if not store.table(name).exists]
-        in_parallel(store.spark, lambda name: store_table(source, store, name, names), missing)
+
+    def store_if_missing(name: str) -> None:
+        if not store.table(name).exists:
+            store_table(source, store, name, names)
+
+    after_inputs(store.spark, store_if_missing, names)
 
 
 def refresh_log(store: Store, run_time: datetime) -> RunLog:

@@ -3,8 +3,10 @@
 The jobs accept any session. Their results depend neither on its time zone nor on ANSI mode.
 """
 
-from collections.abc import Callable, Iterable, Mapping
-from concurrent.futures import ThreadPoolExecutor
+from collections.abc import Callable, Collection, Iterable, Mapping
+from concurrent.futures import Future, ThreadPoolExecutor
+from graphlib import TopologicalSorter
+from threading import Semaphore
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -56,3 +58,21 @@ def in_parallel(spark: SparkSession, action: Callable[[Item], Result], items: It
     with ThreadPoolExecutor(PARALLEL_ACTIONS) as pool:
         running = [pool.submit(inheritable_thread_target(spark)(action), item) for item in items]
         return [future.result() for future in running]
+
+
+def when_ready(spark: SparkSession, action: Callable[[Item], object], needs: Mapping[Item, Collection[Item]]) -> None:
+    """Like `in_parallel`, but each item starts once those that it `needs` are done, and not at all if one failed."""
+    running: dict[Item, Future] = {}
+    places = Semaphore(PARALLEL_ACTIONS)
+
+    def run(item: Item) -> None:
+        for needed in needs[item]:
+            running[needed].result()
+        with places:
+            action(item)
+
+    with ThreadPoolExecutor(max(len(needs), 1)) as pool:
+        for item in TopologicalSorter(needs).static_order():
+            running[item] = pool.submit(inheritable_thread_target(spark)(run), item)
+        for future in running.values():
+            future.result()

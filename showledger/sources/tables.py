@@ -79,6 +79,10 @@ class StoredTable:
         recent = [path for path in self.paths if path not in latest or latest[path] >= start.isoformat()]
         return self._read(recent).where(f"{CREATED} >= {literal(start)}")
 
+    def read_last_days(self) -> DataFrame:
+        """The rows that the latest replacement of days has written. The folders of the kept days are not listed."""
+        return self._read(self.paths[-1:])
+
     def unshared_rows(self, snapshot: StoredTable, columns: Sequence[str]) -> tuple[DataFrame, DataFrame]:
         """Some `columns` of the folders written since a snapshot of this table, and of the folders they replaced."""
         written = self._read([path for path in self.paths if path not in snapshot.paths])

@@ -1,6 +1,7 @@
 """Changing a stored warehouse during the day. All rows but the samples are made up for the tests."""
 
 from datetime import date
+from threading import Event
 
 import pytest
 
@@ -10,7 +11,7 @@ from showledger.plans.warehouse import Warehouse
 from showledger.reports import items, merchandising, slices
 from showledger.session import in_parallel
 from showledger.sources.tables import StoredTable
-from tests.support import LIVE_ACCOUNT, assert_matches_sql, assert_same_rows, at, millis, poll, write_inputs
+from tests.support import LIVE_ACCOUNT, assert_matches_sql, assert_same_rows, at, fee, millis, poll, write_inputs
 
 NETWORK_ACCOUNT = {"account_id": 2, "line_code": 2, "anchor_type": "mcn"}
 
@@ -69,6 +70,37 @@ def test_summaries_follow_the_delivered_exports_and_not_the_raw_folder(spark, st
     assert_same_rows(store.table("dws_sales_daily").read().select("order_date"), [(date(2025, 4, 12),)])
 
 
+def test_a_delivery_leaves_the_facts_of_other_feeds_unwritten(spark, store, tmp_path):
+    polls = [poll(number, 1, "2025-04-12 12:00", f"2025-04-1{number + 2}", 20 + 10 * number) for number in (1, 2)]
+    clip = {"feed": "recreation", "file_path": "recreation/1/a.csv", "order_create_time": "2025-04-12 12:00:00"}
+    others = {"leader_orders": [fee(polls[0])], "crawled_orders": [{"arrival_no": 1, "oid": 1, **clip}]}
+    raw = Warehouse(spark, write_inputs(tmp_path, cps_orders=polls, **others))
+    first_poll, no_lines = raw["cps_orders"].where("arrival_no = 1"), raw["crawled_orders"].where("false")
+    facts = (*summaries.ORDER_FACTS, "dwd_recreation_orders")
+    intraday.build_first_state(raw.given(cps_orders=first_poll, crawled_orders=no_lines), store, facts)
+
+    for source, unwritten in (("crawled_orders", summaries.ORDER_FACTS), ("cps_orders", ["dwd_leader_orders"])):
+        paths = [store.table(name).paths for name in unwritten]
+        assert intraday.apply_delivery(raw, store, {source: raw[source]}) == date(2025, 4, 12)
+        assert [store.table(name).paths for name in unwritten] == paths
+    in_parallel(spark, lambda name: assert_matches_sql(store.table(name).read(), name, raw.data_dir), facts)
+
+
+def test_a_table_waits_for_its_own_inputs_only(spark, store, monkeypatch):
+    fact_is_stored, stored = Event(), []
+
+    def store_table(source, store, name, among):
+        if name == "dim_accounts":
+            fact_is_stored.wait(20)
+        stored.append(name)
+        if name == "dwd_orders":
+            fact_is_stored.set()
+
+    monkeypatch.setattr("showledger.jobs.refresh.store_table", store_table)
+    store_missing_tables(Warehouse(spark, store.folder.path), store, ["dim_accounts", "dwd_orders", "ods_orders"])
+    assert stored == ["ods_orders", "dwd_orders", "dim_accounts"]
+
+
 def test_a_small_poll_leaves_most_files_alone_and_recent_days_skip_old_ones(spark, store, samples):
     raw = Warehouse(spark, str(samples / "sf0.1"))
     newest = raw["dwd_orders"].where("date(order_create_time) = '2025-04-21'").select("oid")
