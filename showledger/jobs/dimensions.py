@@ -9,17 +9,19 @@ from collections.abc import Callable, Mapping, Sequence
 from datetime import date, timedelta
 from functools import partial
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from showledger.functions.money import YUAN, total
+from showledger.functions.times import business_day
 from showledger.jobs.catalogue import REACH, Change, update_keys
 from showledger.jobs.progress import DIMENSION_FILES, Baseline, Progress
-from showledger.jobs.refresh import COPIED_SOURCES, build_waves, store_missing_tables, store_table
+from showledger.jobs.refresh import COPIED_SOURCES, after_inputs, store_missing_tables, store_table
 from showledger.jobs.restatement import restate_rows
 from showledger.operators.totals import stacked
-from showledger.operators.versions import differences, first_per_key, with_keys_in
+from showledger.operators.versions import differences, with_keys_in
 from showledger.plans.campaigns import LISTINGS, activity_dimension
+from showledger.plans.people import LIVE_OR_UNSET_LINE
 from showledger.plans.platform import PLATFORM_TABLES
 from showledger.plans.sales import sales_terms
 from showledger.plans.sheets import code_list
@@ -131,9 +133,15 @@ def _merge_steps(store: Store, source: str, rows: DataFrame, all_sheets: bool) -
 
 
 def _merge_copy(copy: StoredTable, rows: DataFrame, key: str, newest_first: Sequence[Column]) -> None:
+    """One shuffle by key finds each key's newest row, and tells whether the copy has it already."""
     stored = copy.read_near(rows, [key])
-    both = stacked(stored.withColumn("_is_stored", F.lit(True)), rows)
-    _upsert_changes(copy, first_per_key(both, [key], [*newest_first, "_is_stored"]), stored, [key])
+    both, cells = stacked(stored.withColumn("_is_stored", F.lit(True)), rows), F.struct(*stored.columns)
+    of_key = Window.partitionBy(key).orderBy(*newest_first, "_is_stored")
+    whole = of_key.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    known = F.collect_list(F.when(F.col("_is_stored"), cells)).over(whole)
+    ranked = both.withColumns({"_position": F.row_number().over(of_key), "_known": known})
+    newest = ranked.where("_position = 1").where(~F.array_contains("_known", cells))
+    _upsert_any(copy, newest.select(*stored.columns), [key])
 
 
 def _merge_feed(store: Store, name: str, raw: DataFrame) -> None:
@@ -146,8 +154,12 @@ def _merge_feed(store: Store, name: str, raw: DataFrame) -> None:
 
 
 def _upsert_changes(table: StoredTable, merged: DataFrame, stored: DataFrame, keys: Sequence[str]) -> None:
+    _upsert_any(table, merged.select(*stored.columns).subtract(stored), keys)
+
+
+def _upsert_any(table: StoredTable, changes: DataFrame, keys: Sequence[str]) -> None:
     """A table that gains nothing keeps its version, so nothing is rebuilt because of it."""
-    changes = materialize(merged.select(*stored.columns).subtract(stored))
+    changes = materialize(changes)
     if not changes.isEmpty():
         table.upsert(changes, keys)
 
@@ -180,8 +192,7 @@ def _carry_through(warehouse: Warehouse, store: Store, baseline: Baseline) -> Re
         else:
             store_table(stored, store, name, stale)
 
-    for wave in build_waves(stale):
-        in_parallel(store.spark, update, wave)
+    after_inputs(store.spark, update, stale)
 
     # Restated rows count shipments for the same day as the rows around them; order deliveries move that day on.
     now = Warehouse(store.spark, store.folder.path, at_hour(Progress(store).run_day, 0))
@@ -195,14 +206,23 @@ def _carry_through(warehouse: Warehouse, store: Store, baseline: Baseline) -> Re
 def _restate_sales(baseline: Baseline, before: Warehouse, now: Warehouse) -> ReplacedDays:
     if not now.is_stored("dws_sales_daily"):
         return {}
-    terms = (sales_terms(*state.tables("dim_accounts", "special_rates")) for state in (before, now))
-    accounts = materialize(differences(*terms).select("account_id").distinct())
-    replaced = _restate(now.given(dwd_orders=with_keys_in(now["dwd_orders"], accounts)), "dws_sales_daily", accounts)
+    terms = [sales_terms(*state.tables("dim_accounts", "special_rates")) for state in (before, now)]
+    changed = materialize(differences(*terms).select("account_id", "order_date").distinct())
+    # A special rate holds for one day, and an account's own terms for all.
+    if not changed.where("order_date is null").isEmpty():
+        changed = changed.select("account_id")
+    orders = with_keys_in(now["dwd_orders"].withColumn("order_date", business_day("order_create_time")), changed)
+    replaced = _restate(now.given(dwd_orders=orders.drop("order_date")), "dws_sales_daily", changed)
     if now.is_stored("dws_sales_owned"):
+        # The owned sales hold no income, so no rate reaches them.
+        live = (state["dim_accounts"].where(LIVE_OR_UNSET_LINE) for state in (before, now))
+        anchors = (rows.select("account_id", "anchor_name") for rows in live)
+        keys = differences(*anchors).select("account_id").distinct(), _reowned_items(Change(baseline, before, now))
+        accounts, affected = in_parallel(now.spark, materialize, keys)
         sales = now.store.table("dws_sales_daily").read()
-        items = materialize(_reowned_items(Change(baseline, before, now)))
-        sold = stacked(*(rows.select("account_id", "item_id") for rows in (sales, now["dws_sales_owned"])))
-        affected = materialize(stacked(with_keys_in(sold, accounts), with_keys_in(sold, items)).distinct())
+        if not accounts.isEmpty():
+            sold = stacked(*(rows.select("account_id", "item_id") for rows in (sales, now["dws_sales_owned"])))
+            affected = materialize(stacked(with_keys_in(sold, accounts), with_keys_in(sold, affected)).distinct())
         replaced |= _restate(now.given(dws_sales_daily=sales), "dws_sales_owned", affected)
     return replaced
 

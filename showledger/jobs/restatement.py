@@ -20,14 +20,29 @@ OWNERSHIP_TABLES = ("dwd_links", "dwd_supplier_periods", "dwd_item_periods")
 DEFAULT_LATE_FROM = datetime(2025, 4, 1)
 
 
+def changed_days(stored: DataFrame, fresh: DataFrame) -> list[date]:
+    """The days on which two states of a daily summary do not hold the same rows equally often.
+
+    Equal rows cancel out in a day's digest, so one that is left over proves a change without shuffling any row. A
+    digest of zero proves nothing, and those days are compared row by row.
+    """
+    both = stored.unionByName(fresh).where("order_date is not null")
+    # One value per business day, so the calendar bounds these lists.
+    digests = both.groupBy("order_date").agg(F.bit_xor(F.xxhash64(*both.columns))).collect()
+    days = [day for day, digest in digests if digest]
+    if undecided := [day for day, digest in digests if not digest]:
+        compared = differences(stored, fresh).where(F.col("order_date").isin(undecided))
+        days += compared.agg(F.collect_set("order_date")).first()[0]
+    return sorted(days)
+
+
 def restate_rows(summary: StoredTable, rows: DataFrame, affected: DataFrame) -> list[date]:
     """Give a daily summary new `rows` for the `affected` keys, and return the days on which that changes anything.
 
     Only those days are written, with the stored rows of all other keys. Doing it again finds nothing left to change.
     """
     stored, fresh = summary.read(), materialize(with_keys_in(rows, affected))
-    # One value per business day, so the calendar bounds this list.
-    days = sorted(differences(with_keys_in(stored, affected), fresh).agg(F.collect_set("order_date")).first()[0])
+    days = changed_days(with_keys_in(stored, affected), fresh)
     if days:
         kept = without_keys_of(stored, affected, affected.columns)
         summary.replace_listed_days(kept.unionByName(fresh), "order_date", days)

@@ -6,12 +6,12 @@ from decimal import Decimal
 
 import pytest
 
-from showledger.jobs import dimensions, intraday, platform
+from showledger.jobs import dimensions, intraday, platform, restatement
 from showledger.jobs.progress import Baseline
 from showledger.jobs.summaries import ORDER_FACTS
 from showledger.plans.warehouse import Warehouse
 from showledger.session import in_parallel
-from tests.support import assert_matches_sql, assert_same_rows, at, fee, poll, power_cut, write_inputs
+from tests.support import assert_matches_sql, assert_same_rows, at, fee, frame, poll, power_cut, write_inputs
 
 SUMMARIES = (*intraday.SUMMED, *intraday.DERIVED)
 THEN, NOW = {"updated_at": at("2025-01-01")}, {"updated_at": at("2025-04-21 09:00")}
@@ -126,6 +126,31 @@ def test_only_changed_days_are_replaced_and_stale_or_repeated_rows_change_nothin
         dimensions.apply_dimension_delivery(raw, store, {"cps_orders": raw["cps_orders"]})
 
 
+def test_a_special_rate_has_only_its_own_day_summed_again(spark, store, tmp_path, monkeypatch):
+    tables = {"cps_orders": [sale(1, 1), sale(1, 2)], "shop_accounts": [account(1)]}
+    raw, sales = Warehouse(spark, write_inputs(tmp_path / "raw", **tables)), ["dws_sales_daily", "dws_sales_owned"]
+    intraday.build_first_state(raw, store, [*dimensions.MERGED, "dwd_item_periods", *sales])
+    special = {"sheet": "special_rate", "account_id": 1, "sheet_date": date(2025, 3, 2), "amount1": 1}
+    source, summed = Warehouse(spark, write_inputs(tmp_path / "new", sheet_rows=sheets(special))), []
+
+    def restate_rows(summary, rows, affected):
+        summed.extend(row.order_date for row in rows.collect())
+        return restatement.restate_rows(summary, rows, affected)
+
+    monkeypatch.setattr(dimensions, "restate_rows", restate_rows)
+    dimensions.apply_dimension_delivery(raw, store, {"sheet_rows": source["sheet_rows"]})
+    assert summed == [date(2025, 3, 2)]
+    assert_same_rows(store.table("dws_sales_daily").read().select("income"), [(5.0,), (10.0,)])
+
+
+def test_a_day_has_changed_even_where_the_hashes_of_its_rows_cancel_out(spark):
+    same, changed, doubled, shifted = (date(2025, 3, day) for day in range(1, 5))
+    stored = [(same, 1, 1), (changed, 1, 1), (shifted, None, 1)]
+    fresh = [(same, 1, 1), (changed, 1, 2), (doubled, 1, 1), (doubled, 1, 1), (shifted, 1, None)]
+    states = (frame(spark, "order_date date, a int, b int", rows) for rows in (stored, fresh))
+    assert restatement.changed_days(*states) == [changed, doubled, shifted]
+
+
 def test_a_changed_product_rewrites_only_its_own_range_and_may_change_tables(spark, store, tmp_path):
     saves = [{"version_id": number, "product_id": number, "by_anchor": 0, **THEN} for number in range(40)]
     names = ("product_versions", "ods_products", "dwd_products", "dwd_products_bd")
